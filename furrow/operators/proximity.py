@@ -1,0 +1,232 @@
+"""Exact nearest-neighbour search and distance clustering on the globe.
+
+Points are placed in a three-dimensional grid around the sphere, which has no poles and no date
+line. A cell is represented by a few of its points. Where those are not all of them and the answer
+is still open, the cell is split and looked at again, so crowded places cost further passes over
+their own cells but never a comparison of all their pairs.
+
+Both operators take rows of ``id`` and ``point``, a struct of ``lon`` and ``lat``.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.geometry import EARTH_RADIUS_KM, great_circle_km
+from furrow.operators.components import connected_components
+from furrow.operators.joins import lookup
+from furrow.operators.rows import union_all
+from furrow.session import materialize
+
+CELL_POINTS = 16
+
+# A cell's side is 2 ** shift grid units, and a split lowers the shift by this much.
+_SPLIT = 2
+_AXES = ("x", "y", "z")
+
+# Search grid: one unit, in earth radii, is about six micrometres.
+_SEARCH_UNIT = 2.0**-40
+
+# Clustering grid: the shift of the cells whose points are all within reach of each other.
+_CLIQUE_SHIFT = 24
+
+# Grid units by which a bound is widened, because positions are cut to whole units.
+_SLACK = 4
+
+
+def nearest_sites(queries: DataFrame, sites: DataFrame, cell_points: int = CELL_POINTS) -> DataFrame:
+    """For each query ``id``, the ``site_id`` at the least ``distance_km``; the lowest on a tie."""
+    queries = _positioned(queries, _SEARCH_UNIT)
+    sites = _positioned(sites.groupBy("point").agg(F.min("id").alias("id")), _SEARCH_UNIT)
+    queries, sites, shift = _in_one_cell(queries, sites)
+
+    root = _cell(F.col("position"), shift)
+    open_pairs = queries.limit(1).select(
+        root.alias("query_cell"), root.alias("cell"), F.lit(math.inf).alias("bound")
+    )
+    settled, open_queries = {}, queries
+    while True:
+        open_queries = _inside(open_queries, open_pairs.select("query_cell"), shift)
+        sites = _inside(sites, open_pairs.select("cell"), shift)
+        shift -= _SPLIT
+        pairs = materialize(_promising_pairs(open_pairs, open_queries, sites, shift, cell_points))
+        settled[shift] = pairs.where("is_whole").select(
+            F.lit(shift).alias("shift"), "query_cell", "members"
+        )
+        open_pairs = pairs.where(~F.col("is_whole")).select("query_cell", "cell", "bound")
+        if open_pairs.isEmpty():
+            break
+
+    cells = [
+        F.struct(F.lit(shift).alias("shift"), _cell(F.col("position"), shift).alias("query_cell"))
+        for shift in settled
+    ]
+    candidates = (
+        queries.select("id", "point", F.inline(F.array(*cells)))
+        .join(union_all(settled.values()), ["shift", "query_cell"])
+        .select("id", "point", F.explode("members").alias("site"))
+    )
+    distance = great_circle_km(F.col("point"), F.col("site.point")).alias("distance_km")
+    best = F.min(F.struct(distance, F.col("site.id").alias("site_id")))
+    return candidates.groupBy("id").agg(best.alias("best")).select("id", "best.*")
+
+
+def cluster_within(points: DataFrame, reach_km: float, cell_points: int = CELL_POINTS) -> DataFrame:
+    """Give each ``id`` a ``cluster``: points of one ``group`` chained by steps within reach.
+
+    The cluster is the id of one of its points. Cells are so small that all points of one cell are
+    within reach of each other, so only links between cells have to be found.
+    """
+    chord = 2 * math.sin(reach_km / (2 * EARTH_RADIUS_KM))
+    unit = chord / math.sqrt(3) / (2**_CLIQUE_SHIFT + _SLACK)
+    placed = _positioned(points, unit).withColumn("cell", _cell(F.col("position"), _CLIQUE_SHIFT))
+    nodes = placed.groupBy("group", "cell").agg(F.min("id").alias("node"))
+    members = materialize(lookup(placed, nodes, ["group", "cell"], "inner").drop("cell"))
+
+    sites = members.select("group", F.col("node").alias("id"), "point", "position").distinct()
+    shift, links = _CLIQUE_SHIFT, []
+    pairs = _neighbouring_cells(_sampled_cells(sites, shift, cell_points))
+    while True:
+        judged = materialize(_judge_pairs(pairs, shift, reach_km, chord / unit))
+        links.append(judged.where("is_linked").select("a", "b"))
+        if judged.where(~F.col("is_linked")).isEmpty():
+            break
+        undecided = judged.join(links[-1], ["a", "b"], "left_anti")
+        cells = undecided.select("group", F.explode(F.array("cell_a", "cell_b")))
+        sites = _inside(sites, cells, shift)
+        shift -= _SPLIT
+        pairs = _child_pairs(undecided, _sampled_cells(sites, shift, cell_points))
+
+    components = connected_components(union_all(links))
+    clustered = members.join(components, "node", "left")
+    return clustered.select("id", F.coalesce("component", "node").alias("cluster"))
+
+
+def _vector(coordinate) -> Column:
+    return F.struct(*(coordinate(axis).alias(axis) for axis in _AXES))
+
+
+def _length(coordinate) -> Column:
+    return F.sqrt(sum(F.pow(coordinate(axis), 2) for axis in _AXES))
+
+
+def _positioned(points: DataFrame, unit: float) -> DataFrame:
+    lon, lat = F.radians("point.lon"), F.radians("point.lat")
+    on_sphere = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return points.withColumn("position", _vector(lambda axis: F.floor(on_sphere[axis] / unit)))
+
+
+def _cell(position: Column, shift: int) -> Column:
+    return _vector(lambda axis: F.shiftright(position[axis], shift))
+
+
+def _gap(a: Column, b: Column, shift: int) -> Column:
+    """The least distance between two cells, in grid units."""
+    return _length(lambda axis: F.greatest(F.abs(a[axis] - b[axis]) - 1, F.lit(0))) * 2.0**shift
+
+
+def _inside(points: DataFrame, cells: DataFrame, shift: int) -> DataFrame:
+    """The points in the given cells. The last column of ``cells`` is the cell, the rest are keys."""
+    keys = [*cells.columns[:-1], "holder"]
+    held = points.withColumn("holder", _cell(F.col("position"), shift))
+    return lookup(held, cells.toDF(*keys).distinct(), keys, "left_semi").drop("holder")
+
+
+def _sampled_cells(points: DataFrame, shift: int, cell_points: int) -> DataFrame:
+    """Each occupied cell with a few ``members``, and whether those are all: ``is_whole``.
+
+    The rank filter is applied in every task before the shuffle. Cells of a single unit cannot be
+    split, so they list all of their distinct points.
+    """
+    keys = ["group", "cell"] if "group" in points.columns else ["cell"]
+    placed = points.withColumn("cell", _cell(F.col("position"), shift))
+    if shift:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("point")))
+        placed = placed.withColumn("rank", rank).where(F.col("rank") <= cell_points + 1)
+    return placed.groupBy(*keys).agg(
+        F.collect_list(F.struct("id", "point", "position")).alias("members"),
+        ((F.count("*") <= cell_points) | F.lit(shift == 0)).alias("is_whole"),
+    )
+
+
+def _in_one_cell(queries: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Move the grid's origin to the corner of all points, and size one cell to hold them."""
+    positions = queries.select("position.*").unionByName(sites.select("position.*"))
+    low, high = positions.agg(_vector(F.min), _vector(F.max)).first()
+    extent = max((high[axis] or 0) - (low[axis] or 0) for axis in _AXES)
+    moved = {"position": _vector(lambda axis: F.col("position")[axis] - (low[axis] or 0))}
+    shift = max(math.ceil(extent.bit_length() / _SPLIT), 1) * _SPLIT
+    return queries.withColumns(moved), sites.withColumns(moved), shift
+
+
+def _promising_pairs(
+    parents: DataFrame, queries: DataFrame, sites: DataFrame, shift: int, cell_points: int
+) -> DataFrame:
+    """Split pairs of cells, keeping the site cells that can hold some query's nearest site.
+
+    ``bound`` is a distance within which every point of the query cell is sure to have a site.
+    """
+    query_cell, cell, side = F.col("query_cell"), F.col("cell"), 2.0**shift
+    query_cells = queries.select(_cell(F.col("position"), shift).alias("query_cell")).distinct()
+    site_cells = _sampled_cells(sites, shift, cell_points)
+    pairs = (
+        parents.toDF("query_parent", "parent", "bound")
+        .join(query_cells.withColumn("query_parent", _cell(query_cell, _SPLIT)), "query_parent")
+        .join(site_cells.withColumn("parent", _cell(cell, _SPLIT)), "parent")
+    )
+
+    def to_far_corner(site: Column) -> Column:
+        return _length(
+            lambda axis: F.abs(site["position"][axis] - (query_cell[axis] + 0.5) * side) + side / 2
+        )
+
+    sure = F.least("bound", F.array_min(F.transform("members", to_far_corner)) + _SLACK)
+    bounded = pairs.withColumn("bound", F.min(sure).over(Window.partitionBy("query_cell")))
+    return bounded.where(_gap(query_cell, cell, shift) <= F.col("bound")).select(
+        "query_cell", "cell", "bound", "members", "is_whole"
+    )
+
+
+def _side(cells: DataFrame, name: str, *extra: Column) -> DataFrame:
+    renamed = [F.col(part).alias(f"{part}_{name}") for part in ("cell", "members", "is_whole")]
+    return cells.select("group", *renamed, *extra)
+
+
+def _neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Pair cells at most two apart. They meet in tiles of 4 x 4 x 4 cells, at most eight each."""
+    cell = F.col("cell")
+    corners = [dict(zip(_AXES, (x, y, z))) for x in (-2, 2) for y in (-2, 2) for z in (-2, 2)]
+
+    def tile(offset: dict[str, int]) -> Column:
+        return _vector(lambda axis: F.shiftright(cell[axis] + offset[axis], 2))
+
+    visiting = _side(cells, "a", F.explode(F.array(*map(tile, corners))).alias("tile"))
+    resident = _side(cells, "b", _cell(cell, 2).alias("tile"))
+    return visiting.join(resident, ["group", "tile"]).where(F.col("cell_a") < F.col("cell_b"))
+
+
+def _child_pairs(parents: DataFrame, cells: DataFrame) -> DataFrame:
+    pairs = parents.select("group", *(F.col(f"cell_{end}").alias(f"of_{end}") for end in "ab"))
+    for end in "ab":
+        parent = _cell(F.col("cell"), _SPLIT).alias(f"of_{end}")
+        pairs = pairs.join(_side(cells, end, parent), ["group", f"of_{end}"])
+    return pairs
+
+
+def _judge_pairs(pairs: DataFrame, shift: int, reach_km: float, reach_units: float) -> DataFrame:
+    """The pairs of cells that are linked, and those that may be by points not yet looked at."""
+    is_linked = F.exists(
+        "members_a",
+        lambda a: F.exists("members_b", lambda b: great_circle_km(a["point"], b["point"]) <= reach_km),
+    )
+    close = pairs.where(_gap(F.col("cell_a"), F.col("cell_b"), shift) <= reach_units + _SLACK)
+    judged = close.withColumn("is_linked", is_linked)
+    return judged.where(F.col("is_linked") | ~(F.col("is_whole_a") & F.col("is_whole_b"))).select(
+        "group",
+        "cell_a",
+        "cell_b",
+        F.col("members_a")[0]["id"].alias("a"),
+        F.col("members_b")[0]["id"].alias("b"),
+        "is_linked",
+    )
