@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.times import EPOCH, instant
 from furrow.operators.joins import absent_from
+from furrow.operators.rows import latest_per_key
+from furrow.session import cached
 from furrow.sources.stored import StoredTable, Table
 
 
@@ -32,8 +34,12 @@ def merge(
     Of a table that is partitioned by time, only the periods that ``rows`` touch are read and
     rewritten; those are returned.
     """
-    periods = target.periods_of(rows) if target.periods else None
-    target.replace(combine(target.read(periods), rows), periods)
+    if not target.periods:
+        target.replace(combine(target.read(), rows))
+        return None
+    with cached(rows):
+        periods = target.periods_of(rows)
+        target.replace(combine(target.read(periods), rows), periods)
     return periods
 
 
@@ -41,9 +47,8 @@ def upsert(rows: DataFrame, target: StoredTable, keys: Sequence[str]) -> None:
     """Let each row replace the stored row with its key, or add it. Null keys match each other."""
 
     def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = stored.alias("stored").join(new.alias("new"), same_key, "left_anti")
-        return kept.unionByName(new.select(*stored.columns))
+        old, new = stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+        return latest_per_key(old.unionByName(new.select(*old.columns)), keys, ["is_new"])
 
     merge(rows, target, overlay)
 

@@ -14,6 +14,7 @@ from furrow.operators.rows import latest_per_key
 from furrow.operators.series import merge_intervals
 from furrow.plans.weather_history import merge_readings, readings_table
 from furrow.schemas import HOURLY_MEASURE_TYPE
+from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
 from furrow.streaming.runs import StreamJob, replay
@@ -99,9 +100,14 @@ class FrostEvents(StreamJob):
         """Fold each batch's frosty readings into the events that end late enough to meet them."""
         hours = flatten_hours(parse_payloads(payloads, WEATHER))
         frosty = hours.where(F.col("meteo_time").isNotNull() & (F.col("air_temperature") < 0))
-        return self._start(frosty.select(*READING_KEY, "air_temperature"), self._store)
 
-    def _store(self, frosty: DataFrame, label: str) -> None:
+        def store(batch: DataFrame, label: str) -> None:
+            with cached(batch):
+                self._fold_in(batch, label)
+
+        return self._start(frosty.select(*READING_KEY, "air_temperature"), store)
+
+    def _fold_in(self, frosty: DataFrame, label: str) -> None:
         earliest = frosty.agg(F.min("meteo_time")).first()[0]
         if earliest is None:
             return

@@ -9,6 +9,7 @@ from furrow.operators.loads import merge
 from furrow.operators.payloads import flatten_hours, good, parse_payloads, quarantine_rows
 from furrow.plans.landing import unpromoted
 from furrow.schemas import SOURCE_TABLES
+from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
 from furrow.streaming.runs import StreamJob, replay
@@ -48,8 +49,9 @@ class HourlyFlattening(StreamJob):
         """Parse each batch once and append to both tables."""
 
         def store(parsed: DataFrame, label: str) -> None:
-            self.quarantine().append(quarantine_rows(parsed, feed), label)
-            self.hours(feed).append(flatten_hours(parsed), label)
+            with cached(parsed):
+                self.quarantine().append(quarantine_rows(parsed, feed), label)
+                self.hours(feed).append(flatten_hours(parsed), label)
 
         return self._start(parse_payloads(payloads, feed), store)
 
