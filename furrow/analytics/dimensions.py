@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import is_named
 from furrow.schemas import LISTS
+from furrow.sources.folder import Tables
 
 OPERATION = "agrotechnical_operation_id"
 OPERATION_GROUP = "agrotechnical_operation_group_id"
@@ -26,15 +27,19 @@ def season_years(code_lists: DataFrame) -> DataFrame:
     return seasons.select("season_id", F.col("season").cast("int"))
 
 
-def operations_with_group(operations: DataFrame, code_lists: DataFrame) -> DataFrame:
+def operations_with_group(tables: Tables) -> DataFrame:
     """Every operation with the ``group_name`` of its group, if that is known."""
-    groups = code_list(code_lists, "agrotechnical_operation_groups", "group_name")
-    return operations.join(groups, OPERATION_GROUP, "left")
+    groups = code_list(tables["code_lists"], "agrotechnical_operation_groups", "group_name")
+    return tables["agrotechnical_operations"].join(groups, OPERATION_GROUP, "left")
 
 
-def tasks_in_group(
-    tasks: DataFrame, operations: DataFrame, code_lists: DataFrame, group: str
-) -> DataFrame:
+def agents_with_type(tables: Tables) -> DataFrame:
+    """Every agent with the ``agent_type_name`` of its type, if that is known."""
+    types = code_list(tables["code_lists"], "agent_types")
+    return tables["agents"].join(types, "agent_type_id", "left")
+
+
+def tasks_in_group(tables: Tables, group: str) -> DataFrame:
     """The tasks whose operation belongs to the group of that name, such as Protection."""
-    grouped = operations_with_group(operations, code_lists)
-    return tasks.join(grouped.where(is_named(F.col("group_name"), group)), OPERATION, "left_semi")
+    operations = operations_with_group(tables).where(is_named(F.col("group_name"), group))
+    return tables["field_tasks"].join(operations, OPERATION, "left_semi")

@@ -24,13 +24,12 @@ from furrow.sources.folder import Folder, Tables
 def name_tasks(tables: Tables) -> DataFrame:
     """Every task with the names behind its ids. An unknown id gives null and keeps the task."""
     lists = tables["code_lists"]
-    operations = operations_with_group(tables["agrotechnical_operations"], lists)
-    agents = tables["agents"].join(code_list(lists, "agent_types"), "agent_type_id", "left")
+    operations = operations_with_group(tables)
     fields = tables["farm_fields"].join(tables["meteo_locations"], "meteo_location_id", "left")
     dimensions = {
         "field_id": fields.drop("agro_organization_id"),
         OPERATION: operations.withColumnRenamed("agrotechnical_operation_name", "operation_name"),
-        "agent_id": agents,
+        "agent_id": agents_with_type(tables),
         "agro_organization_id": code_list(lists, "agro_organizations", "organization_name"),
         "crop_id": code_list(lists, "crops"),
         "variety_id": code_list(lists, "varieties").drop("crop_id"),
@@ -105,8 +104,7 @@ def rank_agents(tasks: DataFrame, agents: DataFrame, fields: DataFrame, top: int
 
 def derive_season_crops(tables: Tables) -> DataFrame:
     """Per field and season: the crop that most tasks name, the first sowing and the last harvest."""
-    lists = tables["code_lists"]
-    operations = operations_with_group(tables["agrotechnical_operations"], lists).select(
+    operations = operations_with_group(tables).select(
         OPERATION,
         is_named(F.col("group_name"), "Sowing").alias("is_sowing"),
         is_named(F.col("group_name"), "Harvest").alias("is_harvest"),
@@ -114,7 +112,7 @@ def derive_season_crops(tables: Tables) -> DataFrame:
     per_crop = (
         tables["field_tasks"]
         .where(F.col("field_id").isNotNull())
-        .join(season_years(lists), "season_id")
+        .join(season_years(tables["code_lists"]), "season_id")
         .join(operations, OPERATION, "left")
         .groupBy("field_id", "season", "crop_id")
         .agg(
@@ -222,15 +220,9 @@ def crop_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated use of one plant protection agent on a field, which breeds resistance."""
-    return find_repeat_treatments(_protection_tasks(Folder(spark, data_dir)))
+    return find_repeat_treatments(tasks_in_group(Folder(spark, data_dir), "Protection"))
 
 
 def tank_mix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plant protection agents that are habitually applied together."""
-    return find_tank_mixes(_protection_tasks(Folder(spark, data_dir)))
-
-
-def _protection_tasks(tables: Tables) -> DataFrame:
-    return tasks_in_group(
-        tables["field_tasks"], tables["agrotechnical_operations"], tables["code_lists"], "Protection"
-    )
+    return find_tank_mixes(tasks_in_group(Folder(spark, data_dir), "Protection"))

@@ -1,33 +1,26 @@
-"""The ready-made queries: public functions of a session and a folder of source tables."""
+"""The ready-made queries: functions that turn a session and a folder of tables into a result."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("plans", "quality", "analytics", "streaming", "models")
+from furrow import analytics, models, plans, quality, streaming
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def _is_query(function: Callable) -> bool:
-    first_parameters = list(inspect.signature(function).parameters)[:2]
-    takes_tables = first_parameters in (["spark", "data_dir"], ["spark", "source"])
-    return takes_tables and function.__annotations__.get("return") is DataFrame
 
+def _find_queries() -> Iterator[tuple[str, Query]]:
+    """A function is a query if its parameters begin with ``spark`` and ``data_dir``."""
+    for package in (plans, quality, analytics, streaming, models):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                parameters = list(inspect.signature(function).parameters)
+                if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+                    yield name, function
 
-def _find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    found = {}
-    for name in _PACKAGES:
-        package = importlib.import_module(f"furrow.{name}")
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found |= {
-                query: function
-                for query, function in functions
-                if function.__module__ == entry.name and _is_query(function)
-            }
-    return found
 
-
-QUERIES = _find_queries()
+QUERIES = dict(_find_queries())

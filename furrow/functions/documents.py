@@ -7,32 +7,34 @@ NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def parse_document(text: Column) -> Column:
-    """Parse a text that is exactly one JSON value into a variant; null for any other text.
+    """Parse a text that is exactly one JSON value, for `read_path`; null for any other text.
 
     Spark's parser stops after the first value and ignores what follows it. So the text is parsed
     as the first element of an array whose second element is the text's own hash: only a text with
     nothing left over puts the hash in that place.
     """
-    seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    checked = F.transform(
-        F.array(pair),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == seal,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
-    return F.element_at(checked, 1)
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "long") == seal)
+    return F.get(sealed, 0)
+
+
+def read_path(document: Column, path: str, shape: str) -> Column:
+    """Read a path such as ``.hours`` as a Spark type.
+
+    Keys are case-sensitive. Any part that is missing or has another shape becomes null on its own.
+    """
+    return F.try_variant_get(document, f"$[0]{path}", shape)
 
 
 def is_object(document: Column) -> Column:
-    """Whether a variant is a JSON object; never null."""
-    return F.try_variant_get(document, "$", "struct<unused:string>").isNotNull()
+    """Whether a document is a JSON object; never null."""
+    return read_path(document, "", "struct<unused string>").isNotNull()
 
 
-def has_value(value: Column) -> Column:
-    """Whether a variant is present and is not JSON null; never null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def has_value(document: Column, path: str) -> Column:
+    """Whether a path is present and holds something other than null; never null."""
+    return read_path(document, path, "string").isNotNull()
 
 
 def is_number(text: Column) -> Column:

@@ -14,6 +14,7 @@ from furrow.analytics.dimensions import code_list, season_years, tasks_in_group
 from furrow.analytics.soil import topsoil_summary
 from furrow.functions.text import is_named
 from furrow.models.linear import DECIMALS, LinearModel
+from furrow.operators.joins import lookup
 from furrow.operators.medians import exact_medians
 from furrow.schemas import SOIL_MEASURES
 from furrow.session import materialize, work_folder
@@ -86,13 +87,14 @@ def weighed_harvests(tables: Tables, topsoil: DataFrame) -> DataFrame:
     """The harvest tasks booked in tonnes with a crop, a season and a yield, and their topsoil."""
     lists = tables["code_lists"]
     tonnes = code_list(lists, "measurement_units", "unit").where(is_named(F.col("unit"), "t"))
-    return (
-        tasks_in_group(tables["field_tasks"], tables["agrotechnical_operations"], lists, "Harvest")
+    harvests = (
+        tasks_in_group(tables, "Harvest")
         .where(F.col("crop_id").isNotNull() & (F.col("quantity_ha") > 0))
         .join(tonnes, "measurement_unit_id", "left_semi")
         .join(season_years(lists), "season_id")
-        .join(topsoil, "field_id", "left")
-        .select("field_task_id", "season", "crop_id", "quantity_ha", *PRIOR_HARVESTS, *SOIL_MEASURES)
+    )
+    return lookup(harvests, topsoil, ["field_id"]).select(
+        "field_task_id", "season", "crop_id", "quantity_ha", *PRIOR_HARVESTS, *SOIL_MEASURES
     )
 
 

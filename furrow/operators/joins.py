@@ -24,11 +24,25 @@ def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, target.select(*keys).distinct(), keys, "left_anti")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; otherwise the join shuffles.
+def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether ``rows`` may be broadcast.
 
-    This is worth its extra pass where the other side carries whole files: left to itself, Spark
-    would shuffle those before finding out that this side is small.
+    This is worth its extra pass where the other side of a join carries whole files or payloads:
+    left to itself, Spark would shuffle those before finding out that this side is small.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The wide ``rows`` whose non-null key is among ``wanted``, which has only the key columns.
+
+    A daily increment wants few keys and a rebuild wants nearly all, so either the wanted or the
+    unwanted keys can be broadcast. The rows are shuffled only if neither is small.
+    """
+    keys = wanted.columns
+    if is_small(wanted, max_bytes):
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    unwanted = absent_from(rows.select(*keys).distinct(), wanted, keys)
+    if is_small(unwanted, max_bytes):
+        return rows.join(F.broadcast(unwanted), keys, "left_anti")
+    return lookup(rows, wanted, keys, "left_semi")

@@ -62,7 +62,7 @@ def created_after(source: DataFrame | StoredTable, mark: datetime) -> DataFrame:
     """The rows created strictly after ``mark``. Earlier periods of a table are not opened."""
     if isinstance(source, StoredTable):
         by_arrival = source.periods and source.periods.column == "created_on"
-        source = source.read(source.periods_since(mark) if by_arrival else None)
+        source = source.read_since(mark) if by_arrival else source.read()
     return source.where(F.col("created_on") > instant(mark))
 
 

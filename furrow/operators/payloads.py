@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL, Feed
-from furrow.functions.documents import has_value, is_number, is_object, parse_document
+from furrow.functions.documents import has_value, is_number, is_object, parse_document, read_path
 from furrow.functions.times import parse_wall_clock
 from furrow.operators.rows import computed_once, latest_per_key
 from furrow.schemas import HOURLY_MEASURE_TYPE, SOIL_DIVISORS, SOIL_MEASURE_TYPE, SOIL_MEASURES
@@ -85,7 +85,6 @@ def soil_profiles(parsed: DataFrame, keys: tuple[str, ...] = ("field_id",)) -> D
 def _read_hours(documents: DataFrame, feed: Feed) -> DataFrame:
     """Read ``hours`` with text leaves, so that a missing value and a bad one stay apart."""
     leaves = ", ".join(f"{key} struct<{feed.value_key} string>" for key in feed.columns)
-    texts = F.try_variant_get("document", "$.hours", f"array<struct<time string, {leaves}>>")
 
     def typed(hour: Column) -> Column:
         measures = [
@@ -103,7 +102,7 @@ def _read_hours(documents: DataFrame, feed: Feed) -> DataFrame:
         return F.least(time, *numbers)
 
     return (
-        _with_array(documents, "$.hours", texts)
+        _with_array(documents, ".hours", f"struct<time string, {leaves}>")
         .withColumn("typed", F.transform("texts", typed))
         .withColumn("faults", F.zip_with("texts", "typed", fault))
     )
@@ -111,50 +110,56 @@ def _read_hours(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def _read_layers(documents: DataFrame) -> DataFrame:
     """Read the depths of the eight soil layers; other layers may hold anything."""
-    path = "$.properties.layers"
-    layers = F.try_variant_get("document", path, "array<struct<name string, depths variant>>")
-    known = F.filter(layers, lambda layer: layer["name"].isin(SOIL_MEASURES))
+    path = ".properties.layers"
+    depths = f"array<struct<label string, values struct<{SOIL.value_key} string>>>"
     divisors = F.create_map(*(F.lit(part) for pair in SOIL_DIVISORS.items() for part in pair))
 
+    def with_depths(layers: Column) -> Column:
+        return F.filter(layers, lambda it: it["name"].isin(SOIL_MEASURES) & it["depths"].isNotNull())
+
     def means(layer: Column) -> Column:
-        shape = "array<struct<label string, values struct<mean string>>>"
-        return F.transform(
-            F.try_variant_get(layer["depths"], "$", shape),
-            lambda depth: F.struct(
+        def mean(depth: Column) -> Column:
+            text = depth["values"][SOIL.value_key]
+            scaled = text.try_cast("decimal(28,20)") / divisors[layer["name"]].cast("tinyint")
+            return F.struct(
                 layer["name"].alias("layer"),
                 depth["label"].alias("soil_depth"),
-                depth["values"]["mean"].alias("text"),
-            ),
-        )
+                scaled.try_cast(SOIL_MEASURE_TYPE).alias("value"),
+                text.alias("text"),
+            )
 
-    def typed(mean: Column) -> Column:
-        scaled = mean["text"].try_cast("decimal(28,20)") / divisors[mean["layer"]].cast("tinyint")
-        value = scaled.try_cast(SOIL_MEASURE_TYPE)
-        return mean.withField("value", value).dropFields("text")
+        return F.transform(layer["depths"], mean)
 
-    no_array = F.zip_with(
-        "texts", "by_layer", lambda layer, read: has_value(layer["depths"]) & read.isNull()
-    )
-    faults = F.zip_with("means", "typed", lambda a, b: _number_fault(a["text"], b["value"]))
+    # Depths that are no array read as null above, but as text they read as something.
+    as_text = read_path(F.col("document"), path, "array<struct<name string, depths string>>")
+    lacks_depths = F.exists("texts", lambda layer: layer["depths"].isNull())
+    bad_depths = lacks_depths & (F.size(with_depths(as_text)) > F.size(with_depths(F.col("texts"))))
     return (
-        _with_array(documents, path, known)
-        .withColumn("by_layer", F.transform("texts", means))
-        .withColumn("is_misshapen", F.col("is_misshapen") | F.array_contains(no_array, True))
-        .withColumn("means", F.flatten(F.array_compact("by_layer")))
-        .withColumn("typed", F.transform("means", typed))
-        .withColumn("faults", faults)
+        _with_array(documents, path, f"struct<name string, depths {depths}>")
+        .withColumns(
+            {
+                "is_misshapen": F.col("is_misshapen") | bad_depths,
+                "means": F.flatten(F.transform(with_depths(F.col("texts")), means)),
+            }
+        )
+        .withColumns(
+            {
+                "typed": F.transform("means", lambda mean: mean.dropFields("text")),
+                "faults": F.transform("means", lambda it: _number_fault(it["text"], it["value"])),
+            }
+        )
     )
 
 
-def _with_array(documents: DataFrame, path: str, elements: Column) -> DataFrame:
-    """Add the ``elements`` read at ``path`` as ``texts``, and what is wrong with the outline."""
+def _with_array(documents: DataFrame, path: str, element: str) -> DataFrame:
+    """Add the array at ``path`` as ``texts``, and what is wrong with the document's outline."""
+    document = F.col("document")
     outline = {
-        "is_object": is_object(F.col("document")),
-        "is_present": has_value(F.try_variant_get("document", path, "variant")),
-        "texts": elements,
+        "is_object": is_object(document),
+        "is_misshapen": F.col("texts").isNull() & has_value(document, path),
     }
-    misshapen = F.col("is_present") & F.col("texts").isNull()
-    return documents.withColumns(outline).withColumn("is_misshapen", misshapen)
+    texts = read_path(document, path, f"array<{element}>")
+    return documents.withColumn("texts", texts).withColumns(outline)
 
 
 def _number_fault(text: Column, value: Column) -> Column:

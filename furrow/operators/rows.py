@@ -16,13 +16,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` columns for each key.
+    """The whole row with the greatest ``order`` columns for each key; the others settle a tie.
 
     Every task reduces its own rows first, so a hot key sends one row per task to the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
-    winners = rows.groupBy(*keys).agg(winner.alias("winner"))
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 

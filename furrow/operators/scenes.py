@@ -4,33 +4,32 @@ Each file is reduced to a short description where it is read, however many scene
 those descriptions are joined with the catalogue; image bytes are not shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.documents import parse_document
+from furrow.functions.documents import parse_document, read_path
 from furrow.functions.times import parse_wall_clock
-from furrow.operators.joins import broadcast_if_small, lookup
+from furrow.operators.joins import lookup
 from furrow.operators.rasters import Decoder, band_blocks, image_statistics, pixels
 from furrow.operators.rows import computed_once
 from furrow.schemas import IMAGE_STATISTICS
 from furrow.sources.tiff import read_bands
 
 # Where a sidecar records the interval that its image was requested for.
-TIME_RANGE = "$.request.payload.input.data[0].dataFilter.timeRange"
+TIME_RANGE = ".request.payload.input.data[0].dataFilter.timeRange"
+
+# Two eight-byte hashes for each of this many scenes make a broadcast of 32 MB.
+MAX_BROADCAST_SCENES = 2_000_000
 
 INTERVAL = ["interval_from", "interval_to"]
-FILE_MEASUREMENTS = {
-    "path": "string",
-    **dict.fromkeys(INTERVAL, "timestamp_ntz"),
-    "is_image": "boolean",
-    **IMAGE_STATISTICS,
-}
 
 
 def with_interval(files: DataFrame) -> DataFrame:
     """Add ``interval_from`` and ``interval_to``; both are null unless the file is a sidecar."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    span = F.try_variant_get(parse_document(text), TIME_RANGE, "struct<from string, to string>")
+    span = read_path(parse_document(text), TIME_RANGE, "struct<from string, to string>")
     start, end = (parse_wall_clock(F.col("span")[key]) for key in ("from", "to"))
     return computed_once(
         files.withColumn("span", F.when(text.isNotNull(), span)),
@@ -47,15 +46,17 @@ def dated_scenes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def inspect_files(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
-    """Per file: its interval if it is a sidecar, and whether it is a readable image."""
-    first_blocks = _blocks(files, decoder).where(F.col("first_pixel") == 0)
+    """Per ``path``: its interval if the file is a sidecar, and whether it is a readable image."""
+    first_blocks = _blocks(files, ["path"], decoder).where(F.col("first_pixel") == 0)
     return first_blocks.select("path", *INTERVAL, "is_image")
 
 
-def measure_files(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
-    """As `inspect_files`, with the index statistics of each image."""
-    values = pixels(_blocks(files, decoder), keep_unreadable=True)
-    return values.groupBy("path", *INTERVAL, "is_image").agg(*image_statistics())
+def measure_files(
+    files: DataFrame, keys: Sequence[str] = ("path",), decoder: Decoder = read_bands
+) -> DataFrame:
+    """As `inspect_files`, with each image's index statistics. ``keys`` tell the files apart."""
+    values = pixels(_blocks(files, keys, decoder), keep_unreadable=True)
+    return values.groupBy(*keys, *INTERVAL, "is_image").agg(*image_statistics())
 
 
 def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
@@ -89,10 +90,19 @@ def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
     return scenes.select(*catalogue.columns, status.alias("status"), *INTERVAL, *statistics)
 
 
-def files_named_by(catalogue: DataFrame, files: DataFrame) -> DataFrame:
-    """Only the files that some scene needs, so that an increment does not decode the history."""
-    paths = catalogue.select(F.explode(F.array("image_path", "response_meta_path")).alias("path"))
-    return files.join(broadcast_if_small(paths.distinct()), "path", "left_semi")
+def files_needed_by(
+    catalogue: DataFrame, files: DataFrame, max_scenes: int = MAX_BROADCAST_SCENES
+) -> DataFrame:
+    """Leave out files that no scene names, so that an increment does not decode the history.
+
+    The test is a broadcast of the paths' hashes. A catalogue too large for that is a rebuild,
+    which needs most files anyway, and gets all of them rather than a shuffle of their bytes.
+    """
+    if catalogue.count() > max_scenes:
+        return files
+    hashes = F.explode(F.array(F.xxhash64("image_path"), F.xxhash64("response_meta_path")))
+    needed = F.broadcast(catalogue.select(hashes.alias("path_hash")))
+    return files.join(needed, F.xxhash64("path") == F.col("path_hash"), "left_semi")
 
 
 def is_ok() -> Column:
@@ -100,7 +110,7 @@ def is_ok() -> Column:
     return F.col("status") == "ok"
 
 
-def _blocks(files: DataFrame, decoder: Decoder) -> DataFrame:
+def _blocks(files: DataFrame, keys: Sequence[str], decoder: Decoder) -> DataFrame:
     not_a_sidecar = F.when(F.col("interval_to").isNull(), F.col("content")).alias("content")
-    blocks = band_blocks(with_interval(files).select("path", *INTERVAL, not_a_sidecar), decoder)
+    blocks = band_blocks(with_interval(files).select(*keys, *INTERVAL, not_a_sidecar), decoder)
     return blocks.withColumn("is_image", F.col("height").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.feeds import FEEDS, SOIL, SOIL_CLIMATE, WEATHER
 from furrow.operators.rows import union_all
-from furrow.plans.exploration import load_hourly, load_soil_profiles
+from furrow.plans.exploration import load_hourly, load_soil_profiles, unprofiled_raw_payloads
 from furrow.plans.ingest import RECORDED_DATES, ingest_hourly, ingest_soil
 from furrow.plans.landing import clean_landing, promote_landing
 from furrow.plans.master_data import extract_master_data, sync_master_data
@@ -127,7 +127,9 @@ def _phases(
         },
         {"promote_landing": lambda: promote_landing(zones, promoted_at)},
         {
-            "load_soil": lambda: load_soil_profiles(raw[SOIL.table].read(), zones, loaded_at),
+            "load_soil": lambda: load_soil_profiles(
+                unprofiled_raw_payloads(zones), zones, loaded_at
+            ),
             "load_weather": lambda: load_hourly(raw[WEATHER.table], WEATHER, zones),
             "load_soil_climate": lambda: load_hourly(raw[SOIL_CLIMATE.table], SOIL_CLIMATE, zones),
         },

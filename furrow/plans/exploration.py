@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.errors import BadDataError
 from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER, Feed
 from furrow.functions.times import local_time
-from furrow.operators.joins import absent_from
+from furrow.operators.joins import absent_from, with_keys
 from furrow.operators.loads import created_after, insert_if_absent
 from furrow.operators.payloads import flatten_hours, parse_payloads, quarantine_rows, soil_profiles
 from furrow.operators.rows import created_before
@@ -34,6 +34,12 @@ def quarantine(parsed: DataFrame, feed: Feed, zones: Zones) -> int:
     return insert_if_absent(quarantine_rows(parsed, feed), zones.audit["quarantine"], key)
 
 
+def unprofiled_raw_payloads(zones: Zones) -> DataFrame:
+    """The raw soil payloads of fields without a profile, found without shuffling the history."""
+    raw, profiles = zones.raw[SOIL.table].read(), zones.exploration[SOIL.typed_table].read()
+    return with_keys(raw, absent_from(raw.select("field_id").distinct(), profiles, ["field_id"]))
+
+
 def load_soil_profiles(
     payloads: DataFrame,
     zones: Zones,

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.loads import created_after
 from furrow.session import work_folder
+from furrow.sources.database import Database
 from furrow.sources.delimited import read_delimited, write_delimited
-from furrow.sources.folder import Folder, Source
+from furrow.sources.folder import Folder
 from furrow.zones import EXPLORATION
 
 
 def source_task_extract(
-    spark: SparkSession, source: str | Source, after: datetime = datetime(2024, 9, 30, 22)
+    spark: SparkSession,
+    data_dir: str | None = None,
+    after: datetime = datetime(2024, 9, 30, 22),
+    database: Database | None = None,
 ) -> DataFrame:
-    """The tasks entered strictly after ``after``, from a folder's path or from a `Database`.
+    """The tasks entered strictly after ``after``, from ``database`` or else from the folder.
 
-    The read is split by file or by key range, and the filter is handed down to the source.
+    The read is split by key range or by file, and the filter is handed down to the source. A
+    missing column or a value that does not fit its declared type stops the job.
     """
-    source = Folder(spark, source) if isinstance(source, str) else source
+    source = database or Folder(spark, data_dir)
     return created_after(source.extract("field_tasks"), after)
 
 

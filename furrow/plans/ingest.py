@@ -151,7 +151,7 @@ def ingest_hourly(
     """
     landing, raw = zones.landing[feed.table], zones.raw[feed.table]
     numbered = {"meteo_landing_id": landing_id(F.col("meteo_location_id"), run_date)}
-    landed = landing.read().unionByName(raw.read(raw.periods_since(run_date)))
+    landed = landing.read().unionByName(raw.read_since(run_date))
     unasked = absent_from(locations.withColumns(numbered), landed, feed.key)
     requests = plan_requests(unasked, feed, run_date, days_back)
     with scratch_folder(zones.spark, "hourly-calls") as folder:

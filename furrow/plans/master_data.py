@@ -5,15 +5,16 @@ operational system never reach it.
 """
 
 from datetime import datetime
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
 from furrow.operators.loads import insert_if_absent
 from furrow.operators.rows import created_before, union_all
-from furrow.schemas import LISTS
+from furrow.schemas import LISTS, SOURCE_TABLES, key_of
 from furrow.session import concurrently, literal_rows
 from furrow.sources.folder import Folder, Source, Tables
 from furrow.zones import EXPLORATION, Zones
@@ -48,19 +49,17 @@ def extract_master_data(spark: SparkSession, source: Source) -> dict[str, DataFr
     return dict(zip(MASTER_SOURCES, concurrently(spark, source.extract, MASTER_SOURCES)))
 
 
-def overlong_names(sources: Tables) -> DataFrame:
-    """The rows whose name has more characters than its column allows, each also as JSON."""
+def measure_names(sources: Tables) -> DataFrame:
+    """Every named master row with the found and the allowed length of its name, and as JSON."""
     list_limits = F.create_map(
         *(F.lit(part) for name, spec in LISTS.items() for part in (name, spec.name_length))
     )
     checks = [("code_lists", F.col("list_name"), "entry_name", list_limits[F.col("list_name")])]
     checks += [(table, F.lit(table), name, F.lit(n)) for table, (name, n) in NAME_LIMITS.items()]
     return union_all(
-        sources[source]
-        .where(F.length(name) > limit)
-        .select(
+        sources[source].select(
             table.alias("table_name"),
-            F.col(sources[source].columns[0]).alias("row_id"),
+            F.col(key_of(SOURCE_TABLES[source])).alias("row_id"),
             F.length(name).alias("name_length"),
             limit.alias("declared_length"),
             F.to_json(F.struct("*")).alias("row_json"),
@@ -75,30 +74,29 @@ def sync_master_data(sources: Tables, zones: Zones, strict: bool = False) -> dic
     Rows with an overlong name go to ``rejected_rows`` instead. With ``strict``, such a row stops
     the job before anything is written.
     """
-    spark = zones.spark
-    overlong = overlong_names(sources)
-    rejected = dict(overlong.groupBy("table_name").count().collect())
+    named = measure_names(sources)
+    rejected, with_news = _count_changes(named, zones)
     if rejected and strict:
         raise BadDataError(f"Names are too long in: {', '.join(sorted(rejected))}")
     if rejected:
         reason = F.format_string("name has %d of %d characters", "name_length", "declared_length")
-        kept = overlong.withColumn("reason", reason)
-        insert_if_absent(kept, zones.audit["rejected_rows"], ["table_name", "row_id"])
+        overlong = named.where(_is_overlong()).withColumn("reason", reason)
+        insert_if_absent(overlong, zones.audit["rejected_rows"], ["table_name", "row_id"])
 
-    def sync(table: str) -> Synced:
-        key = next(iter(EXPLORATION[table]))
-        inserted = insert_if_absent(_accepted(sources, table), zones.exploration[table], [key])
-        return Synced(inserted, rejected.get(table, 0))
+    def insert(table: str) -> int:
+        target = zones.exploration[table]
+        return insert_if_absent(_accepted(sources, table), target, [key_of(target.schema)])
 
-    report = {}
+    inserted = {}
     for wave in WAVES:
-        report.update(zip(wave, concurrently(spark, sync, wave)))
-    return report
+        due = [table for table in wave if table in with_news or table == "field_tasks"]
+        inserted.update(zip(due, concurrently(zones.spark, insert, due)))
+    return {name: Synced(inserted.get(name, 0), rejected.get(name, 0)) for name in chain(*WAVES)}
 
 
 def master_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the master rows that a sync would reject, with the found and the allowed length."""
-    return overlong_names(Folder(spark, data_dir)).drop("row_json")
+    return measure_names(Folder(spark, data_dir)).where(_is_overlong()).drop("row_json")
 
 
 def master_data_sync(
@@ -125,8 +123,33 @@ def master_data_sync(
     return literal_rows(spark, concurrently(spark, report, second), schema)
 
 
+def _is_overlong() -> Column:
+    return F.coalesce("name_length", F.lit(0)) > F.col("declared_length")
+
+
+def _count_changes(named: DataFrame, zones: Zones) -> tuple[dict[str, int], set[str]]:
+    """In one job: the rejected rows per table, and which of the named tables have new rows.
+
+    On most days most of them have none, and then need no write at all.
+    """
+    copied = union_all(
+        zones.exploration[table]
+        .read()
+        .select(F.lit(table).alias("table_name"), F.col(key_of(EXPLORATION[table])).alias("row_id"))
+        for table in (*LISTS, *NAME_LIMITS)
+    )
+    counts = (
+        named.join(copied.withColumn("is_copied", F.lit(True)), ["table_name", "row_id"], "left")
+        .groupBy("table_name")
+        .agg(F.count_if(_is_overlong()), F.count_if(~_is_overlong() & F.isnull("is_copied")))
+        .collect()
+    )
+    rejected = {table: overlong for table, overlong, _ in counts if overlong}
+    return rejected, {table for table, _, new in counts if new}
+
+
 def _accepted(sources: Tables, table: str) -> DataFrame:
-    """The source rows of one target table, without those that `overlong_names` reports."""
+    """The source rows of one target table, without those whose name is too long."""
     if table in LISTS:
         rows = sources["code_lists"].where(F.col("list_name") == table)
         name, limit = "entry_name", LISTS[table].name_length

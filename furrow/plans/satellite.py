@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import raw_zone_path
 from furrow.functions.times import instant
-from furrow.operators.joins import absent_from, broadcast_if_small
+from furrow.operators.joins import absent_from, with_keys
 from furrow.operators.loads import created_after, insert_if_absent
 from furrow.operators.rasters import Decoder
 from furrow.operators.rows import arrival_batches, latest_per_key
-from furrow.operators.scenes import files_named_by, is_ok, match_files, measure_files
+from furrow.operators.scenes import files_needed_by, is_ok, match_files, measure_files
 from furrow.session import cached, materialize, scratch_folder
 from furrow.sources.files import FileSource, FileTable, FileTree
 from furrow.sources.folder import Folder
@@ -39,13 +39,14 @@ def promote_files(files: FileSource, zones: Zones) -> int:
 
     Where several files map to one raw path, the smallest original path wins, so a landed file
     overwrites a copy that was already in the raw zone. The choice is made on the listing, and only
-    chosen files are read. An overwrite is stored as a further ``version`` of its path.
+    chosen files are read. The store is only appended to: each promotion writes under the next
+    ``version``, and a path's highest version counts.
     """
     store = zones.raw["scene_files"]
     origin = F.struct(F.col("path").alias("source_path"), "modified_on")
     offered = files.listing().groupBy(raw_zone_path(F.col("path")).alias("path"))
     offered = offered.agg(F.min(origin).alias("offer"))
-    held = latest_per_key(store.read().drop("content"), ["path"], ["version"])
+    held = _current(store.read().drop("content"))
     is_changed = F.col("offer.modified_on") != F.col("modified_on")
     wins = (
         F.col("version").isNull()
@@ -53,23 +54,33 @@ def promote_files(files: FileSource, zones: Zones) -> int:
         | ((F.col("offer.source_path") == F.col("source_path")) & is_changed)
     )
     chosen = offered.join(held, "path", "left").where(wins)
-    wanted = chosen.select(
-        F.col("offer.source_path").alias("path"),
-        "offer.modified_on",
-        (F.coalesce("version", F.lit(0)) + 1).alias("version"),
-    )
+    wanted = chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on")
+    placement = {
+        "source_path": F.col("path"),
+        "path": raw_zone_path(F.col("path")),
+        "version": F.lit((store.latest("version") or 0) + 1),
+    }
     with scratch_folder(zones.spark, "file-promotion") as folder:
-        copies = files.with_content(materialize(wanted, f"{folder}/wanted"))
-        renamed = copies.withColumnRenamed("path", "source_path")
-        return store.append(renamed.withColumn("path", raw_zone_path(F.col("source_path"))))
+        copies = files.read(materialize(wanted, f"{folder}/wanted"))
+        return store.append(copies.withColumns(placement))
 
 
 def promoted_files(zones: Zones) -> DataFrame:
     """The current version of every file in the raw file store."""
     versions = zones.raw["scene_files"].read()
-    overwrites = versions.where(F.col("version") > 1)
-    overwritten = overwrites.select("path", (F.col("version") - 1).alias("version"))
-    return versions.join(broadcast_if_small(overwritten), ["path", "version"], "left_anti")
+    return with_keys(versions, _current(versions.select("path", "version")))
+
+
+def measure_promoted_files(zones: Zones, decoder: Decoder = read_bands) -> DataFrame:
+    """Measure the files promoted since the last time, and return the measurements of all.
+
+    Every stored file is thus decoded once, however long its scene has to wait for the rest.
+    """
+    measured = zones.raw["measured_files"]
+    is_new = F.col("version") > (measured.latest("version") or 0)
+    new_files = zones.raw["scene_files"].read().where(is_new)
+    measured.append(measure_files(new_files, ["path", "version"], decoder))
+    return _current(measured.read())
 
 
 def load_vegetation_indices(
@@ -86,7 +97,8 @@ def load_vegetation_indices(
     """
     mark = zones.exploration["vegetation_indices"].latest("created_on")
     new = catalogue if mark is None else created_after(catalogue, mark)
-    with cached(_measure(new, files, decoder)) as scenes:
+    measured = measure_files(files_needed_by(new, files), decoder=decoder)
+    with cached(match_files(new, measured)) as scenes:
         insert_if_absent(scenes.where(~is_ok()), zones.audit["skipped_scenes"], ["sat_metadata_id"])
         return _store_indices(scenes, zones, run_time)
 
@@ -107,7 +119,7 @@ def run_satellite(
         zones.exploration["vegetation_indices"].read(),
         ["sat_metadata_id"],
     )
-    with cached(_measure(unmeasured, promoted_files(zones), decoder)) as scenes:
+    with cached(match_files(unmeasured, measure_promoted_files(zones, decoder))) as scenes:
         zones.audit["waiting_scenes"].replace(scenes.where(~is_ok()))
         return _store_indices(scenes, zones, run_time)
 
@@ -150,8 +162,8 @@ def vegetation_statistics(
     return zones.exploration["vegetation_indices"].read()
 
 
-def _measure(catalogue: DataFrame, files: DataFrame, decoder: Decoder) -> DataFrame:
-    return match_files(catalogue, measure_files(files_named_by(catalogue, files), decoder))
+def _current(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["path"], ["version"])
 
 
 def _store_indices(scenes: DataFrame, zones: Zones, run_time: datetime) -> int:

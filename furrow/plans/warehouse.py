@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.analytics.dimensions import OPERATION, code_list, operations_with_group
+from furrow.analytics.dimensions import OPERATION, agents_with_type, code_list, operations_with_group
 from furrow.analytics.fieldwork import derive_season_crops, name_tasks
 from furrow.analytics.seasons import summarise_season
 from furrow.analytics.soil import summarise_topsoil
@@ -84,11 +84,11 @@ def build_warehouse(zones: Zones, folder: str, season: int) -> dict[str, DataFra
     """Replace every model below ``folder`` and return the stored models by name."""
     spark = zones.spark
     staged = {name: table.read() for name, table in zones.staging.items()}
-    lists = staged["code_lists"] = union_all(staged[name] for name in LISTS)
-    owners = code_list(lists, "agro_organizations")
+    staged["code_lists"] = union_all(staged[name] for name in LISTS)
+    owners = code_list(staged["code_lists"], "agro_organizations")
     definitions = {
-        "dim_agent": staged["agents"].join(code_list(lists, "agent_types"), "agent_type_id", "left"),
-        "dim_operation": operations_with_group(staged["agrotechnical_operations"], lists),
+        "dim_agent": agents_with_type(staged),
+        "dim_operation": operations_with_group(staged),
         "dim_location": staged["meteo_locations"],
         "dim_field": staged["farm_fields"].join(owners, "agro_organization_id", "left"),
         "dim_topsoil": summarise_topsoil(staged[SOIL.typed_table]),
@@ -134,7 +134,7 @@ def warehouse_model_build(
 def _newest_staged(staged: Mapping[str, DataFrame], feed: Feed) -> DataFrame:
     """One reading per hour. Staging knows only the arrival, so the values settle a tie."""
     timed = staged[feed.typed_table].where(F.col("meteo_time").isNotNull())
-    return latest_per_key(timed, READING_KEY, ["created_on", *feed.measures])
+    return latest_per_key(timed, READING_KEY, ["created_on"])
 
 
 def _check(name: str, models: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.feeds import FEEDS, HOURLY_FEEDS, Feed
-from furrow.functions.documents import parse_document
+from furrow.functions.documents import parse_document, read_path
 from furrow.functions.times import instant
 from furrow.operators.joins import lookup
 from furrow.operators.payloads import good, parse_payloads
@@ -37,7 +37,7 @@ def describe_deliveries(payloads: DataFrame, feed: Feed) -> DataFrame:
 def count_sent_keys(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Every measure and value key that the payloads hold, how often, and when."""
     document = parse_document(F.col(feed.payload))
-    hours = F.try_variant_get(document, "$.hours", "array<map<string, map<string, string>>>")
+    hours = read_path(document, ".hours", "array<map<string, map<string, string>>>")
     values = (
         payloads.select("created_on", F.explode(hours).alias("hour"))
         .select("created_on", F.explode("hour").alias("measure", "values"))

@@ -11,6 +11,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def key_of(schema: Schema) -> str:
+    """The key of a master table, which is its first column."""
+    return next(iter(schema))
+
+
 def without(schema: Schema, *names: str) -> Schema:
     """Leave some columns out of a schema."""
     return {name: kind for name, kind in schema.items() if name not in names}
@@ -176,6 +181,14 @@ IMAGE_STATISTICS = {
     "no_data_count": "bigint",
 }
 
+FILE_MEASUREMENTS = {
+    "path": "string",
+    "interval_from": "timestamp_ntz",
+    "interval_to": "timestamp_ntz",
+    "is_image": "boolean",
+    **IMAGE_STATISTICS,
+}
+
 SCENE_STATISTICS = {
     "sat_metadata_id": "bigint",
     "field_id": "bigint",

@@ -39,7 +39,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, where every executor can reach it."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="furrow-"))
         root = spark.sparkContext.getCheckpointDir()

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.conform import conform
 from furrow.operators.rows import union_all
-from furrow.schemas import CODE_LISTS, LISTS, SOURCE_TABLES, Schema
+from furrow.schemas import CODE_LISTS, LISTS, SOURCE_TABLES, Schema, key_of
 from furrow.session import configure, materialize, scratch_folder
 
 # Source tables that the operational database knows under another name.
@@ -47,7 +47,7 @@ class Database:
         schema = SOURCE_TABLES[name]
         if name == "code_lists":
             return union_all(self._code_list(list_name) for list_name in LISTS)
-        return conform(self.scan(DATABASE_NAMES.get(name, name), next(iter(schema))), schema)
+        return conform(self.scan(DATABASE_NAMES.get(name, name), key_of(schema)), schema)
 
     def scan(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table as the database types it, split into ranges of an integer column."""
@@ -108,8 +108,8 @@ class DatabaseTable:
         """All rows."""
         return conform(self.database.scan(self.name), self.schema)
 
-    def latest(self, column: str) -> datetime | None:
-        """The greatest value of a time column, computed by the database."""
+    def latest(self, column: str) -> Any:
+        """The greatest value of a column, computed by the database, or None."""
         statement = f"SELECT MAX({column}) AS mark FROM {self.database.namespace}.{self.name}"
         return self.database.query(statement, {"mark": self.schema[column]}).first()[0]
 

@@ -15,9 +15,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import broadcast_if_small
+from furrow.operators.joins import with_keys
 from furrow.schemas import ddl
 from furrow.session import literal_rows
+from furrow.sources import hadoop
 
 BATCH_BYTES = 32 << 20
 
@@ -30,8 +31,8 @@ class FileSource(Protocol):
     def listing(self) -> DataFrame:
         """``path`` and ``modified_on`` of every file."""
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` to rows whose ``path`` names a listed file."""
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """Add ``content`` to some rows of the listing."""
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,9 @@ class FileTable:
         """``path`` and ``modified_on`` of every file."""
         return self.files.select("path", "modified_on")
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content``, without shuffling it where the wanted paths are few enough."""
-        return self.files.select("path", "content").join(broadcast_if_small(wanted), "path")
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """Add ``content`` to some rows of the listing."""
+        return with_keys(self.files, wanted.select("path"))
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class FileTree:
     """Files below a shared folder. A file's ``path`` is its place below ``root``, from "/" on.
 
     Attributes:
-        root: A path that all executors see, or a URI such as ``s3://bucket/scenes``.
+        root: A path that all executors see, or a URI such as ``s3a://bucket/scenes``.
         shared_levels: How many levels of folders are dealt out anew between tasks, so that one
             crowded branch is not walked by a single task.
     """
@@ -67,30 +68,33 @@ class FileTree:
         """``path`` and ``modified_on`` (UTC) of every file, however it is named."""
         entries = literal_rows(self.spark, [("", True, None)], _ENTRIES)
         for level in range(self.shared_levels + 1):
-            walk = partial(_open_folders, self.root, level == self.shared_levels)
+            walk = partial(_open_folders, self._uri(), level == self.shared_levels)
             entries = (self._deal(entries) if level else entries).mapInArrow(walk, ddl(_ENTRIES))
         return entries.where(~F.col("is_folder")).drop("is_folder")
 
-    def with_content(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` by reading each file in the task that holds its row."""
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """Add ``content`` to some rows of the listing. Each task reads the files of its rows."""
         schema = ddl(dict(wanted.dtypes) | {"content": "binary"})
-        return self._deal(wanted).mapInArrow(partial(_read_files, self.root), schema)
+        return self._deal(wanted).mapInArrow(partial(_read_files, self._uri()), schema)
 
     def write(self, files: DataFrame) -> int:
         """Store each row's ``content`` at its ``path`` and say how many files were written."""
-        store = partial(_write_files, self.root)
+        store = partial(_write_files, self._uri())
         counts = files.select("path", "content").mapInArrow(store, "files bigint")
         return counts.agg(F.sum("files")).first()[0] or 0
 
+    def _uri(self) -> str:
+        return hadoop.qualified(self.spark, self.root)
+
     def _deal(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
 
 def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    else:
+    if root.startswith("file:"):
         filesystem, base = fs.LocalFileSystem(), root.removeprefix("file:")
+    else:
+        filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return filesystem, base.rstrip("/")
 
 

@@ -10,7 +10,7 @@ from furrow.session import configure
 from furrow.sources import hadoop
 
 # Below this much compressed input per core, Parquet files have too few splits to use every core.
-SPREAD_BYTES_PER_CORE = 4 << 20
+SPREAD_BYTES_PER_CORE = 16 << 20
 
 
 class Tables(Protocol):
@@ -51,9 +51,7 @@ class Folder:
 
         Large tables have splits enough and are not shuffled.
         """
-        rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = hadoop.size_in_bytes(self.spark, self.location(name))
-        return rows.repartition(cores) if size < cores * SPREAD_BYTES_PER_CORE else rows
+        size = hadoop.extent(self.spark, self.location(name))
+        is_small = size.files < cores and size.bytes < cores * SPREAD_BYTES_PER_CORE
+        return self[name].repartition(cores) if is_small else self[name]

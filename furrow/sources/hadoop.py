@@ -1,10 +1,18 @@
 """Folder operations on whichever file system Spark itself reads: local, HDFS or object store."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and the location as a Hadoop path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -28,7 +36,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI that Spark would take a location for, such as ``hdfs://host/scenes``."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def extent(spark: SparkSession, location: str) -> Extent:
+    """How large a file is, or all files below a folder."""
     filesystem, path = resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return Extent(summary.getFileCount(), summary.getLength())

@@ -13,8 +13,8 @@ stays valid; `StoredTable.unused_folders` lists what a retention policy may remo
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime
-from typing import Literal, NamedTuple, Protocol
+from datetime import date
+from typing import Any, Literal, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows; none if the table is absent."""
 
-    def latest(self, column: str) -> datetime | None:
-        """The greatest value of a time column."""
+    def latest(self, column: str) -> Any:
+        """The greatest value of a column, or None."""
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, matched to the table's columns by name, and say how many."""
@@ -76,16 +76,21 @@ class StoredTable:
         wanted = folders if periods is None else periods
         return self._scan([folder for period in wanted for folder in folders.get(period, [])])
 
-    def periods_since(self, time: date) -> list[str]:
-        """The stored periods that can hold rows from ``time`` on."""
-        return [period for period in self._live_folders() if period >= self.periods.of(time)]
+    def stored_periods(self) -> list[str]:
+        """The periods that have been written, each as the text of its first day."""
+        return sorted(self._live_folders())
+
+    def read_since(self, time: date) -> DataFrame:
+        """The rows of the period that holds ``time`` and of all later ones."""
+        first = self.periods.of(time)
+        return self.read([period for period in self.stored_periods() if period >= first])
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.periods.of_rows()).distinct().collect()]
 
-    def latest(self, column: str) -> datetime | None:
-        """The greatest value of a time column, read from the last period if that settles it."""
+    def latest(self, column: str) -> Any:
+        """The greatest value of a column, or None. Only the last period is read if that tells."""
         groups = [folders for _, folders in sorted(self._live_folders().items(), reverse=True)]
         if groups and self.periods and self.periods.column != column:
             groups = [[folder for folders in groups for folder in folders]]
@@ -104,7 +109,10 @@ class StoredTable:
 
     def compact(self) -> int:
         """Rewrite the outcome of many small writes as a single write of well-sized files."""
-        return self.replace(self.read())
+        if not self.periods:
+            return self.replace(self.read().hint("rebalance"))
+        rows = self.read().withColumn("period", self.periods.of_rows())
+        return self.replace(rows.hint("rebalance", "period"))
 
     def unused_folders(self) -> list[str]:
         """Folders of unfinished and of wholly replaced writes, which new readers never open."""

@@ -1,7 +1,5 @@
 """Keep figures about the conditions at each location current while payloads arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +76,7 @@ class LatestSoilClimate(StreamJob):
 class FrostEvents(StreamJob):
     """Spells of frost. A late reading can extend an event or join two, however old they are."""
 
-    MAX_PAUSE = timedelta(hours=1)
+    MAX_PAUSE_HOURS = 1
 
     def frosty_times(self) -> StoredTable:
         """The times at which some reading was below zero, so that none is counted twice."""
@@ -108,11 +106,12 @@ class FrostEvents(StreamJob):
         return self._start(frosty.select(*READING_KEY, "air_temperature"), store)
 
     def _fold_in(self, frosty: DataFrame, label: str) -> None:
-        earliest = frosty.agg(F.min("meteo_time")).first()[0]
-        if earliest is None:
-            return
         times, events = self.frosty_times(), self.events()
-        months = times.periods_of(frosty)
+        pause, time = F.make_dt_interval(hours=F.lit(self.MAX_PAUSE_HOURS)), F.col("meteo_time")
+        reach = F.explode(F.array(time - pause, time))
+        months = times.periods_of(frosty.select(reach.alias("meteo_time")))
+        if not months:
+            return
         seen = times.read(months).withColumn("is_known", F.lit(True))
         coldest = frosty.groupBy(*READING_KEY).agg(F.min("air_temperature").alias("temperature_min"))
         readings = coldest.join(seen, READING_KEY, "left")
@@ -124,12 +123,12 @@ class FrostEvents(StreamJob):
             is_new.cast("bigint").alias("frost_hours"),
             "temperature_min",
         )
-        reachable = {*months, *events.periods_since(earliest - self.MAX_PAUSE)}
+        reachable = {*months, *(month for month in events.stored_periods() if month > min(months))}
         merged = merge_intervals(
             events.read(reachable).unionByName(moments),
             [LOCATION],
             ("first_time", "last_time"),
-            max_gap=F.make_dt_interval(secs=F.lit(self.MAX_PAUSE.total_seconds())),
+            max_gap=pause,
             block=F.trunc(F.col("first_time").cast("date"), "month"),
             totals={"frost_hours": F.sum, "temperature_min": F.min},
         )

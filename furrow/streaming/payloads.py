@@ -28,7 +28,8 @@ class RawPromotion(StreamJob):
         raw = self.raw(feed)
 
         def store(batch: DataFrame, label: str) -> None:
-            raw.append(unpromoted(batch, feed, raw).dropDuplicates(list(feed.key)), label)
+            with cached(batch):
+                raw.append(unpromoted(batch, feed, raw).dropDuplicates(list(feed.key)), label)
 
         return self._start(payloads, store)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.schemas import SOURCE_TABLES, Schema, ddl
 from furrow.session import configure, work_folder
+from furrow.sources import hadoop
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
 
@@ -34,12 +35,12 @@ def replay(tables: Folder, table: str, batches: int = REPLAY_BATCHES) -> DataFra
     A table of enough files is streamed where it lies. Any other is first dealt out over new files,
     in no particular order.
     """
-    spark, rows = tables.spark, tables[table]
-    folder, files = tables.location(table), len(rows.inputFiles())
+    spark, folder = tables.spark, tables.location(table)
+    files = hadoop.extent(spark, folder).files
     if files < batches:
         folder = work_folder(spark, f"{table}-arrivals")
-        files = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
-        rows.repartition(files).write.parquet(folder)
+        files = batches * spark.sparkContext.defaultParallelism
+        tables[table].repartition(files).write.parquet(folder)
     return read_stream(spark, folder, table, math.ceil(files / batches))
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.operators.scenes import FILE_MEASUREMENTS, is_ok, match_files, measure_files
-from furrow.schemas import SCENE_CATALOGUE, SCENE_STATISTICS
-from furrow.session import cached, concurrently
+from furrow.operators.scenes import files_needed_by, is_ok, match_files, measure_files
+from furrow.schemas import FILE_MEASUREMENTS, SCENE_CATALOGUE, SCENE_STATISTICS
+from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import StoredTable
 from furrow.streaming.runs import StreamJob, replay
@@ -38,22 +38,25 @@ class SceneMeasurement(StreamJob):
 
     def start(self, catalogue: DataFrame, files: DataFrame) -> StreamingQuery:
         """Follow both streams under one record of progress."""
-        return self._start(catalogue.unionByName(files, allowMissingColumns=True), self._store)
-
-    def _store(self, batch: DataFrame, label: str) -> None:
-        is_file = F.col("sat_metadata_id").isNull()
-        measured, waiting = self.measured_files(), self.waiting()
-        measured.append(measure_files(batch.where(is_file)), label)
-        catalogued = batch.where(~is_file).select(*SCENE_CATALOGUE)
-        open_scenes = waiting.read().drop("status").unionByName(catalogued)
-        with cached(match_files(open_scenes, measured.read())) as scenes:
+
+        def store(batch: DataFrame, label: str) -> None:
+            # Catalogue rows have no content and pass through, so that a batch is read only once.
+            with cached(measure_files(batch, ["path", *SCENE_CATALOGUE])) as arrivals:
+                is_file = F.col("sat_metadata_id").isNull()
+                self.measured_files().append(arrivals.where(is_file), label)
+                self._complete(arrivals.where(~is_file).select(*SCENE_CATALOGUE), label)
+
+        return self._start(catalogue.unionByName(files, allowMissingColumns=True), store)
+
+    def _complete(self, catalogued: DataFrame, label: str) -> None:
+        """Close the new and waiting scenes that have both files. The waiting list changes last."""
+        open_scenes = self.waiting().read().drop("status").unionByName(catalogued)
+        measured = files_needed_by(open_scenes, self.measured_files().read())
+        with cached(match_files(open_scenes, measured)) as scenes:
             is_waiting = F.col("status").startswith("missing")
-            closed = [
-                (self.indices(), scenes.where(is_ok())),
-                (self.skipped(), scenes.where(~is_ok() & ~is_waiting)),
-            ]
-            concurrently(self.spark, lambda write: write[0].append(write[1], label), closed)
-            waiting.replace(scenes.where(is_waiting), label=label)
+            self.indices().append(scenes.where(is_ok()), label)
+            self.skipped().append(scenes.where(~is_ok() & ~is_waiting), label)
+            self.waiting().replace(scenes.where(is_waiting), label=label)
 
 
 def stream_vegetation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ LANDING = _PAYLOADS | {
 RAW = _PAYLOADS | {
     "satellite_metadata": schemas.SCENE_CATALOGUE,
     "scene_files": schemas.SCENE_FILES | {"source_path": "string", "version": "int"},
+    "measured_files": schemas.FILE_MEASUREMENTS | {"version": "int"},
 }
 
 EXPLORATION = {

@@ -1,6 +1,8 @@
 """Comparing results with DuckDB and with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +27,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     """Sort by the exact columns first, so that rounding noise cannot change the order."""
 
