@@ -43,7 +43,8 @@ def sketch_treated_fields(tasks: DataFrame) -> DataFrame:
     """Per agent and season, the number of tasks and a sketch of the set of their fields."""
     uses = tasks.dropna(subset=["agent_id", "season_id", "field_id"])
     return uses.groupBy("agent_id", "season_id").agg(
-        F.count("*").alias("task_count"), F.theta_sketch_agg("field_id", SKETCH_BITS).alias("fields")
+        F.count("*").alias("task_count"),
+        F.theta_sketch_agg("field_id", SKETCH_BITS).alias("fields"),
     )
 
 

@@ -78,7 +78,12 @@ def weather_of_scenes(scenes: DataFrame, fields: DataFrame, hours: DataFrame) ->
     located = materialize(scenes.join(fields.select("field_id", LOCATION), "field_id", "left"))
     period = [LOCATION, *INTERVAL]
     period_hours = points_within(
-        located.select(*period).distinct(), hours, [LOCATION], INTERVAL, "meteo_time", _every(days=2)
+        located.select(*period).distinct(),
+        hours,
+        [LOCATION],
+        INTERVAL,
+        "meteo_time",
+        _every(days=2),
     )
     totals = period_hours.groupBy(*period).agg(
         F.count("*").alias("hours"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.analytics.dimensions import (
     OPERATION,
+    agents_with_type,
     code_list,
     operations_with_group,
     season_years,
@@ -103,7 +104,7 @@ def rank_agents(tasks: DataFrame, agents: DataFrame, fields: DataFrame, top: int
 
 
 def derive_season_crops(tables: Tables) -> DataFrame:
-    """Per field and season: the crop that most tasks name, the first sowing and the last harvest."""
+    """Per field and season: the crop most tasks name, the first sowing and the last harvest."""
     operations = operations_with_group(tables).select(
         OPERATION,
         is_named(F.col("group_name"), "Sowing").alias("is_sowing"),

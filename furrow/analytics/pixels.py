@@ -70,7 +70,8 @@ def monthly_composites(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     are merged before they are shuffled as rows. Rebalancing splits a stack that is too large.
     """
     month = F.trunc(F.col("interval_to").cast("date"), "month").alias("month_start")
-    uses = dated_scenes(catalogue, files).select("field_id", month, "image_path").dropna().distinct()
+    scenes = dated_scenes(catalogue, files)
+    uses = scenes.select("field_id", month, "image_path").dropna().distinct()
     stack = ["field_id", "month_start", "height", "width"]
     blocks = image_blocks(files).join(uses, "image_path").drop("image_path")
     return (

@@ -121,7 +121,8 @@ def fill_gaps(hours: DataFrame, max_missing: int = 6) -> DataFrame:
     Runs of up to ``max_missing`` hours are bridged by a straight line; longer ones stay null.
     """
     time = F.col("meteo_time")
-    known = hours.where(F.col("air_temperature").isNotNull() & (hour_start(hour_number(time)) == time))
+    is_full_hour = hour_start(hour_number(time)) == time
+    known = hours.where(F.col("air_temperature").isNotNull() & is_full_hour)
     known = known.select(
         LOCATION,
         hour_number(time).alias("known_hour"),
@@ -136,7 +137,10 @@ def fill_gaps(hours: DataFrame, max_missing: int = 6) -> DataFrame:
         LOCATION,
         hour_start(hour).alias("meteo_time"),
         F.when(is_observed, after).when(is_bridged, on_line).alias("air_temperature"),
-        F.when(is_observed, "observed").when(is_bridged, "filled").otherwise("missing").alias("origin"),
+        F.when(is_observed, "observed")
+        .when(is_bridged, "filled")
+        .otherwise("missing")
+        .alias("origin"),
     )
 
 
@@ -168,7 +172,8 @@ def balance_water(days: DataFrame) -> DataFrame:
         walk("days", empty).alias("low"),
         walk("days", full).alias("high"),
     )
-    earlier = Window.partitionBy(LOCATION).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    by_month = Window.partitionBy(LOCATION).orderBy("month")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
     opened = months.withColumn("steps", F.collect_list(step).over(earlier))
     opened = opened.select(LOCATION, "days", walk("steps", full).alias("opening"))
     levels = opened.select("*", F.posexplode("days").alias("index", "day")).select(

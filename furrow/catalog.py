@@ -12,15 +12,17 @@ from furrow import analytics, models, plans, quality, streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def _is_query(member: object) -> bool:
+    """A query is a public function whose parameters begin with ``spark`` and ``data_dir``."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def _find_queries() -> Iterator[tuple[str, Query]]:
-    """A function is a query if its parameters begin with ``spark`` and ``data_dir``."""
     for package in (plans, quality, analytics, streaming, models):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if function.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
-                    yield name, function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield from inspect.getmembers(importlib.import_module(module.name), _is_query)
 
 
-QUERIES = dict(_find_queries())
+QUERIES = dict(sorted(dict(_find_queries()).items()))

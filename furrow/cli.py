@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of source tables")
-    query.add_argument("--output", help="a new folder for the result; else the first rows are shown")
+    query.add_argument("--output", help="a new folder for the result; else some rows are shown")
 
     add("list", _list)
     return parser

@@ -36,7 +36,8 @@ def weekly_curves(
         .agg(F.count("*").alias("scenes"), F.avg(ndvi).cast("bigint").alias("value"))
     )
     curves = weeks.groupBy("field_id").agg(
-        F.sum("scenes").alias("scene_count"), F.collect_list(F.struct("week", "value")).alias("curve")
+        F.sum("scenes").alias("scene_count"),
+        F.collect_list(F.struct("week", "value")).alias("curve"),
     )
     labels = season_crops.where(F.col("season") == season).select("field_id", "crop_id").dropna()
     return curves.where(F.col("scene_count") >= min_scenes).join(labels, "field_id")
@@ -47,11 +48,14 @@ def predict_from_other_fields(curves: DataFrame) -> DataFrame:
     value = F.col("value")
     weeks = curves.select("field_id", "scene_count", "crop_id", F.inline("curve"))
     sums = weeks.groupBy("crop_id", "week").agg(
-        F.count("*").alias("seen"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
+        F.count("*").alias("seen"),
+        F.sum(value).alias("total"),
+        F.sum(value * value).alias("squares"),
     )
     calendar = curves.groupBy("crop_id").agg(F.count("*").alias("fields"))
     calendar = calendar.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(366 // 7))))
-    model = calendar.join(sums, ["crop_id", "week"], "left").withColumnRenamed("crop_id", "candidate")
+    model = calendar.join(sums, ["crop_id", "week"], "left")
+    model = model.withColumnRenamed("crop_id", "candidate")
 
     own = (F.col("candidate") == F.col("crop_id")).cast("int")
     likelihood = _log_likelihood(

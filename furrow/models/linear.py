@@ -56,7 +56,8 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder; the row without a feature is the intercept."""
-        literal_rows(spark, [(None, None, self.intercept), *self.terms], _TERMS).write.parquet(folder)
+        rows = [(None, None, self.intercept), *self.terms]
+        literal_rows(spark, rows, _TERMS).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":

@@ -1,6 +1,6 @@
 """Soil management zones: groups of fields whose topsoil can be treated alike."""
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -41,12 +41,12 @@ class ZoneModel:
 
     def zone(self) -> Column:
         """The zone nearest to a topsoil row. This is how new fields are assigned."""
-        numbered = F.transform(self.distances(), lambda far, zone: F.struct(far, zone.alias("zone")))
+        numbered = F.transform(self.distances(), lambda far, n: F.struct(far, n.alias("zone")))
         return F.array_min(numbered)["zone"]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        literal_rows(spark, [(self.means, self.scales, self.centres)], _STORED).write.parquet(folder)
+        literal_rows(spark, [astuple(self)], _STORED).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ZoneModel":
@@ -101,9 +101,10 @@ def _k_means(fields: DataFrame, model: ZoneModel, zones: int) -> list[list[float
         .select(array_to_vector(model.standardised()).alias("features"), "count")
     )
     with cached(profiles):
-        if not profiles.count():
-            return []
-        starts = [KMeans(k=zones, seed=seed, weightCol="count", maxIter=100) for seed in SEEDS]
+        if profiles.count() <= zones:
+            return sorted(row.features.tolist() for row in profiles.collect())
+        settings = {"k": zones, "initSteps": zones, "maxIter": 100, "weightCol": "count"}
+        starts = [KMeans(seed=seed, **settings) for seed in SEEDS]
         fits = concurrently(spark, lambda start: start.fit(profiles), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
@@ -112,7 +113,8 @@ def _k_means(fields: DataFrame, model: ZoneModel, zones: int) -> list[list[float
 def _zone_means(zoned: DataFrame, model: ZoneModel) -> tuple[list[list[float]], list[float] | None]:
     """The means of the occupied zones, and the outermost profile of any zone that has several."""
     point = F.col("point")
-    placed = zoned.withColumns({"point": model.standardised(), "far": F.array_min(model.distances())})
+    placed = zoned.withColumn("point", model.standardised())
+    placed = placed.withColumn("far", F.array_min(model.distances()))
     summaries = placed.groupBy("zone").agg(
         F.array(*(F.avg(point[index]) for index in range(len(SOIL_MEASURES)))).alias("mean"),
         F.when(F.min(point) < F.max(point), F.max(F.struct("far", point))).alias("outermost"),

@@ -80,7 +80,8 @@ class YieldModel:
         typical = crops.agg(F.round(F.avg("effect"), DECIMALS)).scalar()
         deviation = F.greatest(F.least("deviation", F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
         predicted = F.exp(F.coalesce("effect", typical, F.lit(0.0)) + deviation)
-        return rows.join(crops, "crop_id", "left").select(*harvests.columns, predicted.alias("predicted"))
+        rows = rows.join(crops, "crop_id", "left")
+        return rows.select(*harvests.columns, predicted.alias("predicted"))
 
 
 def weighed_harvests(tables: Tables, topsoil: DataFrame) -> DataFrame:
@@ -105,13 +106,17 @@ def yield_model(
     model_folder: str | None = None,
 ) -> DataFrame:
     """Train on the earlier seasons, store the model and predict every later harvest."""
-    harvests = materialize(weighed_harvests(Folder(spark, data_dir), topsoil_summary(spark, data_dir)))
+    topsoil = topsoil_summary(spark, data_dir)
+    harvests = materialize(weighed_harvests(Folder(spark, data_dir), topsoil))
     is_past = F.col("season") <= last_training_season
-    model = YieldModel.train(harvests.where(is_past), model_folder or work_folder(spark, "yield-model"))
+    folder = model_folder or work_folder(spark, "yield-model")
+    model = YieldModel.train(harvests.where(is_past), folder)
     later = model.predict(harvests.where(~is_past))
     return later.select("field_task_id", "crop_id", "quantity_ha", "predicted")
 
 
-def _with_effect(rows: DataFrame, factor: str, table: DataFrame, column: str, sign: int) -> DataFrame:
+def _with_effect(
+    rows: DataFrame, factor: str, table: DataFrame, column: str, sign: int
+) -> DataFrame:
     adjusted = F.col(column) + sign * F.coalesce("effect", F.lit(0.0))
     return rows.join(table, factor, "left").withColumn(column, adjusted).drop("effect")

@@ -21,7 +21,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
         raise BadDataError(f"Missing columns: {', '.join(missing)}")
     if all(found[name] == kind for name, kind in schema.items()):
         return rows if rows.columns == list(schema) else rows.selectExpr(*schema)
-    return rows.select(*(_cast(name, found[name], kind).alias(name) for name, kind in schema.items()))
+    return rows.select(*(_cast(name, found[name], schema[name]).alias(name) for name in schema))
 
 
 def _cast(name: str, found: str, declared: str) -> Column:

@@ -13,7 +13,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, bucket: Colu
     ``bucket``, an integer that never decreases with the value, shows where the middle lies, and
     only the distinct values of that bucket are put in order.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("rows")).withColumn("bucket", bucket)
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
+    counted = counted.withColumn("bucket", bucket)
     histogram = counted.groupBy(*keys, "bucket").agg(F.sum("rows").alias("rows"))
     histogram = histogram.withColumn("count", F.sum("rows").over(Window.partitionBy(*keys)))
     buckets = _middle(histogram.withColumn("below", F.lit(0)), keys, "bucket").drop("rows")

@@ -115,7 +115,9 @@ def _read_layers(documents: DataFrame) -> DataFrame:
     divisors = F.create_map(*(F.lit(part) for pair in SOIL_DIVISORS.items() for part in pair))
 
     def with_depths(layers: Column) -> Column:
-        return F.filter(layers, lambda it: it["name"].isin(SOIL_MEASURES) & it["depths"].isNotNull())
+        return F.filter(
+            layers, lambda layer: layer["name"].isin(SOIL_MEASURES) & layer["depths"].isNotNull()
+        )
 
     def means(layer: Column) -> Column:
         def mean(depth: Column) -> Column:

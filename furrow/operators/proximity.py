@@ -35,28 +35,29 @@ _CLIQUE_SHIFT = 24
 _SLACK = 4
 
 
-def nearest_sites(queries: DataFrame, sites: DataFrame, cell_points: int = CELL_POINTS) -> DataFrame:
+def nearest_sites(
+    queries: DataFrame, sites: DataFrame, cell_points: int = CELL_POINTS
+) -> DataFrame:
     """For each query ``id``, the ``site_id`` at the least ``distance_km``; the lowest on a tie."""
     queries = _positioned(queries, _SEARCH_UNIT)
     sites = _positioned(sites.groupBy("point").agg(F.min("id").alias("id")), _SEARCH_UNIT)
     queries, sites, shift = _in_one_cell(queries, sites)
 
-    root = _cell(F.col("position"), shift)
-    open_pairs = queries.limit(1).select(
+    root = _vector(lambda axis: F.lit(0).cast("bigint"))
+    open_pairs = queries.sparkSession.range(1).select(
         root.alias("query_cell"), root.alias("cell"), F.lit(math.inf).alias("bound")
     )
-    settled, open_queries = {}, queries
+    settled, open_sites = {}, sites
     while True:
-        open_queries = _inside(open_queries, open_pairs.select("query_cell"), shift)
-        sites = _inside(sites, open_pairs.select("cell"), shift)
         shift -= _SPLIT
-        pairs = materialize(_promising_pairs(open_pairs, open_queries, sites, shift, cell_points))
+        pairs = materialize(_promising_pairs(open_pairs, queries, open_sites, shift, cell_points))
         settled[shift] = pairs.where("is_whole").select(
             F.lit(shift).alias("shift"), "query_cell", "members"
         )
         open_pairs = pairs.where(~F.col("is_whole")).select("query_cell", "cell", "bound")
         if open_pairs.isEmpty():
             break
+        open_sites = _inside(sites, open_pairs.select("cell"), shift)
 
     cells = [
         F.struct(F.lit(shift).alias("shift"), _cell(F.col("position"), shift).alias("query_cell"))
@@ -94,9 +95,9 @@ def cluster_within(points: DataFrame, reach_km: float, cell_points: int = CELL_P
             break
         undecided = judged.join(links[-1], ["a", "b"], "left_anti")
         cells = undecided.select("group", F.explode(F.array("cell_a", "cell_b")))
-        sites = _inside(sites, cells, shift)
+        open_sites = _inside(sites, cells, shift)
         shift -= _SPLIT
-        pairs = _child_pairs(undecided, _sampled_cells(sites, shift, cell_points))
+        pairs = _child_pairs(undecided, _sampled_cells(open_sites, shift, cell_points))
 
     components = connected_components(union_all(links))
     clustered = members.join(components, "node", "left")
@@ -127,7 +128,7 @@ def _gap(a: Column, b: Column, shift: int) -> Column:
 
 
 def _inside(points: DataFrame, cells: DataFrame, shift: int) -> DataFrame:
-    """The points in the given cells. The last column of ``cells`` is the cell, the rest are keys."""
+    """The points in the given cells. The last column of ``cells`` is the cell, others are keys."""
     keys = [*cells.columns[:-1], "holder"]
     held = points.withColumn("holder", _cell(F.col("position"), shift))
     return lookup(held, cells.toDF(*keys).distinct(), keys, "left_semi").drop("holder")
@@ -218,7 +219,9 @@ def _judge_pairs(pairs: DataFrame, shift: int, reach_km: float, reach_units: flo
     """The pairs of cells that are linked, and those that may be by points not yet looked at."""
     is_linked = F.exists(
         "members_a",
-        lambda a: F.exists("members_b", lambda b: great_circle_km(a["point"], b["point"]) <= reach_km),
+        lambda a: F.exists(
+            "members_b", lambda b: great_circle_km(a["point"], b["point"]) <= reach_km
+        ),
     )
     close = pairs.where(_gap(F.col("cell_a"), F.col("cell_b"), shift) <= reach_units + _SLACK)
     judged = close.withColumn("is_linked", is_linked)

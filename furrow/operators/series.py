@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], position: str, block_size: int) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], position: str, block_size: int
+) -> DataFrame:
     """Add ``previous``: the non-key columns of the key's preceding row, or null for its first.
 
     ``position`` is an integer column that is unique within a key.
@@ -109,4 +111,5 @@ def with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataF
     """Repeat each row for every integer from ``first`` through ``last``, in bounded chunks."""
     chunk = 4096
     chunks = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(chunk))))
-    return chunks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + chunk - 1, last))))
+    chunk_end = F.least(F.col(name) + chunk - 1, last)
+    return chunks.withColumn(name, F.explode(F.sequence(name, chunk_end)))

@@ -8,7 +8,6 @@ from datetime import datetime, time
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
 from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER, Feed

@@ -246,7 +246,8 @@ def _land_recorded(tables: Folder, feed: Feed, run_dates: Sequence[date]) -> Dat
     for run_date in run_dates:
         ingest_hourly(tables["meteo_locations"], feed, service, zones, run_date)
     landed = zones.landing[feed.table].read()
-    return landed.select(*feed.key, F.col("created_on").cast("date").alias("run_date"), feed.payload)
+    landed_on = F.col("created_on").cast("date").alias("run_date")
+    return landed.select(*feed.key, landed_on, feed.payload)
 
 
 def _day_requests(

@@ -116,7 +116,8 @@ def landing_to_raw(
 
     def replay(feed: Feed) -> None:
         history = tables[feed.table]
-        for run_time, seen in (first_run, created_before(history, first_run)), (second_run, history):
+        runs = {first_run: created_before(history, first_run), second_run: history}
+        for run_time, seen in runs.items():
             promote(latest_soil_payloads(seen) if feed is SOIL else seen, feed, zones, run_time)
 
     concurrently(spark, replay, FEEDS)

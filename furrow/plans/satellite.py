@@ -29,7 +29,8 @@ def promote_catalogue(zones: Zones) -> int:
     paths = {name: raw_zone_path(F.col(name)) for name in ("image_path", "response_meta_path")}
     unseen = absent_from(landing.read().withColumns(paths), raw.read(), ["field_id", "image_path"])
     insert_if_absent(unseen, raw, ["sat_metadata_id"])
-    added = insert_if_absent(raw.read(), zones.exploration["satellite_metadata"], ["sat_metadata_id"])
+    catalogue = zones.exploration["satellite_metadata"]
+    added = insert_if_absent(raw.read(), catalogue, ["sat_metadata_id"])
     landing.replace(landing.read().limit(0))
     return added
 

@@ -6,7 +6,8 @@ FROM request_points JOIN (VALUES
      '0-5cm,0-15cm,15-30cm', 'mean', NULL, NULL),
     ('weather', 'weather/point', 'airTemperature,pressure,humidity,precipitation',
      NULL, 'sg', '2025-06-30', '2025-07-01'),
-    ('soil_climate', 'bio/point', 'soilMoisture,soilMoisture10cm,soilTemperature,soilTemperature10cm',
+    ('soil_climate', 'bio/point',
+     'soilMoisture,soilMoisture10cm,soilTemperature,soilTemperature10cm',
      NULL, 'sg', '2025-06-30', '2025-07-01')
 ) parameters (feed, endpoint, measures, depths, value_key, start_date, end_date) USING (feed)
 WHERE lon IS NOT NULL

@@ -2,26 +2,37 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.analytics.soil import all_profiles
 from furrow.analytics.vegetation import measured_scenes
 from furrow.feeds import HOURLY_FEEDS, SOIL
-from furrow.functions.times import local_time
+from furrow.functions.times import EPOCH, local_time
 from furrow.operators.joins import absent_from
 from furrow.operators.loads import Increment, append_newer, full_refresh
 from furrow.operators.payloads import flatten_hours, parse_payloads
+from furrow.operators.rows import created_before
 from furrow.plans.exploration import FARM_TIME_ZONE
 from furrow.schemas import LISTS
-from furrow.session import concurrently
+from furrow.session import concurrently, literal_rows, materialize
 from furrow.sources.folder import Folder
 from furrow.zones import STAGING, Zones
 
 INCREMENTAL = ["field_tasks", "hourly_meteo_data", "hourly_agro_meteo_data", "vegetation_indices"]
 REFRESHED = [name for name in STAGING if name not in INCREMENTAL]
 
+_INCREMENT_REPORT = {
+    "table_name": "string",
+    "run_number": "int",
+    "mark_before": "timestamp_ntz",
+    "rows_appended": "bigint",
+    "mark_after": "timestamp_ntz",
+    "rows_after": "bigint",
+}
+
 
 def refresh_staging(zones: Zones, sources: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
     """Replace the thirteen smaller staging tables, and say how many rows each received.
@@ -76,3 +87,25 @@ def history_increments(tables: Folder) -> dict[str, DataFrame]:
         for feed in HOURLY_FEEDS
     }
     return {"field_tasks": tables["field_tasks"], **hourly, "vegetation_indices": scenes}
+
+
+def staging_increment(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2025, 5, 1)
+) -> DataFrame:
+    """Rebuild the four large staging tables, and report their marks and sizes after each run.
+
+    The first run loads the history up to ``first_run`` and the second the rest. A third confirms
+    that the marks have caught up: it appends nothing.
+    """
+    zones, history = Zones.fresh(spark), history_increments(Folder(spark, data_dir))
+
+    def rebuild(name: str) -> list[tuple]:
+        rows = history[name] if name == "field_tasks" else materialize(history[name])
+        target, report = zones.staging[name], []
+        for number, visible in enumerate([created_before(rows, first_run), rows, rows], 1):
+            increment = append_newer(visible, target)
+            mark, size = target.read().agg(F.max("created_on"), F.count("*")).first()
+            report.append((name, number, *increment, mark or EPOCH, size))
+        return report
+
+    return literal_rows(spark, chain(*concurrently(spark, rebuild, INCREMENTAL)), _INCREMENT_REPORT)

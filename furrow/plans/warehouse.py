@@ -7,7 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.analytics.dimensions import OPERATION, agents_with_type, code_list, operations_with_group
+from furrow.analytics.dimensions import (
+    OPERATION,
+    agents_with_type,
+    code_list,
+    operations_with_group,
+)
 from furrow.analytics.fieldwork import derive_season_crops, name_tasks
 from furrow.analytics.seasons import summarise_season
 from furrow.analytics.soil import summarise_topsoil
@@ -55,7 +60,9 @@ EXPECTATIONS = {
     "dim_operation": Expectations([OPERATION], rules={"has_group": "group_name IS NOT NULL"}),
     "dim_location": Expectations([LOCATION]),
     "dim_field": Expectations(["field_id"], _KNOWN_LOCATION, {"area_is_positive": "area_ha > 0"}),
-    "dim_topsoil": Expectations(["field_id"], _KNOWN_FIELD, {"ph_on_scale": "phh2o BETWEEN 0 AND 14"}),
+    "dim_topsoil": Expectations(
+        ["field_id"], _KNOWN_FIELD, {"ph_on_scale": "phh2o BETWEEN 0 AND 14"}
+    ),
     "fact_task": Expectations(
         ["field_task_id"], _KNOWN_FIELD, {"quantity_not_negative": "total_quantity >= 0"}
     ),
@@ -106,7 +113,7 @@ def build_warehouse(zones: Zones, folder: str, season: int) -> dict[str, DataFra
         return name, table.read()
 
     models = dict(concurrently(spark, store, definitions.items()))
-    parts = ["dim_field", "fact_season_crop", "dim_topsoil", "fact_daily_weather", "fact_field_ndvi"]
+    parts = "dim_field", "fact_season_crop", "dim_topsoil", "fact_daily_weather", "fact_field_ndvi"
     mart = summarise_season(*(models[name] for name in parts), season)
     return models | dict([store(("mart_field_season", mart))])
 

@@ -73,7 +73,8 @@ def weather_hourly_merge(
 
     history = Folder(spark, data_dir).spread(WEATHER.table)
     reports = []
-    for number, batch in enumerate(concurrently(spark, reduce, arrival_batches(history, cutoffs)), 1):
+    batches = concurrently(spark, reduce, arrival_batches(history, cutoffs))
+    for number, batch in enumerate(batches, 1):
         before = target.read(target.periods_of(batch))
         merge_readings(batch, target)
         report = merge_report(batch, before, target.read())

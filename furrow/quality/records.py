@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.analytics.dimensions import code_list
 from furrow.functions.geometry import area_hectares, parse_rings
+from furrow.operators.joins import lookup
 from furrow.operators.rows import union_all
 from furrow.schemas import LISTS
 from furrow.session import materialize
@@ -34,7 +35,9 @@ def check_task_ids(tables: Tables, zones: Zones) -> DataFrame:
     key = ["column_name", "value"]
     known = union_all(
         (code_list(tables["code_lists"], master) if master in LISTS else tables[master]).select(
-            F.lit(column).alias("column_name"), F.col(column).alias("value"), F.lit(True).alias("known")
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("value"),
+            F.lit(True).alias("known"),
         )
         for column, master in TASK_MASTERS.items()
     )
@@ -67,18 +70,23 @@ def check_task_ids(tables: Tables, zones: Zones) -> DataFrame:
 def find_double_entries(tasks: DataFrame) -> DataFrame:
     """Each task that repeats an earlier entry in everything but its id and time of entry.
 
-    Groups are summarised by an aggregate and joined back, rather than ranked in a window, so that
-    one group of very many copies is spread over tasks.
+    A hash of the work first rules out the great majority of tasks, which have no twin. The rest
+    are compared exactly. Their groups are summarised by an aggregate and joined back, rather than
+    ranked in a window, so that one group of very many copies is spread over tasks.
     """
     work = [name for name in tasks.columns if name not in ("field_task_id", "created_on")]
+    hashed = tasks.withColumn("work_hash", F.xxhash64(*work))
+    repeated = hashed.groupBy("work_hash").count().where(F.col("count") > 1)
+    suspects = materialize(lookup(hashed, repeated, ["work_hash"], "left_semi"))
+
     entered = F.struct(F.col("created_on").isNull(), "created_on", "field_task_id")
-    groups = tasks.groupBy(*work).agg(
+    groups = suspects.groupBy(*work).agg(
         F.min_by("field_task_id", entered).alias("original_task_id"), F.count("*").alias("entries")
     )
-    same_work = [F.col(f"task.{name}").eqNullSafe(F.col(f"doubled.{name}")) for name in work]
+    same_work = [F.col(f"task.{name}").eqNullSafe(F.col(f"group.{name}")) for name in work]
     return (
-        tasks.alias("task")
-        .join(groups.where(F.col("entries") > 1).alias("doubled"), same_work)
+        suspects.alias("task")
+        .join(groups.alias("group"), same_work)
         .where(F.col("field_task_id") != F.col("original_task_id"))
         .select("field_task_id", "original_task_id", "entries")
     )

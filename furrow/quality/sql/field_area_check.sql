@@ -16,7 +16,8 @@ WITH outlines AS (
     FROM (SELECT *, unnest(regexp_extract_all(wkt, '[(,]\([^()]*\)')) AS ring FROM usable)
 ), areas AS (
     SELECT field_id, sum(sign * abs(list_sum([
-        (p[i][1] - p[1][1]) * (p[i + 1][2] - p[1][2]) - (p[i + 1][1] - p[1][1]) * (p[i][2] - p[1][2])
+        (p[i][1] - p[1][1]) * (p[i + 1][2] - p[1][2])
+        - (p[i + 1][1] - p[1][1]) * (p[i][2] - p[1][2])
         FOR i IN range(1, len(p))
     ])) / 2) * abs(cos(radians(latitude))) * (pow(111195, 2) / 10000) AS polygon_ha
     FROM rings

@@ -109,7 +109,8 @@ def _open_folders(
             if not entry["is_folder"]:
                 found.append(entry)
                 continue
-            folder = fs.FileSelector(base + entry["path"], allow_not_found=True, recursive=recursive)
+            place = base + entry["path"]
+            folder = fs.FileSelector(place, allow_not_found=True, recursive=recursive)
             found.extend(
                 {
                     "path": info.path.removeprefix(base),

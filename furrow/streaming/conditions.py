@@ -113,7 +113,9 @@ class FrostEvents(StreamJob):
         if not months:
             return
         seen = times.read(months).withColumn("is_known", F.lit(True))
-        coldest = frosty.groupBy(*READING_KEY).agg(F.min("air_temperature").alias("temperature_min"))
+        coldest = frosty.groupBy(*READING_KEY).agg(
+            F.min("air_temperature").alias("temperature_min")
+        )
         readings = coldest.join(seen, READING_KEY, "left")
         is_new = F.col("is_known").isNull()
         moments = readings.select(

@@ -74,7 +74,8 @@ class FeedPairing(StreamJob):
         def arrivals(payloads: DataFrame, feed: Feed, column: str) -> DataFrame:
             day = F.array_min("readings.meteo_time").cast("date").alias("weather_date")
             parsed = good(parse_payloads(payloads, feed))
-            return parsed.select("meteo_location_id", day, F.col("created_on").alias(column)).dropna()
+            arrived = F.col("created_on").alias(column)
+            return parsed.select("meteo_location_id", day, arrived).dropna()
 
         def earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
             both = stored.unionByName(batch, allowMissingColumns=True)

@@ -62,5 +62,6 @@ class SceneMeasurement(StreamJob):
 def stream_vegetation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the catalogue and the files into a new table of index statistics, and return it."""
     tables, job = Folder(spark, data_dir), SceneMeasurement.fresh(spark)
-    job.start(replay(tables, "satellite_metadata"), replay(tables, "scene_files")).awaitTermination()
+    catalogue, files = replay(tables, "satellite_metadata"), replay(tables, "scene_files")
+    job.start(catalogue, files).awaitTermination()
     return job.indices().read()

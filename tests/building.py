@@ -29,7 +29,7 @@ def arrow_table(schema: Schema, rows) -> pa.Table:
         return value
 
     named = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
-    complete = [{name: typed(row.get(name), kind) for name, kind in schema.items()} for row in named]
+    complete = [{name: typed(row.get(name), schema[name]) for name in schema} for row in named]
     return pa.Table.from_pylist(complete, to_arrow_schema(StructType.fromDDL(ddl(schema))))
 
 

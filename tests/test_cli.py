@@ -24,7 +24,8 @@ def test_a_day_feeds_the_warehouse(spark, data_root, tmp_path, capsys):
     data, zones = str(data_root / "sf0.001"), ["--zones", str(tmp_path / "zones")]
     main(["satellite", *zones, "--time", "2025-07-01T06:00", "--files", str(tmp_path / "files")])
     main(["daily", *zones, "--date", "2025-07-01", "--source-folder", data, "--recorded", data])
-    assert main(["warehouse", *zones, "--models", str(tmp_path / "models"), "--season", "2025"]) == 0
+    models = str(tmp_path / "models")
+    assert main(["warehouse", *zones, "--models", models, "--season", "2025"]) == 0
     tasks = spark.read.parquet(f"{data}/field_tasks.parquet").dropna(subset="created_on").count()
     assert f"passed   fact_task.key_is_unique: 0 of {tasks} rows" in capsys.readouterr().out
 

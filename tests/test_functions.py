@@ -56,7 +56,9 @@ def test_wall_clock_drops_offsets_and_refuses_impossible_times(spark):
 
 def test_hour_arithmetic_ignores_the_clock_change_of_the_session(spark):
     moments = [at("2025-03-30 02:30:00.000001"), at("2025-10-26 02:59"), at("1969-12-31 23:30")]
-    starts = evaluate(spark, lambda t: times.hour_start(times.hour_number(t)), moments, "timestamp_ntz")
+    starts = evaluate(
+        spark, lambda time: times.hour_start(times.hour_number(time)), moments, "timestamp_ntz"
+    )
     assert starts == {moment: moment.replace(minute=0, microsecond=0) for moment in moments}
     counted = evaluate(spark, times.micros, moments, "timestamp_ntz")
     assert counted == {moment: (moment - times.EPOCH) // datetime.resolution for moment in moments}
@@ -99,7 +101,7 @@ def test_boundary_areas(spark):
 def test_names_and_paths(spark):
     names = {" SOWING  ": True, "Sowing": True, "Sow ing": False, None: None}
     assert evaluate(spark, lambda name: is_named(name, "Sowing"), names) == names
-    paths = {"/landing/a/landing/b": "/raw_zone/a/raw_zone/b", "/Landing/a": "/Landing/a", None: None}
+    paths = {"/landing/a/landing/b": "/raw_zone/a/raw_zone/b", "/Landing/": "/Landing/", None: None}
     assert evaluate(spark, raw_zone_path, paths) == paths
 
 
@@ -120,5 +122,5 @@ def test_indices_equal_single_precision_arithmetic_bit_for_bit(spark, pixels):
         ]
     schema = {"n": "int", "red": "float", "infrared": "float"}
     rows = frame(spark, schema, [(n, *pixel) for n, pixel in enumerate(pixels)])
-    indices = [index(F.col("red"), F.col("infrared")).alias(name) for name, index in INDICES.items()]
+    indices = [index(rows.red, rows.infrared).alias(name) for name, index in INDICES.items()]
     np.testing.assert_array_equal(np.array(rows_of(rows.select("n", *indices))).T[1:], expected)

@@ -87,7 +87,8 @@ def test_repeating_a_date_lands_nothing_twice_even_after_cleanup(spark, zones, l
 
 def test_a_retry_asks_only_for_failed_calls(spark, tmp_path, locations):
     service = service_for(spark, WEATHER)
-    outcomes = fetch(plan_requests(locations, WEATHER, DAY), service, DAY, str(tmp_path), attempts=3)
+    requests = plan_requests(locations, WEATHER, DAY)
+    outcomes = fetch(requests, service, DAY, str(tmp_path), attempts=3)
     assert service.asked == [[1, 2, 3, 4, 5, 7], [2, 3, 4, 5], [3, 4, 5]]
     succeeded = outcomes.where("reason IS NULL")
     assert rows_of(succeeded, "source_id", "attempt") == [(1, 1), (2, 2), (7, 1)]
@@ -118,10 +119,12 @@ def test_live_calls_carry_their_parameters_and_keep_the_key_out_of_the_data(spar
     requests += [plan_requests(location, WEATHER, DAY, days_back=3)]
     outcomes = call_once(union_all(requests), service, DAY)
     rows = rows_of(outcomes, "source_id", "reason", "body")
-    assert [row[:2] for row in rows] == [(1, None), (2, "no_reply"), (3, None), (4, None), (9, None)]
+    reasons = {source: reason for source, reason, _ in rows}
+    assert reasons == {1: None, 2: "no_reply", 3: None, 4: None, 9: None}
     assert "made-up-key" not in plan_of(outcomes) + repr(rows_of(outcomes)) + repr(service)
 
-    (soil_url, soil_has_key), (weather_url, weather_has_key) = (json.loads(rows[n][2]) for n in (0, 4))
+    soil_url, soil_has_key = json.loads(rows[0][2])
+    weather_url, weather_has_key = json.loads(rows[-1][2])
     assert weather_has_key and not soil_has_key
     assert soil_url.startswith("https://soil.example/v2/properties/query?")
     assert parse_qs(urlsplit(soil_url).query) == {

@@ -138,7 +138,8 @@ def test_upsert_leaves_the_files_of_untouched_periods_alone(spark, monthly):
 
 
 def test_full_refresh_keeps_the_old_rows_for_an_empty_source(spark, table):
-    loaded = [full_refresh(frame(spark, PAIRS, rows), table) for rows in ([(1, "z")], [(2, "b")], [])]
+    sources = [frame(spark, PAIRS, rows) for rows in ([(1, "z")], [(2, "b")], [])]
+    loaded = [full_refresh(source, table) for source in sources]
     assert loaded == [1, 1, 0] and rows_of(table.read()) == [(2, "b")]
 
 

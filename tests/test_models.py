@@ -34,7 +34,9 @@ def test_a_linear_model_copes_with_missing_and_constant_features(spark, tmp_path
     assert_rows(rows_of(predicted), [(11.0,), (41.0,)])
 
 
-@pytest.mark.parametrize("rows, expected", [([], 0), ([(1.0, 5.0)], 5), ([(1.0, 4.0), (1.0, 6.0)], 5)])
+@pytest.mark.parametrize(
+    "rows, expected", [([], 0), ([(1.0, 5.0)], 5), ([(1.0, 4.0), (1.0, 6.0)], 5)]
+)
 def test_a_linear_model_with_nothing_to_learn_predicts_the_mean(spark, rows, expected):
     model = LinearModel.fit(frame(spark, {"x": "double", "y": "double"}, rows), ["x"], "y", 0.01)
     assert frame(spark, {"x": "double"}, [(3.0,)]).select(model.prediction()).first()[0] == expected
@@ -126,7 +128,7 @@ def test_yields_beat_the_median_of_the_crop(spark, data_root, tmp_path):
 
 
 @pytest.mark.parametrize("yields, expected", [([], 1), ([5, 5, 5, 5000, 0.005], 5)])
-def test_yields_ignore_outliers_and_are_positive_for_unknown_crops(spark, tmp_path, yields, expected):
+def test_yields_ignore_outliers_and_cover_unknown_crops(spark, tmp_path, yields, expected):
     schema = {"crop_id": "bigint", "quantity_ha": "decimal(12,3)"}
     schema |= dict.fromkeys(PRIOR_HARVESTS, "bigint") | TOPSOIL
     model = YieldModel.train(frame(spark, schema, [(1, value) for value in yields]), str(tmp_path))

@@ -96,7 +96,8 @@ def test_intervals_merge_through_chains_and_across_blocks(spark):
     schema = {"key": "int", "start": "bigint", "end": "bigint", "parts": "bigint"}
     intervals = frame(spark, schema, [(*span, 1) for span in spans])
     block = F.floor(F.col("start") / 10)
-    merged = merge_intervals(intervals, ["key"], ("start", "end"), F.lit(1), block, {"parts": F.sum})
+    totals = {"parts": F.sum}
+    merged = merge_intervals(intervals, ["key"], ("start", "end"), F.lit(1), block, totals)
     assert rows_of(merged) == [(1, 0, 52, 4), (1, 54, 54, 2), (2, 53, 53, 1)]
 
 

@@ -63,7 +63,8 @@ SOIL_REASONS = {
     soil_payload(bdod=[("0-5cm", 1e50)]): "out_of_range",
     soil_payload(clay=[("0-5cm", 9999.949)], bdod=[("0-5cm", "99999")]): None,
     soil_payload(CLAY=[("0-5cm", "n/a")], ocd=[("0-5cm", 1e9)]): None,
-    layers([{"name": "ocd", "depths": 5}, {"name": "clay", "depths": None}, {"name": "soc"}, 7]): None,
+    layers([{"name": "ocd", "depths": 5}, {"name": "clay", "depths": None}]): None,
+    layers([{"name": "soc"}, 7]): None,
     '{"properties": 1}': None,
     '{"detail": "not found"}': None,
 }
@@ -121,7 +122,8 @@ def test_soil_profiles_scale_and_keep_the_greatest_mean(spark):
         clay=[("0-5cm", 287), ("0-5cm", "290"), (None, -0.05)],
         ocd=[("30-60cm", 400)],
     )
-    payloads = frame(spark, "soil_data", [(1, text), (1, text), (1, soil_payload(clay=[("x", "?")]))])
+    bad = soil_payload(clay=[("0-5cm", 999), ("0-5cm", "?")])
+    payloads = frame(spark, "soil_data", [(1, text), (1, text), (1, bad)])
     profiles = soil_profiles(parse_payloads(payloads, SOIL))
     assert rows_of(profiles, "soil_depth", "bdod", "clay", "sand") == [
         (None, None, Decimal("-0.01"), None),

@@ -108,7 +108,9 @@ def test_degree_days_reach_their_target_exactly(spark):
     crops = [(1, 2024, 7, day(1), None), (2, 2024, 7, day(1), day(1)), (3, 2024, 7, day(1), day(0))]
     fields = records("field_id meteo_location_id", (1, 1), (2, 1), (3, 1))
     found = accumulate_degree_days(
-        frame(spark, SEASON_CROPS, crops), frame(spark, "farm_fields", fields), frame(spark, DAYS, days)
+        frame(spark, SEASON_CROPS, crops),
+        frame(spark, "farm_fields", fields),
+        frame(spark, DAYS, days),
     )
     assert rows_of(found) == [(1, 2024, 7, 3, 200.0, day(2)), (2, 2024, 7, 1, 100.05, None)]
 
@@ -182,7 +184,10 @@ def test_only_well_formed_topsoil_depths_count(spark):
 def test_fields_without_an_organization_stand_alone(spark):
     fields = records(
         "field_id agro_organization_id area_ha centroid_coordinates_wkt",
-        *((n, owner, None if n == 1 else 2, "POINT(1 1)") for n, owner in enumerate([None, 5, 5, None])),
+        (0, None, 2, "POINT(1 1)"),
+        (1, 5, None, "POINT(1 1)"),
+        (2, 5, 2, "POINT(1 1)"),
+        (3, None, 2, "POINT(1 1)"),
         (9, 5, 1, "POINT(181 1)"),
     )
     blocks = group_into_blocks(frame(spark, "farm_fields", fields))

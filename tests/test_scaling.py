@@ -59,7 +59,8 @@ def test_a_hot_key_is_split_in_an_anti_join(skewed):
 
 
 def test_a_huge_group_of_double_entries_is_split(skewed):
-    tasks = skewed.toDF("field_task_id", "field_id").withColumn("created_on", F.lit(date(2025, 3, 1)))
+    tasks = skewed.toDF("field_task_id", "field_id")
+    tasks = tasks.withColumn("created_on", F.lit(date(2025, 3, 1)))
     assert "skew=true" in final_plan(find_double_entries(tasks))
 
 

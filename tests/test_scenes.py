@@ -132,7 +132,8 @@ def test_a_stopped_catalogue_promotion_doubles_nothing(spark, zones):
     landing.append(frame(spark, "satellite_metadata", first))
     with stopping_at("landing/satellite_metadata"), pytest.raises(Stop):
         promote_catalogue(zones)
-    landing.append(frame(spark, "satellite_metadata", [(4, 1, "/landing/a"), (5, None, "/landing/b")]))
+    later = [(4, 1, "/landing/a"), (5, None, "/landing/b")]
+    landing.append(frame(spark, "satellite_metadata", later))
     assert promote_catalogue(zones) == 1
     promoted = zones.exploration["satellite_metadata"].read()
     assert rows_of(promoted, "sat_metadata_id") == [(1,), (2,), (3,), (5,)]
@@ -145,7 +146,8 @@ def test_an_index_load_takes_scenes_after_its_mark_and_lists_skipped_ones(spark,
     rows = [(1, 1, "/image", "/meta", "2025-03-01"), (2, 1, "/image", "/meta", "2025-03-02")]
     rows += [(3, 1, "/image", "/meta", "2025-03-03"), (4, 1, "/image", None, "2025-03-03")]
     for seen, run_time in (rows[:1], "2025-03-02"), (rows, "2025-03-04"):
-        load_vegetation_indices(frame(spark, "satellite_metadata", seen), files, zones, at(run_time))
+        catalogue = frame(spark, "satellite_metadata", seen)
+        load_vegetation_indices(catalogue, files, zones, at(run_time))
     indices = zones.exploration["vegetation_indices"].read()
     assert rows_of(indices, "sat_metadata_id", "indices_ndvi_mean") == [(1, 0.5), (3, 0.5)]
     skipped = zones.audit["skipped_scenes"].read()

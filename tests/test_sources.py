@@ -46,7 +46,8 @@ def test_database_and_folder_give_the_same_extract(spark, tmp_path, database):
     create(database, "field_tasks", frame(spark, TASKS | {"field_task_id": "int"}, TASK_ROWS))
     from_database = source_task_extract(spark, database=database)
     from_folder = source_task_extract(spark, write_tables(tmp_path, field_tasks=TASK_ROWS))
-    assert rows_of(from_database) == rows_of(from_folder) == rows_of(arrow_table(TASKS, TASK_ROWS[1:3]))
+    expected = rows_of(arrow_table(TASKS, TASK_ROWS[1:3]))
+    assert rows_of(from_database) == rows_of(from_folder) == expected
 
     plan = plan_of(from_database)
     assert "numPartitions=4" in plan and "GreaterThan(CREATED_ON" in plan
@@ -83,13 +84,15 @@ def test_a_database_table_takes_increments_and_refreshes(spark, database):
 
 
 def test_a_folder_extract_stops_on_a_missing_column(spark, tmp_path):
-    pq.write_table(arrow_table(without(TASKS, "crop_id"), TASK_ROWS), tmp_path / "field_tasks.parquet")
+    incomplete = arrow_table(without(TASKS, "crop_id"), TASK_ROWS)
+    pq.write_table(incomplete, tmp_path / "field_tasks.parquet")
     with pytest.raises(BadDataError, match="crop_id"):
         source_task_extract(spark, str(tmp_path))
 
 
 def test_delimited_text_gives_every_value_back(spark, tmp_path):
-    texts = [None, "", " ", "  padded\t", '"', '""', 'a,"b"', "\\", "\\N", "\\x0a", "\\\n", "a\r\nb"]
+    texts = [None, "", " ", "  padded\t", '"', '""', 'a,"b"', "a\r\nb"]
+    texts += ["\\", "\\N", "\\x0a", "\\\n"]
     texts += ["#comment", "text", "NULL", "\0", "\ufeffŽito 🌾\u2028", "x" * 300_000]
     schema = {"text": "string", "n": "bigint", "area": "decimal(11,2)"}
     rows = [(text, n, Decimal("0.10") if n % 2 else None) for n, text in enumerate(texts)]

@@ -14,7 +14,16 @@ from furrow.streaming.payloads import FeedPairing, HourlyFlattening, RawPromotio
 from furrow.streaming.runs import read_stream
 from furrow.streaming.scenes import SceneMeasurement
 from furrow.streaming.tasks import TaskTotals
-from tests.building import arrow_table, at, frame, hour, hourly_payload, image, sidecar, temperatures
+from tests.building import (
+    arrow_table,
+    at,
+    frame,
+    hour,
+    hourly_payload,
+    image,
+    sidecar,
+    temperatures,
+)
 from tests.comparing import rows_of
 from tests.stopping import stopping_at
 
@@ -38,7 +47,8 @@ class Inbox:
             job.start(*map(self._open, inputs)).awaitTermination()
 
         if stop_at:
-            with stopping_at(stop_at), pytest.raises(StreamingQueryException, match="stopped while"):
+            stopped = pytest.raises(StreamingQueryException, match="stopped while writing")
+            with stopping_at(stop_at), stopped:
                 attempt()
         attempt()
 
@@ -89,10 +99,11 @@ def test_a_revision_takes_back_a_daily_extreme_and_a_late_original_does_not(spar
 
 def test_a_late_payload_about_earlier_hours_displaces_nothing(spark, inbox, folder):
     def payload(number: int, location: int, time: str) -> tuple:
-        return number, location, hourly_payload(hour(time, soilMoisture=number)), f"2025-04-0{number}"
+        text = hourly_payload(hour(time, soilMoisture=number))
+        return number, location, text, f"2025-04-0{number}"
 
     job = LatestSoilClimate(spark, folder)
-    inbox.deliver("agro_meteo_data", *(payload(1, place, "2025-03-02T00:00") for place in (1, 2, 3)))
+    inbox.deliver("agro_meteo_data", *(payload(1, n, "2025-03-02T00:00") for n in (1, 2, 3)))
     inbox.run(job, "agro_meteo_data")
     inbox.deliver("agro_meteo_data", payload(2, 1, "2025-03-01T00:00"))
     inbox.deliver("agro_meteo_data", payload(2, 2, "2025-03-02T00:00"))
@@ -137,14 +148,16 @@ def test_a_scene_waits_for_the_last_of_its_three_parts(spark, inbox, folder):
     inbox.deliver("scene_files", ("/meta", sidecar()))
     inbox.deliver("satellite_metadata", (3, 1, "/image", "/meta"), (4, 1, "/empty", "/meta"))
     inbox.run(job, *tables, stop_at="waiting_scenes")
-    assert rows_of(job.indices().read(), "sat_metadata_id", "indices_ndvi_mean") == [(1, 0.5), (3, 0.5)]
+    measured = rows_of(job.indices().read(), "sat_metadata_id", "indices_ndvi_mean")
+    assert measured == [(1, 0.5), (3, 0.5)]
     assert rows_of(job.waiting().read(), "sat_metadata_id", "status") == [(2, "missing_image")]
     assert rows_of(job.skipped().read(), "sat_metadata_id", "status") == [(4, "bad_image")]
 
 
 def test_task_totals_count_each_task_once(spark, inbox, folder):
     job, operations = TaskTotals(spark, folder), frame(spark, "agrotechnical_operations", [])
-    inbox.deliver("field_tasks", {"due_date": "2024-12-30", "total_quantity": 1}, {"total_quantity": 9})
+    inbox.deliver("field_tasks", {"due_date": "2024-12-30", "total_quantity": 1})
+    inbox.deliver("field_tasks", {"total_quantity": 9})
     inbox.run(job, "field_tasks", operations)
     inbox.deliver("field_tasks", {"due_date": "2025-01-05", "total_quantity": 2})
     inbox.deliver("field_tasks", {"due_date": "2025-01-06"})

@@ -9,7 +9,12 @@ from furrow.feeds import WEATHER
 from furrow.operators.payloads import flatten_hours, newest_readings, parse_payloads
 from furrow.plans.daily import reconcile, run_day
 from furrow.plans.exploration import load_hourly, load_soil_profiles
-from furrow.plans.landing import clean_landing, promote_landing, stored_payloads, upsert_soil_landing
+from furrow.plans.landing import (
+    clean_landing,
+    promote_landing,
+    stored_payloads,
+    upsert_soil_landing,
+)
 from furrow.plans.master_data import sync_master_data
 from furrow.plans.staging import stage_tasks
 from furrow.plans.weather_history import (
@@ -28,8 +33,9 @@ from tests.stopping import Stop, stopping_at
 def test_master_data_is_insert_only_and_rejects_overlong_names(spark, zones, tmp_path):
     units = [(1, "measurement_units", "🌾" * 10), (2, "measurement_units", "kg" + " " * 9)]
     units += [(1, "crops", None), (1, "unknown_list", "x" * 200)]
-    first = write_tables(tmp_path / "first", code_lists=units, agents=[(1, 1, "old"), (2, 1, "gone")])
-    later = write_tables(tmp_path / "later", code_lists=units, agents=[(1, 1, "new"), (3, 1, "added")])
+    old, new = [(1, 1, "old"), (2, 1, "gone")], [(1, 1, "new"), (3, 1, "added")]
+    first = write_tables(tmp_path / "first", code_lists=units, agents=old)
+    later = write_tables(tmp_path / "later", code_lists=units, agents=new)
 
     with pytest.raises(BadDataError, match="measurement_units"):
         sync_master_data(Folder(spark, first), zones, strict=True)
@@ -107,7 +113,8 @@ def test_strict_loads_write_nothing(spark, zones, tmp_path):
 def test_tasks_that_the_mark_shuts_out_are_listed(spark, zones):
     times = ["2025-03-02", "2025-03-01", "2025-03-02", None, "2025-03-03"]
     tasks = [{"field_task_id": n, "created_on": time} for n, time in enumerate(times)]
-    added = [stage_tasks(frame(spark, "field_tasks", rows), zones).rows for rows in (tasks[:1], tasks)]
+    runs = [frame(spark, "field_tasks", rows) for rows in (tasks[:1], tasks)]
+    added = [stage_tasks(rows, zones).rows for rows in runs]
     assert added == [1, 1]
     assert rows_of(zones.audit["shut_out_tasks"].read(), "field_task_id") == [(1,), (2,), (3,)]
 
