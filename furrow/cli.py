@@ -19,8 +19,23 @@ from furrow.sources.database import Database
 from furrow.sources.folder import Folder
 from furrow.sources.imagery import HttpImagery
 from furrow.sources.services import HttpService, RecordedService
+from furrow.streaming.conditions import DailyWeather, FrostEvents, LatestSoilClimate
+from furrow.streaming.payloads import FeedPairing, HourlyFlattening, RawPromotion
+from furrow.streaming.scenes import SceneMeasurement
+from furrow.streaming.tasks import TaskTotals
 from furrow.zones import STAGING, Zones
 
+STREAM_JOBS = {
+    "landing_to_raw": RawPromotion,
+    "hourly_weather": HourlyFlattening,
+    "daily_weather": DailyWeather,
+    "latest_soil_climate": LatestSoilClimate,
+    "feed_pairing": FeedPairing,
+    "frost_events": FrostEvents,
+    "vegetation_statistics": SceneMeasurement,
+    "task_totals": TaskTotals,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -61,6 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--models", required=True, help="the folder that holds the models")
     warehouse.add_argument("--season", type=int, required=True)
 
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--data", required=True, help="holds a folder of arriving files per table")
+    stream.add_argument("--folder", required=True, help="holds the job's tables and progress")
+    stream.add_argument("--interval", help='such as "5 minutes"; else it ends once caught up')
+
+    tidy = add("tidy", _tidy, uses_zones=True)
+    tidy.add_argument("--compact", nargs="+", default=[], metavar="ZONE/TABLE")
+
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of source tables")
@@ -104,6 +128,22 @@ def _warehouse(options: argparse.Namespace) -> int:
     return int(any(result.outcome == "error" for result in results))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    job = STREAM_JOBS[options.name](_spark(), options.folder, options.interval)
+    job.follow(Folder(job.spark, options.data)).awaitTermination()
+
+
+def _tidy(options: argparse.Namespace) -> None:
+    """Compact the given tables, then list the folders that are no longer read. Deletes nothing."""
+    tables = _zones(options).stored_tables()
+    for name in options.compact:
+        tables[name].compact()
+    for table in tables.values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     result = QUERIES[options.name](_spark(), options.data)

@@ -77,7 +77,8 @@ def find_double_entries(tasks: DataFrame) -> DataFrame:
     work = [name for name in tasks.columns if name not in ("field_task_id", "created_on")]
     hashed = tasks.withColumn("work_hash", F.xxhash64(*work))
     repeated = hashed.groupBy("work_hash").count().where(F.col("count") > 1)
-    suspects = materialize(lookup(hashed, repeated, ["work_hash"], "left_semi"))
+    # The join leaves each group bunched together; rebalancing spreads it over the stored files.
+    suspects = materialize(lookup(hashed, repeated, ["work_hash"], "left_semi").hint("rebalance"))
 
     entered = F.struct(F.col("created_on").isNull(), "created_on", "field_task_id")
     groups = suspects.groupBy(*work).agg(
@@ -110,6 +111,16 @@ def find_wrong_totals(tasks: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
+def find_foreign_varieties(tasks: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The tasks that name a known variety of another crop than their own."""
+    varieties = code_list(code_lists, "varieties").withColumnRenamed("crop_id", "variety_crop_id")
+    return (
+        tasks.join(varieties, "variety_id")
+        .where(F.col("crop_id") != F.col("variety_crop_id"))
+        .select("field_task_id", "field_id", "variety_id", "crop_id", "variety_crop_id")
+    )
+
+
 def measure_boundaries(fields: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Each field's area as drawn, and whether the recorded one is off by more than a share."""
     polygon_ha = F.col("polygon_ha")
@@ -136,6 +147,12 @@ def task_quantity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_wrong_totals(tables["field_tasks"], tables["farm_fields"])
 
 
+def task_variety_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks in which crop and variety both exist but contradict each other."""
+    tables = Folder(spark, data_dir)
+    return find_foreign_varieties(tables["field_tasks"], tables["code_lists"])
+
+
 def field_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded area of every field next to the area of its boundary."""
     return measure_boundaries(Folder(spark, data_dir)["farm_fields"])

@@ -1,13 +1,31 @@
 """Whether the scene catalogue and the file store agree."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.functions.text import raw_zone_path
+from furrow.operators.joins import absent_from
 from furrow.operators.scenes import inspect_files, match_files
 from furrow.sources.folder import Folder
 
 
+def find_stray_files(catalogue: DataFrame, files: DataFrame) -> DataFrame:
+    """The files that no scene names, neither where they landed nor as their raw zone copy."""
+    named = catalogue.select(F.explode(F.array("image_path", "response_meta_path")).alias("path"))
+    promoted = {"raw_path": raw_zone_path(F.col("path"))}
+    listing = files.select("path", "modified_on")
+    strays = absent_from(listing.withColumns(promoted), named.withColumns(promoted), ["raw_path"])
+    return strays.drop("raw_path")
+
+
 def scene_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each catalogued scene, whether its image and sidecar exist and can be read."""
     tables = Folder(spark, data_dir)
     scenes = match_files(tables["satellite_metadata"], inspect_files(tables.spread("scene_files")))
     return scenes.select("sat_metadata_id", "field_id", "status")
+
+
+def stray_scene_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that take up space but will never be measured, such as broken-off downloads."""
+    tables = Folder(spark, data_dir)
+    return find_stray_files(tables["satellite_metadata"], tables["scene_files"])

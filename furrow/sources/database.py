@@ -1,4 +1,8 @@
-"""The operational database as a source, and a warehouse database as a target, over JDBC."""
+"""The operational database as a source, and a warehouse database as a target, over JDBC.
+
+In a database, each of the eight code lists is a table of its own with its own column names, and the
+field register is called ``fields``. `DatabaseTable` translates in both directions.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,12 +13,9 @@ from pyspark.sql import functions as F
 
 from furrow.operators.conform import conform
 from furrow.operators.rows import union_all
-from furrow.schemas import CODE_LISTS, LISTS, SOURCE_TABLES, Schema, key_of
+from furrow.schemas import LISTS, SOURCE_TABLES, Schema, key_of
 from furrow.session import configure, materialize, scratch_folder
 
-# Source tables that the operational database knows under another name.
-DATABASE_NAMES = {"farm_fields": "fields"}
-
 
 @dataclass(frozen=True)
 class Database:
@@ -46,26 +47,21 @@ class Database:
         """
         schema = SOURCE_TABLES[name]
         if name == "code_lists":
-            return union_all(self._code_list(list_name) for list_name in LISTS)
-        return conform(self.scan(DATABASE_NAMES.get(name, name), key_of(schema)), schema)
-
-    def scan(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table as the database types it, split into ranges of an integer column."""
-        reader = self.spark.read.format("jdbc").options(**self.options(table))
-        if split_by:
-            low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first()
-            if low is not None:
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.load()
+            return union_all(DatabaseTable(self, list_name, schema).read() for list_name in LISTS)
+        return DatabaseTable(self, name, schema).read()
 
     def query(self, statement: str, schema: Schema) -> DataFrame:
         """Run a ``SELECT`` in the database and conform its result to ``schema``."""
-        reader = self.spark.read.format("jdbc").options(**self.options(), query=statement)
-        return conform(reader.load(), schema)
+        return conform(self.spark.read.load(format="jdbc", query=statement, **self.options), schema)
 
-    def options(self, table: str | None = None) -> dict:
+    def tables(self, schemas: Mapping[str, Schema]) -> dict[str, "DatabaseTable"]:
+        """Existing tables of this database as load targets, for example as the staging zone."""
+        return {name: DatabaseTable(self, name, schema) for name, schema in schemas.items()}
+
+    @property
+    def options(self) -> dict:
         """The options of Spark's JDBC reader and writer."""
-        options = {
+        return {
             "url": self.url,
             "numPartitions": self.partitions,
             "fetchsize": self.batch_rows,
@@ -73,31 +69,15 @@ class Database:
             "preferTimestampNTZ": True,
             **self.properties,
         }
-        return options | {"dbtable": f"{self.namespace}.{table}"} if table else options
-
-    def tables(self, schemas: Mapping[str, Schema]) -> dict[str, "DatabaseTable"]:
-        """Existing tables of this database as load targets, for example as the staging zone."""
-        return {name: DatabaseTable(self, name, schema) for name, schema in schemas.items()}
-
-    def _code_list(self, list_name: str) -> DataFrame:
-        spec = LISTS[list_name]
-        columns = dict.fromkeys(CODE_LISTS, F.lit(None)) | {
-            "entry_id": F.col(spec.id_column),
-            "list_name": F.lit(list_name),
-            "entry_name": F.col(spec.name_column),
-            **{name: F.col(name) for name in spec.extra_columns},
-        }
-        rows = self.scan(list_name).select(*(value.alias(name) for name, value in columns.items()))
-        return conform(rows, CODE_LISTS)
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing database table as a load target.
+    """An existing database table, under the name and schema that the library uses for it.
 
-    Rows are computed in full before the table is touched, so a failing source changes nothing.
-    JDBC commits each partition on its own, though: unlike a `StoredTable`, a load that the
-    database itself breaks off can leave a part of its rows behind.
+    Rows to be written are computed in full before the table is touched, so a failing source
+    changes nothing. JDBC commits each partition on its own, though: unlike a `StoredTable`, a load
+    that the database itself breaks off can leave a part of its rows behind.
     """
 
     database: Database
@@ -105,13 +85,21 @@ class DatabaseTable:
     schema: Schema
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return conform(self.database.scan(self.name), self.schema)
+        """All rows. Tables other than the code lists are split into ranges of their first id."""
+        reader = self.database.spark.read.format("jdbc").options(**self._options)
+        if self.name in LISTS:
+            columns = dict.fromkeys(self.schema, F.lit(None)) | {"list_name": F.lit(self.name)}
+            columns |= {ours: F.col(theirs) for ours, theirs in self._columns.items()}
+            return conform(reader.load().withColumns(columns), self.schema)
+        key = key_of(self.schema)
+        low, high = self._extremes(key)
+        if low is not None:
+            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
+        return conform(reader.load(), self.schema)
 
     def latest(self, column: str) -> Any:
         """The greatest value of a column, computed by the database, or None."""
-        statement = f"SELECT MAX({column}) AS mark FROM {self.database.namespace}.{self.name}"
-        return self.database.query(statement, {"mark": self.schema[column]}).first()[0]
+        return self._extremes(column)[1]
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows by column name and say how many."""
@@ -121,9 +109,29 @@ class DatabaseTable:
         """Truncate the table, keeping its definition, then insert rows and say how many."""
         return self._write(rows, "overwrite")
 
+    @property
+    def _columns(self) -> dict[str, str]:
+        """The database's name for each column that it stores."""
+        if self.name not in LISTS:
+            return {name: name for name in self.schema}
+        spec = LISTS[self.name]
+        extras = {name: name for name in spec.extra_columns}
+        return {"entry_id": spec.id_column, "entry_name": spec.name_column} | extras
+
+    @property
+    def _options(self) -> dict:
+        table = "fields" if self.name == "farm_fields" else self.name
+        return self.database.options | {"dbtable": f"{self.database.namespace}.{table}"}
+
+    def _extremes(self, column: str) -> tuple:
+        name, table = self._columns[column], self._options["dbtable"]
+        statement = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}"
+        schema = dict.fromkeys(["low", "high"], self.schema[column])
+        return self.database.query(statement, schema).first()
+
     def _write(self, rows: DataFrame, mode: str) -> int:
-        options = self.database.options(self.name)
+        renamed = conform(rows, self.schema).select(*self._columns).toDF(*self._columns.values())
         with scratch_folder(self.database.spark, "database-load") as folder:
-            ready = materialize(conform(rows, self.schema), f"{folder}/rows")
-            ready.write.format("jdbc").options(**options, truncate=True).mode(mode).save()
+            ready = materialize(renamed, f"{folder}/rows")
+            ready.write.format("jdbc").options(**self._options, truncate=True).mode(mode).save()
             return ready.count()

@@ -15,7 +15,7 @@ from furrow.schemas import HOURLY_MEASURE_TYPE
 from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
-from furrow.streaming.runs import StreamJob, replay
+from furrow.streaming.runs import StreamJob
 
 
 class DailyWeather(StreamJob):
@@ -25,6 +25,8 @@ class DailyWeather(StreamJob):
     kept, and the months that a batch touches are summarised again.
     """
 
+    STREAMS = (WEATHER.table,)
+
     def readings(self) -> StoredTable:
         """The newest reading per location and hour."""
         return readings_table(self.spark, f"{self.folder}/readings")
@@ -56,6 +58,8 @@ class DailyWeather(StreamJob):
 class LatestSoilClimate(StreamJob):
     """The current soil moisture and temperature. The state is one reading per location."""
 
+    STREAMS = (SOIL_CLIMATE.table,)
+
     def current(self) -> StoredTable:
         """Each location's newest reading of its latest hour."""
         schema = {LOCATION: "bigint", "meteo_time": "timestamp_ntz"} | SOIL_CLIMATE.hourly_schema
@@ -76,6 +80,7 @@ class LatestSoilClimate(StreamJob):
 class FrostEvents(StreamJob):
     """Spells of frost. A late reading can extend an event or join two, however old they are."""
 
+    STREAMS = (WEATHER.table,)
     MAX_PAUSE_HOURS = 1
 
     def frosty_times(self) -> StoredTable:
@@ -140,20 +145,14 @@ class FrostEvents(StreamJob):
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather history into a new table of daily figures, and return it."""
-    job = DailyWeather.fresh(spark)
-    job.start(replay(Folder(spark, data_dir), WEATHER.table)).awaitTermination()
-    return job.days().read()
+    return DailyWeather.rebuilt_from(Folder(spark, data_dir)).days().read()
 
 
 def stream_latest_soil_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the soil climate history, and return where each location stands at its end."""
-    job = LatestSoilClimate.fresh(spark)
-    job.start(replay(Folder(spark, data_dir), SOIL_CLIMATE.table)).awaitTermination()
-    return job.current().read()
+    return LatestSoilClimate.rebuilt_from(Folder(spark, data_dir)).current().read()
 
 
 def stream_frost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather history into a new table of frost events, and return it."""
-    job = FrostEvents.fresh(spark)
-    job.start(replay(Folder(spark, data_dir), WEATHER.table)).awaitTermination()
-    return job.events().read()
+    return FrostEvents.rebuilt_from(Folder(spark, data_dir)).events().read()

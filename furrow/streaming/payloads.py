@@ -8,58 +8,64 @@ from furrow.feeds import SOIL_CLIMATE, WEATHER, Feed
 from furrow.operators.loads import merge
 from furrow.operators.payloads import flatten_hours, good, parse_payloads, quarantine_rows
 from furrow.plans.landing import unpromoted
-from furrow.schemas import SOURCE_TABLES
+from furrow.schemas import WEATHER_PAYLOADS
 from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
-from furrow.streaming.runs import StreamJob, replay
+from furrow.streaming.runs import StreamJob
 from furrow.zones import AUDIT
 
 
 class RawPromotion(StreamJob):
-    """Keeps every payload once, unparsed, however often and however late it is delivered."""
+    """Keeps every weather payload once, unparsed, however often and late it is delivered."""
 
-    def raw(self, feed: Feed = WEATHER) -> StoredTable:
+    STREAMS = (WEATHER.table,)
+
+    def raw(self) -> StoredTable:
         """The promoted payloads."""
-        return self._table(feed.table, SOURCE_TABLES[feed.table], Periods("created_on", "month"))
+        return self._table(WEATHER.table, WEATHER_PAYLOADS, Periods("created_on", "month"))
 
-    def start(self, payloads: DataFrame, feed: Feed = WEATHER) -> StreamingQuery:
+    def start(self, payloads: DataFrame) -> StreamingQuery:
         """Append the payloads of each batch that raw does not hold yet."""
-        raw = self.raw(feed)
+        raw = self.raw()
 
         def store(batch: DataFrame, label: str) -> None:
             with cached(batch):
-                raw.append(unpromoted(batch, feed, raw).dropDuplicates(list(feed.key)), label)
+                raw.append(unpromoted(batch, WEATHER, raw).dropDuplicates([*WEATHER.key]), label)
 
         return self._start(payloads, store)
 
 
 class HourlyFlattening(StreamJob):
-    """Turns payloads into typed hourly rows, and sets bad ones aside without stopping."""
+    """Turns weather payloads into typed hourly rows, and sets bad ones aside without stopping."""
+
+    STREAMS = (WEATHER.table,)
 
-    def hours(self, feed: Feed = WEATHER) -> StoredTable:
+    def hours(self) -> StoredTable:
         """One row per payload and hour, with the hour's position in its payload."""
-        schema = dict.fromkeys(feed.key, "bigint") | {"hour_index": "int"} | feed.hourly_schema
-        return self._table(feed.typed_table, schema, Periods("created_on", "month"))
+        origin = dict.fromkeys(WEATHER.key, "bigint") | {"hour_index": "int"}
+        by_arrival = Periods("created_on", "month")
+        return self._table(WEATHER.typed_table, origin | WEATHER.hourly_schema, by_arrival)
 
     def quarantine(self) -> StoredTable:
         """The bad payloads with their reason."""
         return self._table("quarantine", AUDIT["quarantine"])
 
-    def start(self, payloads: DataFrame, feed: Feed = WEATHER) -> StreamingQuery:
+    def start(self, payloads: DataFrame) -> StreamingQuery:
         """Parse each batch once and append to both tables."""
 
         def store(parsed: DataFrame, label: str) -> None:
             with cached(parsed):
-                self.quarantine().append(quarantine_rows(parsed, feed), label)
-                self.hours(feed).append(flatten_hours(parsed), label)
+                self.quarantine().append(quarantine_rows(parsed, WEATHER), label)
+                self.hours().append(flatten_hours(parsed), label)
 
-        return self._start(parse_payloads(payloads, feed), store)
+        return self._start(parse_payloads(payloads, WEATHER), store)
 
 
 class FeedPairing(StreamJob):
     """Tracks per location and day when the weather and the soil climate first came in."""
 
+    STREAMS = (WEATHER.table, SOIL_CLIMATE.table)
     ARRIVALS = ("weather_on", "soil_climate_on")
 
     def pairs(self) -> StoredTable:
@@ -91,21 +97,15 @@ class FeedPairing(StreamJob):
 
 def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather history into a new raw table, and list its payloads by checksum."""
-    job = RawPromotion.fresh(spark)
-    job.start(replay(Folder(spark, data_dir), WEATHER.table)).awaitTermination()
-    checksum = F.md5(WEATHER.payload).alias("payload_md5")
-    return job.raw().read().select(*WEATHER.key, "created_on", checksum)
+    raw = RawPromotion.rebuilt_from(Folder(spark, data_dir)).raw().read()
+    return raw.select(*WEATHER.key, "created_on", F.md5(WEATHER.payload).alias("payload_md5"))
 
 
 def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather history into a new table of typed hours, and return it."""
-    job = HourlyFlattening.fresh(spark)
-    job.start(replay(Folder(spark, data_dir), WEATHER.table)).awaitTermination()
-    return job.hours().read()
+    return HourlyFlattening.rebuilt_from(Folder(spark, data_dir)).hours().read()
 
 
 def stream_feed_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both hourly histories, and return for each location and day which feeds are in."""
-    tables, job = Folder(spark, data_dir), FeedPairing.fresh(spark)
-    job.start(replay(tables, WEATHER.table), replay(tables, SOIL_CLIMATE.table)).awaitTermination()
-    return job.pairs().read()
+    return FeedPairing.rebuilt_from(Folder(spark, data_dir)).pairs().read()

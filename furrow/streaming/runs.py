@@ -6,14 +6,17 @@ of in the state store.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.schemas import SOURCE_TABLES, Schema, ddl
-from furrow.session import configure, work_folder
+from furrow.session import concurrently, configure, work_folder
 from furrow.sources import hadoop
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
@@ -45,7 +48,7 @@ def replay(tables: Folder, table: str, batches: int = REPLAY_BATCHES) -> DataFra
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job with a folder of its own, for its tables and its progress.
 
     Starting it again on the same folder resumes where it stopped.
@@ -55,14 +58,30 @@ class StreamJob:
             works off what has arrived and then ends.
     """
 
+    # The source tables that `start` takes as streams, and those that it then takes as they are.
+    STREAMS: ClassVar[tuple[str, ...]] = ()
+    STATIC: ClassVar[tuple[str, ...]] = ()
+
     spark: SparkSession
     folder: str
     interval: str | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession):
-        """The job on a new work folder."""
-        return cls(spark, work_folder(spark, "stream"))
+    def rebuilt_from(cls, tables: Folder) -> Self:
+        """The job on a new work folder, after it has worked off a `replay` of stored tables."""
+        job = cls(tables.spark, work_folder(tables.spark, "stream"))
+        streams = concurrently(tables.spark, partial(replay, tables), cls.STREAMS)
+        job.start(*streams, *(tables[name] for name in cls.STATIC)).awaitTermination()
+        return job
+
+    def follow(self, tables: Folder) -> StreamingQuery:
+        """Start the job on the files that are in, and later arrive in, the tables' folders."""
+        streams = [read_stream(self.spark, tables.location(name), name) for name in self.STREAMS]
+        return self.start(*streams, *(tables[name] for name in self.STATIC))
+
+    @abstractmethod
+    def start(self, *inputs: DataFrame) -> StreamingQuery:
+        """Start the job on streams from any source that have the tables' schemas."""
 
     def _table(self, name: str, schema: Schema, periods: Periods | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, periods)

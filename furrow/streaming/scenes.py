@@ -9,7 +9,7 @@ from furrow.schemas import FILE_MEASUREMENTS, SCENE_CATALOGUE, SCENE_STATISTICS
 from furrow.session import cached
 from furrow.sources.folder import Folder
 from furrow.sources.stored import StoredTable
-from furrow.streaming.runs import StreamJob, replay
+from furrow.streaming.runs import StreamJob
 from furrow.zones import AUDIT
 
 
@@ -20,6 +20,8 @@ class SceneMeasurement(StreamJob):
     image is held in state or decoded twice, however many scenes name it.
     """
 
+    STREAMS = ("satellite_metadata", "scene_files")
+
     def indices(self) -> StoredTable:
         """The statistics of the completed scenes."""
         return self._table("vegetation_indices", SCENE_STATISTICS)
@@ -61,7 +63,4 @@ class SceneMeasurement(StreamJob):
 
 def stream_vegetation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the catalogue and the files into a new table of index statistics, and return it."""
-    tables, job = Folder(spark, data_dir), SceneMeasurement.fresh(spark)
-    catalogue, files = replay(tables, "satellite_metadata"), replay(tables, "scene_files")
-    job.start(catalogue, files).awaitTermination()
-    return job.indices().read()
+    return SceneMeasurement.rebuilt_from(Folder(spark, data_dir)).indices().read()

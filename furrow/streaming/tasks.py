@@ -8,12 +8,14 @@ from furrow.analytics.dimensions import OPERATION, OPERATION_GROUP
 from furrow.operators.loads import upsert
 from furrow.sources.folder import Folder
 from furrow.sources.stored import Periods, StoredTable
-from furrow.streaming.runs import StreamJob, replay
+from furrow.streaming.runs import StreamJob
 
 
 class TaskTotals(StreamJob):
     """Totals per week, organization, operation group and unit. The state is one row per total."""
 
+    STREAMS = ("field_tasks",)
+    STATIC = ("agrotechnical_operations",)
     KEY = {
         "week_start": "date",
         "agro_organization_id": "bigint",
@@ -52,6 +54,4 @@ class TaskTotals(StreamJob):
 
 def stream_task_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all tasks into a new table of weekly totals, and return it."""
-    tables, job = Folder(spark, data_dir), TaskTotals.fresh(spark)
-    job.start(replay(tables, "field_tasks"), tables["agrotechnical_operations"]).awaitTermination()
-    return job.totals().read()
+    return TaskTotals.rebuilt_from(Folder(spark, data_dir)).totals().read()

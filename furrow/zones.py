@@ -107,6 +107,15 @@ class Zones:
     staging: Mapping[str, Table]
     audit: Mapping[str, StoredTable]
 
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """The tables that lie in folders, by ``<zone>/<table>``."""
+        return {
+            f"{zone}/{name}": table
+            for zone in ("landing", "raw", "exploration", "staging", "audit")
+            for name, table in getattr(self, zone).items()
+            if isinstance(table, StoredTable)
+        }
+
     @classmethod
     def under(cls, spark: SparkSession, root: str, **folders: str) -> "Zones":
         """Keep each zone in ``root/<zone>``, unless a keyword names another folder for it."""

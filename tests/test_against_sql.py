@@ -1,18 +1,42 @@
 """Every query that SQL can state returns exactly what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from furrow.catalog import QUERIES
 from furrow.sqltext import load_sql, statement_names
+from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 
-STATED = [name for name in QUERIES if name in statement_names()]
+STATED = sorted(set(QUERIES) & statement_names())
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_root, tmp_path_factory) -> dict:
+    """The sample tables, their copy with more nulls and repeats, and tables without any rows."""
+    empty = tmp_path_factory.mktemp("empty")
+    write_tables(empty)
+    return {"sample": data_root / "sf0.01", "odd": data_root / "odd", "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, a few running at a time, since each leaves most cores idle."""
+
+    def compare(tables: str, name: str) -> None:
+        folder = folders[tables]
+        assert_matches_sql(QUERIES[name](spark, str(folder)), load_sql(name), folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_query_matches_its_sql(spark, data_root, tables, name):
-    folder = data_root / tables
-    if tables == "odd" and not folder.exists():
-        pytest.skip("the tables with extra nulls and repeats are optional")
-    assert_matches_sql(QUERIES[name](spark, str(folder)), load_sql(name), folder)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(request, comparisons, folders, tables, name):
+    if tables == "odd" and not folders[tables].exists():
+        pytest.skip("the tables with more nulls and repeats are optional")
+    comparisons[request.node.name].result()

@@ -1,9 +1,12 @@
 """The command line, from a day's run to the tested warehouse."""
 
+from pathlib import Path
+
 from furrow.catalog import QUERIES
 from furrow.cli import main
 from furrow.plans.warehouse import EXPECTATIONS, check_warehouse, warehouse_model_build
-from tests.building import frame
+from furrow.streaming.payloads import HourlyFlattening
+from tests.building import frame, temperatures
 from tests.comparing import rows_of
 
 
@@ -20,6 +23,26 @@ def test_a_query_is_written_to_a_folder(spark, data_root, tmp_path):
     assert spark.read.parquet(output).where("is_valid").count() > 0
 
 
+def test_a_stream_resumes_with_the_files_that_are_new(spark, tmp_path):
+    folder = str(tmp_path / "job")
+    for number in (1, 2):
+        payloads = frame(spark, "meteo_data", [(number, 1, temperatures("2025-03-01", number))])
+        payloads.write.mode("append").parquet(str(tmp_path / "meteo_data.parquet"))
+        main(["stream", "hourly_weather", "--data", str(tmp_path), "--folder", folder])
+    hours = HourlyFlattening(spark, folder).hours().read()
+    assert rows_of(hours, "air_temperature") == [(1,), (2,)]
+
+
+def test_tidying_names_replaced_folders_and_leaves_them(spark, zones, tmp_path, capsys):
+    agents = zones.exploration["agents"]
+    for number in (1, 2):
+        agents.append(frame(spark, "agents", [(number,)]))
+    main(["tidy", "--zones", str(tmp_path / "zones"), "--compact", "exploration/agents"])
+    listed = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+    assert len(listed) == 2 and all(folder.is_dir() for folder in listed)
+    assert rows_of(agents.read(), "agent_id") == [(1,), (2,)]
+
+
 def test_a_day_feeds_the_warehouse(spark, data_root, tmp_path, capsys):
     data, zones = str(data_root / "sf0.001"), ["--zones", str(tmp_path / "zones")]
     main(["satellite", *zones, "--time", "2025-07-01T06:00", "--files", str(tmp_path / "files")])

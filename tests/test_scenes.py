@@ -85,6 +85,14 @@ def test_statistics_skip_nan_but_not_infinity(spark):
     np.testing.assert_allclose([row[1:] for row in found], expected, atol=1e-5)
 
 
+def test_another_decoder_can_take_the_place_of_the_tiff_reader(spark):
+    def two_bytes(content: bytes):
+        return np.frombuffer(content, np.uint8).astype(np.float32).reshape(2, 1, 1)
+
+    measured = measure_files(frame(spark, "scene_files", [("/a", b"\x01\x03")]), decoder=two_bytes)
+    assert rows_of(measured, "indices_ndvi_mean") == [(0.5,)]
+
+
 def test_the_status_of_a_scene(spark):
     files = {
         "/image": GREEN,

@@ -15,6 +15,7 @@ from furrow.session import concurrently, scratch_folder, work_folder
 from furrow.sources.database import Database
 from furrow.sources.delimited import read_delimited, write_delimited
 from furrow.sources.files import FileTree
+from furrow.zones import STAGING
 from tests.building import arrow_table, at, frame, write_tables
 from tests.comparing import in_order, plan_of, rows_of
 
@@ -39,7 +40,7 @@ def create(database: Database, name: str, rows) -> None:
     writer = rows.toDF(*map(str.upper, rows.columns)).write.format("jdbc")
     if texts:
         writer = writer.option("createTableColumnTypes", ", ".join(texts))
-    writer.options(**database.options(name)).save()
+    writer.options(**database.options, dbtable=f"farm.{name}").save()
 
 
 def test_database_and_folder_give_the_same_extract(spark, tmp_path, database):
@@ -66,6 +67,11 @@ def test_the_small_master_tables_of_a_database_become_code_lists(spark, database
         (1, "varieties", "Varieties", 7, None),
     ]
 
+    crops = database.tables(STAGING)["crops"]
+    crops.replace(frame(spark, "code_lists", [(4, "crops", "Rye")]))
+    stored = database.query("SELECT * FROM farm.crops", {"crop_id": "int", "crop_name": "string"})
+    assert rows_of(stored) == [(4, "Rye")]
+
 
 def test_a_database_table_takes_increments_and_refreshes(spark, database):
     schema = {"id": "bigint", "created_on": "timestamp_ntz"}
