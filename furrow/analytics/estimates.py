@@ -1,8 +1,8 @@
 """Quantiles and distinct counts from mergeable summaries, whose size no group can inflate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.analytics.pixels import finite_pixels, image_blocks
@@ -10,32 +10,62 @@ from furrow.operators.scenes import dated_scenes
 from furrow.session import materialize, work_folder
 from furrow.sources.folder import Folder
 
-# An estimated quantile is off by at most one part in this many of the group's rows.
-QUANTILE_ACCURACY = 1000
+# A quantile from a sketch is off by at most one part in this many of the group's rows.
+ACCURACY = 1000
+
+# Points that stand for a sketch when sketches are combined; they add an error of a quarter percent.
+SKETCH_POINTS = 200
 
 # Theta sketches are exact up to 2 ** SKETCH_BITS fields, and within about 1% beyond.
 SKETCH_BITS = 13
 
 
 def estimate_ndvi_spread(catalogue: DataFrame, files: DataFrame, fields: DataFrame) -> DataFrame:
-    """The low, middle and high pixel NDVI of each organization's scenes per month."""
+    """The low, middle and high pixel NDVI of each organization's scenes per month.
+
+    An image counts as often as it is catalogued, but its pixels are read once. Images with the same
+    number of copies share a sketch. Each sketch is turned into evenly ranked points, which carry
+    the copies as their weight when the few sketches of a month are combined.
+    """
     group = ["agro_organization_id", "month_start"]
     owners = fields.select("field_id", "agro_organization_id").dropna()
-    scenes = dated_scenes(catalogue, files).join(owners, "field_id")
-    scenes = scenes.withColumn("month_start", F.trunc(F.col("interval_to").cast("date"), "month"))
-    blocks = image_blocks(files).join(scenes.select("image_path", *group), "image_path")
-    quantiles = _quantiles("ndvi", {"ndvi_p10": 0.1, "ndvi_p50": 0.5, "ndvi_p90": 0.9})
-    return finite_pixels(blocks).groupBy(*group).agg(F.count("*").alias("pixel_count"), *quantiles)
+    uses = (
+        dated_scenes(catalogue, files)
+        .join(owners, "field_id")
+        .withColumn("month_start", F.trunc(F.col("interval_to").cast("date"), "month"))
+        .groupBy("image_path", *group)
+        .agg(F.count("*").alias("copies"))
+    )
+    ranks = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
+    sketches = (
+        finite_pixels(image_blocks(files).join(uses, "image_path"))
+        .groupBy(*group, "copies")
+        .agg(
+            (F.count("*") * F.col("copies")).alias("weight"),
+            F.percentile_approx("ndvi", F.expr(f"array({ranks})"), ACCURACY).alias("points"),
+        )
+    )
+    in_group = Window.partitionBy(*group)
+    points = sketches.withColumn("pixel_count", F.sum("weight").over(in_group))
+    points = points.select(*group, "pixel_count", "weight", F.explode("points").alias("ndvi"))
+    share = F.sum("weight").over(in_group.orderBy("ndvi")) / F.col("pixel_count") / SKETCH_POINTS
+    quantiles = [
+        F.min(F.when(F.col("share") >= wanted, F.col("ndvi"))).cast("double").alias(name)
+        for name, wanted in {"ndvi_p10": 0.1, "ndvi_p50": 0.5, "ndvi_p90": 0.9}.items()
+    ]
+    return points.withColumn("share", share).groupBy(*group, "pixel_count").agg(*quantiles)
 
 
 def estimate_doses(tasks: DataFrame) -> DataFrame:
     """The low, usual and high positive rate per hectare of each agent and unit."""
     group = ["agent_id", "measurement_unit_id"]
     doses = tasks.dropna(subset=group).where(F.col("quantity_ha") > 0)
+    shares = {"dose_p05": 0.05, "dose_p50": 0.5, "dose_p95": 0.95}
+    estimates = F.percentile_approx("quantity_ha", list(shares.values()), ACCURACY)
     return doses.groupBy(*group).agg(
         F.count("*").alias("task_count"),
         F.max("quantity_ha").alias("dose_max"),
-        *_quantiles("quantity_ha", {"dose_p05": 0.05, "dose_p50": 0.5, "dose_p95": 0.95}),
+        *(estimates[index].cast("double").alias(name) for index, name in enumerate(shares)),
     )
 
 
@@ -79,8 +109,3 @@ def treated_fields_approx(
     stored = materialize(sketches, sketch_folder or work_folder(spark, "treated-fields"))
     per_season = estimate_treated_fields(stored, ["agent_id", "season_id"])
     return per_season.unionByName(estimate_treated_fields(stored), allowMissingColumns=True)
-
-
-def _quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
-    estimates = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
-    return [estimates[index].cast("double").alias(name) for index, name in enumerate(shares)]

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from furrow.analytics.fieldwork import derive_season_crops
 from furrow.analytics.vegetation import scene_intervals
-from furrow.analytics.weather import LOCATION, daily_weather, decimal_mean, weather_hourly_latest
+from furrow.analytics.weather import (
+    BLOCK_DAYS,
+    LOCATION,
+    daily_weather,
+    decimal_mean,
+    weather_hourly_latest,
+)
 from furrow.functions.times import day_number
 from furrow.operators.joins import lookup
 from furrow.operators.scenes import INTERVAL
-from furrow.operators.series import points_within
+from furrow.operators.series import points_within, with_moving
 from furrow.session import materialize
 from furrow.sources.folder import Folder
 
@@ -59,17 +65,13 @@ def accumulate_degree_days(
 
 def weather_of_tasks(tasks: DataFrame, fields: DataFrame, days: DataFrame) -> DataFrame:
     """Each task with the weather of its day, and the rain of the next two that may wash it off."""
-    by_day = Window.partitionBy(LOCATION).orderBy(day_number(F.col("weather_date")))
-    figures = ["temperature_min", "temperature_max", "rain_mm"]
-    outlook = days.select(
-        LOCATION,
-        F.col("weather_date").alias("due_date"),
-        *figures,
-        F.sum("rain_mm").over(by_day.rangeBetween(1, 2)).alias("rain_next_2d"),
-    )
+    ahead = {"rain_next_2d": (F.sum("rain_mm"), 1, 2)}
+    outlook = with_moving(days, [LOCATION], day_number(F.col("weather_date")), BLOCK_DAYS, ahead)
+    outlook = outlook.withColumnRenamed("weather_date", "due_date")
+    figures = ["temperature_min", "temperature_max", "rain_mm", "rain_next_2d"]
     located = tasks.join(fields.select("field_id", LOCATION), "field_id")
     return located.join(outlook, [LOCATION, "due_date"]).select(
-        "field_task_id", "field_id", LOCATION, "due_date", *figures, "rain_next_2d"
+        "field_task_id", "field_id", LOCATION, "due_date", *figures
     )
 
 

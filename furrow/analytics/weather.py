@@ -1,8 +1,7 @@
 """Weather per location, by hour and by day.
 
 Payloads overlap and are fetched again, so everything here starts from the newest reading of each
-hour. Windows per location run only over days, of which a location has at most 366 a year however
-many payloads it received.
+hour. A location's series is then worked on in blocks of time, never in one piece.
 """
 
 from decimal import Decimal
@@ -13,14 +12,15 @@ from pyspark.sql import functions as F
 from furrow.feeds import SOIL_CLIMATE, WEATHER, Feed
 from furrow.functions.times import day_number, hour_number, hour_start
 from furrow.operators.payloads import READING_KEY, flatten_hours, newest_readings, parse_payloads
-from furrow.operators.series import with_previous, with_range
+from furrow.operators.series import merge_intervals, with_moving, with_previous, with_range
 from furrow.sources.folder import Folder
 
 LOCATION = "meteo_location_id"
 DAY_KEY = [LOCATION, "weather_date"]
 
-# Hourly series are processed in blocks of four weeks.
+# Hourly series are processed in blocks of four weeks, and daily ones in blocks of a year.
 BLOCK_HOURS = 28 * 24
+BLOCK_DAYS = 366
 
 MM = "decimal(18,6)"
 STORE_CAPACITY_MM = 100
@@ -76,15 +76,16 @@ def side_by_side(weather: DataFrame, soil_climate: DataFrame) -> DataFrame:
 
 def accumulate_rain(days: DataFrame) -> DataFrame:
     """Rain over the 7 and 30 calendar days up to each day, and since the start of its year."""
-    by_day = Window.partitionBy(LOCATION).orderBy("day")
-    week, month = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-29, 0)
-    year = Window.partitionBy(LOCATION, F.year("weather_date")).orderBy("day")
-    return days.withColumn("day", day_number(F.col("weather_date"))).select(
-        *DAY_KEY,
-        F.sum("rain_mm").over(week).alias("rain_7d"),
-        F.sum("rain_mm").over(month).alias("rain_30d"),
-        F.sum("rain_mm").over(year).alias("rain_year"),
-        F.count("rain_mm").over(month).alias("days_30d"),
+    recent = {
+        "rain_7d": (F.sum("rain_mm"), -6, 0),
+        "rain_30d": (F.sum("rain_mm"), -29, 0),
+        "days_30d": (F.count("rain_mm"), -29, 0),
+    }
+    year = Window.partitionBy(LOCATION, F.year("weather_date")).orderBy("weather_date")
+    return (
+        with_moving(days, [LOCATION], day_number(F.col("weather_date")), BLOCK_DAYS, recent)
+        .withColumn("rain_year", F.sum("rain_mm").over(year))
+        .select(*DAY_KEY, "rain_7d", "rain_30d", "rain_year", "days_30d")
     )
 
 
@@ -92,13 +93,19 @@ def find_dry_spells(
     days: DataFrame, fields: DataFrame, min_days: int = 5, dry_below_mm: int = 1
 ) -> DataFrame:
     """Runs of consecutive dry days, with the number and area of the location's fields."""
-    rank = F.row_number().over(Window.partitionBy(LOCATION).orderBy("weather_date"))
-    dry = days.where(F.col("rain_mm") < dry_below_mm)
-    runs = dry.withColumn("run", day_number(F.col("weather_date")) - rank).groupBy(LOCATION, "run")
-    spells = runs.agg(
-        F.min("weather_date").alias("first_date"),
-        F.max("weather_date").alias("last_date"),
-        F.count("*").alias("day_count"),
+    dry = days.where(F.col("rain_mm") < dry_below_mm).select(
+        LOCATION,
+        F.col("weather_date").alias("first_date"),
+        F.col("weather_date").alias("last_date"),
+        F.lit(1).alias("day_count"),
+    )
+    spells = merge_intervals(
+        dry,
+        [LOCATION],
+        ("first_date", "last_date"),
+        max_gap=F.lit(1),
+        block=F.year("first_date"),
+        totals={"day_count": F.sum},
     )
     land = fields.groupBy(LOCATION).agg(F.count("*").alias("fields"), F.sum("area_ha").alias("ha"))
     return (

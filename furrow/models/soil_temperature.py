@@ -28,7 +28,7 @@ _OBSERVED = [LOCATION, "meteo_time", "air_temperature", "soil_temperature"]
 def with_air_features(conditions: DataFrame) -> DataFrame:
     """The hours that have an air temperature, with features that look only backwards."""
     air = F.col("air_temperature").cast("double")
-    means = {name: (F.avg(air), back * MICROS_PER_HOUR, 0) for name, back in TRAILING_HOURS.items()}
+    means = {name: (F.avg(air), -n * MICROS_PER_HOUR, 0) for name, n in TRAILING_HOURS.items()}
     hours = conditions.where(air.isNotNull())
     block = BLOCK_HOURS * MICROS_PER_HOUR
     hours = with_moving(hours, [LOCATION], micros(F.col("meteo_time")), block, means)

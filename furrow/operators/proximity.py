@@ -43,7 +43,7 @@ def nearest_sites(
     sites = _positioned(sites.groupBy("point").agg(F.min("id").alias("id")), _SEARCH_UNIT)
     queries, sites, shift = _in_one_cell(queries, sites)
 
-    root = _vector(lambda axis: F.lit(0).cast("bigint"))
+    root = _vector(lambda axis: F.col("id"))
     open_pairs = queries.sparkSession.range(1).select(
         root.alias("query_cell"), root.alias("cell"), F.lit(math.inf).alias("bound")
     )

@@ -1,6 +1,6 @@
 """Choosing and combining rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -15,6 +15,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count the rows of several tables in a single job."""
+    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` columns for each key; the others settle a tie.
 

@@ -38,11 +38,11 @@ def with_moving(
 ) -> DataFrame:
     """Add aggregates over the key's rows within a range of an integer ``position``.
 
-    Each entry of ``aggregates`` is the aggregate, how far its range reaches back, and how far
-    ahead. Rows near the edge of a block are copied into the next block to complete its ranges.
+    Each entry of ``aggregates`` is the aggregate with the first and last offset of its range. Rows
+    near the edge of a block are copied into the next block to complete its ranges.
     """
-    back = max(reach for _, reach, _ in aggregates.values())
-    ahead = max(reach for _, _, reach in aggregates.values())
+    back = max(0, *(-first for _, first, _ in aggregates.values()))
+    ahead = max(0, *(last for _, _, last in aggregates.values()))
 
     def block(offset: int) -> Column:
         return F.floor((F.col("position") + offset) / block_size)
@@ -51,8 +51,8 @@ def with_moving(
     copies = copies.withColumn("block", F.explode(F.sequence(block(-ahead), block(back))))
     in_block = Window.partitionBy(*keys, "block").orderBy("position")
     moving = {
-        name: aggregate.over(in_block.rangeBetween(-before, after))
-        for name, (aggregate, before, after) in aggregates.items()
+        name: aggregate.over(in_block.rangeBetween(first, last))
+        for name, (aggregate, first, last) in aggregates.items()
     }
     return copies.withColumns(moving).where(F.col("block") == block(0)).drop("position", "block")
 

@@ -61,20 +61,26 @@ def run_day(source: Source, service: Service, zones: Zones, run_date: date, atte
 
 def reconcile(zones: Zones) -> DataFrame:
     """Rows, and distinct fields or locations, of each feed in each of the four zones."""
-
-    def count(zone: str, feed, table: str) -> DataFrame:
-        return getattr(zones, zone)[table].read().agg(
+    tables = {}
+    for feed in FEEDS:
+        tables["landing", feed] = zones.landing[feed.table]
+        tables["raw", feed] = zones.raw[feed.table]
+        tables["exploration", feed] = zones.exploration[feed.typed_table]
+        tables["staging", feed] = zones.staging[feed.typed_table]
+    stored = union_all(
+        table.read().select(
             F.lit(zone).alias("zone"),
             F.lit(feed.name).alias("feed"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(feed.source_column).alias("source_count"),
+            F.col(feed.source_column).alias("source_id"),
         )
-
-    counts = []
-    for feed in FEEDS:
-        counts += [count(zone, feed, feed.table) for zone in ("landing", "raw")]
-        counts += [count(zone, feed, feed.typed_table) for zone in ("exploration", "staging")]
-    return union_all(counts)
+        for (zone, feed), table in tables.items()
+    )
+    counts = stored.groupBy("zone", "feed").agg(
+        F.count("*").alias("row_count"), F.count_distinct("source_id").alias("source_count")
+    )
+    names = [(zone, feed.name) for zone, feed in tables]
+    places = literal_rows(zones.spark, names, {"zone": "string", "feed": "string"})
+    return places.join(counts, ["zone", "feed"], "left").fillna(0)
 
 
 def staged_totals(zones: Zones) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
 from furrow.operators.loads import insert_if_absent
-from furrow.operators.rows import created_before, union_all
+from furrow.operators.rows import created_before, row_counts, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, key_of
 from furrow.session import concurrently, literal_rows
 from furrow.sources.folder import Folder, Source, Tables
@@ -113,14 +113,11 @@ def master_data_sync(
         "field_tasks": created_before(sources["field_tasks"], settled_before),
     }
     first, second = sync_master_data(settled, zones), sync_master_data(sources, zones)
-
-    def report(table: str) -> tuple:
-        stored = zones.exploration[table].read().count()
-        return table, first[table].inserted, *second[table], stored
-
+    stored = row_counts({table: zones.exploration[table].read() for table in second})
+    report = [(table, first[table].inserted, *second[table], stored[table]) for table in second]
     counts = ["first_inserted", "second_inserted", "rejected", "target_rows"]
     schema = {"table_name": "string"} | dict.fromkeys(counts, "bigint")
-    return literal_rows(spark, concurrently(spark, report, second), schema)
+    return literal_rows(spark, report, schema)
 
 
 def _is_overlong() -> Column:

@@ -33,7 +33,7 @@ def find_spikes(
         [LOCATION],
         micros(F.col("meteo_time")),
         BLOCK_HOURS * MICROS_PER_HOUR,
-        {"nearby": (nearby, reach, reach)},
+        {"nearby": (nearby, -reach, reach)},
     )
     others = F.filter("nearby", lambda other: other["meteo_time"] != F.col("meteo_time"))
     readings = computed_once(readings, others=F.sort_array(others["air_temperature"]))

@@ -5,6 +5,8 @@ underscore or a dot. `FileTree` therefore lists, reads and writes through Arrow'
 inside tasks.
 """
 
+import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +23,11 @@ from furrow.session import literal_rows
 from furrow.sources import hadoop
 
 BATCH_BYTES = 32 << 20
+BATCH_ENTRIES = 10_000
+
+# How many folders a task opens in each pass of a listing. The folders that it finds beyond those
+# are dealt out anew, so that one crowded branch is not walked by a single task.
+FOLDERS_PER_TASK = (32, 1024, math.inf)
 
 _ENTRIES = {"path": "string", "is_folder": "boolean", "modified_on": "timestamp_ntz"}
 
@@ -52,24 +59,20 @@ class FileTable:
 
 @dataclass(frozen=True)
 class FileTree:
-    """Files below a shared folder. A file's ``path`` is its place below ``root``, from "/" on.
+    """Files below a folder that all executors see, such as ``s3a://bucket/scenes``.
 
-    Attributes:
-        root: A path that all executors see, or a URI such as ``s3a://bucket/scenes``.
-        shared_levels: How many levels of folders are dealt out anew between tasks, so that one
-            crowded branch is not walked by a single task.
+    A file's ``path`` is its place below ``root``, from "/" on.
     """
 
     spark: SparkSession
     root: str
-    shared_levels: int = 5
 
     def listing(self) -> DataFrame:
         """``path`` and ``modified_on`` (UTC) of every file, however it is named."""
         entries = literal_rows(self.spark, [("", True, None)], _ENTRIES)
-        for level in range(self.shared_levels + 1):
-            walk = partial(_open_folders, self._uri(), level == self.shared_levels)
-            entries = (self._deal(entries) if level else entries).mapInArrow(walk, ddl(_ENTRIES))
+        for step, budget in enumerate(FOLDERS_PER_TASK):
+            walk = partial(_open_folders, self._uri(), budget)
+            entries = (self._deal(entries) if step else entries).mapInArrow(walk, ddl(_ENTRIES))
         return entries.where(~F.col("is_folder")).drop("is_folder")
 
     def read(self, wanted: DataFrame) -> DataFrame:
@@ -99,27 +102,28 @@ def _connect(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _open_folders(
-    root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+    root: str, budget: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries and pass files through."""
+    """Replace up to ``budget`` folders by their entries, breadth first, and pass the rest on."""
     filesystem, base = _connect(root)
     for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            place = base + entry["path"]
-            folder = fs.FileSelector(place, allow_not_found=True, recursive=recursive)
-            found.extend(
-                {
-                    "path": info.path.removeprefix(base),
-                    "is_folder": not info.is_file,
-                    "modified_on": info.mtime,
-                }
-                for info in filesystem.get_file_info(folder)
-            )
-        yield pa.RecordBatch.from_pylist(found, batch.schema)
+        queue, done = deque(batch.to_pylist()), []
+        while queue:
+            entry = queue.popleft()
+            if entry["is_folder"] and budget > 0:
+                budget -= 1
+                folder = fs.FileSelector(base + entry["path"], allow_not_found=True)
+                queue.extend(_entry(info, base) for info in filesystem.get_file_info(folder))
+            else:
+                done.append(entry)
+            if len(done) == BATCH_ENTRIES or not queue:
+                yield pa.RecordBatch.from_pylist(done, batch.schema)
+                done = []
+
+
+def _entry(info: fs.FileInfo, base: str) -> dict:
+    path = info.path.removeprefix(base)
+    return {"path": path, "is_folder": not info.is_file, "modified_on": info.mtime}
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

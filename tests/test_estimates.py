@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.analytics.estimates import (
     dose_quantiles_approx,
     estimate_doses,
+    estimate_ndvi_spread,
     estimate_treated_fields,
     ndvi_quantiles_approx,
     sketch_treated_fields,
@@ -16,7 +17,7 @@ from furrow.analytics.estimates import (
 from furrow.analytics.pixels import pixel_indices
 from furrow.analytics.vegetation import scene_intervals
 from furrow.sources.folder import Folder
-from tests.building import frame
+from tests.building import frame, ndvi_image, sidecar
 from tests.comparing import rows_of, run_sql
 
 
@@ -64,6 +65,22 @@ def test_ndvi_quantiles(spark, data_root):
         assert_quantiles(exact[key], estimates, [0.1, 0.5, 0.9])
 
 
+def test_an_image_counts_as_often_as_it_is_catalogued(spark):
+    images = {"/a": np.linspace(0, 0.5, 7), "/b": np.linspace(0.4, 0.9, 3000), "/c": [np.nan, 0.1]}
+    copies = {"/a": 1000, "/b": 1, "/c": 900}
+    files = [(path, ndvi_image([values])) for path, values in images.items()]
+    paths = [path for path, count in copies.items() for _ in range(count)]
+    found = estimate_ndvi_spread(
+        frame(spark, "satellite_metadata", [(n, 1, path, "/meta") for n, path in enumerate(paths)]),
+        frame(spark, "scene_files", [*files, ("/meta", sidecar())]),
+        frame(spark, "farm_fields", [(1, 1)]),
+    )
+    ((_, _, count, *estimates),) = rows_of(found)
+    values = [value for path in paths for value in images[path] if np.isfinite(value)]
+    assert count == len(values)
+    assert_quantiles(np.round(values, 5), np.round(estimates, 5), [0.1, 0.5, 0.9])
+
+
 def test_small_field_counts_are_exact_and_stored_sketches_combine(spark, data_root, tmp_path):
     data, folder = data_root / "sf0.1", str(tmp_path / "sketches")
     counts = """count(*), count(DISTINCT field_id) FROM field_tasks

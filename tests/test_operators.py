@@ -68,7 +68,7 @@ def test_previous_rows_are_found_across_blocks(spark, times):
 
 @pytest.mark.parametrize("block_size", [2, 30])
 def test_moving_aggregates_reach_across_blocks(spark, times, block_size):
-    sums = {"around": (F.sum("time"), 5, 3)}
+    sums = {"around": (F.sum("time"), -5, 3)}
     found = with_moving(series(spark, times), ["key"], F.col("time"), block_size, sums)
     assert rows_of(found) == [
         (key, time, sum(other for other in values if time - 5 <= other <= time + 3))
