@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from furrow.catalog import QUERIES
 from furrow.plans.daily import reconcile, run_day
-from furrow.plans.satellite import run_satellite
+from furrow.plans.satellite import land_catalogue, run_satellite
 from furrow.plans.scene_download import download_scenes
 from furrow.plans.warehouse import build_warehouse, check_warehouse
 from furrow.sources.database import Database
@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     satellite = add("satellite", _satellite, uses_zones=True)
     satellite.add_argument("--time", type=datetime.fromisoformat, required=True, help="in UTC")
     satellite.add_argument("--files", required=True, help="the folder below which scenes land")
+    satellite.add_argument("--catalogue", help="land the scenes listed in this Parquet table first")
     satellite.add_argument("--imagery", type=Path, help="download first; a file of url and token")
 
     warehouse = add("warehouse", _warehouse, uses_zones=True)
@@ -112,6 +113,8 @@ def _daily(options: argparse.Namespace) -> None:
 def _satellite(options: argparse.Namespace) -> None:
     """Promote the landed scenes and measure those that have no statistics."""
     zones = _zones(options)
+    if options.catalogue:
+        land_catalogue(zones.spark.read.parquet(options.catalogue), zones, options.time)
     if options.imagery:
         imagery = HttpImagery(**_settings(options.imagery))
         fields = zones.exploration["farm_fields"].read()

@@ -1,5 +1,7 @@
 """Names and paths."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def is_named(name: Column, wanted: str) -> Column:
     return F.lower(F.trim(name)) == wanted.lower()
 
 
+def mapped(name: Column, values: Mapping[str, int]) -> Column:
+    """Look a name up in a small constant mapping; null if it is not there."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[name]
+
+
 def raw_zone_path(path: Column) -> Column:
     """Where a landed scene file is kept once it has been promoted."""
     return F.replace(path, F.lit("/landing/"), F.lit("/raw_zone/"))

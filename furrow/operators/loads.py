@@ -28,19 +28,18 @@ def insert_if_absent(rows: DataFrame, target: Table, keys: Sequence[str]) -> int
 
 def merge(
     rows: DataFrame, target: StoredTable, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> list[str] | None:
+) -> None:
     """Store ``combine(stored, rows)`` in the place of the stored rows.
 
     Of a table that is partitioned by time, only the periods that ``rows`` touch are read and
-    rewritten; those are returned.
+    rewritten, so a row must stay in the period that it was first stored in.
     """
     if not target.periods:
         target.replace(combine(target.read(), rows))
-        return None
+        return
     with cached(rows):
         periods = target.periods_of(rows)
         target.replace(combine(target.read(periods), rows), periods)
-    return periods
 
 
 def upsert(rows: DataFrame, target: StoredTable, keys: Sequence[str]) -> None:

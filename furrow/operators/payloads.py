@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL, Feed
 from furrow.functions.documents import has_value, is_number, is_object, parse_document, read_path
+from furrow.functions.text import mapped
 from furrow.functions.times import parse_wall_clock
 from furrow.operators.rows import computed_once, latest_per_key
 from furrow.schemas import HOURLY_MEASURE_TYPE, SOIL_DIVISORS, SOIL_MEASURE_TYPE, SOIL_MEASURES
@@ -73,13 +74,13 @@ def newest_readings(hours: DataFrame) -> DataFrame:
     return latest_per_key(hours.where(F.col("meteo_time").isNotNull()), READING_KEY, READING_ORDER)
 
 
-def soil_profiles(parsed: DataFrame, keys: tuple[str, ...] = ("field_id",)) -> DataFrame:
+def soil_profiles(parsed: DataFrame) -> DataFrame:
     """Pivot good soil payloads to one row per field and depth, keeping each measure's maximum."""
-    means = good(parsed).select(*keys, F.inline("readings"))
+    means = good(parsed).select("field_id", F.inline("readings"))
     measures = [
         F.max(F.when(F.col("layer") == name, F.col("value"))).alias(name) for name in SOIL_MEASURES
     ]
-    return means.groupBy(*keys, "soil_depth").agg(*measures)
+    return means.groupBy("field_id", "soil_depth").agg(*measures)
 
 
 def _read_hours(documents: DataFrame, feed: Feed) -> DataFrame:
@@ -112,47 +113,49 @@ def _read_layers(documents: DataFrame) -> DataFrame:
     """Read the depths of the eight soil layers; other layers may hold anything."""
     path = ".properties.layers"
     depths = f"array<struct<label string, values struct<{SOIL.value_key} string>>>"
-    divisors = F.create_map(*(F.lit(part) for pair in SOIL_DIVISORS.items() for part in pair))
+    layers = _soil_layers(F.col("texts"))
 
-    def with_depths(layers: Column) -> Column:
-        return F.filter(
-            layers, lambda layer: layer["name"].isin(SOIL_MEASURES) & layer["depths"].isNotNull()
-        )
+    # Depths that are no array read as null, like missing ones. Read as text, they are not null.
+    as_text = read_path(F.col("document"), path, "array<struct<name string, depths string>>")
+    lacks_depths = F.exists("texts", lambda layer: layer["depths"].isNull())
+    bad_depths = lacks_depths & (F.size(_soil_layers(as_text)) > F.size(layers))
 
-    def means(layer: Column) -> Column:
-        def mean(depth: Column) -> Column:
-            text = depth["values"][SOIL.value_key]
-            scaled = text.try_cast("decimal(28,20)") / divisors[layer["name"]].cast("tinyint")
-            return F.struct(
-                layer["name"].alias("layer"),
-                depth["label"].alias("soil_depth"),
-                scaled.try_cast(SOIL_MEASURE_TYPE).alias("value"),
-                text.alias("text"),
-            )
+    outline = {
+        "is_misshapen": F.col("is_misshapen") | bad_depths,
+        "means": F.flatten(F.transform(layers, _layer_means)),
+    }
+    content = {
+        "typed": F.transform("means", lambda mean: mean.dropFields("text")),
+        "faults": F.transform("means", lambda mean: _number_fault(mean["text"], mean["value"])),
+    }
+    read = _with_array(documents, path, f"struct<name string, depths {depths}>")
+    return read.withColumns(outline).withColumns(content)
 
-        return F.transform(layer["depths"], mean)
 
-    # Depths that are no array read as null above, but as text they read as something.
-    as_text = read_path(F.col("document"), path, "array<struct<name string, depths string>>")
-    lacks_depths = F.exists("texts", lambda layer: layer["depths"].isNull())
-    bad_depths = lacks_depths & (F.size(with_depths(as_text)) > F.size(with_depths(F.col("texts"))))
-    return (
-        _with_array(documents, path, f"struct<name string, depths {depths}>")
-        .withColumns(
-            {
-                "is_misshapen": F.col("is_misshapen") | bad_depths,
-                "means": F.flatten(F.transform(with_depths(F.col("texts")), means)),
-            }
-        )
-        .withColumns(
-            {
-                "typed": F.transform("means", lambda mean: mean.dropFields("text")),
-                "faults": F.transform("means", lambda it: _number_fault(it["text"], it["value"])),
-            }
-        )
+def _soil_layers(layers: Column) -> Column:
+    """The layers that are one of the eight and have depths."""
+    return F.filter(
+        layers, lambda layer: layer["name"].isin(SOIL_MEASURES) & layer["depths"].isNotNull()
     )
 
 
+def _layer_means(layer: Column) -> Column:
+    """Each depth of a layer with its mean, as written and in the usual unit."""
+    divisor = mapped(layer["name"], SOIL_DIVISORS).cast("decimal(3,0)")
+
+    def mean(depth: Column) -> Column:
+        text = depth["values"][SOIL.value_key]
+        scaled = text.try_cast("decimal(28,20)") / divisor
+        return F.struct(
+            layer["name"].alias("layer"),
+            depth["label"].alias("soil_depth"),
+            scaled.try_cast(SOIL_MEASURE_TYPE).alias("value"),
+            text.alias("text"),
+        )
+
+    return F.transform(layer["depths"], mean)
+
+
 def _with_array(documents: DataFrame, path: str, element: str) -> DataFrame:
     """Add the array at ``path`` as ``texts``, and what is wrong with the document's outline."""
     document = F.col("document")

@@ -71,11 +71,12 @@ def promote_landing(zones: Zones, run_time: datetime) -> None:
 def clean_landing(zones: Zones, everything: bool = False) -> None:
     """Drop the landed payloads whose key is in raw, or with ``everything`` all of them."""
 
-    def clean(feed: Feed) -> int:
+    def clean(feed: Feed) -> None:
         landing = zones.landing[feed.table]
-        landed = landing.read()
-        kept = landed.limit(0) if everything else unpromoted(landed, feed, zones.raw[feed.table])
-        return landing.replace(kept)
+        if everything:
+            landing.clear()
+        else:
+            landing.replace(unpromoted(landing.read(), feed, zones.raw[feed.table]))
 
     concurrently(zones.spark, clean, FEEDS)
 

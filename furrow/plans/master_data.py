@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
+from furrow.functions.text import mapped
 from furrow.operators.loads import insert_if_absent
 from furrow.operators.rows import created_before, row_counts, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, key_of
@@ -51,10 +52,9 @@ def extract_master_data(spark: SparkSession, source: Source) -> dict[str, DataFr
 
 def measure_names(sources: Tables) -> DataFrame:
     """Every named master row with the found and the allowed length of its name, and as JSON."""
-    list_limits = F.create_map(
-        *(F.lit(part) for name, spec in LISTS.items() for part in (name, spec.name_length))
-    )
-    checks = [("code_lists", F.col("list_name"), "entry_name", list_limits[F.col("list_name")])]
+    list_name = F.col("list_name")
+    list_limit = mapped(list_name, {name: spec.name_length for name, spec in LISTS.items()})
+    checks = [("code_lists", list_name, "entry_name", list_limit)]
     checks += [(table, F.lit(table), name, F.lit(n)) for table, (name, n) in NAME_LIMITS.items()]
     return union_all(
         sources[source].select(
@@ -65,7 +65,7 @@ def measure_names(sources: Tables) -> DataFrame:
             F.to_json(F.struct("*")).alias("row_json"),
         )
         for source, table, name, limit in checks
-    )
+    ).where(F.col("declared_length").isNotNull())
 
 
 def sync_master_data(sources: Tables, zones: Zones, strict: bool = False) -> dict[str, Synced]:

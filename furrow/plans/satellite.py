@@ -19,6 +19,21 @@ from furrow.sources.tiff import read_bands
 from furrow.zones import Zones
 
 
+def land_catalogue(scenes: DataFrame, zones: Zones, run_time: datetime) -> int:
+    """Put the scenes that a downloader lists into landing, and say how many were not there yet.
+
+    A downloader need only name the field and the two paths. Such scenes arrive at ``run_time`` and
+    get an id from those three values, so handing in the same list again adds nothing.
+    """
+    identity = ["field_id", "image_path", "response_meta_path"]
+    if "sat_metadata_id" not in scenes.columns:
+        identifier = F.xxhash64(F.to_json(F.struct(*identity)))
+        scenes = scenes.dropDuplicates(identity).withColumn("sat_metadata_id", identifier)
+    if "created_on" not in scenes.columns:
+        scenes = scenes.withColumn("created_on", instant(run_time))
+    return insert_if_absent(scenes, zones.landing["satellite_metadata"], ["sat_metadata_id"])
+
+
 def promote_catalogue(zones: Zones) -> int:
     """Move the landed catalogue to raw and on to exploration, and say how many rows got there.
 
@@ -31,7 +46,7 @@ def promote_catalogue(zones: Zones) -> int:
     insert_if_absent(unseen, raw, ["sat_metadata_id"])
     catalogue = zones.exploration["satellite_metadata"]
     added = insert_if_absent(raw.read(), catalogue, ["sat_metadata_id"])
-    landing.replace(landing.read().limit(0))
+    landing.clear()
     return added
 
 

@@ -21,12 +21,12 @@ def readings_table(spark: SparkSession, path: str, feed: Feed = WEATHER) -> Stor
     return StoredTable(spark, path, schema, Periods("meteo_time", "month"))
 
 
-def merge_readings(readings: DataFrame, target: StoredTable) -> list[str]:
-    """Merge readings into a `readings_table`, and name the months that had to be rewritten.
+def merge_readings(readings: DataFrame, target: StoredTable) -> None:
+    """Merge readings into a `readings_table`, rewriting only the months that they touch.
 
     The newest reading wins wherever it comes from, so batches may repeat or come in any order.
     """
-    return merge(readings, target, lambda stored, new: newest_readings(stored.unionByName(new)))
+    merge(readings, target, lambda stored, new: newest_readings(stored.unionByName(new)))
 
 
 def merge_report(batch: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

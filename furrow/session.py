@@ -67,7 +67,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = folder or work_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(hadoop.escape(folder))
 
 
 @contextmanager

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.conform import conform
 from furrow.schemas import Schema, ddl
+from furrow.session import literal_rows
 from furrow.sources import hadoop
 
 # Rows without a time are filed under a period that sorts before all others.
@@ -107,6 +108,10 @@ class StoredTable:
         """Put rows in the place of the table, or of the ``periods`` that they all fall into."""
         return self._write(rows, "replace" if periods is None else "patch", label, periods or ())
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(self._scan([]))
+
     def compact(self) -> int:
         """Rewrite the outcome of many small writes as a single write of well-sized files."""
         if not self.periods:
@@ -142,10 +147,11 @@ class StoredTable:
         return live
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.schema).where(F.lit(False))
         reader = self.spark.read.schema(ddl(self.schema))
         reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        rows = reader.parquet(*(hadoop.escape(f"{self.path}/{folder}") for folder in folders))
-        return rows if folders else rows.limit(0)
+        return reader.parquet(*(hadoop.escape(f"{self.path}/{folder}") for folder in folders))
 
     def _write(self, rows: DataFrame, kind: str, label: str, periods: Collection[str] = ()) -> int:
         earlier = [write.split(".") for write in self._finished_writes()]

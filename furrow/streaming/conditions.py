@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.analytics.weather import LOCATION, summarise_days
+from furrow.analytics.weather import DAY_KEY, LOCATION, summarise_days
 from furrow.feeds import SOIL_CLIMATE, WEATHER
+from furrow.operators.joins import lookup
 from furrow.operators.loads import upsert
-from furrow.operators.payloads import READING_KEY, READING_ORDER, flatten_hours, parse_payloads
+from furrow.operators.payloads import (
+    READING_KEY,
+    READING_ORDER,
+    flatten_hours,
+    newest_readings,
+    parse_payloads,
+)
 from furrow.operators.rows import latest_per_key
 from furrow.operators.series import merge_intervals
-from furrow.plans.weather_history import merge_readings, readings_table
 from furrow.schemas import HOURLY_MEASURE_TYPE
 from furrow.session import cached
 from furrow.sources.folder import Folder
@@ -21,15 +27,17 @@ from furrow.streaming.runs import StreamJob
 class DailyWeather(StreamJob):
     """Daily figures in which a revised hour takes the place of the reading it revises.
 
-    A minimum cannot be taken back from a running total, so the newest reading of every hour is
-    kept, and the months that a batch touches are summarised again.
+    A minimum cannot be taken back from a running total. So the readings are kept, in a table that
+    is only appended to, and just the locations and days that a batch touches are summarised again.
     """
 
     STREAMS = (WEATHER.table,)
 
     def readings(self) -> StoredTable:
-        """The newest reading per location and hour."""
-        return readings_table(self.spark, f"{self.folder}/readings")
+        """Every reading that has arrived, with what ranks it among those of its hour."""
+        origin = {"meteo_landing_id": "bigint", "hour_index": "int", "weather_date": "date"}
+        by_month = Periods("weather_date", "month")
+        return self._table("readings", WEATHER.hourly_schema | origin, by_month)
 
     def days(self) -> StoredTable:
         """The figures per location and day."""
@@ -47,12 +55,16 @@ class DailyWeather(StreamJob):
         """Update both tables after each batch; repeating a batch leaves them the same."""
         readings = self.readings()
 
-        def store(hours: DataFrame, _: str) -> None:
-            months = merge_readings(hours, readings)
-            self.days().replace(summarise_days(readings.read(months)), months)
+        def store(batch: DataFrame, label: str) -> None:
+            with cached(batch):
+                readings.append(batch, label)
+                nearby = readings.read(readings.periods_of(batch))
+                touched = lookup(nearby, batch.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
+                upsert(summarise_days(newest_readings(touched)), self.days(), DAY_KEY)
 
         hours = flatten_hours(parse_payloads(payloads, WEATHER))
-        return self._start(hours.where(F.col("meteo_time").isNotNull()), store)
+        dated = hours.withColumn("weather_date", F.col("meteo_time").cast("date"))
+        return self._start(dated.where(F.col("weather_date").isNotNull()), store)
 
 
 class LatestSoilClimate(StreamJob):

@@ -1,15 +1,17 @@
 """Comparing results with DuckDB and with expected rows."""
 
 import io
-import math
 from contextlib import redirect_stdout
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from furrow.schemas import SOURCE_TABLES
 
+RELATIVE_ERROR, ABSOLUTE_ERROR = 1e-9, 1e-12
+
 
 def run_sql(statement: str, folder) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
@@ -57,10 +59,20 @@ def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_rows(rows_of(actual), rows_of(expected))
+    assert len(actual) == len(expected)
+
+    is_float = {field.name: pa.types.is_floating(field.type) for field in actual.schema}
+    order = [(name, "ascending") for name in sorted(is_float, key=is_float.get)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name, got, wanted in zip(is_float, actual.columns, expected.columns):
+        if is_float[name]:
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got, wanted, RELATIVE_ERROR, ABSOLUTE_ERROR, err_msg=name)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), name
 
 
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+        return np.isclose(a, b, RELATIVE_ERROR, ABSOLUTE_ERROR, equal_nan=True)
     return a == b

@@ -5,8 +5,9 @@ from pathlib import Path
 from furrow.catalog import QUERIES
 from furrow.cli import main
 from furrow.plans.warehouse import EXPECTATIONS, check_warehouse, warehouse_model_build
+from furrow.sources.files import FileTree
 from furrow.streaming.payloads import HourlyFlattening
-from tests.building import frame, temperatures
+from tests.building import frame, image, sidecar, temperatures
 from tests.comparing import rows_of
 
 
@@ -43,9 +44,21 @@ def test_tidying_names_replaced_folders_and_leaves_them(spark, zones, tmp_path,
     assert rows_of(agents.read(), "agent_id") == [(1,), (2,)]
 
 
+def test_a_list_of_scenes_without_ids_is_measured_once(spark, zones, tmp_path):
+    root, listed = str(tmp_path / "files"), str(tmp_path / "listed")
+    files = [("/landing/bands", image((0.25, 0.75))), ("/landing/meta", sidecar())]
+    FileTree(spark, root).write(frame(spark, "scene_files", files))
+    scenes = frame(spark, "satellite_metadata", [(None, 7, *dict(files))] * 2)
+    scenes.drop("sat_metadata_id", "created_on").write.parquet(listed)
+    for time in ("2025-07-01T06:00", "2025-07-07T06:00"):
+        folders = ["--zones", str(tmp_path / "zones"), "--files", root, "--catalogue", listed]
+        main(["satellite", *folders, "--time", time])
+    indices = zones.exploration["vegetation_indices"].read()
+    assert rows_of(indices, "field_id", "indices_ndvi_mean") == [(7, 0.5)]
+
+
 def test_a_day_feeds_the_warehouse(spark, data_root, tmp_path, capsys):
     data, zones = str(data_root / "sf0.001"), ["--zones", str(tmp_path / "zones")]
-    main(["satellite", *zones, "--time", "2025-07-01T06:00", "--files", str(tmp_path / "files")])
     main(["daily", *zones, "--date", "2025-07-01", "--source-folder", data, "--recorded", data])
     models = str(tmp_path / "models")
     assert main(["warehouse", *zones, "--models", models, "--season", "2025"]) == 0

@@ -34,7 +34,7 @@ def monthly(spark, tmp_path) -> StoredTable:
 def test_absent_and_emptied_tables_keep_their_schema(spark, table):
     assert dict(table.read().dtypes) == PAIRS and table.latest("key") is None
     table.append(frame(spark, PAIRS, [(1, "a")]))
-    assert table.replace(table.read().limit(0)) == 0
+    table.clear()
     assert dict(table.read().dtypes) == PAIRS and rows_of(table.read()) == []
 
 
