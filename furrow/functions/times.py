@@ -9,7 +9,7 @@ MICROS_PER_HOUR = 3_600_000_000
 EPOCH = datetime(1970, 1, 1)
 
 _ISO_INSTANT = (
-    r"\A(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
+    r"\A(?!0000)(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 

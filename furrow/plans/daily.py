@@ -9,7 +9,7 @@ from time import monotonic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.feeds import FEEDS, SOIL, SOIL_CLIMATE, WEATHER
+from furrow.feeds import FEEDS, SOIL, SOIL_CLIMATE, WEATHER, Feed
 from furrow.operators.rows import union_all
 from furrow.plans.exploration import load_hourly, load_soil_profiles, unprofiled_raw_payloads
 from furrow.plans.ingest import RECORDED_DATES, ingest_hourly, ingest_soil
@@ -30,7 +30,9 @@ LOAD_TIME = time(9)
 Stages = dict[str, Callable[[], object]]
 
 
-def run_day(source: Source, service: Service, zones: Zones, run_date: date, attempts: int = 1):
+def run_day(
+    source: Source, service: Service, zones: Zones, run_date: date, attempts: int = 1
+) -> None:
     """Run every stage that has not yet succeeded for ``run_date``.
 
     Each outcome is recorded in ``stage_outcomes``, and a failure ends the run once the stages
@@ -120,26 +122,30 @@ def _phases(
     source: Source, service: Service, zones: Zones, run_date: date, attempts: int
 ) -> list[Stages]:
     """The stages in order. Those of one phase read nothing that another of them writes."""
-    master = extract_master_data(zones.spark, source)
-    fields, locations, raw = master["farm_fields"], master["meteo_locations"], zones.raw
-    calling = {"service": service, "zones": zones, "run_date": run_date, "attempts": attempts}
     promoted_at, loaded_at = (datetime.combine(run_date, at) for at in (PROMOTION_TIME, LOAD_TIME))
+
+    def sync() -> None:
+        sync_master_data(extract_master_data(zones.spark, source), zones)
+
+    def ingest(feed: Feed) -> None:
+        if feed is SOIL:
+            ingest_soil(source.extract("farm_fields"), service, zones, run_date, attempts)
+        else:
+            locations = source.extract("meteo_locations")
+            ingest_hourly(locations, feed, service, zones, run_date, attempts)
+
+    def load(feed: Feed) -> None:
+        if feed is SOIL:
+            load_soil_profiles(unprofiled_raw_payloads(zones), zones, loaded_at)
+        else:
+            load_hourly(zones.raw[feed.table], feed, zones)
+
+    ingests = {f"ingest_{feed.name}": partial(ingest, feed) for feed in FEEDS}
     return [
-        {
-            "sync_master_data": lambda: sync_master_data(master, zones),
-            "ingest_soil": lambda: ingest_soil(fields, **calling),
-            "ingest_weather": lambda: ingest_hourly(locations, WEATHER, **calling),
-            "ingest_soil_climate": lambda: ingest_hourly(locations, SOIL_CLIMATE, **calling),
-        },
-        {"promote_landing": lambda: promote_landing(zones, promoted_at)},
-        {
-            "load_soil": lambda: load_soil_profiles(
-                unprofiled_raw_payloads(zones), zones, loaded_at
-            ),
-            "load_weather": lambda: load_hourly(raw[WEATHER.table], WEATHER, zones),
-            "load_soil_climate": lambda: load_hourly(raw[SOIL_CLIMATE.table], SOIL_CLIMATE, zones),
-        },
-        {"refresh_staging": lambda: refresh_staging(zones)},
-        {"increment_staging": lambda: increment_staging(zones)},
-        {"clean_landing": lambda: clean_landing(zones)},
+        {"sync_master_data": sync, **ingests},
+        {"promote_landing": partial(promote_landing, zones, promoted_at)},
+        {f"load_{feed.name}": partial(load, feed) for feed in FEEDS},
+        {"refresh_staging": partial(refresh_staging, zones)},
+        {"increment_staging": partial(increment_staging, zones)},
+        {"clean_landing": partial(clean_landing, zones)},
     ]

@@ -50,6 +50,7 @@ def test_wall_clock_drops_offsets_and_refuses_impossible_times(spark):
         "2025-03-01T05:00": at("2025-03-01 05:00"),
         "2025-03-01 05:00:00.25-0130": at("2025-03-01 05:00:00.25"),
         **dict.fromkeys(["2025-02-30T07:00:00", "2025-03-01", "2025-03-01T25:00:00", "now", None]),
+        "0000-01-01T00:00:00": None,
     }
     assert evaluate(spark, times.parse_wall_clock, expected) == expected
 
