@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.geometry import is_on_globe, parse_point
+from furrow.operators.clusters import cluster_within
 from furrow.operators.joins import lookup
-from furrow.operators.proximity import cluster_within, nearest_sites
+from furrow.operators.nearest import nearest_sites
 from furrow.operators.rows import computed_once
 from furrow.sources.folder import Folder
 

@@ -1,4 +1,4 @@
-"""Parse and judge the JSON payloads of the three feeds.
+"""Parse and check the JSON payloads of the three feeds.
 
 A payload is parsed once. That pass yields both its typed content and the ``reason`` why it cannot
 be loaded, which is null for a good payload.

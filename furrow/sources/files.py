@@ -61,11 +61,13 @@ class FileTable:
 class FileTree:
     """Files below a folder that all executors see, such as ``s3a://bucket/scenes``.
 
-    A file's ``path`` is its place below ``root``, from "/" on.
+    A file's ``path`` is its place below ``root``, from "/" on. ``tasks`` is how many tasks list and
+    read; by default there is one per core.
     """
 
     spark: SparkSession
     root: str
+    tasks: int | None = None
 
     def listing(self) -> DataFrame:
         """``path`` and ``modified_on`` (UTC) of every file, however it is named."""
@@ -90,7 +92,7 @@ class FileTree:
         return hadoop.qualified(self.spark, self.root)
 
     def _deal(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return rows.repartition(self.tasks or self.spark.sparkContext.defaultParallelism, "path")
 
 
 def _connect(root: str) -> tuple[fs.FileSystem, str]:

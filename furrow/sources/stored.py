@@ -6,8 +6,10 @@ its own, and readers take only the folders in which Spark has put its ``_SUCCESS
 
     hourly_meteo_data/00000001.append.<label>.<random>/period=2025-03-01/part-....parquet
 
-A table has one writer at a time. Nothing is ever deleted, so a DataFrame that was read earlier
-stays valid; `StoredTable.unused_folders` lists what a retention policy may remove.
+An ``append`` adds to the earlier writes, a ``replace`` hides them all, and a ``patch`` hides only
+the periods that it holds. Appends may run side by side; otherwise a table has one writer at a time.
+Nothing is ever deleted, so a DataFrame that was read earlier stays valid.
+`StoredTable.unused_folders` lists what may be removed while no job is running.
 """
 
 import uuid
@@ -24,6 +26,8 @@ from furrow.schemas import Schema, ddl
 from furrow.session import literal_rows
 from furrow.sources import hadoop
 
+_WRITE_FOLDERS = "[0-9]*.*.*.*"
+
 # Rows without a time are filed under a period that sorts before all others.
 _NO_TIME = "0000-00-00"
 
@@ -122,18 +126,20 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of unfinished and of wholly replaced writes, which new readers never open."""
         used = {folder.split("/")[0] for group in self._live_folders().values() for folder in group}
-        found = hadoop.glob(self.spark, self.path, "*")
+        # The last replace hides what came before it even if it holds no rows.
+        used.update([write for write in self._finished_writes() if ".replace." in write][-1:])
+        found = hadoop.glob(self.spark, self.path, _WRITE_FOLDERS)
         return sorted(folder for folder in found if folder.rsplit("/", 1)[1] not in used)
 
     def _finished_writes(self) -> list[str]:
-        markers = hadoop.glob(self.spark, self.path, "*/_SUCCESS")
+        markers = hadoop.glob(self.spark, self.path, f"{_WRITE_FOLDERS}/_SUCCESS")
         return sorted(marker.split("/")[-2] for marker in markers)
 
     def _live_folders(self) -> dict[str, list[str]]:
         """The folders, relative to the table, that hold each period's current rows."""
         writes = {write: {} if self.periods else {"": write} for write in self._finished_writes()}
         if self.periods and writes:
-            for folder in hadoop.glob(self.spark, self.path, "*/period=*"):
+            for folder in hadoop.glob(self.spark, self.path, f"{_WRITE_FOLDERS}/period=*"):
                 write, name = folder.split("/")[-2:]
                 if write in writes:
                     writes[write][name.removeprefix("period=")] = f"{write}/{name}"

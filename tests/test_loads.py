@@ -98,6 +98,15 @@ def test_compaction_keeps_the_rows_and_frees_the_earlier_writes(spark, table):
     assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 3
 
 
+def test_neither_an_emptying_write_nor_a_foreign_folder_is_unused(spark, monthly):
+    rows = frame(spark, TIMED, [(1, "2025-03-01")])
+    monthly.append(rows)
+    rows.write.parquet(f"{monthly.path}/my-copy")
+    monthly.clear()
+    assert monthly.read().isEmpty()
+    assert [Path(folder).name[:15] for folder in monthly.unused_folders()] == ["00000001.append"]
+
+
 def test_periods_are_read_and_replaced_apart(spark, monthly):
     monthly.append(frame(spark, TIMED, [(1, "2025-03-31 23:59"), (2, "2025-04-01"), (3, None)]))
     monthly.append(frame(spark, TIMED, [(4, "2025-05-05")]))

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.operators.clusters import cluster_within
 from furrow.operators.components import connected_components
 from furrow.operators.joins import with_keys
 from furrow.operators.medians import exact_medians
+from furrow.operators.nearest import nearest_sites
 from furrow.operators.pairs import frequent_pairs
-from furrow.operators.proximity import cluster_within, nearest_sites
 from furrow.operators.series import (
     merge_intervals,
     points_within,
