@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.times import EPOCH, instant
+from furrow.functions.times import EPOCH
 from furrow.operators.joins import absent_from
-from furrow.operators.rows import latest_per_key
+from furrow.operators.rows import created_after, latest_per_key
 from furrow.session import cached
 from furrow.sources.stored import StoredTable, Table
 
@@ -57,12 +57,12 @@ def full_refresh(rows: DataFrame, target: Table) -> int:
     return 0 if rows.isEmpty() else target.replace(rows)
 
 
-def created_after(source: DataFrame | StoredTable, mark: datetime) -> DataFrame:
+def newer_than(source: DataFrame | StoredTable, mark: datetime) -> DataFrame:
     """The rows created strictly after ``mark``. Earlier periods of a table are not opened."""
     if isinstance(source, StoredTable):
         by_arrival = source.periods and source.periods.column == "created_on"
         source = source.read_since(mark) if by_arrival else source.read()
-    return source.where(F.col("created_on") > instant(mark))
+    return created_after(source, mark)
 
 
 def append_newer(source: DataFrame | StoredTable, target: Table) -> Increment:
@@ -72,4 +72,4 @@ def append_newer(source: DataFrame | StoredTable, target: Table) -> Increment:
     starting over would store every row twice.
     """
     mark = target.latest("created_on") or EPOCH
-    return Increment(mark, target.append(created_after(source, mark)))
+    return Increment(mark, target.append(newer_than(source, mark)))

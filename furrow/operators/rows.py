@@ -36,6 +36,11 @@ def created_before(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return rows.where(F.col("created_on") < instant(cutoff))
 
 
+def created_after(rows: DataFrame, mark: datetime) -> DataFrame:
+    """The rows created strictly after ``mark``."""
+    return rows.where(F.col("created_on") > instant(mark))
+
+
 def arrival_batches(rows: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """Split a history at ascending ``created_on`` cutoffs; the last batch holds the rest."""
     batches = []

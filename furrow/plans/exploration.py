@@ -13,7 +13,7 @@ from furrow.errors import BadDataError
 from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER, Feed
 from furrow.functions.times import local_time
 from furrow.operators.joins import absent_from, with_keys
-from furrow.operators.loads import created_after, insert_if_absent
+from furrow.operators.loads import insert_if_absent, newer_than
 from furrow.operators.payloads import flatten_hours, parse_payloads, quarantine_rows, soil_profiles
 from furrow.operators.rows import created_before
 from furrow.session import cached
@@ -74,7 +74,7 @@ def load_hourly(
     mark = target.latest("created_on") or FIRST_HOURLY_MARK
     if mark_by == "day":
         mark = datetime.combine(mark, time.max)
-    with cached(parse_payloads(created_after(payloads, mark), feed)) as parsed:
+    with cached(parse_payloads(newer_than(payloads, mark), feed)) as parsed:
         _handle_bad(parsed, feed, zones, strict)
         return target.append(flatten_hours(parsed))
 

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators.loads import created_after
 from furrow.session import work_folder
 from furrow.sources.database import Database
 from furrow.sources.delimited import read_delimited, write_delimited
@@ -24,7 +23,7 @@ def source_task_extract(
     missing column or a value that does not fit its declared type stops the job.
     """
     source = database or Folder(spark, data_dir)
-    return created_after(source.extract("field_tasks"), after)
+    return source.extract("field_tasks", after)
 
 
 def fields_file_extract(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from furrow.functions.text import raw_zone_path
 from furrow.functions.times import instant
 from furrow.operators.joins import absent_from, with_keys
-from furrow.operators.loads import created_after, insert_if_absent
+from furrow.operators.loads import insert_if_absent
 from furrow.operators.rasters import Decoder
-from furrow.operators.rows import arrival_batches, latest_per_key
+from furrow.operators.rows import arrival_batches, created_after, latest_per_key
 from furrow.operators.scenes import files_needed_by, is_ok, match_files, measure_files
 from furrow.session import cached, materialize, scratch_folder
 from furrow.sources.files import FileSource, FileTable, FileTree

@@ -6,13 +6,14 @@ field register is called ``fields``. `DatabaseTable` translates in both directio
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.conform import conform
-from furrow.operators.rows import union_all
+from furrow.operators.rows import created_after, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, Schema, key_of
 from furrow.session import configure, materialize, scratch_folder
 
@@ -40,15 +41,15 @@ class Database:
     def __post_init__(self):
         configure(self.spark)
 
-    def extract(self, name: str) -> DataFrame:
+    def extract(self, name: str, after: datetime | None = None) -> DataFrame:
         """Read a source table in parallel key ranges and conform it to its declared schema.
 
-        Later filters and column selections are pushed into the database's query.
+        Filters and column selections, also later ones, are pushed into the database's query.
         """
         schema = SOURCE_TABLES[name]
         if name == "code_lists":
             return union_all(DatabaseTable(self, list_name, schema).read() for list_name in LISTS)
-        return DatabaseTable(self, name, schema).read()
+        return DatabaseTable(self, name, schema).read(after)
 
     def query(self, statement: str, schema: Schema) -> DataFrame:
         """Run a ``SELECT`` in the database and conform its result to ``schema``."""
@@ -84,18 +85,23 @@ class DatabaseTable:
     name: str
     schema: Schema
 
-    def read(self) -> DataFrame:
-        """All rows. Tables other than the code lists are split into ranges of their first id."""
+    def read(self, after: datetime | None = None) -> DataFrame:
+        """All rows, or those created strictly after a time.
+
+        Tables other than the code lists are split by their first id. The ranges are cut over just
+        the wanted rows, since new rows would otherwise all fall to the last connection.
+        """
         reader = self.database.spark.read.format("jdbc").options(**self._options)
         if self.name in LISTS:
             columns = dict.fromkeys(self.schema, F.lit(None)) | {"list_name": F.lit(self.name)}
             columns |= {ours: F.col(theirs) for ours, theirs in self._columns.items()}
             return conform(reader.load().withColumns(columns), self.schema)
         key = key_of(self.schema)
-        low, high = self._extremes(key)
+        low, high = self._extremes(key, after)
         if low is not None:
             reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
-        return conform(reader.load(), self.schema)
+        rows = conform(reader.load(), self.schema)
+        return created_after(rows, after) if after else rows
 
     def latest(self, column: str) -> Any:
         """The greatest value of a column, computed by the database, or None."""
@@ -123,9 +129,11 @@ class DatabaseTable:
         table = "fields" if self.name == "farm_fields" else self.name
         return self.database.options | {"dbtable": f"{self.database.namespace}.{table}"}
 
-    def _extremes(self, column: str) -> tuple:
+    def _extremes(self, column: str, after: datetime | None = None) -> tuple:
         name, table = self._columns[column], self._options["dbtable"]
         statement = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}"
+        if after:
+            statement += f" WHERE created_on > '{after:%Y-%m-%d %H:%M:%S}'"
         schema = dict.fromkeys(["low", "high"], self.schema[column])
         return self.database.query(statement, schema).first()
 

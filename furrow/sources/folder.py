@@ -1,10 +1,12 @@
 """Source tables kept as ``<name>.parquet`` in one folder."""
 
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.conform import conform
+from furrow.operators.rows import created_after
 from furrow.schemas import SOURCE_TABLES, ddl
 from furrow.session import configure
 from furrow.sources import hadoop
@@ -23,8 +25,8 @@ class Tables(Protocol):
 class Source(Protocol):
     """Where the operational farm records come from: a `Folder` or a `Database`."""
 
-    def extract(self, name: str) -> DataFrame:
-        """Read a table and conform it to its declared schema, raising where it does not fit."""
+    def extract(self, name: str, after: datetime | None = None) -> DataFrame:
+        """A table, or its rows created after a time, conformed to its declared schema."""
 
 
 class Folder:
@@ -42,9 +44,10 @@ class Folder:
         """Scan a table under its declared schema."""
         return self.spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(self.location(name))
 
-    def extract(self, name: str) -> DataFrame:
+    def extract(self, name: str, after: datetime | None = None) -> DataFrame:
         """Read a table as its writer typed it and conform it, raising where it does not fit."""
-        return conform(self.spark.read.parquet(self.location(name)), SOURCE_TABLES[name])
+        rows = conform(self.spark.read.parquet(self.location(name)), SOURCE_TABLES[name])
+        return created_after(rows, after) if after else rows
 
     def spread(self, name: str) -> DataFrame:
         """Scan a table whose rows are costly to parse, using every core even if it is small.

@@ -11,7 +11,7 @@ from furrow.analytics.weather import daily_weather
 from furrow.catalog import QUERIES
 from furrow.feeds import WEATHER
 from furrow.operators.joins import absent_from, lookup
-from furrow.operators.loads import created_after
+from furrow.operators.loads import newer_than
 from furrow.plans.extracts import source_task_extract
 from furrow.plans.landing import unpromoted
 from furrow.quality.records import find_double_entries
@@ -95,6 +95,6 @@ def test_marks_and_columns_reach_the_scan(spark, data):
 def test_loads_skip_the_older_history_of_raw(spark, zones):
     raw = zones.raw["meteo_data"]
     raw.append(frame(spark, "meteo_data", [(n, 1, "{}", f"2025-03-0{n}") for n in range(1, 6)]))
-    assert len(created_after(raw, at("2025-03-04 12:00")).inputFiles()) == 2
+    assert len(newer_than(raw, at("2025-03-04 12:00")).inputFiles()) == 2
     landed = frame(spark, "meteo_data", [(5, 1, "{}", "2025-03-05")])
     assert "GreaterThanOrEqual(meteo_landing_id" in plan_of(unpromoted(landed, WEATHER, raw))

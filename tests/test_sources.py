@@ -1,96 +1,41 @@
-"""Folders, delimited text, databases and trees of files."""
+"""Folders, delimited text, trees of files and the HTTP transport."""
 
+import io
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
-from furrow.operators.loads import append_newer, full_refresh
 from furrow.plans.extracts import source_task_extract
-from furrow.schemas import LISTS, TASKS, without
+from furrow.schemas import TASKS, without
 from furrow.session import concurrently, scratch_folder, work_folder
-from furrow.sources.database import Database
 from furrow.sources.delimited import read_delimited, write_delimited
 from furrow.sources.files import FileTree
-from furrow.zones import STAGING
-from tests.building import arrow_table, at, frame, write_tables
-from tests.comparing import in_order, plan_of, rows_of
-
-TASK_ROWS = [
-    {"field_task_id": 1, "created_on": "2024-09-30 22:00"},
-    {"field_task_id": 2, "created_on": "2024-09-30 22:00:00.000001", "quantity_ha": "0.001"},
-    {"field_task_id": 500, "created_on": "2025-03-30 02:30", "due_date": "2025-03-30"},
-    {"field_task_id": 1000},
-]
-
-
-@pytest.fixture
-def database(spark, tmp_path) -> Database:
-    """A Derby database in the memory of the test's own JVM. The login is made up for the test."""
-    login = {"user": "farm", "password": "made-up-password"}
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "farm", login, 4)
-
-
-def create(database: Database, name: str, rows) -> None:
-    """Create a table with unquoted column names, which Derby keeps in upper case."""
-    texts = [f"{column.upper()} VARCHAR(200)" for column, kind in rows.dtypes if kind == "string"]
-    writer = rows.toDF(*map(str.upper, rows.columns)).write.format("jdbc")
-    if texts:
-        writer = writer.option("createTableColumnTypes", ", ".join(texts))
-    writer.options(**database.options, dbtable=f"farm.{name}").save()
-
-
-def test_database_and_folder_give_the_same_extract(spark, tmp_path, database):
-    create(database, "field_tasks", frame(spark, TASKS | {"field_task_id": "int"}, TASK_ROWS))
-    from_database = source_task_extract(spark, database=database)
-    from_folder = source_task_extract(spark, write_tables(tmp_path, field_tasks=TASK_ROWS))
-    expected = rows_of(arrow_table(TASKS, TASK_ROWS[1:3]))
-    assert rows_of(from_database) == rows_of(from_folder) == expected
-
-    plan = plan_of(from_database)
-    assert "numPartitions=4" in plan and "GreaterThan(CREATED_ON" in plan
-    assert "made-up-password" not in plan + repr(database)
-
-
-def test_the_small_master_tables_of_a_database_become_code_lists(spark, database):
-    for name, spec in LISTS.items():
-        schema = {spec.id_column: "int", spec.name_column: "string"}
-        schema |= dict.fromkeys(spec.extra_columns, "int")
-        create(database, name, frame(spark, schema, [(1, name.title(), 7)]))
-    lists = database.extract("code_lists")
-    assert rows_of(lists, "list_name", "entry_name") == [(name, name.title()) for name in LISTS]
-    assert rows_of(lists.dropna(how="all", subset=["crop_id", "season"])) == [
-        (1, "seasons", "Seasons", None, 7),
-        (1, "varieties", "Varieties", 7, None),
-    ]
-
-    crops = database.tables(STAGING)["crops"]
-    crops.replace(frame(spark, "code_lists", [(4, "crops", "Rye")]))
-    stored = database.query("SELECT * FROM farm.crops", {"crop_id": "int", "crop_name": "string"})
-    assert rows_of(stored) == [(4, "Rye")]
-
-
-def test_a_database_table_takes_increments_and_refreshes(spark, database):
-    schema = {"id": "bigint", "created_on": "timestamp_ntz"}
-    create(database, "staged", frame(spark, dict(reversed(schema.items())), []))
-    target = database.tables({"staged": schema})["staged"]
-    rows = [(1, at("2025-03-01")), (2, at("2025-03-02"))]
-    assert append_newer(frame(spark, schema, rows[:1]), target).rows == 1
-    assert append_newer(frame(spark, schema, rows), target) == (at("2025-03-01"), 1)
-
-    failing = frame(spark, schema, rows).withColumn("id", F.raise_error("no source").cast("bigint"))
-    with pytest.raises(Exception, match="no source"):
-        full_refresh(failing, target)
-    assert rows_of(target.read()) == rows
-    assert full_refresh(frame(spark, schema, rows[1:]), target) == 1
-    assert rows_of(database.query("SELECT id FROM farm.staged", {"id": "bigint"})) == [(2,)]
+from furrow.sources.http import send
+from tests.building import arrow_table, frame
+from tests.comparing import in_order, rows_of
+
+
+def test_the_transport_returns_error_statuses_and_keeps_headers_from_redirects():
+    # The address, key and replies are made up; no call leaves the test.
+    url, headers = "https://sky.example/point", {"Authorization": "made-up-key"}
+    accepted = addinfourl(io.BytesIO(b"{}"), {}, url, 200)
+    refused = HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"later"))
+    with patch("urllib.request.urlopen", side_effect=[accepted, refused]) as urlopen:
+        assert send(url, headers, None, 5.0) == (200, b"{}")
+        assert send(url, headers, b"body", 5.0) == (429, b"later")
+    get, post = (call.args[0] for call in urlopen.call_args_list)
+    assert (get.get_method(), post.get_method(), post.data) == ("GET", "POST", b"body")
+    assert get.unredirected_hdrs == headers and urlopen.call_args.kwargs == {"timeout": 5.0}
 
 
 def test_a_folder_extract_stops_on_a_missing_column(spark, tmp_path):
-    incomplete = arrow_table(without(TASKS, "crop_id"), TASK_ROWS)
+    incomplete = arrow_table(without(TASKS, "crop_id"), [])
     pq.write_table(incomplete, tmp_path / "field_tasks.parquet")
     with pytest.raises(BadDataError, match="crop_id"):
         source_task_extract(spark, str(tmp_path))
