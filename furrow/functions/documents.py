@@ -1,18 +1,51 @@
-"""Strict JSON parsing with forgiving path access."""
+"""Strict JSON parsing, in a quick form for regular documents and a thorough one for all others.
+
+Spark's parsers stop after the first value and ignore what follows it. So a text is parsed as the
+first element of an array whose second element holds the text's own hash: only a text with nothing
+left over puts the hash in that place.
+"""
+
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def parse_document(text: Column) -> Column:
-    """Parse a text that is exactly one JSON value, for `read_path`; null for any other text.
 
-    Spark's parser stops after the first value and ignores what follows it. So the text is parsed
-    as the first element of an array whose second element is the text's own hash: only a text with
-    nothing left over puts the hash in that place.
+def read_regular(text: Column, path: str, shape: str, number_key: str) -> Column:
+    """Read a path such as ``.hours`` straight into a Spark type, if the text fits it throughout.
+
+    Null if the path is missing or anything about the text is irregular. `parse_document` then
+    tells what it holds, at a higher cost. ``number_key`` is the key of the decimals in ``shape``.
     """
+    keys = path.split(".")[1:]
+    for key in reversed(keys[1:]):
+        shape = f"struct<{key} {shape}>"
+    schema = f"sealed array<struct<{keys[0]} {shape}, seal long>>, misfit string"
+    seal = F.xxhash64(text)
+    closing = F.concat(F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(F.concat(F.lit('{"sealed":['), text, closing), schema, _STRICT)
+
+    def content(root: Column) -> Column:
+        fits = root["misfit"].isNull() & (F.get(root["sealed"], 1)["seal"] == seal)
+        return F.when(fits, reduce(getitem, keys, F.get(root["sealed"], 0)))
+
+    # `from_json` drops the commas of a quoted number, which would turn "1,5" into 15. An escape
+    # sequence could hide such a number.
+    may_hold_comma = text.contains("\\u") | text.rlike(rf'"{number_key}"\s*+:\s*+"[^",]*+,')
+    return F.when(~may_hold_comma, F.get(F.transform(F.array(parsed), content), 0))
+
+
+def parse_document(text: Column) -> Column:
+    """Parse a text that is exactly one JSON value, for `read_path`; null for any other text."""
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     sealed = F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "long") == seal)

@@ -11,7 +11,7 @@ def is_named(name: Column, wanted: str) -> Column:
     return F.lower(F.trim(name)) == wanted.lower()
 
 
-def mapped(name: Column, values: Mapping[str, int]) -> Column:
+def mapped(name: Column, values: Mapping[str, object]) -> Column:
     """Look a name up in a small constant mapping; null if it is not there."""
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[name]
 

@@ -1,22 +1,37 @@
 """Parse and check the JSON payloads of the three feeds.
 
-A payload is parsed once. That pass yields both its typed content and the ``reason`` why it cannot
-be loaded, which is null for a good payload.
+One pass yields both a payload's typed content and the ``reason`` why it cannot be loaded, which is
+null for a good payload. Nearly all payloads fit their declared schema and are read straight into
+it. Only the others are read a second time, with numbers as text, to find out what is wrong.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL, Feed
-from furrow.functions.documents import has_value, is_number, is_object, parse_document, read_path
+from furrow.functions.documents import (
+    has_value,
+    is_number,
+    is_object,
+    parse_document,
+    read_path,
+    read_regular,
+)
 from furrow.functions.text import mapped
 from furrow.functions.times import parse_wall_clock
 from furrow.operators.rows import computed_once, latest_per_key
 from furrow.schemas import HOURLY_MEASURE_TYPE, SOIL_DIVISORS, SOIL_MEASURE_TYPE, SOIL_MEASURES
 
-# Faults of single values, numbered so that the lowest one names the payload's reason.
-BAD_NUMBER, BAD_TIME, OUT_OF_RANGE = 0, 1, 2
-VALUE_REASONS = ["bad_number", "bad_time", "out_of_range"]
+# Why a payload cannot be loaded. If several apply, the first is given.
+REASONS = ("not_json", "bad_shape", "bad_number", "bad_time", "out_of_range")
+
+# For some of those reasons, the condition under which it applies.
+Faults = dict[str, Column]
+
+# Holds a soil mean exactly enough to round it correctly after scaling.
+_UNSCALED_TYPE = "decimal(28,20)"
 
 # What identifies an hourly reading, and what makes one of several readings the newest.
 READING_KEY = ["meteo_location_id", "meteo_time"]
@@ -28,13 +43,8 @@ def parse_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
 
     Only bad payloads keep their text, which makes the result cheap to cache.
     """
-    documents = payloads.withColumn("document", parse_document(F.col(feed.payload)))
-    parsed = _read_layers(documents) if feed is SOIL else _read_hours(documents, feed)
-    reason = (
-        F.when(~F.col("is_object"), "not_json")
-        .when(F.col("is_misshapen"), "bad_shape")
-        .otherwise(F.get(F.lit(VALUE_REASONS), F.array_min("faults")))
-    )
+    parsed, faults = _read_layers(payloads) if feed is SOIL else _read_hours(payloads, feed)
+    reason = F.coalesce(*(F.when(faults[name], name) for name in REASONS if name in faults))
     judged = computed_once(parsed, reason=reason, readings=F.col("typed"))
     bad_text = F.when(F.col("reason").isNotNull(), F.col(feed.payload))
     return judged.select(*payloads.columns, "reason", "readings").withColumn(feed.payload, bad_text)
@@ -83,53 +93,65 @@ def soil_profiles(parsed: DataFrame) -> DataFrame:
     return means.groupBy("field_id", "soil_depth").agg(*measures)
 
 
-def _read_hours(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Read ``hours`` with text leaves, so that a missing value and a bad one stay apart."""
-    leaves = ", ".join(f"{key} struct<{feed.value_key} string>" for key in feed.columns)
-
-    def typed(hour: Column) -> Column:
-        measures = [
-            hour[key][feed.value_key].try_cast(HOURLY_MEASURE_TYPE).alias(column)
-            for key, column in feed.columns.items()
-        ]
-        return F.struct(parse_wall_clock(hour["time"]).alias("meteo_time"), *measures)
-
-    def fault(hour: Column, result: Column) -> Column:
-        numbers = [
-            _number_fault(hour[key][feed.value_key], result[column])
-            for key, column in feed.columns.items()
-        ]
-        time = F.when(result["meteo_time"].isNull() & hour["time"].isNotNull(), BAD_TIME)
-        return F.least(time, *numbers)
-
-    return (
-        _with_array(documents, ".hours", f"struct<time string, {leaves}>")
-        .withColumn("typed", F.transform("texts", typed))
-        .withColumn("faults", F.zip_with("texts", "typed", fault))
+def _read_array(
+    payloads: DataFrame, feed: Feed, path: str, element: str, number_type: str
+) -> tuple[DataFrame, Faults]:
+    """Read the array at ``path``, whose ``element`` type has ``{number}`` in place of numbers.
+
+    A payload gets either ``regular``, with typed numbers, or its ``document`` and ``texts``.
+    """
+    text, document = F.col(feed.payload), F.col("document")
+    typed, as_text = (f"array<{element.format(number=kind)}>" for kind in (number_type, "string"))
+    is_irregular = F.col("regular").isNull()
+    read = (
+        payloads.withColumn("regular", read_regular(text, path, typed, feed.value_key))
+        .withColumn("document", F.when(is_irregular, parse_document(text)))
+        .withColumn("texts", read_path(document, path, as_text))
     )
+    return read, {
+        "not_json": is_irregular & ~is_object(document),
+        "bad_shape": F.col("texts").isNull() & has_value(document, path),
+    }
+
 
+def _read_hours(payloads: DataFrame, feed: Feed) -> tuple[DataFrame, Faults]:
+    """Add the ``typed`` hours: their time and the feed's four measures."""
+    leaves = ", ".join(f"{key} struct<{feed.value_key} {{number}}>" for key in feed.columns)
+    element = f"struct<time string, {leaves}>"
+    read, faults = _read_array(payloads, feed, ".hours", element, HOURLY_MEASURE_TYPE)
+
+    paths = {column: f"{key}.{feed.value_key}" for key, column in feed.columns.items()}
+    texts = {column: F.col(f"texts.{path}") for column, path in paths.items()}
+    numbers = f"array<{HOURLY_MEASURE_TYPE}>"
+    measures = {
+        column: F.coalesce(f"regular.{path}", texts[column].try_cast(numbers))
+        for column, path in paths.items()
+    }
+    times = F.coalesce("regular.time", "texts.time")
+    read = read.withColumns(measures | {"meteo_time": F.transform(times, parse_wall_clock)})
 
-def _read_layers(documents: DataFrame) -> DataFrame:
-    """Read the depths of the eight soil layers; other layers may hold anything."""
+    faults |= _number_faults(F.concat(*texts.values()), HOURLY_MEASURE_TYPE)
+    faults["bad_time"] = F.size(F.array_compact("meteo_time")) < F.size(F.array_compact(times))
+    return read.withColumn("typed", F.arrays_zip("meteo_time", *measures)), faults
+
+
+def _read_layers(payloads: DataFrame) -> tuple[DataFrame, Faults]:
+    """Add the ``typed`` means of the eight soil layers; other layers may hold anything."""
     path = ".properties.layers"
-    depths = f"array<struct<label string, values struct<{SOIL.value_key} string>>>"
-    layers = _soil_layers(F.col("texts"))
+    depths = "array<struct<label string, values struct<mean {number}>>>"
+    element = f"struct<name string, depths {depths}>"
+    read, faults = _read_array(payloads, SOIL, path, element, _UNSCALED_TYPE)
+
+    regular, irregular = _soil_layers(F.col("regular")), _soil_layers(F.col("texts"))
+    means = F.coalesce(F.transform(regular, _layer_means), F.transform(irregular, _layer_means))
+    read = read.withColumn("typed", F.flatten(means))
 
     # Depths that are no array read as null, like missing ones. Read as text, they are not null.
     as_text = read_path(F.col("document"), path, "array<struct<name string, depths string>>")
-    lacks_depths = F.exists("texts", lambda layer: layer["depths"].isNull())
-    bad_depths = lacks_depths & (F.size(_soil_layers(as_text)) > F.size(layers))
-
-    outline = {
-        "is_misshapen": F.col("is_misshapen") | bad_depths,
-        "means": F.flatten(F.transform(layers, _layer_means)),
-    }
-    content = {
-        "typed": F.transform("means", lambda mean: mean.dropFields("text")),
-        "faults": F.transform("means", lambda mean: _number_fault(mean["text"], mean["value"])),
-    }
-    read = _with_array(documents, path, f"struct<name string, depths {depths}>")
-    return read.withColumns(outline).withColumns(content)
+    faults["bad_shape"] |= F.size(_soil_layers(as_text)) > F.size(irregular)
+    faults |= _number_faults(F.flatten(irregular["depths"])["values"]["mean"], _UNSCALED_TYPE)
+    faults["out_of_range"] |= F.array_contains("typed.overflows", True)
+    return read, faults
 
 
 def _soil_layers(layers: Column) -> Column:
@@ -140,33 +162,27 @@ def _soil_layers(layers: Column) -> Column:
 
 
 def _layer_means(layer: Column) -> Column:
-    """Each depth of a layer with its mean, as written and in the usual unit."""
-    divisor = mapped(layer["name"], SOIL_DIVISORS).cast("decimal(3,0)")
+    """Each depth of a layer with its mean in the usual unit, and whether that is too large."""
+    factors = {name: 1 / Decimal(divisor) for name, divisor in SOIL_DIVISORS.items()}
 
     def mean(depth: Column) -> Column:
-        text = depth["values"][SOIL.value_key]
-        scaled = text.try_cast("decimal(28,20)") / divisor
+        scaled = depth["values"]["mean"].try_cast(_UNSCALED_TYPE) * mapped(layer["name"], factors)
+        value = scaled.try_cast(SOIL_MEASURE_TYPE)
         return F.struct(
             layer["name"].alias("layer"),
             depth["label"].alias("soil_depth"),
-            scaled.try_cast(SOIL_MEASURE_TYPE).alias("value"),
-            text.alias("text"),
+            value.alias("value"),
+            (value.isNull() & scaled.isNotNull()).alias("overflows"),
         )
 
     return F.transform(layer["depths"], mean)
 
 
-def _with_array(documents: DataFrame, path: str, element: str) -> DataFrame:
-    """Add the array at ``path`` as ``texts``, and what is wrong with the document's outline."""
-    document = F.col("document")
-    outline = {
-        "is_object": is_object(document),
-        "is_misshapen": F.col("texts").isNull() & has_value(document, path),
-    }
-    texts = read_path(document, path, f"array<{element}>")
-    return documents.withColumn("texts", texts).withColumns(outline)
-
+def _number_faults(texts: Column, number_type: str) -> Faults:
+    def does_not_fit(text: Column) -> Column:
+        return text.isNotNull() & text.try_cast(number_type).isNull()
 
-def _number_fault(text: Column, value: Column) -> Column:
-    fault = F.when(is_number(text), OUT_OF_RANGE).otherwise(BAD_NUMBER)
-    return F.when(value.isNull() & text.isNotNull(), fault)
+    return {
+        "bad_number": F.exists(texts, lambda text: ~is_number(text)),
+        "out_of_range": F.exists(texts, does_not_fit),
+    }

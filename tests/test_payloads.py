@@ -1,11 +1,14 @@
 """Parsing, judging and flattening payloads. The broken ones are made up for the tests."""
 
 import json
-from decimal import Decimal
+import re
+from decimal import ROUND_HALF_UP, Context, Decimal
+from random import Random
 
 import pytest
 
 from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER
+from furrow.functions.documents import NUMBER
 from furrow.operators.payloads import (
     flatten_hours,
     newest_readings,
@@ -79,6 +82,55 @@ def test_the_first_fault_names_the_reason_and_the_text_is_kept(spark, feed, expe
     }
 
 
+def read_by_hand(text: str) -> list[tuple] | None:
+    """The times and humidities of a weather payload by Python's parser; None if it is bad."""
+
+    def member(value, key: str):
+        return value.get(key) if isinstance(value, dict) else None
+
+    def humidity(value) -> Decimal | None:
+        if value is None:
+            return None
+        if not re.fullmatch(rf"\s*{NUMBER}\s*", str(value)):
+            raise ValueError(value)
+        return Decimal(value).quantize(Decimal("1e-6"), ROUND_HALF_UP, Context(prec=18))
+
+    def time(value):
+        return None if value is None else {NOON: at("2025-03-01 12:00")}[str(value)]
+
+    try:
+        document = json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+        hours = member(document, "hours")
+        if not isinstance(document, dict) or not isinstance(hours, list | None):
+            return None
+        return [
+            (time(member(element, "time")), humidity(member(member(element, "humidity"), "sg")))
+            for element in hours or []
+        ]
+    except (ValueError, KeyError, ArithmeticError):
+        return None
+
+
+def test_damaged_payloads_are_read_as_python_reads_them(spark):
+    whole = hourly_payload(hour(NOON, humidity=1.2345675), hour(NOON, humidity="-2", other=[]))
+    tokens = re.findall(r'"[^"]*"|[\d.]+|\S', whole)
+    spares = [*tokens, "", "null", "true", "NaN", "{}", "[]", "1e3", "1e13", "5E-7", "01", "'sg'"]
+    spares += ['"1,5"', '"1\\u002c5"', '" 7 "', '""', '"\\u0073g"', '"SG"', '"seal"', "\n", '"\t"']
+    random, texts = Random(4), set()
+    while len(texts) < 6000:
+        damaged = list(tokens)
+        for place in random.sample(range(len(tokens)), random.choice([1, 1, 2])):
+            damaged[place] = random.choice(["", "", damaged[place]]) + random.choice(spares)
+        texts.add("".join(damaged))
+
+    numbered = dict(enumerate(sorted(texts)))
+    payloads = frame(spark, "meteo_data", [(n, 1, text) for n, text in numbered.items()])
+    for row in parse_payloads(payloads, WEATHER).collect():
+        hours = [(element.meteo_time, element.humidity) for element in row.readings or []]
+        text = numbered[row.meteo_landing_id]
+        assert (None if row.reason else hours) == read_by_hand(text), text
+
+
 def test_hours_keep_their_wall_clock_and_round_half_away_from_zero(spark):
     text = hourly_payload(
         hour("2025-01-01T00:00:00+00:00", airTemperature=-1.0000005, humidity=90, pressure=1.5e-5),
@@ -116,11 +168,12 @@ def test_the_newest_reading_wins_whole(spark):
     ]
 
 
-def test_soil_profiles_scale_and_keep_the_greatest_mean(spark):
+@pytest.mark.parametrize("ignored_mean", [400, "n/a"])
+def test_soil_profiles_scale_and_keep_the_greatest_mean(spark, ignored_mean):
     text = soil_payload(
         bdod=[("0-5cm", 100.5), ("15-30cm", None)],
         clay=[("0-5cm", 287), ("0-5cm", "290"), (None, -0.05)],
-        ocd=[("30-60cm", 400)],
+        ocd=[("30-60cm", ignored_mean)],
     )
     bad = soil_payload(clay=[("0-5cm", 999), ("0-5cm", "?")])
     payloads = frame(spark, "soil_data", [(1, text), (1, text), (1, bad)])

@@ -72,9 +72,9 @@ def test_everything_but_images_stays_in_the_jvm(spark, data, name):
     assert not re.search("Python|InArrow|InPandas", plan_of(QUERIES[name](spark, data)))
 
 
-def test_a_payload_is_parsed_once_and_reduced_before_the_shuffle(spark, data):
+def test_parsers_are_not_repeated_and_hours_are_reduced_before_the_shuffle(spark, data):
     plan = plan_of(daily_weather(spark, data))
-    assert plan.count("parseJson") == 1 and "partial_max" in plan
+    assert plan.count("from_json") == plan.count("parseJson") == 1 and "partial_max" in plan
 
 
 def test_both_halves_of_a_blocked_series_share_one_parse(spark, data):
