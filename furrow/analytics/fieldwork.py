@@ -104,7 +104,10 @@ def rank_agents(tasks: DataFrame, agents: DataFrame, fields: DataFrame, top: int
 
 
 def derive_season_crops(tables: Tables) -> DataFrame:
-    """Per field and season: the crop most tasks name, the first sowing and the last harvest."""
+    """Per field and season: the crop most tasks name, the first sowing and the last harvest.
+
+    No table records what a field carried, so it is inferred. A tie goes to the lowest ``crop_id``.
+    """
     operations = operations_with_group(tables).select(
         OPERATION,
         is_named(F.col("group_name"), "Sowing").alias("is_sowing"),

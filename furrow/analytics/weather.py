@@ -22,6 +22,7 @@ DAY_KEY = [LOCATION, "weather_date"]
 BLOCK_HOURS = 28 * 24
 BLOCK_DAYS = 366
 
+# The soil water store starts full, and loses water in proportion to a day's highest temperature.
 MM = "decimal(18,6)"
 STORE_CAPACITY_MM = 100
 IRRIGATE_BELOW_MM = 50
@@ -193,7 +194,11 @@ def balance_water(days: DataFrame) -> DataFrame:
 
 
 def weather_hourly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest weather reading of every location and hour, taken whole."""
+    """The newest weather reading of every location and hour.
+
+    The latest arrival wins, then the highest landing id, then the last place in the payload. The
+    winner is taken whole: older readings never fill its nulls.
+    """
     return latest_hours(Folder(spark, data_dir), WEATHER)
 
 

@@ -66,10 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--recorded", help="a folder that holds api_responses.parquet")
     service.add_argument("--services", type=Path, help="a file of addresses and the access key")
     daily.add_argument("--attempts", type=int, default=1, help="tries per service call")
+    daily.add_argument("--strict", action="store_true", help="stop on a bad name or payload")
 
     satellite = add("satellite", _satellite, uses_zones=True)
     satellite.add_argument("--time", type=datetime.fromisoformat, required=True, help="in UTC")
-    satellite.add_argument("--files", required=True, help="the folder below which scenes land")
+    satellite.add_argument("--files", required=True, help="what the scenes' paths are relative to")
+    satellite.add_argument("--branch", default="", help="the only path to search for landed files")
     satellite.add_argument("--catalogue", help="land the scenes listed in this Parquet table first")
     satellite.add_argument("--imagery", type=Path, help="download first; a file of url and token")
 
@@ -106,7 +108,7 @@ def _daily(options: argparse.Namespace) -> None:
         service = RecordedService(Folder(zones.spark, options.recorded)["api_responses"])
     else:
         service = HttpService(**_settings(options.services))
-    run_day(source, service, zones, options.date, options.attempts)
+    run_day(source, service, zones, options.date, options.attempts, options.strict)
     reconcile(zones).show()
 
 
@@ -119,7 +121,7 @@ def _satellite(options: argparse.Namespace) -> None:
         imagery = HttpImagery(**_settings(options.imagery))
         fields = zones.exploration["farm_fields"].read()
         download_scenes(fields, imagery, zones, options.files, options.time.date())
-    print(f"{run_satellite(zones, options.files, options.time)} scenes measured")
+    print(f"{run_satellite(zones, options.files, options.time, options.branch)} scenes measured")
 
 
 def _warehouse(options: argparse.Namespace) -> int:

@@ -22,7 +22,7 @@ class Increment(NamedTuple):
 
 
 def insert_if_absent(rows: DataFrame, target: Table, keys: Sequence[str]) -> int:
-    """Append the rows whose key is new and say how many. Stored rows are never rewritten."""
+    """Append the rows whose key is new and return how many. Stored rows are never rewritten."""
     return target.append(absent_from(rows, target.read(), keys))
 
 
@@ -53,7 +53,7 @@ def upsert(rows: DataFrame, target: StoredTable, keys: Sequence[str]) -> None:
 
 
 def full_refresh(rows: DataFrame, target: Table) -> int:
-    """Replace the target and say by how many rows. An empty source leaves it as it was."""
+    """Replace the target and return its new size. An empty source leaves it as it was."""
     return 0 if rows.isEmpty() else target.replace(rows)
 
 

@@ -25,7 +25,13 @@ from furrow.operators.rows import computed_once, latest_per_key
 from furrow.schemas import HOURLY_MEASURE_TYPE, SOIL_DIVISORS, SOIL_MEASURE_TYPE, SOIL_MEASURES
 
 # Why a payload cannot be loaded. If several apply, the first is given.
-REASONS = ("not_json", "bad_shape", "bad_number", "bad_time", "out_of_range")
+REASONS = (
+    "not_json",  # null, or not exactly one JSON object
+    "bad_shape",  # the hours, the layers or a soil layer's depths are there but are no array
+    "bad_number",  # a value that is loaded is neither null, a number nor a quoted number
+    "bad_time",  # an hour's time is no real ISO date with a time of day
+    "out_of_range",  # a value does not fit its decimal column
+)
 
 # For some of those reasons, the condition under which it applies.
 Faults = dict[str, Column]

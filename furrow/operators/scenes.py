@@ -62,8 +62,9 @@ def measure_files(
 def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
     """Give each scene its ``status``, its sidecar's interval and any statistics of its image.
 
-    ``described`` comes from `inspect_files` or `measure_files`. Both paths of a scene are looked
-    up in one join, so that the files are read once.
+    The status is ``ok``, or names what is missing or, failing that, what is unreadable. Paths must
+    match exactly. ``described`` comes from `inspect_files` or `measure_files`. Both paths of a
+    scene are looked up in one join, so that the files are read once.
     """
     paths = F.posexplode(F.array("image_path", "response_meta_path")).alias("role", "path")
     found = lookup(catalogue.select("*", paths), described, ["path"])

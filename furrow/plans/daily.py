@@ -31,13 +31,19 @@ Stages = dict[str, Callable[[], object]]
 
 
 def run_day(
-    source: Source, service: Service, zones: Zones, run_date: date, attempts: int = 1
+    source: Source,
+    service: Service,
+    zones: Zones,
+    run_date: date,
+    attempts: int = 1,
+    strict: bool = False,
 ) -> None:
     """Run every stage that has not yet succeeded for ``run_date``.
 
     Each outcome is recorded in ``stage_outcomes``, and a failure ends the run once the stages
     beside it have finished. To resume, call this again with the same date: it needs nothing but
-    the stored tables. ``attempts`` is how often a service call is tried.
+    the stored tables. ``attempts`` is how often a service call is tried. With ``strict``, an
+    overlong name or a bad payload fails its stage instead of being set aside.
     """
     spark, log = zones.spark, zones.audit["stage_outcomes"]
     earlier = log.read().where(F.col("run_date") == run_date).collect()
@@ -57,7 +63,7 @@ def run_day(
             row = (run_date, attempt, name, outcome, detail, monotonic() - started)
             log.append(literal_rows(spark, [row], log.schema))
 
-    for stages in _phases(source, service, zones, run_date, attempts):
+    for stages in _phases(source, service, zones, run_date, attempts, strict):
         concurrently(spark, partial(run, stages), [name for name in stages if name not in finished])
 
 
@@ -119,13 +125,13 @@ def daily_run(
 
 
 def _phases(
-    source: Source, service: Service, zones: Zones, run_date: date, attempts: int
+    source: Source, service: Service, zones: Zones, run_date: date, attempts: int, strict: bool
 ) -> list[Stages]:
     """The stages in order. Those of one phase read nothing that another of them writes."""
     promoted_at, loaded_at = (datetime.combine(run_date, at) for at in (PROMOTION_TIME, LOAD_TIME))
 
     def sync() -> None:
-        sync_master_data(extract_master_data(zones.spark, source), zones)
+        sync_master_data(extract_master_data(zones.spark, source), zones, strict)
 
     def ingest(feed: Feed) -> None:
         if feed is SOIL:
@@ -136,9 +142,9 @@ def _phases(
 
     def load(feed: Feed) -> None:
         if feed is SOIL:
-            load_soil_profiles(unprofiled_raw_payloads(zones), zones, loaded_at)
+            load_soil_profiles(unprofiled_raw_payloads(zones), zones, loaded_at, strict)
         else:
-            load_hourly(zones.raw[feed.table], feed, zones)
+            load_hourly(zones.raw[feed.table], feed, zones, strict)
 
     ingests = {f"ingest_{feed.name}": partial(ingest, feed) for feed in FEEDS}
     return [

@@ -28,7 +28,7 @@ FIRST_HOURLY_MARK = datetime(2000, 1, 1)
 
 
 def quarantine(parsed: DataFrame, feed: Feed, zones: Zones) -> int:
-    """Add the bad payloads that no earlier run has set aside, and say how many."""
+    """Add the bad payloads that no earlier run has set aside, and return how many."""
     key = ["feed", "source_id", "created_on" if feed is SOIL else "meteo_landing_id"]
     return insert_if_absent(quarantine_rows(parsed, feed), zones.audit["quarantine"], key)
 
@@ -46,7 +46,7 @@ def load_soil_profiles(
     strict: bool = False,
     time_zone: str = FARM_TIME_ZONE,
 ) -> int:
-    """Append the profiles of fields that have none, and say how many rows that made.
+    """Append the profiles of fields that have none, and return how many rows that made.
 
     Profiled fields are left out before parsing. ``run_time`` is in UTC, and the rows are stamped
     with what the clocks of ``time_zone`` show at that moment.
@@ -65,7 +65,7 @@ def load_hourly(
     strict: bool = False,
     mark_by: Literal["day", "instant"] = "day",
 ) -> int:
-    """Flatten the payloads newer than the hourly table's mark, and say how many rows that made.
+    """Flatten the payloads newer than the hourly table's mark, and return how many rows that made.
 
     By ``day``, a payload that arrives on a day which is already loaded stays out for good. By
     ``instant``, everything after the latest loaded arrival is taken. Repeated hours are kept.

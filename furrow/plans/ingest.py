@@ -62,7 +62,11 @@ def plan_requests(
 
 
 def call_once(requests: DataFrame, service: Service, run_date: date, attempt: int = 1) -> DataFrame:
-    """Add each request's reply, and the ``reason`` why it failed, which is null on success."""
+    """Add each request's reply, and the ``reason`` why it failed, which is null on success.
+
+    Any valid JSON under a status below 400 is a success. What it holds is judged by the loads,
+    after it is safely stored.
+    """
     has_point = F.col("lon").isNotNull()
     replies = service.answer(requests.where(has_point), run_date, attempt)
     reason = (
@@ -145,7 +149,7 @@ def ingest_hourly(
     attempts: int = 1,
     days_back: int = 1,
 ) -> int:
-    """Fetch an hourly feed for every location, append the replies to landing and say how many.
+    """Fetch an hourly feed for every location, append the replies to landing and return how many.
 
     Locations whose payload for ``run_date`` is already in landing or raw are not asked again.
     """

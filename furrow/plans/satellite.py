@@ -20,7 +20,7 @@ from furrow.zones import Zones
 
 
 def land_catalogue(scenes: DataFrame, zones: Zones, run_time: datetime) -> int:
-    """Put the scenes that a downloader lists into landing, and say how many were not there yet.
+    """Put the scenes that a downloader lists into landing, and return how many were not there yet.
 
     A downloader need only name the field and the two paths. Such scenes arrive at ``run_time`` and
     get an id from those three values, so handing in the same list again adds nothing.
@@ -35,7 +35,7 @@ def land_catalogue(scenes: DataFrame, zones: Zones, run_time: datetime) -> int:
 
 
 def promote_catalogue(zones: Zones) -> int:
-    """Move the landed catalogue to raw and on to exploration, and say how many rows got there.
+    """Move the landed catalogue to raw and on to exploration, and return how many rows got there.
 
     Paths are pointed at the raw zone. A scene that raw already lists for the same field and image
     is dropped. Landing is emptied last, so a rerun after a stop finds whatever is missing.
@@ -51,7 +51,7 @@ def promote_catalogue(zones: Zones) -> int:
 
 
 def promote_files(files: FileSource, zones: Zones) -> int:
-    """Copy new and changed files into the raw file store, and say how many.
+    """Copy new and changed files into the raw file store, and return how many.
 
     Where several files map to one raw path, the smallest original path wins, so a landed file
     overwrites a copy that was already in the raw zone. The choice is made on the listing, and only
@@ -106,7 +106,7 @@ def load_vegetation_indices(
     run_time: datetime,
     decoder: Decoder = read_bands,
 ) -> int:
-    """Measure the scenes catalogued since the last run, and say how many were stored.
+    """Measure the scenes catalogued since the last run, and return how many were stored.
 
     Scenes with a missing or bad file are listed in ``skipped_scenes``. The mark moves past them;
     `run_satellite` is the job that comes back to such scenes.
@@ -120,15 +120,19 @@ def load_vegetation_indices(
 
 
 def run_satellite(
-    zones: Zones, files_root: str, run_time: datetime, decoder: Decoder = read_bands
+    zones: Zones,
+    files_root: str,
+    run_time: datetime,
+    branch: str = "",
+    decoder: Decoder = read_bands,
 ) -> int:
-    """Promote landed scenes and measure all that have no statistics yet; say how many.
+    """Promote landed scenes and measure all that have no statistics yet; return how many.
 
-    Catalogue paths name files below ``files_root``. Scenes whose files are missing or bad are
-    listed in ``waiting_scenes`` and tried again by every later run. Landed files are left where
-    they are, for whoever lands them to remove.
+    Catalogue paths name files below ``files_root``, of which only ``branch`` is searched if given.
+    Scenes whose files are missing or bad are listed in ``waiting_scenes`` and tried again by every
+    later run. Landed files are left where they are, for whoever lands them to remove.
     """
-    promote_files(FileTree(zones.spark, files_root), zones)
+    promote_files(FileTree(zones.spark, files_root, branch), zones)
     promote_catalogue(zones)
     unmeasured = absent_from(
         zones.exploration["satellite_metadata"].read(),

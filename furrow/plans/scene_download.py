@@ -56,7 +56,7 @@ def download_scenes(
     run_date: date,
     days: int = INTERVAL_DAYS,
 ) -> int:
-    """Land a scene per field below ``files_root``, ready for `run_satellite`; say how many.
+    """Land a scene per field below ``files_root``, ready for `run_satellite`; return how many.
 
     Files are written before their catalogue rows, and only readable images are landed. Failures
     go to ``failed_calls``. Repeating a date asks only for the fields that have no scene for it.

@@ -35,7 +35,7 @@ _INCREMENT_REPORT = {
 
 
 def refresh_staging(zones: Zones, sources: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
-    """Replace the thirteen smaller staging tables, and say how many rows each received.
+    """Replace the thirteen smaller staging tables, and return how many rows each received.
 
     A table whose source is empty receives none and keeps its old rows. ``sources`` stands in for
     the exploration zone where the rows come from elsewhere.

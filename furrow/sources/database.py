@@ -108,11 +108,11 @@ class DatabaseTable:
         return self._extremes(column)[1]
 
     def append(self, rows: DataFrame) -> int:
-        """Insert rows by column name and say how many."""
+        """Insert rows by column name and return how many."""
         return self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> int:
-        """Truncate the table, keeping its definition, then insert rows and say how many."""
+        """Truncate the table, keeping its definition, then insert rows and return how many."""
         return self._write(rows, "overwrite")
 
     @property

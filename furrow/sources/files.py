@@ -61,17 +61,20 @@ class FileTable:
 class FileTree:
     """Files below a folder that all executors see, such as ``s3a://bucket/scenes``.
 
-    A file's ``path`` is its place below ``root``, from "/" on. ``tasks`` is how many tasks list and
-    read; by default there is one per core.
+    Attributes:
+        root: What paths are relative to. A file's ``path`` is its place below it, from "/" on.
+        branch: The path of the only folder to list, such as ``/landing``; by default all are.
+        tasks: How many tasks list and read; by default there is one per core.
     """
 
     spark: SparkSession
     root: str
+    branch: str = ""
     tasks: int | None = None
 
     def listing(self) -> DataFrame:
         """``path`` and ``modified_on`` (UTC) of every file, however it is named."""
-        entries = literal_rows(self.spark, [("", True, None)], _ENTRIES)
+        entries = literal_rows(self.spark, [(self.branch.rstrip("/"), True, None)], _ENTRIES)
         for step, budget in enumerate(FOLDERS_PER_TASK):
             walk = partial(_open_folders, self._uri(), budget)
             entries = (self._deal(entries) if step else entries).mapInArrow(walk, ddl(_ENTRIES))
@@ -83,7 +86,7 @@ class FileTree:
         return self._deal(wanted).mapInArrow(partial(_read_files, self._uri()), schema)
 
     def write(self, files: DataFrame) -> int:
-        """Store each row's ``content`` at its ``path`` and say how many files were written."""
+        """Store each row's ``content`` at its ``path`` and return how many files were written."""
         store = partial(_write_files, self._uri())
         counts = files.select("path", "content").mapInArrow(store, "files bigint")
         return counts.agg(F.sum("files")).first()[0] or 0

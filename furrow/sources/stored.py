@@ -42,10 +42,10 @@ class Table(Protocol):
         """The greatest value of a column, or None."""
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows, matched to the table's columns by name, and say how many."""
+        """Add rows, matched to the table's columns by name, and return how many."""
 
     def replace(self, rows: DataFrame) -> int:
-        """Put rows in the place of all earlier ones, and say how many."""
+        """Put rows in the place of all earlier ones, and return how many."""
 
 
 class Periods(NamedTuple):
@@ -103,7 +103,7 @@ class StoredTable:
         return next((value for value in values if value is not None), None)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
-        """Add rows and say how many. A write is skipped if one with its ``label`` has finished."""
+        """Add rows and return how many. A write is skipped if one with its ``label`` finished."""
         return self._write(rows, "append", label)
 
     def replace(

@@ -3,7 +3,7 @@
 import io
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -67,6 +67,9 @@ def test_a_file_tree_keeps_every_kind_of_name(spark, tmp_path):
     assert tree.write(frame(spark, "scene_files", files)) == len(files)
     assert rows_of(tree.read(tree.listing()), "path", "content") == in_order(files)
 
+    branch = FileTree(spark, "/", branch=f"{tree.root}/1/")
+    assert rows_of(branch.read(branch.listing()), "path") == [(tree.root + paths[-1],)]
+
 
 def test_a_file_tree_writes_nothing_outside_its_root(spark, tmp_path):
     with pytest.raises(Exception, match="below the root"):
@@ -82,6 +85,15 @@ def test_work_folders_are_new_and_scratch_folders_are_removed(spark):
     assert not made.exists() and made.parent.is_dir()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(cluster, "trial")
+    cluster.conf.get.return_value = "hdfs://lake/shared/"
+    assert work_folder(cluster, "trial").startswith("hdfs://lake/shared/trial-")
+
+
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

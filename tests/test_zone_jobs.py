@@ -157,6 +157,15 @@ def test_compacted_payloads_flatten_to_the_same_readings(spark, data_root):
     assert rows_of(flattened, *columns) == rows_of(newest_readings(original), *columns)
 
 
+def test_a_strict_day_stops_before_staging(spark, zones, tmp_path):
+    agents = [(1, 1, "short"), (2, 1, "x" * 101)]
+    tables = Folder(spark, write_tables(tmp_path / "data", agents=agents))
+    service = RecordedService(tables["api_responses"])
+    with pytest.raises(BadDataError, match="agents"):
+        run_day(tables, service, zones, date(2025, 7, 1), strict=True)
+    assert zones.exploration["agents"].read().isEmpty() and zones.staging["agents"].read().isEmpty()
+
+
 def test_a_stopped_day_resumes_to_the_same_zones(spark, zones, tmp_path, data_root):
     tables, day = Folder(spark, str(data_root / "sf0.001")), date(2025, 7, 1)
     service = RecordedService(tables["api_responses"])
