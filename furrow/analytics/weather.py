@@ -4,8 +4,6 @@ Payloads overlap and are fetched again, so everything here starts from the newes
 hour. A location's series is then worked on in blocks of time, never in one piece.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +20,6 @@ DAY_KEY = [LOCATION, "weather_date"]
 BLOCK_HOURS = 28 * 24
 BLOCK_DAYS = 366
 
-# The soil water store starts full, and loses water in proportion to a day's highest temperature.
-MM = "decimal(18,6)"
-STORE_CAPACITY_MM = 100
-IRRIGATE_BELOW_MM = 50
-LOSS_MM_PER_DEGREE = Decimal("0.2")
-
 
 def latest_hours(tables: Folder, feed: Feed) -> DataFrame:
     """The newest reading per location and time in all payloads of an hourly feed."""
@@ -152,47 +144,6 @@ def fill_gaps(hours: DataFrame, max_missing: int = 6) -> DataFrame:
     )
 
 
-def balance_water(days: DataFrame) -> DataFrame:
-    """Carry a bounded soil water store from day to day: rain fills it and heat drains it.
-
-    The bounds make this no running sum. But any stretch of days acts on the store like a single
-    step: add the stretch's total, then clamp between where an empty and a full store would end. So
-    each month is reduced to such a step, the steps give every month its opening level, and the
-    months are then walked independently.
-    """
-
-    def advance(level: Column, step: Column) -> Column:
-        return F.least(F.greatest(level + step["change"], step["low"]), step["high"]).cast(MM)
-
-    def walk(steps: Column | str, level: Column) -> Column:
-        return F.aggregate(steps, level, advance)
-
-    empty, full = F.lit(0).cast(MM), F.lit(STORE_CAPACITY_MM).cast(MM)
-    loss = F.greatest((F.col("temperature_max") * LOSS_MM_PER_DEGREE).cast(MM), empty)
-    changes = days.withColumn("loss_mm", loss)
-    changes = changes.withColumn("change", F.coalesce("rain_mm", empty) - F.col("loss_mm"))
-    day = F.struct("weather_date", "loss_mm", "change", empty.alias("low"), full.alias("high"))
-    months = changes.groupBy(LOCATION, F.trunc("weather_date", "month").alias("month")).agg(
-        F.sort_array(F.collect_list(day)).alias("days"), F.sum("change").alias("total")
-    )
-    step = F.struct(
-        F.col("total").cast("decimal(32,6)").alias("change"),
-        walk("days", empty).alias("low"),
-        walk("days", full).alias("high"),
-    )
-    by_month = Window.partitionBy(LOCATION).orderBy("month")
-    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
-    opened = months.withColumn("steps", F.collect_list(step).over(earlier))
-    opened = opened.select(LOCATION, "days", walk("steps", full).alias("opening"))
-    levels = opened.select("*", F.posexplode("days").alias("index", "day")).select(
-        LOCATION,
-        "day.weather_date",
-        "day.loss_mm",
-        walk(F.slice("days", 1, F.col("index") + 1), F.col("opening")).alias("water_mm"),
-    )
-    return levels.withColumn("needs_water", F.col("water_mm") < IRRIGATE_BELOW_MM)
-
-
 def weather_hourly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest weather reading of every location and hour.
 
@@ -233,10 +184,5 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(weather_hourly_latest(spark, data_dir))
 
 
-def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The water left in the soil of each location day by day, and when to irrigate."""
-    return balance_water(daily_weather(spark, data_dir))
-
-
 def _date_of_reading() -> Column:
     return F.col("meteo_time").cast("date").alias("weather_date")

@@ -10,7 +10,8 @@ from furrow.analytics.fieldwork import count_rotations, derive_season_crops, rol
 from furrow.analytics.geography import group_into_blocks
 from furrow.analytics.soil import summarise_topsoil
 from furrow.analytics.vegetation import bracket_tasks, ndvi_series
-from furrow.analytics.weather import accumulate_rain, balance_water, fill_gaps, find_dry_spells
+from furrow.analytics.water import balance_water
+from furrow.analytics.weather import accumulate_rain, fill_gaps, find_dry_spells
 from furrow.feeds import WEATHER
 from furrow.quality.records import check_task_ids, find_double_entries, find_wrong_totals
 from furrow.quality.soil import repair_soil_flags

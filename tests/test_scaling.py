@@ -15,7 +15,6 @@ from furrow.operators.loads import newer_than
 from furrow.plans.extracts import source_task_extract
 from furrow.plans.landing import unpromoted
 from furrow.quality.records import find_double_entries
-from furrow.quality.weather import weather_gaps
 from furrow.session import configure
 from tests.building import at, frame
 from tests.comparing import plan_of
@@ -77,8 +76,9 @@ def test_parsers_are_not_repeated_and_hours_are_reduced_before_the_shuffle(spark
     assert plan.count("from_json") == plan.count("parseJson") == 1 and "partial_max" in plan
 
 
-def test_both_halves_of_a_blocked_series_share_one_parse(spark, data):
-    assert final_plan(weather_gaps(spark, data)).count("Scan parquet") == 1
+@pytest.mark.parametrize("name", ["weather_gaps", "weather_gap_fill", "soil_water_balance"])
+def test_both_halves_of_a_blocked_series_share_one_parse(spark, data, name):
+    assert final_plan(QUERIES[name](spark, data)).count("Scan parquet") == 1
 
 
 def test_files_are_read_once_for_images_and_sidecars(spark, data):
