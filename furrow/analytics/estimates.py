@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.analytics.pixels import finite_pixels, image_blocks
+from furrow.operators.joins import join_bulky
 from furrow.operators.scenes import dated_scenes
 from furrow.session import materialize, work_folder
 from furrow.sources.folder import Folder
@@ -38,7 +39,7 @@ def estimate_ndvi_spread(catalogue: DataFrame, files: DataFrame, fields: DataFra
     )
     ranks = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
     sketches = (
-        finite_pixels(image_blocks(files).join(uses, "image_path"))
+        finite_pixels(join_bulky(uses, image_blocks(files), ["image_path"]))
         .groupBy(*group, "copies")
         .agg(
             (F.count("*") * F.col("copies")).alias("weight"),

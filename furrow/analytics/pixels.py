@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.indices import INDICES, is_finite
 from furrow.operators.components import lowest_connected
-from furrow.operators.joins import lookup
+from furrow.operators.joins import join_bulky, lookup
 from furrow.operators.rasters import band_blocks, pixels
 from furrow.operators.scenes import dated_scenes
 from furrow.schemas import ddl
@@ -73,7 +73,7 @@ def monthly_composites(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     scenes = dated_scenes(catalogue, files)
     uses = scenes.select("field_id", month, "image_path").dropna().distinct()
     stack = ["field_id", "month_start", "height", "width"]
-    blocks = image_blocks(files).join(uses, "image_path").drop("image_path")
+    blocks = join_bulky(uses, image_blocks(files), ["image_path"]).drop("image_path")
     return (
         finite_pixels(blocks.hint("rebalance", *stack, "first_pixel"))
         .groupBy(*stack, "pixel_row", "pixel_col")
@@ -124,20 +124,31 @@ def _all_pixels(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
 
 def _trace_patches(margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        images = enumerate(read_bands(content.as_py()) for content in batch["content"])
-        found = {row: _patches(*bands, margin) for row, bands in images if bands is not None}
+        found = {}
+        for row, content in enumerate(batch["content"]):
+            if (bands := read_bands(content.as_py())) is not None:
+                ndvi, weak = _weak_pixels(*bands, margin)
+                if weak.any():
+                    found[row] = _patches(ndvi, weak)
         if found:
             rows = np.repeat(list(found), [len(columns[0]) for columns in found.values()])
             columns = map(np.concatenate, zip(*found.values()))
             yield pa.record_batch([batch["path"].take(rows), *columns], list(_PATCHES))
 
 
-def _patches(red: np.ndarray, infrared: np.ndarray, margin: float) -> tuple[np.ndarray, ...]:
-    """First row, first column, size and least NDVI of each weak patch of one image."""
+def _weak_pixels(red: np.ndarray, infrared: np.ndarray, margin: float) -> tuple[np.ndarray, ...]:
+    """An image's NDVI, and where it is more than ``margin`` below the mean of its finite values."""
     with np.errstate(all="ignore"):
         ndvi = ((infrared - red) / (infrared + red)).astype(np.float64)
         finite = np.isfinite(ndvi)
-        weak = finite & (ndvi[finite].sum() / finite.sum() - ndvi > margin)
+        return ndvi, finite & (ndvi[finite].sum() / finite.sum() - ndvi > margin)
+
+
+def _patches(ndvi: np.ndarray, weak: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First row, first column, size and least NDVI of each patch of weak pixels.
+
+    Weak pixels are numbered in reading order, so the lowest number of a patch is its first pixel.
+    """
     number = np.cumsum(weak).reshape(weak.shape) - 1
     across, down = weak[:, :-1] & weak[:, 1:], weak[:-1] & weak[1:]
     labels = lowest_connected(

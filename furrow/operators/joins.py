@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import materialize
+
 BROADCAST_BYTES = 64 << 20
 
 
@@ -33,6 +35,15 @@ def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
+def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join narrow ``rows`` to files or pixels, which stay where they are if the rows are few.
+
+    Left to itself, the planner would go by the compressed size of the files and broadcast them.
+    """
+    rows = materialize(rows)
+    return bulky.join(F.broadcast(rows) if is_small(rows) else rows.hint("merge"), list(keys))
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The wide ``rows`` whose non-null key is among ``wanted``, which has only the key columns.
 

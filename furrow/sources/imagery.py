@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.joins import join_bulky
 from furrow.operators.rows import latest_per_key
 from furrow.operators.scenes import dated_scenes
 from furrow.sources.http import HttpClient
@@ -53,6 +54,6 @@ class ArchivedImagery:
             F.col("taken_by").between(F.col("interval_from"), F.col("interval_to"))
         )
         chosen = latest_per_key(fitting, asked, ["taken_by", "sat_metadata_id"])
-        images = chosen.join(self.files, "path").select(*asked, "content")
+        images = join_bulky(chosen, self.files, ["path"]).select(*asked, "content")
         status = F.when(F.col("content").isNull(), 404).otherwise(200)
-        return requests.join(images, asked, "left").withColumn("status", status)
+        return requests.join(images.hint("merge"), asked, "left").withColumn("status", status)

@@ -70,7 +70,8 @@ class HttpService:
             )
             for wanted, headers in services
         )
-        return lookup(addressed, replies, ["address"]).select(
+        # The planner cannot know how large the replies are, and must not broadcast them.
+        return lookup(addressed, replies.hint("merge"), ["address"]).select(
             *requests.columns,
             F.lit(None).cast("bigint").alias("response_id"),
             "status",

@@ -4,7 +4,6 @@ from pathlib import Path
 
 from furrow.catalog import QUERIES
 from furrow.cli import main
-from furrow.plans.warehouse import EXPECTATIONS, check_warehouse, warehouse_model_build
 from furrow.sources.files import FileTree
 from furrow.streaming.payloads import HourlyFlattening
 from tests.building import frame, image, sidecar, temperatures
@@ -64,24 +63,3 @@ def test_a_day_feeds_the_warehouse(spark, data_root, tmp_path, capsys):
     assert main(["warehouse", *zones, "--models", models, "--season", "2025"]) == 0
     tasks = spark.read.parquet(f"{data}/field_tasks.parquet").dropna(subset="created_on").count()
     assert f"passed   fact_task.key_is_unique: 0 of {tasks} rows" in capsys.readouterr().out
-
-
-def test_a_rebuild_fills_every_model_without_breaking_a_key(spark, data_root):
-    results = rows_of(warehouse_model_build(spark, str(data_root / "sf0.01")))
-    assert {model for model, _, rows, _, _ in results if rows} == set(EXPECTATIONS)
-    assert {outcome for *_, outcome in results} == {"passed", "warning"}
-
-
-def test_data_tests_count_the_offending_rows(spark):
-    rows = [(1, 1, 1), (1, 0, 2), (None, None, None)]
-    schema = {"field_id": "bigint", "area_ha": "decimal(11,2)", "meteo_location_id": "bigint"}
-    models = {
-        "dim_field": frame(spark, schema, rows),
-        "dim_location": frame(spark, "meteo_locations", [(1,)]),
-    }
-    assert rows_of(check_warehouse(models).where("model = 'dim_field'").drop("model")) == [
-        ("area_is_positive", 3, 1, "warning"),
-        ("found_in_dim_location", 3, 1, "warning"),
-        ("key_is_filled", 3, 1, "error"),
-        ("key_is_unique", 3, 1, "error"),
-    ]

@@ -17,7 +17,7 @@ from furrow.analytics.estimates import (
 from furrow.analytics.pixels import pixel_indices
 from furrow.analytics.vegetation import scene_intervals
 from furrow.sources.folder import Folder
-from tests.building import frame, ndvi_image, sidecar
+from tests.building import frame, ndvi_image, sidecar, write_tables
 from tests.comparing import rows_of, run_sql
 
 
@@ -93,6 +93,13 @@ def test_small_field_counts_are_exact_and_stored_sketches_combine(spark, data_ro
     assert rows_of(estimate_treated_fields(two_seasons)) == rows_of(exact)
 
 
+def test_a_field_counts_once_over_all_seasons_and_incomplete_tasks_not_at_all(spark, tmp_path):
+    uses = [(1, 1, 7), (1, 1, 7), (1, 2, 7), (1, 2, -7), (1, None, 8), (1, 1, None), (None, 1, 9)]
+    tasks = [dict(zip(["agent_id", "season_id", "field_id"], use)) for use in uses]
+    found = treated_fields_approx(spark, write_tables(tmp_path, field_tasks=tasks))
+    assert rows_of(found) == [(1, None, 4, 2), (1, 1, 2, 1), (1, 2, 2, 2)]
+
+
 def test_large_field_counts_are_close_and_ignore_double_entries(spark):
     tasks = spark.range(400_000).select(
         F.lit(1).alias("agent_id"),

@@ -122,6 +122,7 @@ def test_live_calls_carry_their_parameters_and_keep_the_key_out_of_the_data(spar
     reasons = {source: reason for source, reason, _ in rows}
     assert reasons == {1: None, 2: "no_reply", 3: None, 4: None, 9: None}
     assert "made-up-key" not in plan_of(outcomes) + repr(rows_of(outcomes)) + repr(service)
+    assert "Broadcast" not in plan_of(outcomes)
 
     soil_url, soil_has_key = json.loads(rows[0][2])
     weather_url, weather_has_key = json.loads(rows[-1][2])

@@ -25,7 +25,7 @@ from furrow.sources.folder import Folder
 from furrow.sources.http import HttpClient
 from furrow.sources.imagery import HttpImagery
 from furrow.sources.tiff import read_bands
-from tests.building import at, frame, image, ndvi_image, sidecar, tiff
+from tests.building import at, frame, image, ndvi_image, sidecar, tiff, write_tables
 from tests.comparing import assert_rows, rows_of
 from tests.stopping import Stop, stopping_at
 
@@ -209,6 +209,22 @@ def test_downloaded_scenes_go_through_the_satellite_job(spark, zones, tmp_path):
     ]
 
 
+def test_a_rehearsed_download_takes_the_last_archived_image_of_the_interval(spark, tmp_path):
+    ends = {"/early": "2025-06-25", "/late": "2025-06-30", "/old": "2025-06-23"}
+    files = [(path, sidecar(end=f"{day}T23:59:59Z")) for path, day in ends.items()]
+    scenes = [(1, "/cut", "/early"), (1, "/image", "/late"), (2, "/image", "/old")]
+    scenes += [(3, "/cut", "/late"), (None, "/image", "/late")]
+    triangle = "POLYGON((0 0,1 0,1 1,0 0))"
+    data = write_tables(
+        tmp_path,
+        farm_fields=[{"field_id": n, "field_polygon_wkt": triangle} for n in (1, 2, 3)] + [(4,)],
+        satellite_metadata=[(n, *scene) for n, scene in enumerate(scenes)],
+        scene_files=[*files, ("/image", GREEN), ("/cut", GREEN[:20])],
+    )
+    outcomes = dict(rows_of(scene_download(spark, data), "field_id", "outcome"))
+    assert outcomes == {1: "landed", 2: "http_error", 3: "bad_image", 4: "bad_boundary"}
+
+
 def test_a_rehearsed_download_accounts_for_every_field(spark, data_root):
     data = str(data_root / "sf0.01")
     outcomes = scene_download(spark, data)
