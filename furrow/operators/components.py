@@ -1,42 +1,37 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import materialize
+from furrow.operators.joins import lookup
+from furrow.session import materialize, scratch_tables
 
-# A graph of at most this many edges takes some tens of megabytes and is finished in one task.
-MAX_TASK_EDGES = 1_000_000
+# Two steps under one ranking of the nodes finish any star or clique, however large it is.
+STEPS_PER_RANKING = 2
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Give every ``node`` of the edges ``a``, ``b`` a ``component``: the id of one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the edges ``a``, ``b`` a ``component``: its lowest connected node.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-    merges into the neighbour, or itself, with the smallest hash. Each step removes a constant share
-    of the nodes in expectation whatever the graph's shape, and needs only aggregates and joins.
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020) until no edge is
+    left: every node merges into the neighbour, or itself, that ranks first. A random ranking
+    removes a constant share of the nodes in expectation whatever the graph's shape, and a step
+    needs only aggregates and joins.
     """
-    steps = []
-    edges = materialize(edges.select("a", "b"))
-    while edges.count() > max_task_edges:
-        merged = materialize(_choose_leaders(edges, seed=len(steps)))
-        steps.append(merged)
-        for end in ("a", "b"):
-            leaders = merged.withColumnRenamed("node", end)
-            edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        between = edges.where(F.col("a") != F.col("b"))
-        ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.distinct())
+    with scratch_tables(edges.sparkSession, "components") as keep:
+        edges = keep(edges.select("a", "b"))
+        steps = []
+        while not steps or not edges.isEmpty():
+            steps.append(keep(_choose_leaders(edges, seed=len(steps) // STEPS_PER_RANKING)))
+            edges = keep(_contract(edges, steps[-1]))
 
-    components = edges.coalesce(1).mapInArrow(_label_edges, "node bigint, component bigint")
-    for merged in reversed(steps):
-        known = merged.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = known.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+        roots = steps.pop()
+        for leaders in reversed(steps):
+            known = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+            roots = known.select("node", F.coalesce("root", "leader").alias("leader"))
+        lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
+        return materialize(lookup(roots, lowest, ["leader"], "inner").select("node", "component"))
 
 
 def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,17 +46,20 @@ def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    """The first ranking is by id, because edges often point at the lowest id of a group."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     preferred = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("leader"))
     return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _label_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if parts:
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        labels = lowest_connected(len(nodes), *ends.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between different leaders."""
+    for end in ("a", "b"):
+        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end)
+        edges = edges.withColumnRenamed("leader", end)
+    between = edges.where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,7 @@ from furrow.sources import hadoop
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Materializer = Callable[[DataFrame], DataFrame]
 
 SETTINGS = {
     # A JSON object that repeats a key is still valid JSON; its last value counts.
@@ -70,6 +71,24 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(hadoop.escape(folder))
 
 
+@contextmanager
+def scratch_tables(
+    spark: SparkSession, purpose: str, latest_only: bool = False
+) -> Iterator[Materializer]:
+    """Offer a `materialize` for intermediate steps, whose tables go when the block ends.
+
+    With ``latest_only``, a table already goes once the next one is written.
+    """
+    with ExitStack() as tables:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with tables.pop_all() if latest_only else nullcontext():
+                folder = tables.enter_context(scratch_folder(spark, purpose))
+                return materialize(rows, f"{folder}/rows")
+
+        yield keep
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions in the block read them."""

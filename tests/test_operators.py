@@ -117,13 +117,13 @@ def test_medians_are_exact(spark, random):
     ]
 
 
-@pytest.mark.parametrize("max_task_edges", [40, 10_000])
-def test_components_of_a_path_a_star_and_scattered_edges(spark, random, max_task_edges):
+def test_components_of_a_path_a_star_and_scattered_edges(spark, random):
     edges = list(itertools.pairwise(range(150))) + [(-1, leaf) for leaf in range(200, 300)]
     edges += random.integers(1000, 1200, (90, 2)).tolist() + [(5000, 5000)]
     graph = frame(spark, {"a": "bigint", "b": "bigint"}, edges)
-    found = rows_of(connected_components(graph, max_task_edges))
+    found = rows_of(connected_components(graph))
     assert len(found) == len(dict(found)) and groups_of(found) == connect(edges)
+    assert dict(found) == {node: min(group) for group in connect(edges) for node in group}
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
