@@ -98,7 +98,8 @@ class FileTree:
         return rows.repartition(self.tasks or self.spark.sparkContext.defaultParallelism, "path")
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
+def connect(root: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task: the file system that holds a fully qualified location, and its path there."""
     if root.startswith("file:"):
         filesystem, base = fs.LocalFileSystem(), root.removeprefix("file:")
     else:
@@ -110,7 +111,7 @@ def _open_folders(
     root: str, budget: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace up to ``budget`` folders by their entries, breadth first, and pass the rest on."""
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for batch in batches:
         queue, done = deque(batch.to_pylist()), []
         while queue:
@@ -132,7 +133,7 @@ def _entry(info: fs.FileInfo, base: str) -> dict:
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for batch in batches:
         contents, size = [], 0
         for end, path in enumerate(batch["path"].to_pylist(), 1):
@@ -146,7 +147,7 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             if not path.startswith("/") or ".." in path.split("/"):
