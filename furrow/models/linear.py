@@ -15,6 +15,8 @@ from furrow.session import literal_rows
 # many decimals so that a second training gives the same model.
 DECIMALS = 6
 
+REWEIGHTINGS = 3
+
 _TERMS = {"feature": "string", "centre": "double", "weight": "double"}
 
 
@@ -35,19 +37,38 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, penalty: float
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        penalty: float,
+        usual_error: float | None = None,
     ) -> "LinearModel":
-        """Fit by the normal equations. Without rows the model predicts 0."""
+        """Fit all rows by the normal equations. Without rows the model predicts 0.
+
+        Beyond ``usual_error``, an error counts by its size rather than its square (Huber's loss),
+        so that spikes cannot pull the fit far. That takes a few more passes with reweighted rows.
+        """
         means = rows.agg(*(F.round(F.avg(name), DECIMALS) for name in (label, *features))).first()
         if means[0] is None:
             return cls(0.0, ())
         centres = {name: mean or 0.0 for name, mean in zip(features, means[1:])}
-        centred = rows.withColumns({name: _centred(name, mean) for name, mean in centres.items()})
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(centred)
-        fitted = LinearRegression(labelCol=label, regParam=penalty, solver="normal").fit(vectors)
-        weights = (round(float(weight), DECIMALS) for weight in fitted.coefficients)
-        terms = sorted(map(Term, centres, centres.values(), weights))
-        return cls(round(fitted.intercept, DECIMALS), tuple(terms))
+        inputs = {f"centred_{name}": _centred(name, mean) for name, mean in centres.items()}
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        vectors = assembler.transform(rows.withColumns(inputs))
+        ridge = LinearRegression(labelCol=label, weightCol="say", regParam=penalty, solver="normal")
+
+        def solve(say: Column) -> "LinearModel":
+            fitted = ridge.fit(vectors.withColumn("say", say))
+            weights = (round(float(weight), DECIMALS) for weight in fitted.coefficients)
+            terms = sorted(map(Term, centres, centres.values(), weights))
+            return cls(round(fitted.intercept, DECIMALS), tuple(terms))
+
+        model = solve(F.lit(1.0))
+        for _ in range(REWEIGHTINGS if usual_error else 0):
+            error = F.abs(F.col(label) - model.prediction())
+            model = solve(usual_error / F.greatest(error, F.lit(usual_error)))
+        return model
 
     def prediction(self) -> Column:
         """The model's value for rows that have its features as columns."""

@@ -19,8 +19,8 @@ from furrow.session import materialize, work_folder
 TRAILING_HOURS = {f"air_trend_{hours}h": hours for hours in (1, 3, 8, 23)}
 FEATURES = [*TRAILING_HOURS, "day_sine", "day_cosine"]
 
-# Soil and air further apart than this mean a spike in one of the feeds; such hours teach nothing.
-MAX_DEGREES_APART = 12
+# Larger errors mostly come from a spike in one of the feeds. Such hours count, but for less.
+USUAL_ERROR_DEGREES = 2.0
 
 _OBSERVED = [LOCATION, "meteo_time", "air_temperature", "soil_temperature"]
 
@@ -38,10 +38,10 @@ def with_air_features(conditions: DataFrame) -> DataFrame:
 
 
 def train_soil_temperature(hours: DataFrame) -> LinearModel:
-    """Learn from those `with_air_features` rows that have a soil temperature."""
+    """Learn from all `with_air_features` rows that have a soil temperature."""
     offset = (F.col("soil_temperature") - F.col("air_temperature")).cast("double")
-    examples = hours.withColumn("offset", offset).where(F.abs("offset") <= MAX_DEGREES_APART)
-    return LinearModel.fit(examples, FEATURES, "offset", penalty=0.001)
+    examples = hours.withColumn("offset", offset).dropna(subset="offset")
+    return LinearModel.fit(examples, FEATURES, "offset", 0.001, USUAL_ERROR_DEGREES)
 
 
 def predict_soil_temperature(hours: DataFrame, model: LinearModel) -> DataFrame:

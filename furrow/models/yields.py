@@ -34,13 +34,17 @@ class YieldModel:
     Attributes:
         effects: Per id column, a table of that column and its ``effect``.
         soil: What the topsoil adds.
+        max_deviation: How far from its crop's median a yield is credible; infinite to trust all.
     """
 
     effects: dict[str, DataFrame]
     soil: LinearModel
+    max_deviation: float = MAX_DEVIATION
 
     @classmethod
-    def train(cls, harvests: DataFrame, folder: str) -> "YieldModel":
+    def train(
+        cls, harvests: DataFrame, folder: str, max_deviation: float = MAX_DEVIATION
+    ) -> "YieldModel":
         """Fit each part on what the earlier ones leave unexplained, storing it below ``folder``."""
         rest, effects = F.col("rest"), {}
 
@@ -55,21 +59,23 @@ class YieldModel:
         rows = harvests.withColumn("rest", F.log("quantity_ha"))
         medians = exact_medians(rows, ["crop_id"], "rest", F.floor(rest * 1000))
         rows = explain(rows, "crop_id", medians.select("crop_id", F.col("median").alias("effect")))
-        rows = rows.where(F.abs(rest) <= MAX_DEVIATION)
+        rows = rows.where(F.abs(rest) <= max_deviation)
         rows = explain(rows, "production_type_id", shrunk_means(rows, "production_type_id"))
         soil = LinearModel.fit(rows, SOIL_MEASURES, "rest", penalty=0.01)
         soil.save(harvests.sparkSession, f"{folder}/soil")
         rows = rows.withColumn("rest", rest - soil.prediction())
         for factor in ("variety_id", "agro_organization_id"):
             rows = explain(rows, factor, shrunk_means(rows, factor))
-        return cls(effects, soil)
+        return cls(effects, soil, max_deviation)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "YieldModel":
+    def load(
+        cls, spark: SparkSession, folder: str, max_deviation: float = MAX_DEVIATION
+    ) -> "YieldModel":
         """Read a model that `train` stored."""
         factors = ["crop_id", *PRIOR_HARVESTS]
         effects = {factor: spark.read.parquet(f"{folder}/{factor}") for factor in factors}
-        return cls(effects, LinearModel.load(spark, f"{folder}/soil"))
+        return cls(effects, LinearModel.load(spark, f"{folder}/soil"), max_deviation)
 
     def predict(self, harvests: DataFrame) -> DataFrame:
         """Add ``predicted``. A crop that was never harvested starts from the mean of all crops."""
@@ -78,7 +84,8 @@ class YieldModel:
             rows = _with_effect(rows, factor, self.effects[factor], "deviation", sign=1)
         crops = self.effects["crop_id"]
         typical = crops.agg(F.round(F.avg("effect"), DECIMALS)).scalar()
-        deviation = F.greatest(F.least("deviation", F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
+        limit = F.lit(self.max_deviation)
+        deviation = F.greatest(F.least("deviation", limit), -limit)
         predicted = F.exp(F.coalesce("effect", typical, F.lit(0.0)) + deviation)
         rows = rows.join(crops, "crop_id", "left")
         return rows.select(*harvests.columns, predicted.alias("predicted"))
@@ -104,13 +111,14 @@ def yield_model(
     data_dir: str,
     last_training_season: int = 2023,
     model_folder: str | None = None,
+    max_deviation: float = MAX_DEVIATION,
 ) -> DataFrame:
     """Train on the earlier seasons, store the model and predict every later harvest."""
     topsoil = topsoil_summary(spark, data_dir)
     harvests = materialize(weighed_harvests(Folder(spark, data_dir), topsoil))
     is_past = F.col("season") <= last_training_season
     folder = model_folder or work_folder(spark, "yield-model")
-    model = YieldModel.train(harvests.where(is_past), folder)
+    model = YieldModel.train(harvests.where(is_past), folder, max_deviation)
     later = model.predict(harvests.where(~is_past))
     return later.select("field_task_id", "crop_id", "quantity_ha", "predicted")
 

@@ -94,6 +94,18 @@ def test_soil_temperature_predictions_use_neither_later_soil_nor_later_weather(s
     assert first_prediction("mild", 14, 16) == first_prediction("other", 9, 30)
 
 
+def test_soil_under_snow_is_learnt_however_cold_the_air_is(spark, tmp_path):
+    weather = temperatures("2025-05-31", *(-15 + n % 3 for n in range(27)))
+    soil = [hour(f"2025-05-31T{n:02}:00", soilTemperature=60 * (n == 12)) for n in range(24)]
+    data = write_tables(
+        tmp_path,
+        meteo_data=[(1, 1, weather, "2025-06-02")],
+        agro_meteo_data=[(1, 1, hourly_payload(*soil), "2025-06-02")],
+    )
+    predicted = [row[-1] for row in rows_of(soil_temperature_model(spark, data))]
+    assert predicted == pytest.approx([0] * 3, abs=1)
+
+
 def test_crops_are_recognised_far_better_than_by_guessing(spark, data_root):
     found = np.array(rows_of(crop_classifier(spark, str(data_root / "sf0.1"))))
     _, scenes, recorded, predicted = found.T
