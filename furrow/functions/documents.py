@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
+# A number's sign, whole digits, decimals and exponent.
+_NUMBER_PARTS = r"\A\s*+([+-]?)(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
+
+# Short, without an exponent and in ASCII: there is only one way to read these.
+_PLAIN_NUMBER = r"-?\d{1,20}+(?:\.\d{1,20}+)?"
+
+# Everything since the last match up to the next JSON number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+
+# More digits, and a larger power of ten, than any decimal type has.
+_DECIMAL_REACH = 40
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,7 +39,8 @@ def read_regular(text: Column, path: str, shape: str, number_key: str) -> Column
     """Read a path such as ``.hours`` straight into a Spark type, if the text fits it throughout.
 
     Null if the path is missing or anything about the text is irregular. `parse_document` then
-    tells what it holds, at a higher cost. ``number_key`` is the key of the decimals in ``shape``.
+    tells what it holds, at a higher cost. ``number_key`` is the key of the decimals in ``shape``,
+    and any value of it but null or a plain number is irregular.
     """
     keys = path.split(".")[1:]
     for key in reversed(keys[1:]):
@@ -38,10 +54,16 @@ def read_regular(text: Column, path: str, shape: str, number_key: str) -> Column
         fits = root["misfit"].isNull() & (F.get(root["sealed"], 1)["seal"] == seal)
         return F.when(fits, reduce(getitem, keys, F.get(root["sealed"], 0)))
 
-    # `from_json` drops the commas of a quoted number, which would turn "1,5" into 15. An escape
-    # sequence could hide such a number.
-    may_hold_comma = text.contains("\\u") | text.rlike(rf'"{number_key}"\s*+:\s*+"[^",]*+,')
-    return F.when(~may_hold_comma, F.get(F.transform(F.array(parsed), content), 0))
+    # `from_json` would turn "1,5" into 15 and spend minutes on a huge exponent, so it is shown only
+    # plain numbers. An escape sequence could hide their key.
+    plain = rf'(?:null|{_PLAIN_NUMBER}|"{_PLAIN_NUMBER}")\s*+[,}}]'
+    is_plain = ~text.contains("\\u") & ~text.rlike(rf'"{number_key}"\s*+:\s*+(?!{plain})')
+    return F.when(is_plain, F.get(F.transform(F.array(parsed), content), 0))
+
+
+def quote_numbers(text: Column) -> Column:
+    """Turn a JSON text's numbers into strings, so that no parser rounds them. Invalid stays so."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def parse_document(text: Column) -> Column:
@@ -73,3 +95,17 @@ def has_value(document: Column, path: str) -> Column:
 def is_number(text: Column) -> Column:
     """Whether a text is a decimal number, with or without an exponent."""
     return text.rlike(rf"\A\s*{NUMBER}\s*\z")
+
+
+def exact_decimal(text: Column, kind: str) -> Column:
+    """A number rounded half away from zero to a decimal type; null if it is none or does not fit.
+
+    It is first cut down to the digits that can matter, so any text costs no more than reading it.
+    """
+    parts = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3, 4))
+    sign, whole, decimals, exponent = parts
+    digits = F.ltrim(F.concat(whole, decimals), F.lit("0"))
+    power = F.zeroifnull(exponent.try_cast("double")) + F.length(digits) - F.length(decimals)
+    power = F.greatest(F.least(power, F.lit(_DECIMAL_REACH)), F.lit(-_DECIMAL_REACH)).cast("int")
+    bounded = F.format_string("%s0.%se%d", sign, F.substring(digits, 1, _DECIMAL_REACH), power)
+    return F.when(is_number(text), F.when(digits == "", "0").otherwise(bounded)).try_cast(kind)

@@ -1,8 +1,8 @@
 """Parse and check the JSON payloads of the three feeds.
 
 One pass yields both a payload's typed content and the ``reason`` why it cannot be loaded, which is
-null for a good payload. Nearly all payloads fit their declared schema and are read straight into
-it. Only the others are read a second time, with numbers as text, to find out what is wrong.
+null for a good payload. Nearly all payloads fit their declared schema, hold only plain numbers and
+are read straight into it. The others are read with every number as the text that was sent.
 """
 
 from decimal import Decimal
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL, Feed
 from furrow.functions.documents import (
+    exact_decimal,
     has_value,
     is_number,
     is_object,
     parse_document,
+    quote_numbers,
     read_path,
     read_regular,
 )
@@ -111,7 +113,7 @@ def _read_array(
     is_irregular = F.col("regular").isNull()
     read = (
         payloads.withColumn("regular", read_regular(text, path, typed, feed.value_key))
-        .withColumn("document", F.when(is_irregular, parse_document(text)))
+        .withColumn("document", F.when(is_irregular, parse_document(quote_numbers(text))))
         .withColumn("texts", read_path(document, path, as_text))
     )
     return read, {
@@ -128,16 +130,15 @@ def _read_hours(payloads: DataFrame, feed: Feed) -> tuple[DataFrame, Faults]:
 
     paths = {column: f"{key}.{feed.value_key}" for key, column in feed.columns.items()}
     texts = {column: F.col(f"texts.{path}") for column, path in paths.items()}
-    numbers = f"array<{HOURLY_MEASURE_TYPE}>"
     measures = {
-        column: F.coalesce(f"regular.{path}", texts[column].try_cast(numbers))
+        column: F.coalesce(f"regular.{path}", _decimals(texts[column], HOURLY_MEASURE_TYPE))
         for column, path in paths.items()
     }
     times = F.coalesce("regular.time", "texts.time")
     read = read.withColumns(measures | {"meteo_time": F.transform(times, parse_wall_clock)})
 
-    faults |= _number_faults(F.concat(*texts.values()), HOURLY_MEASURE_TYPE)
-    faults["bad_time"] = F.size(F.array_compact("meteo_time")) < F.size(F.array_compact(times))
+    faults |= _number_faults(F.concat(*texts.values()), F.concat(*measures))
+    faults["bad_time"] = _filled(F.col("meteo_time")) < _filled(times)
     return read.withColumn("typed", F.arrays_zip("meteo_time", *measures)), faults
 
 
@@ -149,13 +150,16 @@ def _read_layers(payloads: DataFrame) -> tuple[DataFrame, Faults]:
     read, faults = _read_array(payloads, SOIL, path, element, _UNSCALED_TYPE)
 
     regular, irregular = _soil_layers(F.col("regular")), _soil_layers(F.col("texts"))
-    means = F.coalesce(F.transform(regular, _layer_means), F.transform(irregular, _layer_means))
+    means = F.coalesce(
+        F.transform(regular, lambda layer: _layer_means(layer, is_text=False)),
+        F.transform(irregular, lambda layer: _layer_means(layer, is_text=True)),
+    )
     read = read.withColumn("typed", F.flatten(means))
 
     # Depths that are no array read as null, like missing ones. Read as text, they are not null.
     as_text = read_path(F.col("document"), path, "array<struct<name string, depths string>>")
     faults["bad_shape"] |= F.size(_soil_layers(as_text)) > F.size(irregular)
-    faults |= _number_faults(F.flatten(irregular["depths"])["values"]["mean"], _UNSCALED_TYPE)
+    faults |= _number_faults(F.flatten(irregular["depths"])["values"]["mean"], F.col("typed.value"))
     faults["out_of_range"] |= F.array_contains("typed.overflows", True)
     return read, faults
 
@@ -167,12 +171,14 @@ def _soil_layers(layers: Column) -> Column:
     )
 
 
-def _layer_means(layer: Column) -> Column:
+def _layer_means(layer: Column, is_text: bool) -> Column:
     """Each depth of a layer with its mean in the usual unit, and whether that is too large."""
     factors = {name: 1 / Decimal(divisor) for name, divisor in SOIL_DIVISORS.items()}
 
     def mean(depth: Column) -> Column:
-        scaled = depth["values"]["mean"].try_cast(_UNSCALED_TYPE) * mapped(layer["name"], factors)
+        sent = depth["values"]["mean"]
+        number = exact_decimal(sent, _UNSCALED_TYPE) if is_text else sent
+        scaled = number * mapped(layer["name"], factors)
         value = scaled.try_cast(SOIL_MEASURE_TYPE)
         return F.struct(
             layer["name"].alias("layer"),
@@ -184,11 +190,17 @@ def _layer_means(layer: Column) -> Column:
     return F.transform(layer["depths"], mean)
 
 
-def _number_faults(texts: Column, number_type: str) -> Faults:
-    def does_not_fit(text: Column) -> Column:
-        return text.isNotNull() & text.try_cast(number_type).isNull()
+def _decimals(texts: Column, kind: str) -> Column:
+    return F.transform(texts, lambda text: exact_decimal(text, kind))
+
+
+def _filled(values: Column) -> Column:
+    return F.array_size(F.array_compact(values))
+
 
+def _number_faults(texts: Column, numbers: Column) -> Faults:
+    """Judge the ``texts`` of an irregular payload by the ``numbers`` that were made from them."""
     return {
         "bad_number": F.exists(texts, lambda text: ~is_number(text)),
-        "out_of_range": F.exists(texts, does_not_fit),
+        "out_of_range": _filled(texts) > _filled(numbers),
     }

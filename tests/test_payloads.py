@@ -183,3 +183,45 @@ def test_soil_profiles_scale_and_keep_the_greatest_mean(spark, ignored_mean):
         ("0-5cm", Decimal("1.01"), 29, None),
         ("15-30cm", None, None, None),
     ]
+
+
+NUMBERS = {
+    "1e400": "out_of_range",
+    "1e20000000": "out_of_range",
+    '"-1E+99999999999999999999"': "out_of_range",
+    "9" * 100_000: "out_of_range",
+    '"１２"': "bad_number",
+    '"1e"': "bad_number",
+    "1e-20000000": 0,
+    "0e999": 0,
+    "0." + "0" * 60 + "12e63": 120,
+    '" +.5e1 "': 5,
+    "-12.3449999999999999999999999999999999999999999999e0": Decimal("-12.3449999999"),
+    "123456789012.1234565e0": Decimal("123456789012.1234565"),
+    "123456789012.1234565": Decimal("123456789012.1234565"),
+    "100.5": Decimal("100.5"),
+}
+
+
+@pytest.mark.parametrize("feed", [WEATHER, SOIL_CLIMATE, SOIL], ids=lambda feed: feed.name)
+def test_numbers_are_exact_with_or_without_an_escape_elsewhere(spark, feed):
+    if feed is SOIL:
+        template, column = soil_payload(bdod=[("0-5cm", "?")]), "value"
+        divisor, unit, limit = 100, Decimal("0.01"), 1000
+    else:
+        key, column = next(iter(feed.columns.items()))
+        template = hourly_payload(hour(NOON, **{key: "?"}))
+        divisor, unit, limit = 1, Decimal("1e-6"), 10**12
+
+    def expected(number) -> str | Decimal:
+        if isinstance(number, str):
+            return number
+        value = (Decimal(number) / divisor).quantize(unit, ROUND_HALF_UP)
+        return value if abs(value) < limit else "out_of_range"
+
+    texts = [template.replace('"?"', number) for number in NUMBERS]
+    texts += ['{"note": "\\u00e9 \\" 1", ' + text[1:] for text in texts]
+    rows = [{feed.source_column: n, feed.payload: text} for n, text in enumerate(texts)]
+    parsed = parse_payloads(frame(spark, feed.table, rows), feed).collect()
+    found = {row[feed.source_column]: row.reason or row.readings[0][column] for row in parsed}
+    assert found == dict(enumerate([*map(expected, NUMBERS.values())] * 2))
