@@ -4,7 +4,9 @@ In a database, each of the eight code lists is a table of its own with its own c
 field register is called ``fields``. `DatabaseTable` translates in both directions.
 """
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -17,6 +19,12 @@ from furrow.operators.rows import created_after, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, Schema, key_of
 from furrow.session import configure, materialize, scratch_folder
 
+# The columns that a database may hold in a geometry type of its own, which JDBC cannot carry.
+NATIVE_GEOMETRY = ("meteo_coordinates", "field_polygon", "centroid_coordinates")
+
+# What a text of any length is called, by the protocol in the address, where it is not TEXT.
+_TEXT_TYPES = {"derby": "CLOB", "mysql": "CHAR", "sqlserver": "NVARCHAR(MAX)"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -55,6 +63,25 @@ class Database:
         """Run a ``SELECT`` in the database and conform its result to ``schema``."""
         return conform(self.spark.read.load(format="jdbc", query=statement, **self.options), schema)
 
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction, so that all of them take effect or none."""
+        jvm = self.spark._jvm
+        if driver := self.properties.get("driver"):
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+        login = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    with closing(connection.createStatement()) as prepared:
+                        prepared.execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def tables(self, schemas: Mapping[str, Schema]) -> dict[str, "DatabaseTable"]:
         """Existing tables of this database as load targets, for example as the staging zone."""
         return {name: DatabaseTable(self, name, schema) for name, schema in schemas.items()}
@@ -76,9 +103,9 @@ class Database:
 class DatabaseTable:
     """An existing database table, under the name and schema that the library uses for it.
 
-    Rows to be written are computed in full before the table is touched, so a failing source
-    changes nothing. JDBC commits each partition on its own, though: unlike a `StoredTable`, a load
-    that the database itself breaks off can leave a part of its rows behind.
+    JDBC commits each partition on its own. So rows are first written to a new table beside this
+    one, and then moved by the database in a single transaction: a load that fails changes nothing.
+    The user needs the right to create tables in the schema.
     """
 
     database: Database
@@ -91,7 +118,8 @@ class DatabaseTable:
         Tables other than the code lists are split by their first id. The ranges are cut over just
         the wanted rows, since new rows would otherwise all fall to the last connection.
         """
-        reader = self.database.spark.read.format("jdbc").options(**self._options)
+        reader = self.database.spark.read.format("jdbc")
+        reader = reader.options(**self.database.options, dbtable=self._relation)
         if self.name in LISTS:
             columns = dict.fromkeys(self.schema, F.lit(None)) | {"list_name": F.lit(self.name)}
             columns |= {ours: F.col(theirs) for ours, theirs in self._columns.items()}
@@ -109,11 +137,11 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows by column name and return how many."""
-        return self._write(rows, "append")
+        return self._write(rows)
 
     def replace(self, rows: DataFrame) -> int:
-        """Truncate the table, keeping its definition, then insert rows and return how many."""
-        return self._write(rows, "overwrite")
+        """Put rows in the place of all earlier ones, keeping the definition; return how many."""
+        return self._write(rows, f"DELETE FROM {self._table}")
 
     @property
     def _columns(self) -> dict[str, str]:
@@ -125,21 +153,42 @@ class DatabaseTable:
         return {"entry_id": spec.id_column, "entry_name": spec.name_column} | extras
 
     @property
-    def _options(self) -> dict:
-        table = "fields" if self.name == "farm_fields" else self.name
-        return self.database.options | {"dbtable": f"{self.database.namespace}.{table}"}
+    def _table(self) -> str:
+        return f"{self.database.namespace}.{'fields' if self.name == 'farm_fields' else self.name}"
+
+    @property
+    def _relation(self) -> str:
+        """What to read: the table, with the database itself turning any geometry into text."""
+        if self.schema.keys().isdisjoint(NATIVE_GEOMETRY):
+            return self._table
+        text = _TEXT_TYPES.get(self.database.url.split(":")[1], "TEXT")
+        casts = {name: f"CAST({name} AS {text}) AS {name}" for name in NATIVE_GEOMETRY}
+        columns = ", ".join(casts.get(name, name) for name in self.schema)
+        return f"(SELECT {columns} FROM {self._table}) as_text"
 
     def _extremes(self, column: str, after: datetime | None = None) -> tuple:
-        name, table = self._columns[column], self._options["dbtable"]
-        statement = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}"
+        name = self._columns[column]
+        statement = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {self._table}"
         if after:
             statement += f" WHERE created_on > '{after:%Y-%m-%d %H:%M:%S}'"
         schema = dict.fromkeys(["low", "high"], self.schema[column])
         return self.database.query(statement, schema).first()
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, *first: str) -> int:
+        """Insert rows, in one transaction with the statements ``first``."""
+        database, table, names = self.database, self._table, ", ".join(self._columns.values())
+        side = f"{database.namespace}.load_{uuid.uuid4().hex}"
         renamed = conform(rows, self.schema).select(*self._columns).toDF(*self._columns.values())
-        with scratch_folder(self.database.spark, "database-load") as folder:
+        with scratch_folder(database.spark, "database-load") as folder:
             ready = materialize(renamed, f"{folder}/rows")
-            ready.write.format("jdbc").options(**self._options, truncate=True).mode(mode).save()
-            return ready.count()
+            database.execute(f"CREATE TABLE {side} AS SELECT {names} FROM {table} WITH NO DATA")
+            try:
+                ready.write.save(format="jdbc", mode="append", dbtable=side, **database.options)
+                # A task that is lost just after its commit runs again and doubles its rows.
+                arrived = database.query(f"SELECT COUNT(*) AS n FROM {side}", {"n": "bigint"})
+                if (count := arrived.first().n) != ready.count():
+                    raise RuntimeError(f"{table} was left as it was: a write was repeated.")
+                database.execute(*first, f"INSERT INTO {table} ({names}) SELECT * FROM {side}")
+            finally:
+                database.execute(f"DROP TABLE {side}")
+        return count

@@ -72,6 +72,26 @@ def test_a_database_table_takes_increments_and_refreshes(spark, database):
     assert rows_of(database.query("SELECT id FROM farm.staged", {"id": "bigint"})) == [(2,)]
 
 
+@pytest.mark.parametrize("load", [append_newer, full_refresh])
+def test_a_load_that_the_database_breaks_off_leaves_rows_and_mark(spark, database, load):
+    schema, old = {"id": "bigint", "created_on": "timestamp_ntz"}, [(1, at("2025-03-01"))]
+    create(database, "farm.staged", frame(spark, schema, old))
+    database.execute("ALTER TABLE farm.staged ADD CONSTRAINT not_seven CHECK (id <> 7)")
+    target = database.tables({"staged": schema})["staged"]
+    with pytest.raises(Exception, match="NOT_SEVEN"):
+        load(frame(spark, schema, [(day, f"2025-03-0{day}") for day in range(2, 10)]), target)
+    assert rows_of(target.read()) == old and target.latest("created_on") == at("2025-03-01")
+    listing = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    assert rows_of(database.query(listing, {"tablename": "string"})) == [("STAGED",)]
+
+
+def test_the_database_turns_geometry_into_text(spark, database):
+    rows = [(1, "Hill", "POINT(1 2)", "0101")]
+    create(database, "farm.meteo_locations", frame(spark, "meteo_locations", rows))
+    locations = database.extract("meteo_locations")
+    assert rows_of(locations) == rows and "CAST(meteo_coordinates AS CLOB)" in plan_of(locations)
+
+
 def test_a_day_runs_from_database_to_database(spark, zones, data_root, tmp_path, database):
     tables = Folder(spark, str(data_root / "sf0.001"))
     sources = {name: code_list(tables["code_lists"], name) for name in LISTS}
