@@ -10,7 +10,7 @@ from furrow.operators import grid
 from furrow.operators.components import connected_components
 from furrow.operators.joins import lookup
 from furrow.operators.rows import computed_once, union_all
-from furrow.session import materialize
+from furrow.session import Materializer, materialize, scratch_tables
 
 # The grid is scaled so that the diagonal of a cell of this shift is just within reach.
 NODE_SHIFT = 24
@@ -26,16 +26,21 @@ def cluster_within(
     links between nearby cells have to be found. One close pair of members proves a link. If the
     members show none but are not all of the points, both cells are split and tried again.
     """
+    with scratch_tables(points.sparkSession, "clusters") as keep:
+        return materialize(_cluster(points, reach_km, cell_points, keep))
+
+
+def _cluster(points: DataFrame, reach_km: float, cell_points: int, keep: Materializer) -> DataFrame:
     chord = 2 * math.sin(reach_km / (2 * EARTH_RADIUS_KM))
     unit = chord / math.sqrt(3) / (2**NODE_SHIFT + grid.SLACK)
-    placed = materialize(_with_node(grid.with_position(points, unit)))
+    placed = keep(_with_node(grid.with_position(points, unit)))
     sites = placed.select("group", F.col("node").alias("id"), "point", "position").distinct()
 
     shift, links = NODE_SHIFT, []
     pairs = _neighbouring_pairs(grid.occupied_cells(sites, shift, cell_points, ["group"]))
     while True:
         near = pairs.where(grid.gap("cell_a", "cell_b", shift) <= chord / unit + grid.SLACK)
-        judged = materialize(_judge_pairs(near, reach_km))
+        judged = keep(_judge_pairs(near, reach_km))
         links.append(judged.where("is_linked").select("a", "b"))
         if judged.where(~F.col("is_linked")).isEmpty():
             break

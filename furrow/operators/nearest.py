@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.geometry import great_circle_km
 from furrow.operators import grid
 from furrow.operators.rows import union_all
-from furrow.session import materialize
+from furrow.session import materialize, scratch_tables
 
 # One grid unit in earth radii: about six micrometres.
 UNIT = 2.0**-40
@@ -31,15 +31,16 @@ def nearest_sites(
         origin.alias("query_cell"), origin.alias("cell"), F.lit(math.inf).alias("bound")
     )
     settled, open_sites = {}, sites
-    while True:
-        shift -= grid.SPLIT
-        site_cells = grid.occupied_cells(open_sites, shift, cell_points)
-        pairs = materialize(_split_pairs(open_pairs, queries, site_cells, shift))
-        settled[shift] = pairs.where("is_whole").withColumn("shift", F.lit(shift))
-        open_pairs = pairs.where(~F.col("is_whole"))
-        if open_pairs.isEmpty():
-            return _closest_members(queries, settled)
-        open_sites = grid.points_in(sites, open_pairs.select("cell"), shift)
+    with scratch_tables(queries.sparkSession, "nearest") as keep:
+        while True:
+            shift -= grid.SPLIT
+            site_cells = grid.occupied_cells(open_sites, shift, cell_points)
+            pairs = keep(_split_pairs(open_pairs, queries, site_cells, shift))
+            settled[shift] = pairs.where("is_whole").withColumn("shift", F.lit(shift))
+            open_pairs = pairs.where(~F.col("is_whole"))
+            if open_pairs.isEmpty():
+                return materialize(_closest_members(queries, settled))
+            open_sites = grid.points_in(sites, open_pairs.select("cell"), shift)
 
 
 def _in_one_cell(queries: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame, int]:

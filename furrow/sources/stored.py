@@ -26,7 +26,7 @@ from furrow.schemas import Schema, ddl
 from furrow.session import literal_rows
 from furrow.sources import hadoop
 
-_WRITE_FOLDERS = "[0-9]*.*.*.*"
+_WRITE_FOLDERS = "[0-9]" * 8 + ".*.*.*"
 
 # Rows without a time are filed under a period that sorts before all others.
 _NO_TIME = "0000-00-00"
@@ -126,26 +126,44 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of unfinished and of wholly replaced writes, which new readers never open."""
         used = {folder.split("/")[0] for group in self._live_folders().values() for folder in group}
-        # The last replace hides what came before it even if it holds no rows.
-        used.update([write for write in self._finished_writes() if ".replace." in write][-1:])
+        finished = list(self._finished(self._all_writes()))
+        # The last replace hides what came before it even if it holds no rows, and the last label
+        # tells a restarted stream that its batch is stored.
+        used.update([write for write in finished if _part(write, "kind") == "replace"][-1:])
+        used.update([write for write in finished if _part(write, "label")][-1:])
         found = hadoop.glob(self.spark, self.path, _WRITE_FOLDERS)
         return sorted(folder for folder in found if folder.rsplit("/", 1)[1] not in used)
 
-    def _finished_writes(self) -> list[str]:
-        markers = hadoop.glob(self.spark, self.path, f"{_WRITE_FOLDERS}/_SUCCESS")
-        return sorted(marker.split("/")[-2] for marker in markers)
+    def _all_writes(self) -> list[str]:
+        folders = hadoop.glob(self.spark, self.path, _WRITE_FOLDERS)
+        return sorted(folder.rsplit("/", 1)[1] for folder in folders)
+
+    def _finished(self, writes: list[str]) -> dict[str, dict[str, str]]:
+        """Those of some writes that have their marker, each with the folder of each period."""
+        pattern = f"{{{','.join(map(hadoop.escape, writes))}}}/{{_SUCCESS,period=*}}"
+        paths = hadoop.glob(self.spark, self.path, pattern) if writes else []
+        entries = sorted(path.split("/")[-2:] for path in paths)
+        finished = {write: {} for write, name in entries if name == "_SUCCESS"}
+        for write, name in entries:
+            if write in finished and not self.periods:
+                finished[write][""] = write
+            elif write in finished and name != "_SUCCESS":
+                finished[write][name.removeprefix("period=")] = f"{write}/{name}"
+        return finished
 
     def _live_folders(self) -> dict[str, list[str]]:
-        """The folders, relative to the table, that hold each period's current rows."""
-        writes = {write: {} if self.periods else {"": write} for write in self._finished_writes()}
-        if self.periods and writes:
-            for folder in hadoop.glob(self.spark, self.path, f"{_WRITE_FOLDERS}/period=*"):
-                write, name = folder.split("/")[-2:]
-                if write in writes:
-                    writes[write][name.removeprefix("period=")] = f"{write}/{name}"
+        """The folders, relative to the table, that hold each period's current rows.
+
+        The writes before the last finished replace are not looked into.
+        """
+        unseen, writes = self._all_writes(), {}
+        while unseen and not any(_part(write, "kind") == "replace" for write in writes):
+            replaces = (n for n, write in enumerate(unseen) if _part(write, "kind") == "replace")
+            start = max(replaces, default=0)
+            unseen, writes = unseen[:start], self._finished(unseen[start:]) | writes
         live: dict[str, list[str]] = {}
         for write, folders in writes.items():
-            kind = write.split(".")[1]
+            kind = _part(write, "kind")
             if kind == "replace":
                 live.clear()
             for period, folder in folders.items():
@@ -160,10 +178,10 @@ class StoredTable:
         return reader.parquet(*(hadoop.escape(f"{self.path}/{folder}") for folder in folders))
 
     def _write(self, rows: DataFrame, kind: str, label: str, periods: Collection[str] = ()) -> int:
-        earlier = [write.split(".") for write in self._finished_writes()]
-        if label and any(parts[2] == label for parts in earlier):
+        earlier = self._all_writes()
+        if label and self._finished([write for write in earlier if _part(write, "label") == label]):
             return 0
-        number = int(earlier[-1][0]) + 1 if earlier else 1
+        number = int(_part(earlier[-1], "number")) + 1 if earlier else 1
         folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         # A period that the write leaves empty still needs a folder, to hide its old rows.
         for period in periods:
@@ -180,3 +198,7 @@ class StoredTable:
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.mode("append").parquet(folder)
+
+
+def _part(write: str, name: Literal["number", "kind", "label"]) -> str:
+    return write.split(".")[("number", "kind", "label").index(name)]

@@ -13,6 +13,7 @@ from furrow.errors import BadDataError
 from furrow.functions.times import EPOCH
 from furrow.operators.conform import conform
 from furrow.operators.loads import append_newer, full_refresh, insert_if_absent, upsert
+from furrow.session import scratch_tables
 from furrow.sources.stored import Periods, StoredTable
 from tests.building import at, frame
 from tests.comparing import in_order, rows_of
@@ -169,3 +170,14 @@ def test_an_unreadable_mark_stops_the_increment(spark, monthly):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         append_newer(rows, monthly)
     assert len(list(Path(monthly.path).iterdir())) == 1
+
+
+def test_scratch_tables_go_with_their_block_or_their_successor(spark):
+    def exists(file: str) -> bool:
+        return Path(file.removeprefix("file:")).exists()
+
+    with scratch_tables(spark, "steps", latest_only=True) as keep:
+        first = keep(spark.range(1))
+        files = [first.inputFiles()[0], keep(first).inputFiles()[0]]
+        assert list(map(exists, files)) == [False, True]
+    assert not any(map(exists, files))
