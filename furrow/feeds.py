@@ -40,7 +40,7 @@ class Feed:
 
     @property
     def hourly_schema(self) -> Schema:
-        """The row type of an hourly feed's typed table."""
+        """The row type of an hourly feed's readings."""
         return {
             "meteo_location_id": "bigint",
             **dict.fromkeys(self.measures, HOURLY_MEASURE_TYPE),
@@ -48,6 +48,11 @@ class Feed:
             "created_on": "timestamp_ntz",
         }
 
+    @property
+    def ranked_schema(self) -> Schema:
+        """An hourly reading with its payload and position, which decide between equal arrivals."""
+        return self.hourly_schema | {"meteo_landing_id": "bigint", "hour_index": "int"}
+
 
 SOIL = Feed(
     name="soil",

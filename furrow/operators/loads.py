@@ -1,13 +1,13 @@
 """The ways in which rows enter a table. Each is safe to repeat."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.times import EPOCH
+from furrow.functions.times import EPOCH, instant
 from furrow.operators.joins import absent_from
 from furrow.operators.rows import created_after, latest_per_key
 from furrow.session import cached
@@ -60,11 +60,17 @@ def full_refresh(rows: DataFrame, target: Table) -> int:
 def newer_than(source: DataFrame | StoredTable, mark: datetime) -> DataFrame:
     """The rows created strictly after ``mark``. Earlier periods of a table are not opened."""
     if isinstance(source, StoredTable):
-        by_arrival = source.periods and source.periods.column == "created_on"
-        source = source.read_since(mark) if by_arrival else source.read()
+        source = source.read_since(mark) if _is_by_arrival(source) else source.read()
     return created_after(source, mark)
 
 
+def created_on_day(table: Table, day: date) -> DataFrame:
+    """The rows created on one day. Other periods of a table are not opened."""
+    rows = table.read([table.periods.of(day)]) if _is_by_arrival(table) else table.read()
+    first, last = (instant(datetime.combine(day, at)) for at in (time.min, time.max))
+    return rows.where(F.col("created_on").between(first, last))
+
+
 def append_newer(source: DataFrame | StoredTable, target: Table) -> Increment:
     """Append the rows created after the target's latest ``created_on``.
 
@@ -73,3 +79,8 @@ def append_newer(source: DataFrame | StoredTable, target: Table) -> Increment:
     """
     mark = target.latest("created_on") or EPOCH
     return Increment(mark, target.append(newer_than(source, mark)))
+
+
+def _is_by_arrival(table: Table) -> bool:
+    periods = isinstance(table, StoredTable) and table.periods
+    return bool(periods) and periods.column == "created_on"

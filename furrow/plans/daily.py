@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from furrow.feeds import FEEDS, SOIL, SOIL_CLIMATE, WEATHER, Feed
 from furrow.operators.rows import union_all
-from furrow.plans.exploration import load_hourly, load_soil_profiles, unprofiled_raw_payloads
+from furrow.plans.exploration import (
+    list_shut_out,
+    load_hourly,
+    load_soil_profiles,
+    unprofiled_raw_payloads,
+)
 from furrow.plans.ingest import RECORDED_DATES, ingest_hourly, ingest_soil
 from furrow.plans.landing import clean_landing, promote_landing
 from furrow.plans.master_data import extract_master_data, sync_master_data
@@ -27,6 +32,9 @@ logger = logging.getLogger(__name__)
 PROMOTION_TIME = time(8)
 LOAD_TIME = time(9)
 
+# The measure of each feed that is summed to check a load.
+CONTROL_MEASURES = {SOIL: "clay", WEATHER: "air_temperature", SOIL_CLIMATE: "soil_temperature"}
+
 Stages = dict[str, Callable[[], object]]
 
 
@@ -44,6 +52,9 @@ def run_day(
     beside it have finished. To resume, call this again with the same date: it needs nothing but
     the stored tables. ``attempts`` is how often a service call is tried. With ``strict``, an
     overlong name or a bad payload fails its stage instead of being set aside.
+
+    Failed calls do not fail a stage, nor do payloads that a later day's mark shuts out. Both are
+    listed in the audit zone, and `repair_day` recovers them.
     """
     spark, log = zones.spark, zones.audit["stage_outcomes"]
     earlier = log.read().where(F.col("run_date") == run_date).collect()
@@ -93,7 +104,6 @@ def reconcile(zones: Zones) -> DataFrame:
 
 def staged_totals(zones: Zones) -> DataFrame:
     """Per feed and field or location: its staged rows, their time span and a control total."""
-    controls = {SOIL: "clay", WEATHER: "air_temperature", SOIL_CLIMATE: "soil_temperature"}
     no_time = F.lit(None).cast("timestamp_ntz")
     staged = union_all(
         zones.staging[feed.typed_table]
@@ -104,7 +114,7 @@ def staged_totals(zones: Zones) -> DataFrame:
             (no_time if feed is SOIL else F.col("meteo_time")).alias("time"),
             F.col(control).cast("decimal(18,6)").alias("value"),
         )
-        for feed, control in controls.items()
+        for feed, control in CONTROL_MEASURES.items()
     )
     return staged.groupBy("feed", "source_id").agg(
         F.count("*").alias("staged_rows"),
@@ -134,16 +144,19 @@ def _phases(
         sync_master_data(extract_master_data(zones.spark, source), zones, strict)
 
     def ingest(feed: Feed) -> None:
+        options = {"attempts": attempts, "journal": zones.journal(run_date, feed.name)}
         if feed is SOIL:
-            ingest_soil(source.extract("farm_fields"), service, zones, run_date, attempts)
+            ingest_soil(source.extract("farm_fields"), service, zones, run_date, **options)
         else:
             locations = source.extract("meteo_locations")
-            ingest_hourly(locations, feed, service, zones, run_date, attempts)
+            ingest_hourly(locations, feed, service, zones, run_date, **options)
 
     def load(feed: Feed) -> None:
         if feed is SOIL:
             load_soil_profiles(unprofiled_raw_payloads(zones), zones, loaded_at, strict)
         else:
+            if count := list_shut_out(feed, zones, run_date):
+                logger.warning("%s needs a repair: %d payloads are shut out", run_date, count)
             load_hourly(zones.raw[feed.table], feed, zones, strict)
 
     ingests = {f"ingest_{feed.name}": partial(ingest, feed) for feed in FEEDS}

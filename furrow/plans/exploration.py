@@ -4,7 +4,7 @@ Bad payloads go to quarantine and do not hold up the others, unless a load is ``
 quarantine is written first and the typed rows last, so a load that stops can simply be run again.
 """
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,14 @@ from furrow.errors import BadDataError
 from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER, Feed
 from furrow.functions.times import local_time
 from furrow.operators.joins import absent_from, with_keys
-from furrow.operators.loads import insert_if_absent, newer_than
-from furrow.operators.payloads import flatten_hours, parse_payloads, quarantine_rows, soil_profiles
+from furrow.operators.loads import created_on_day, insert_if_absent, newer_than
+from furrow.operators.payloads import (
+    flatten_hours,
+    parse_payloads,
+    payload_identity,
+    quarantine_rows,
+    soil_profiles,
+)
 from furrow.operators.rows import created_before
 from furrow.session import cached
 from furrow.sources.folder import Folder
@@ -67,16 +73,30 @@ def load_hourly(
 ) -> int:
     """Flatten the payloads newer than the hourly table's mark, and return how many rows that made.
 
-    By ``day``, a payload that arrives on a day which is already loaded stays out for good. By
-    ``instant``, everything after the latest loaded arrival is taken. Repeated hours are kept.
+    By ``day``, a payload that arrives on a day which is already loaded is left to
+    `backfill_hourly`. By ``instant``, everything after the latest loaded arrival is taken. Repeated
+    hours are kept.
     """
-    target = zones.exploration[feed.typed_table]
-    mark = target.latest("created_on") or FIRST_HOURLY_MARK
+    mark = _hourly_mark(feed, zones)
     if mark_by == "day":
         mark = datetime.combine(mark, time.max)
-    with cached(parse_payloads(newer_than(payloads, mark), feed)) as parsed:
-        _handle_bad(parsed, feed, zones, strict)
-        return target.append(flatten_hours(parsed))
+    return _append_hours(newer_than(payloads, mark), feed, zones, strict)
+
+
+def list_shut_out(feed: Feed, zones: Zones, day: date) -> int:
+    """List in ``shut_out_payloads`` a day's payloads that the mark has passed; return how many."""
+    if _hourly_mark(feed, zones).date() < day:
+        return 0
+    missing = _without_hours(feed, zones, day).select(*payload_identity(feed), "created_on")
+    key = ["feed", "source_id", "meteo_landing_id"]
+    return insert_if_absent(missing, zones.audit["shut_out_payloads"], key)
+
+
+def backfill_hourly(feed: Feed, zones: Zones, day: date) -> int:
+    """Flatten a day's raw payloads that have no hourly rows yet, wherever the mark stands."""
+    if _hourly_mark(feed, zones).date() < day:
+        return load_hourly(zones.raw[feed.table], feed, zones)
+    return _append_hours(_without_hours(feed, zones, day), feed, zones, strict=False)
 
 
 def soil_profile_load(
@@ -114,7 +134,22 @@ def _replay_hourly(tables: Folder, feed: Feed, first_run: datetime) -> DataFrame
     history, zones = tables.spread(feed.table), Zones.fresh(tables.spark)
     load_hourly(created_before(history, first_run), feed, zones)
     load_hourly(history, feed, zones)
-    return zones.exploration[feed.typed_table].read()
+    return zones.exploration[feed.typed_table].read().select(*feed.hourly_schema)
+
+
+def _hourly_mark(feed: Feed, zones: Zones) -> datetime:
+    return zones.exploration[feed.typed_table].latest("created_on") or FIRST_HOURLY_MARK
+
+
+def _without_hours(feed: Feed, zones: Zones, day: date) -> DataFrame:
+    tables = zones.raw[feed.table], zones.exploration[feed.typed_table]
+    return absent_from(*(created_on_day(table, day) for table in tables), feed.key)
+
+
+def _append_hours(payloads: DataFrame, feed: Feed, zones: Zones, strict: bool) -> int:
+    with cached(parse_payloads(payloads, feed)) as parsed:
+        _handle_bad(parsed, feed, zones, strict)
+        return zones.exploration[feed.typed_table].append(flatten_hours(parsed))
 
 
 def _handle_bad(parsed: DataFrame, feed: Feed, zones: Zones, strict: bool) -> None:

@@ -2,9 +2,10 @@
 
 A bad point or a failed call affects only its own field or location. Replies are written once
 before anything else reads them, so that neither a second action nor a lost executor repeats calls
-whose outcome is already stored.
+whose outcome is already stored. With a ``journal`` folder that also holds across a restart.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -24,6 +25,8 @@ from furrow.sources.folder import Folder
 from furrow.sources.services import RecordedService, Service
 from furrow.zones import Zones
 
+logger = logging.getLogger(__name__)
+
 # The days that the recorded replies cover.
 RECORDED_DATES = (date(2025, 7, 1), date(2025, 7, 2))
 
@@ -61,14 +64,20 @@ def plan_requests(
     )
 
 
-def call_once(requests: DataFrame, service: Service, run_date: date, attempt: int = 1) -> DataFrame:
+def call_once(
+    requests: DataFrame,
+    service: Service,
+    run_date: date,
+    attempt: int = 1,
+    journal: str | None = None,
+) -> DataFrame:
     """Add each request's reply, and the ``reason`` why it failed, which is null on success.
 
     Any valid JSON under a status below 400 is a success. What it holds is judged by the loads,
     after it is safely stored.
     """
     has_point = F.col("lon").isNotNull()
-    replies = service.answer(requests.where(has_point), run_date, attempt)
+    replies = service.answer(requests.where(has_point), run_date, attempt, journal)
     reason = (
         F.when(~has_point, "bad_point")
         .when(F.col("status").isNull(), "no_reply")
@@ -80,18 +89,24 @@ def call_once(requests: DataFrame, service: Service, run_date: date, attempt: in
 
 
 def fetch(
-    requests: DataFrame, service: Service, run_date: date, folder: str, attempts: int = 1
+    requests: DataFrame,
+    service: Service,
+    run_date: date,
+    folder: str,
+    attempts: int = 1,
+    first_attempt: int = 1,
+    journal: str | None = None,
 ) -> DataFrame:
     """The last outcome of each request, after up to ``attempts`` tries.
 
     The outcomes of each try are stored below ``folder``, and the next asks only for those of them
     that failed.
     """
-    settled = []
-    for attempt in range(1, attempts + 1):
-        called = call_once(requests, service, run_date, attempt)
+    settled, last = [], first_attempt + attempts - 1
+    for attempt in range(first_attempt, last + 1):
+        called = call_once(requests, service, run_date, attempt, journal and f"{journal}/{attempt}")
         outcomes = materialize(called, f"{folder}/attempt-{attempt}")
-        again = F.col("reason").isNotNull() & F.col("lon").isNotNull() & F.lit(attempt < attempts)
+        again = F.col("reason").isNotNull() & F.col("lon").isNotNull() & F.lit(attempt < last)
         settled.append(outcomes.where(~again))
         requests = outcomes.where(again).drop(*_OUTCOME)
     return union_all(settled)
@@ -121,23 +136,20 @@ def ingest_soil(
     attempts: int = 1,
     depths: Sequence[str] = SOIL_DEPTHS,
     flag_all_pending: bool = False,
+    journal: str | None = None,
 ) -> None:
     """Fetch soil for the pending fields, upsert it into landing, and then flag those fields.
 
-    Flags are stored last, so a stop can repeat a call but never lose a payload. Fields whose call
-    failed stay pending, unless ``flag_all_pending`` gives up on them.
+    Fields whose call failed stay pending, unless ``flag_all_pending`` gives up on them.
     """
     pending = pending_fields(with_current_flags(fields, zones))
     requests = plan_requests(pending, SOIL, run_date, depths=depths)
     with scratch_folder(zones.spark, "soil-calls") as folder:
-        outcomes = fetch(requests, service, run_date, folder, attempts)
-        _keep_failures(outcomes, zones, run_date)
-        upsert_soil_landing(_payloads(outcomes, SOIL, run_date), zones)
-        done = outcomes if flag_all_pending else outcomes.where(F.col("reason").isNull())
-        flags = done.select(
-            F.col("source_id").alias("field_id"), F.lit(True).alias("soil_grid_imported")
-        )
-        upsert(flags, zones.audit["soil_flags"], ["field_id"])
+        outcomes = fetch(requests, service, run_date, folder, attempts, journal=journal)
+        keep_failures(outcomes, zones, run_date)
+        land_replies(outcomes, SOIL, zones, run_date)
+        if flag_all_pending:
+            _flag_as_imported(outcomes, zones)
 
 
 def ingest_hourly(
@@ -148,20 +160,50 @@ def ingest_hourly(
     run_date: date,
     attempts: int = 1,
     days_back: int = 1,
+    journal: str | None = None,
 ) -> int:
     """Fetch an hourly feed for every location, append the replies to landing and return how many.
 
     Locations whose payload for ``run_date`` is already in landing or raw are not asked again.
     """
+    requests = plan_requests(unlanded(locations, feed, zones, run_date), feed, run_date, days_back)
+    with scratch_folder(zones.spark, "hourly-calls") as folder:
+        outcomes = fetch(requests, service, run_date, folder, attempts, journal=journal)
+        keep_failures(outcomes, zones, run_date)
+        return land_replies(outcomes, feed, zones, run_date)
+
+
+def unlanded(locations: DataFrame, feed: Feed, zones: Zones, run_date: date) -> DataFrame:
+    """The locations whose payload for ``run_date`` is neither in landing nor in raw."""
     landing, raw = zones.landing[feed.table], zones.raw[feed.table]
-    numbered = {"meteo_landing_id": landing_id(F.col("meteo_location_id"), run_date)}
     landed = landing.read().unionByName(raw.read_since(run_date))
-    unasked = absent_from(locations.withColumns(numbered), landed, feed.key)
-    requests = plan_requests(unasked, feed, run_date, days_back)
-    with scratch_folder(zones.spark, "hourly-calls") as folder:
-        outcomes = fetch(requests, service, run_date, folder, attempts)
-        _keep_failures(outcomes, zones, run_date)
-        return landing.append(_payloads(outcomes, feed, run_date).withColumns(numbered))
+    return absent_from(_numbered(locations, run_date), landed, feed.key)
+
+
+def land_replies(outcomes: DataFrame, feed: Feed, zones: Zones, run_date: date) -> int:
+    """Put the successful replies into landing, and return how many rows that wrote.
+
+    Soil flags are stored last, so a stop can repeat a request but never lose a payload.
+    """
+    succeeded = outcomes.where(F.col("reason").isNull())
+    payloads = succeeded.select(
+        F.col("source_id").alias(feed.source_column),
+        F.col("body").alias(feed.payload),
+        instant(run_date).alias("created_on"),
+    )
+    if feed is not SOIL:
+        return zones.landing[feed.table].append(_numbered(payloads, run_date))
+    written = upsert_soil_landing(payloads, zones)
+    _flag_as_imported(succeeded, zones)
+    return written
+
+
+def keep_failures(outcomes: DataFrame, zones: Zones, run_date: date) -> None:
+    """List the failed outcomes in ``failed_calls``, once per attempt."""
+    failed = outcomes.where(F.col("reason").isNotNull()).withColumn("run_date", F.lit(run_date))
+    key = ["feed", "source_id", "run_date", "attempt"]
+    if count := insert_if_absent(failed, zones.audit["failed_calls"], key):
+        logger.info("%s: %d requests failed and are listed in failed_calls", run_date, count)
 
 
 def landing_id(location_id: Column, run_date: date) -> Column:
@@ -264,14 +306,10 @@ def _day_requests(
     )
 
 
-def _payloads(outcomes: DataFrame, feed: Feed, run_date: date) -> DataFrame:
-    return outcomes.where(F.col("reason").isNull()).select(
-        F.col("source_id").alias(feed.source_column),
-        F.col("body").alias(feed.payload),
-        instant(run_date).alias("created_on"),
-    )
+def _numbered(rows: DataFrame, run_date: date) -> DataFrame:
+    return rows.withColumn("meteo_landing_id", landing_id(F.col("meteo_location_id"), run_date))
 
 
-def _keep_failures(outcomes: DataFrame, zones: Zones, run_date: date) -> None:
-    failed = outcomes.where(F.col("reason").isNotNull()).withColumn("run_date", F.lit(run_date))
-    insert_if_absent(failed, zones.audit["failed_calls"], ["feed", "source_id", "run_date"])
+def _flag_as_imported(outcomes: DataFrame, zones: Zones) -> None:
+    flags = outcomes.selectExpr("source_id AS field_id", "true AS soil_grid_imported")
+    upsert(flags, zones.audit["soil_flags"], ["field_id"])

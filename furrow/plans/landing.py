@@ -22,10 +22,11 @@ def latest_soil_payloads(payloads: DataFrame) -> DataFrame:
     return latest_per_key(payloads, ["field_id"], ["created_on"])
 
 
-def upsert_soil_landing(payloads: DataFrame, zones: Zones) -> None:
+def upsert_soil_landing(payloads: DataFrame, zones: Zones) -> int:
     """Let each field's latest payload in a batch replace the one in landing, or add it.
 
     ``first_created_on`` remembers the arrival of the row that was first inserted for the field.
+    The result is the number of fields in landing.
     """
     landing = zones.landing[SOIL.table]
     content = F.struct(SOIL.payload, "created_on")
@@ -36,7 +37,7 @@ def upsert_soil_landing(payloads: DataFrame, zones: Zones) -> None:
         F.coalesce("new", "old").alias("current"),
         F.coalesce("first_created_on", "new.created_on").alias("first_created_on"),
     )
-    landing.replace(merged.select("field_id", "current.*", "first_created_on"))
+    return landing.replace(merged.select("field_id", "current.*", "first_created_on"))
 
 
 def unpromoted(landed: DataFrame, feed: Feed, raw: StoredTable) -> DataFrame:

@@ -18,9 +18,9 @@ from furrow.analytics.seasons import summarise_season
 from furrow.analytics.soil import summarise_topsoil
 from furrow.analytics.vegetation import ndvi_series
 from furrow.analytics.weather import DAY_KEY, LOCATION, summarise_days, summarise_soil_days
-from furrow.feeds import SOIL, SOIL_CLIMATE, WEATHER, Feed
-from furrow.operators.payloads import READING_KEY
-from furrow.operators.rows import latest_per_key, union_all
+from furrow.feeds import HOURLY_FEEDS, SOIL, SOIL_CLIMATE, WEATHER
+from furrow.operators.payloads import newest_readings
+from furrow.operators.rows import union_all
 from furrow.plans.staging import (
     history_increments,
     history_snapshots,
@@ -93,6 +93,7 @@ def build_warehouse(zones: Zones, folder: str, season: int) -> dict[str, DataFra
     staged = {name: table.read() for name, table in zones.staging.items()}
     staged["code_lists"] = union_all(staged[name] for name in LISTS)
     owners = code_list(staged["code_lists"], "agro_organizations")
+    hours = {feed: newest_readings(staged[feed.typed_table]) for feed in HOURLY_FEEDS}
     definitions = {
         "dim_agent": agents_with_type(staged),
         "dim_operation": operations_with_group(staged),
@@ -101,8 +102,8 @@ def build_warehouse(zones: Zones, folder: str, season: int) -> dict[str, DataFra
         "dim_topsoil": summarise_topsoil(staged[SOIL.typed_table]),
         "fact_task": name_tasks(staged),
         "fact_season_crop": derive_season_crops(staged),
-        "fact_daily_weather": summarise_days(_newest_staged(staged, WEATHER)),
-        "fact_daily_soil_climate": summarise_soil_days(_newest_staged(staged, SOIL_CLIMATE)),
+        "fact_daily_weather": summarise_days(hours[WEATHER]),
+        "fact_daily_soil_climate": summarise_soil_days(hours[SOIL_CLIMATE]),
         "fact_field_ndvi": ndvi_series(staged["vegetation_indices"]),
     }
 
@@ -138,12 +139,6 @@ def warehouse_model_build(
     return check_warehouse(build_warehouse(zones, work_folder(spark, "warehouse"), run_time.year))
 
 
-def _newest_staged(staged: Mapping[str, DataFrame], feed: Feed) -> DataFrame:
-    """One reading per hour. Staging knows only the arrival, so the values settle a tie."""
-    timed = staged[feed.typed_table].where(F.col("meteo_time").isNotNull())
-    return latest_per_key(timed, READING_KEY, ["created_on"])
-
-
 def _check(name: str, models: Mapping[str, DataFrame]) -> DataFrame:
     """Run all tests of one model in a single pass over it."""
     rows, expected = models[name], EXPECTATIONS[name]

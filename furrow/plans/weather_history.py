@@ -17,8 +17,7 @@ from furrow.sources.stored import Periods, StoredTable
 
 def readings_table(spark: SparkSession, path: str, feed: Feed = WEATHER) -> StoredTable:
     """A table of the newest reading per location and hour, with what ranks it among others."""
-    schema = feed.hourly_schema | {"meteo_landing_id": "bigint", "hour_index": "int"}
-    return StoredTable(spark, path, schema, Periods("meteo_time", "month"))
+    return StoredTable(spark, path, feed.ranked_schema, Periods("meteo_time", "month"))
 
 
 def merge_readings(readings: DataFrame, target: StoredTable) -> None:

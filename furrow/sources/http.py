@@ -1,21 +1,26 @@
-"""HTTP calls made from Spark tasks, one per row."""
+"""HTTP calls made from Spark tasks, one per distinct request."""
 
 import http.client
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from furrow.schemas import ddl
+from furrow.operators.joins import lookup
+from furrow.sources.journal import Journal
 
 # Takes the address, the headers, a request body or None, and a timeout in seconds. Returns the
 # status and the reply's body, or raises OSError if there is no reply.
 Transport = Callable[[str, Mapping[str, str], bytes | None, float], tuple[int, bytes]]
 
-REPLIES_PER_BATCH = 64
+MAX_PAUSE_SECONDS = 60.0
+
+_REPLIES = {"call": "struct<url: string, data: binary>", "status": "int", "reply": "binary"}
 
 
 def send(
@@ -35,38 +40,60 @@ def send(
 
 @dataclass(frozen=True)
 class HttpClient:
-    """Makes calls from ``concurrency`` tasks, which bounds the load on a service."""
+    """Makes calls without overrunning a service.
+
+    Attributes:
+        concurrency: How many tasks call at the same time.
+        backoff: The seconds to wait after a reply of "too many requests", and before a second
+            attempt. The pause doubles with each further one in a row.
+    """
 
     concurrency: int = 8
     timeout: float = 30.0
+    backoff: float = 1.0
     transport: Transport = send
 
     def call(
-        self, rows: DataFrame, url: Column, data: Column, headers: Mapping[str, str]
+        self, rows: DataFrame, url: Column, data: Column, headers: Mapping[str, str], journal: str
     ) -> DataFrame:
         """Add each row's ``status`` and binary ``reply``; both are null if nothing came back.
 
-        The headers live only in the task's closure, so keys never reach a column or a plan. Every
-        action on the result calls again: store it before using it twice.
+        Equal requests share one call. Replies are stored in the folder ``journal`` as they come,
+        and calls that it already holds are not made again. The headers live only in the task's
+        closure, so keys never reach a column, a file or a plan.
         """
-        transport, timeout = self.transport, self.timeout
-
-        def attempt(address: str, body: bytes | None) -> tuple[int | None, bytes | None]:
-            try:
-                return transport(address, headers, body, timeout)
-            except (OSError, http.client.HTTPException):
-                return None, None
-
-        def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), REPLIES_PER_BATCH):
-                    part = batch.slice(start, REPLIES_PER_BATCH)
-                    outcomes = map(attempt, part["url"].to_pylist(), part["data"].to_pylist())
-                    statuses, replies = zip(*outcomes)
-                    part = part.drop_columns(["url", "data"])
-                    part = part.append_column("status", pa.array(statuses, pa.int32()))
-                    yield part.append_column("reply", pa.array(replies, pa.binary()))
-
-        schema = ddl(dict(rows.dtypes) | {"status": "int", "reply": "binary"})
-        calls = rows.withColumns({"url": url, "data": data.cast("binary")})
-        return calls.repartition(self.concurrency).mapInArrow(call_all, schema)
+        stored = Journal(rows.sparkSession, journal, _REPLIES, ["call"])
+        request = F.struct(url.alias("url"), data.cast("binary").alias("data"))
+        asked = rows.withColumn("call", request)
+        calls = stored.unanswered(asked.select("call").distinct())
+        stored.record(calls.repartition(self.concurrency), Caller(self, headers).answer)
+        # The planner would go by the compressed size of the replies, and must not broadcast them.
+        return lookup(asked, stored.read().hint("merge"), ["call"]).drop("call")
+
+    def wait_before(self, attempt: int) -> None:
+        """Pause for longer the more attempts have failed; not at all before the first."""
+        if attempt > 1:
+            time.sleep(min(self.backoff * 2 ** min(attempt - 2, 32), MAX_PAUSE_SECONDS))
+
+
+class Caller:
+    """Makes one task's calls in turn, and slows down while the service asks for that."""
+
+    def __init__(self, client: HttpClient, headers: Mapping[str, str]):
+        self.client, self.headers, self.refusals = client, headers, 0
+
+    def answer(self, calls: pa.RecordBatch) -> pa.RecordBatch:
+        """Add ``status`` and ``reply`` to a batch of calls."""
+        statuses, replies = zip(*(self.send(**call) for call in calls["call"].to_pylist()))
+        answered = calls.append_column("status", pa.array(statuses, pa.int32()))
+        return answered.append_column("reply", pa.array(replies, pa.binary()))
+
+    def send(self, url: str, data: bytes | None) -> tuple[int | None, bytes | None]:
+        """The status and body of one reply."""
+        self.client.wait_before(self.refusals + 1)
+        try:
+            status, reply = self.client.transport(url, self.headers, data, self.client.timeout)
+        except (OSError, http.client.HTTPException):
+            return None, None
+        self.refusals = self.refusals + 1 if status == http.HTTPStatus.TOO_MANY_REQUESTS else 0
+        return status, reply

@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 from furrow.feeds import SOIL
 from furrow.operators.joins import lookup
 from furrow.operators.rows import union_all
+from furrow.session import work_folder
 from furrow.sources.http import HttpClient
+from furrow.sources.journal import Journal
+
+_REQUEST_KEY = ["feed", "source_id"]
 
 
 class Service(Protocol):
     """Answers the rows of a request plan."""
 
-    def answer(self, requests: DataFrame, run_date: date, attempt: int) -> DataFrame:
-        """Add ``response_id``, ``status`` and ``body`` to every request; null without a reply."""
+    def answer(
+        self, requests: DataFrame, run_date: date, attempt: int, journal: str | None
+    ) -> DataFrame:
+        """Add ``response_id``, ``status`` and ``body`` to every request; null without a reply.
+
+        Replies are stored in the folder ``journal`` as they come, if one is given. Requests whose
+        reply is already there get that one.
+        """
 
 
 @dataclass(frozen=True)
@@ -26,7 +36,9 @@ class RecordedService:
 
     replies: DataFrame
 
-    def answer(self, requests: DataFrame, run_date: date, attempt: int) -> DataFrame:
+    def answer(
+        self, requests: DataFrame, run_date: date, attempt: int, journal: str | None
+    ) -> DataFrame:
         """Give every request the reply that its point got on that date and attempt."""
         point = ["feed", "lon", "lat"]
         turn = F.row_number().over(Window.partitionBy(*point).orderBy("response_id"))
@@ -35,7 +47,12 @@ class RecordedService:
             .withColumn("turn", turn)
             .where(F.col("turn") == attempt)
         )
-        return lookup(requests, replies.select(*point, "response_id", "status", "body"), point)
+        answered = lookup(requests, replies.select(*point, "response_id", "status", "body"), point)
+        if not journal:
+            return answered
+        stored = Journal(requests.sparkSession, journal, dict(answered.dtypes), _REQUEST_KEY)
+        stored.record(stored.unanswered(answered))
+        return stored.read().join(requests, _REQUEST_KEY, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -53,25 +70,22 @@ class HttpService:
     access_key: str = field(repr=False)
     client: HttpClient = HttpClient()
 
-    def answer(self, requests: DataFrame, run_date: date, attempt: int) -> DataFrame:
+    def answer(
+        self, requests: DataFrame, run_date: date, attempt: int, journal: str | None
+    ) -> DataFrame:
         """Call once per distinct address and hand the reply to every request for it."""
-        is_soil = F.col("feed") == SOIL.name
-        address = F.when(is_soil, soil_address(self.soil_url)).otherwise(
-            hourly_address(self.weather_url)
-        )
-        addressed = requests.withColumn("address", address)
-        services = [(is_soil, {}), (~is_soil, {"Authorization": self.access_key})]
+        self.client.wait_before(attempt)
+        journal = journal or work_folder(requests.sparkSession, "replies")
+        is_soil, key = F.col("feed") == SOIL.name, {"Authorization": self.access_key}
+        services = {
+            f"{journal}/soil": (is_soil, soil_address(self.soil_url), {}),
+            f"{journal}/hourly": (~is_soil, hourly_address(self.weather_url), key),
+        }
         replies = union_all(
-            self.client.call(
-                addressed.where(wanted).select("address").distinct(),
-                F.col("address"),
-                F.lit(None),
-                headers,
-            )
-            for wanted, headers in services
+            self.client.call(requests.where(wanted), address, F.lit(None), headers, folder)
+            for folder, (wanted, address, headers) in services.items()
         )
-        # The planner cannot know how large the replies are, and must not broadcast them.
-        return lookup(addressed, replies.hint("merge"), ["address"]).select(
+        return replies.select(
             *requests.columns,
             F.lit(None).cast("bigint").alias("response_id"),
             "status",

@@ -9,6 +9,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,7 @@ EXPLORATION = {
     "farm_fields": without(schemas.FIELDS, "soil_grid_imported"),
     "field_tasks": schemas.TASKS,
     SOIL.typed_table: schemas.SOIL_PROFILES,
-    **{feed.typed_table: feed.hourly_schema for feed in HOURLY_FEEDS},
+    **{feed.typed_table: feed.ranked_schema for feed in HOURLY_FEEDS},
     "vegetation_indices": schemas.VEGETATION_INDICES,
     "satellite_metadata": schemas.SCENE_CATALOGUE,
 }
@@ -63,6 +64,13 @@ AUDIT = {
         "run_date": "date",
         "reason": "string",
         "status": "int",
+        "attempt": "int",
+    },
+    "shut_out_payloads": {
+        "feed": "string",
+        "source_id": "bigint",
+        "meteo_landing_id": "bigint",
+        "created_on": "timestamp_ntz",
     },
     "quarantine": {
         "feed": "string",
@@ -106,6 +114,11 @@ class Zones:
     exploration: Mapping[str, StoredTable]
     staging: Mapping[str, Table]
     audit: Mapping[str, StoredTable]
+    journals: str
+
+    def journal(self, run_date: date, feed_name: str) -> str:
+        """The folder for the replies to a day's calls. Only a restart of that day reads it."""
+        return f"{self.journals}/{run_date}/{feed_name}"
 
     def stored_tables(self) -> dict[str, StoredTable]:
         """The tables that lie in folders, by ``<zone>/<table>``."""
@@ -134,6 +147,7 @@ class Zones:
             exploration=zone("exploration", EXPLORATION, TYPED_PERIODS),
             staging=zone("staging", STAGING, TYPED_PERIODS),
             audit=zone("audit", AUDIT, {}),
+            journals=folders.pop("journals", f"{root}/journals"),
         )
         if folders:
             raise ValueError(f"Unknown zones: {', '.join(folders)}")

@@ -33,9 +33,9 @@ class WatchedService:
     recorded: RecordedService
     asked: list = field(default_factory=list)
 
-    def answer(self, requests, run_date, attempt):
+    def answer(self, requests, run_date, attempt, journal):
         self.asked.append([source for (source,) in rows_of(requests, "source_id")])
-        return self.recorded.answer(requests, run_date, attempt)
+        return self.recorded.answer(requests, run_date, attempt, journal)
 
 
 def service_for(spark, feed) -> WatchedService:

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from furrow.analytics.weather import daily_soil_climate, daily_weather
 from furrow.plans.staging import (
     history_increments,
     history_snapshots,
@@ -17,7 +18,17 @@ from furrow.plans.warehouse import (
     warehouse_model_build,
 )
 from furrow.sources.folder import Folder
-from tests.building import at, frame, image, sidecar, soil_payload, temperatures, write_tables
+from tests.building import (
+    at,
+    frame,
+    hour,
+    hourly_payload,
+    image,
+    sidecar,
+    soil_payload,
+    temperatures,
+    write_tables,
+)
 from tests.comparing import rows_of
 
 
@@ -60,6 +71,24 @@ def test_the_models_count_revised_and_repeated_hours_once(spark, zones, small_fa
     ]
 
 
+def test_a_colder_revision_with_the_same_arrival_wins(spark, zones, tmp_path):
+    twice = hourly_payload(*(hour("2025-03-01T01:00", airTemperature=value) for value in (8, 2)))
+    texts = [temperatures("2025-03-01", 9, 9), temperatures("2025-03-01", 1), twice]
+    payloads = [(n, 1, text, "2025-03-02") for n, text in enumerate(texts)]
+    tables = Folder(spark, write_tables(tmp_path / "data", meteo_data=payloads))
+    increment_staging(zones, history_increments(tables))
+    days = build_warehouse(zones, str(tmp_path / "models"), 2025)["fact_daily_weather"]
+    assert rows_of(days, "temperature_min", "temperature_max") == [(1, 2)]
+
+
+def test_the_daily_facts_equal_the_daily_reports(spark, zones, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    increment_staging(zones, history_increments(Folder(spark, data)))
+    models = build_warehouse(zones, str(tmp_path / "models"), 2025)
+    for report in (daily_weather, daily_soil_climate):
+        assert rows_of(models[f"fact_{report.__name__}"]) == rows_of(report(spark, data))
+
+
 def test_a_rebuild_warns_of_exactly_the_records_that_do_not_add_up(spark, small_farm):
     results = warehouse_model_build(spark, small_farm).where("outcome <> 'passed'")
     assert rows_of(results) == [
