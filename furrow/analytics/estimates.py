@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.analytics.pixels import finite_pixels, image_blocks
-from furrow.operators.joins import join_bulky
+from furrow.operators.rasters import Decoder
 from furrow.operators.scenes import dated_scenes
 from furrow.session import materialize, work_folder
 from furrow.sources.folder import Folder
+from furrow.sources.tiff import read_bands
 
 # A quantile from a sketch is off by at most one part in this many of the group's rows.
 ACCURACY = 1000
@@ -21,7 +22,9 @@ SKETCH_POINTS = 200
 SKETCH_BITS = 13
 
 
-def estimate_ndvi_spread(catalogue: DataFrame, files: DataFrame, fields: DataFrame) -> DataFrame:
+def estimate_ndvi_spread(
+    catalogue: DataFrame, files: DataFrame, fields: DataFrame, decoder: Decoder = read_bands
+) -> DataFrame:
     """The low, middle and high pixel NDVI of each organization's scenes per month.
 
     An image counts as often as it is catalogued, but its pixels are read once. Images with the same
@@ -39,7 +42,7 @@ def estimate_ndvi_spread(catalogue: DataFrame, files: DataFrame, fields: DataFra
     )
     ranks = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}D" for point in range(SKETCH_POINTS))
     sketches = (
-        finite_pixels(join_bulky(uses, image_blocks(files), ["image_path"]))
+        finite_pixels(image_blocks(uses, files, decoder))
         .groupBy(*group, "copies")
         .agg(
             (F.count("*") * F.col("copies")).alias("weight"),

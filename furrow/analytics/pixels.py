@@ -5,14 +5,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.indices import INDICES, is_finite
+from furrow.functions.indices import INDICES, band_index, is_finite
 from furrow.operators.components import lowest_connected
-from furrow.operators.joins import join_bulky, lookup
-from furrow.operators.rasters import band_blocks, pixels
-from furrow.operators.scenes import dated_scenes
+from furrow.operators.joins import join_bulky
+from furrow.operators.rasters import Decoder, band_blocks, pixels
+from furrow.operators.scenes import dated_scenes, describe_files, is_ok, match_files
 from furrow.schemas import ddl
 from furrow.sources.folder import Folder
 from furrow.sources.tiff import BYTE_ORDERS, read_bands
@@ -29,14 +29,18 @@ _PATCHES = {
 }
 
 
-def tiff_files(files: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of the files that begin like a TIFF; no others leave the JVM."""
-    return files.where(F.substring("content", 1, 4).isin(*BYTE_ORDERS)).select("path", "content")
+def image_files(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
+    """``path`` and ``content`` of what may be an image. The TIFF reader gets only TIFFs sent."""
+    if decoder is read_bands:
+        files = files.where(F.substring("content", 1, 4).isin(*BYTE_ORDERS))
+    return files.select("path", "content")
 
 
-def image_blocks(files: DataFrame) -> DataFrame:
-    """The pixel blocks of all images, keyed by ``image_path`` as in the catalogue."""
-    return band_blocks(tiff_files(files)).withColumnRenamed("path", "image_path")
+def image_blocks(uses: DataFrame, files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
+    """Replace each row's ``image_path`` by the image's pixel blocks. No other file is decoded."""
+    wanted = uses.withColumnRenamed("image_path", "path")
+    images = join_bulky(wanted, image_files(files, decoder), ["path"])
+    return band_blocks(images.drop("path"), decoder)
 
 
 def finite_pixels(blocks: DataFrame) -> DataFrame:
@@ -44,26 +48,30 @@ def finite_pixels(blocks: DataFrame) -> DataFrame:
     return pixels(blocks).where(is_finite(F.col("ndvi")))
 
 
-def classify_vigour(catalogue: DataFrame, files: DataFrame, fields: DataFrame) -> DataFrame:
+def classify_vigour(
+    catalogue: DataFrame, files: DataFrame, fields: DataFrame, decoder: Decoder = read_bands
+) -> DataFrame:
     """The pixels of each scene per vigour class, and the hectares that they stand for."""
-    below = [F.when(F.col("ndvi") < limit, name) for name, limit in VIGOUR_CLASSES.items()]
-    vigour_class = F.coalesce(*below, F.lit("dense")).alias("vigour_class")
-    classes = finite_pixels(image_blocks(files)).groupBy("image_path", vigour_class)
-    in_image = F.sum("pixel_count").over(Window.partitionBy("image_path"))
-    counts = classes.agg(F.count("*").alias("pixel_count"))
-    counts = counts.withColumn("share", F.col("pixel_count") / in_image)
-    scenes = dated_scenes(catalogue, files).join(fields, "field_id", "left")
-    return lookup(scenes, counts, ["image_path"], "inner").select(
+    classes = dict.fromkeys([*VIGOUR_CLASSES, "dense"], "bigint")
+    described = describe_files(files, _count_classes, classes, decoder=decoder)
+    scenes = match_files(catalogue, described, classes).where(is_ok())
+    scenes = scenes.join(fields, "field_id", "left").withColumn("pixels", sum(map(F.col, classes)))
+    scene = ["sat_metadata_id", "field_id", "area_ha", "pixels"]
+    counts = scenes.unpivot(scene, list(classes), "vigour_class", "pixel_count")
+    share = F.col("pixel_count") / F.col("pixels")
+    return counts.where(F.col("pixel_count") > 0).select(
         "sat_metadata_id",
         "vigour_class",
         "field_id",
         "pixel_count",
-        "share",
-        (F.col("share") * F.col("area_ha")).alias("class_ha"),
+        share.alias("share"),
+        (share * F.col("area_ha")).alias("class_ha"),
     )
 
 
-def monthly_composites(catalogue: DataFrame, files: DataFrame) -> DataFrame:
+def monthly_composites(
+    catalogue: DataFrame, files: DataFrame, decoder: Decoder = read_bands
+) -> DataFrame:
     """The greatest NDVI per pixel among a field's equally sized images of a month.
 
     A stack's images are brought together while they are still compact blocks, so that most pixels
@@ -73,7 +81,7 @@ def monthly_composites(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     scenes = dated_scenes(catalogue, files)
     uses = scenes.select("field_id", month, "image_path").dropna().distinct()
     stack = ["field_id", "month_start", "height", "width"]
-    blocks = join_bulky(uses, image_blocks(files), ["image_path"]).drop("image_path")
+    blocks = image_blocks(uses, files, decoder)
     return (
         finite_pixels(blocks.hint("rebalance", *stack, "first_pixel"))
         .groupBy(*stack, "pixel_row", "pixel_col")
@@ -81,52 +89,68 @@ def monthly_composites(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def find_weak_patches(files: DataFrame, margin: float = 0.1) -> DataFrame:
+def find_weak_patches(
+    files: DataFrame, margin: float = 0.1, decoder: Decoder = read_bands
+) -> DataFrame:
     """The edge-connected patches whose NDVI is more than ``margin`` below their image's mean.
 
     A patch never leaves its image, so each is traced where the file is read, with no shuffle.
     """
-    return tiff_files(files).mapInArrow(partial(_trace_patches, margin), ddl(_PATCHES))
+    trace = partial(_trace_patches, margin, decoder)
+    return image_files(files, decoder).mapInArrow(trace, ddl(_PATCHES))
 
 
-def scene_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+def scene_pixels(spark: SparkSession, data_dir: str, decoder: Decoder = read_bands) -> DataFrame:
     """The red and near-infrared value of every pixel of every readable image, as stored."""
-    return _all_pixels(spark, data_dir, "b4", "b8")
+    return _all_pixels(Folder(spark, data_dir), decoder, "b4", "b8")
 
 
-def pixel_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+def pixel_indices(spark: SparkSession, data_dir: str, decoder: Decoder = read_bands) -> DataFrame:
     """NDVI, SAVI and WDRVI of every pixel of every readable image."""
-    return _all_pixels(spark, data_dir, *INDICES)
+    return _all_pixels(Folder(spark, data_dir), decoder, *INDICES)
 
 
-def scene_vigour_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scene_vigour_classes(
+    spark: SparkSession, data_dir: str, decoder: Decoder = read_bands
+) -> DataFrame:
     """How much of the field is bare, sparse, moderate and dense in each scene."""
     tables = Folder(spark, data_dir)
     files = tables.spread("scene_files")
-    return classify_vigour(tables["satellite_metadata"], files, tables["farm_fields"])
+    return classify_vigour(tables["satellite_metadata"], files, tables["farm_fields"], decoder)
 
 
-def ndvi_monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndvi_monthly_composite(
+    spark: SparkSession, data_dir: str, decoder: Decoder = read_bands
+) -> DataFrame:
     """One NDVI image per field and month, in which clear scenes fill the holes of cloudy ones."""
     tables = Folder(spark, data_dir)
-    return monthly_composites(tables["satellite_metadata"], tables.spread("scene_files"))
+    return monthly_composites(tables["satellite_metadata"], tables.spread("scene_files"), decoder)
 
 
-def low_vigour_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_vigour_patches(
+    spark: SparkSession, data_dir: str, decoder: Decoder = read_bands
+) -> DataFrame:
     """Where in each image the crop does clearly worse than in the rest of it."""
-    return find_weak_patches(Folder(spark, data_dir).spread("scene_files"))
+    return find_weak_patches(Folder(spark, data_dir).spread("scene_files"), decoder=decoder)
 
 
-def _all_pixels(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    images = tiff_files(Folder(spark, data_dir).spread("scene_files"))
-    return pixels(band_blocks(images)).select("path", "pixel_row", "pixel_col", *values)
+def _all_pixels(tables: Folder, decoder: Decoder, *values: str) -> DataFrame:
+    blocks = band_blocks(image_files(tables.spread("scene_files"), decoder), decoder)
+    return pixels(blocks).select("path", "pixel_row", "pixel_col", *values)
 
 
-def _trace_patches(margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_classes(red: np.ndarray, infrared: np.ndarray) -> np.ndarray:
+    ndvi, limits = band_index("ndvi", red, infrared), list(VIGOUR_CLASSES.values())
+    return np.bincount(np.digitize(ndvi[np.isfinite(ndvi)], limits), minlength=len(limits) + 1)
+
+
+def _trace_patches(
+    margin: float, decoder: Decoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {}
         for row, content in enumerate(batch["content"]):
-            if (bands := read_bands(content.as_py())) is not None:
+            if (bands := decoder(content.as_py())) is not None:
                 ndvi, weak = _weak_pixels(*bands, margin)
                 if weak.any():
                     found[row] = _patches(ndvi, weak)
@@ -139,7 +163,7 @@ def _trace_patches(margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _weak_pixels(red: np.ndarray, infrared: np.ndarray, margin: float) -> tuple[np.ndarray, ...]:
     """An image's NDVI, and where it is more than ``margin`` below the mean of its finite values."""
     with np.errstate(all="ignore"):
-        ndvi = ((infrared - red) / (infrared + red)).astype(np.float64)
+        ndvi = band_index("ndvi", red, infrared)
         finite = np.isfinite(ndvi)
         return ndvi, finite & (ndvi[finite].sum() / finite.sum() - ndvi > margin)
 

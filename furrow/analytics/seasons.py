@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.analytics.fieldwork import field_season_crops
 from furrow.analytics.soil import topsoil_summary
-from furrow.analytics.vegetation import field_ndvi_series
+from furrow.analytics.vegetation import ndvi_series, season_scenes
 from furrow.analytics.weather import LOCATION, daily_weather
 from furrow.operators.joins import lookup
 from furrow.sources.folder import Folder
@@ -59,11 +59,12 @@ def summarise_season(
 
 def field_season_summary(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
     """The season of every registered field at a glance, from all sources of the warehouse."""
+    tables = Folder(spark, data_dir)
     return summarise_season(
-        Folder(spark, data_dir)["farm_fields"],
+        tables["farm_fields"],
         field_season_crops(spark, data_dir),
         topsoil_summary(spark, data_dir),
         daily_weather(spark, data_dir),
-        field_ndvi_series(spark, data_dir),
+        ndvi_series(season_scenes(tables, season)),
         season,
     )

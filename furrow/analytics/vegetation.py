@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from furrow.analytics.fieldwork import derive_season_crops
 from furrow.functions.indices import is_finite
-from furrow.operators.joins import lookup
+from furrow.operators.joins import lookup, with_keys
 from furrow.operators.medians import exact_medians
+from furrow.operators.rasters import Decoder, image_statistics, summarise_images
 from furrow.operators.scenes import INTERVAL, dated_scenes, is_ok, match_files, measure_files
+from furrow.schemas import IMAGE_STATISTICS
 from furrow.session import materialize
 from furrow.sources.folder import Folder
+from furrow.sources.tiff import read_bands
 
 # Histogram buckets per unit of NDVI, in the search for a median.
 MEDIAN_BUCKETS = 4096
@@ -21,6 +24,16 @@ def measured_scenes(tables: Folder) -> DataFrame:
     return match_files(tables["satellite_metadata"], described).where(is_ok())
 
 
+def season_scenes(tables: Folder, season: int, decoder: Decoder = read_bands) -> DataFrame:
+    """The `measured_scenes` whose interval ends in one year. Only their images are decoded."""
+    dated = dated_scenes(tables["satellite_metadata"], tables["scene_files"])
+    scenes = dated.where(F.year("interval_to") == season).withColumnRenamed("image_path", "path")
+    scenes = materialize(scenes)
+    images = with_keys(tables.spread("scene_files"), scenes.select("path"))
+    measured = summarise_images(images, image_statistics, IMAGE_STATISTICS, decoder)
+    return scenes.join(measured.where("is_image"), "path")
+
+
 def ndvi_series(scenes: DataFrame) -> DataFrame:
     """One NDVI per field and date, from the scene with the most samples, and how it developed.
 

@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from furrow.catalog import QUERIES
 from furrow.plans.daily import reconcile, run_day
+from furrow.plans.repair import repair_day
 from furrow.plans.satellite import land_catalogue, run_satellite
-from furrow.plans.scene_download import download_scenes
+from furrow.plans.scene_download import run_imagery
 from furrow.plans.warehouse import build_warehouse, check_warehouse
 from furrow.sources.database import Database
-from furrow.sources.folder import Folder
-from furrow.sources.imagery import HttpImagery
-from furrow.sources.services import HttpService, RecordedService
+from furrow.sources.folder import Folder, Source
+from furrow.sources.http import HttpClient
+from furrow.sources.imagery import HttpImagery, RecordedImagery
+from furrow.sources.services import HttpService, RecordedService, Service
+from furrow.sources.stored import StoredTable
+from furrow.sources.tiff import read_bands
 from furrow.streaming.conditions import DailyWeather, FrostEvents, LatestSoilClimate
 from furrow.streaming.payloads import FeedPairing, HourlyFlattening, RawPromotion
 from furrow.streaming.scenes import SceneMeasurement
@@ -57,23 +62,39 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--staging-database", type=Path, help="a connection file")
         return options
 
-    daily = add("daily", _daily, uses_zones=True)
-    daily.add_argument("--date", type=date.fromisoformat, required=True)
-    source = daily.add_mutually_exclusive_group(required=True)
-    source.add_argument("--source-folder", help="a folder of source tables")
-    source.add_argument("--source-database", type=Path, help="a connection file")
-    service = daily.add_mutually_exclusive_group(required=True)
-    service.add_argument("--recorded", help="a folder that holds api_responses.parquet")
-    service.add_argument("--services", type=Path, help="a file of addresses and the access key")
+    def add_call_options(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--concurrency", type=int, default=8, help="calls at the same time")
+        options.add_argument("--backoff", type=float, default=1.0, help="first pause, in seconds")
+
+    daily, repair = add("daily", _daily, uses_zones=True), add("repair", _repair, uses_zones=True)
+    for day in (daily, repair):
+        day.add_argument("--date", type=date.fromisoformat, required=True)
+        source = day.add_mutually_exclusive_group(required=True)
+        source.add_argument("--source-folder", help="a folder of source tables")
+        source.add_argument("--source-database", type=Path, help="a connection file")
+        service = day.add_mutually_exclusive_group(required=True)
+        service.add_argument("--recorded", help="a folder that holds api_responses.parquet")
+        service.add_argument("--services", type=Path, help="a file of addresses and the access key")
+        add_call_options(day)
     daily.add_argument("--attempts", type=int, default=1, help="tries per service call")
     daily.add_argument("--strict", action="store_true", help="stop on a bad name or payload")
 
     satellite = add("satellite", _satellite, uses_zones=True)
-    satellite.add_argument("--time", type=datetime.fromisoformat, required=True, help="in UTC")
     satellite.add_argument("--files", required=True, help="what the scenes' paths are relative to")
     satellite.add_argument("--branch", default="", help="the only path to search for landed files")
     satellite.add_argument("--catalogue", help="land the scenes listed in this Parquet table first")
-    satellite.add_argument("--imagery", type=Path, help="download first; a file of url and token")
+
+    imagery = add("imagery", _imagery, uses_zones=True)
+    imagery.add_argument("--files", required=True, help="the folder in which images land")
+    service = imagery.add_mutually_exclusive_group(required=True)
+    service.add_argument("--recorded", help="a folder that holds imagery_responses.parquet")
+    service.add_argument("--service", type=Path, help="a file of url and token")
+    add_call_options(imagery)
+    for scenes in (satellite, imagery):
+        scenes.add_argument("--time", type=datetime.fromisoformat, required=True, help="in UTC")
+        scenes.add_argument(
+            "--decoder", type=resolve_name, default=read_bands, metavar="MODULE:FUNCTION"
+        )
 
     warehouse = add("warehouse", _warehouse, uses_zones=True)
     warehouse.add_argument("--models", required=True, help="the folder that holds the models")
@@ -88,6 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     tidy = add("tidy", _tidy, uses_zones=True)
     tidy.add_argument("--compact", nargs="+", default=[], metavar="ZONE/TABLE")
 
+    tidy_stream = add("tidy-stream", _tidy_stream)
+    tidy_stream.add_argument("name", choices=STREAM_JOBS)
+    tidy_stream.add_argument("--folder", required=True, help="holds the job's tables and progress")
+
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of source tables")
@@ -100,15 +125,14 @@ def _parser() -> argparse.ArgumentParser:
 def _daily(options: argparse.Namespace) -> None:
     """Run or resume one day, from the sources to staging."""
     zones = _zones(options)
-    if options.source_folder:
-        source = Folder(zones.spark, options.source_folder)
-    else:
-        source = _database(options.source_database)
-    if options.recorded:
-        service = RecordedService(Folder(zones.spark, options.recorded)["api_responses"])
-    else:
-        service = HttpService(**_settings(options.services))
-    run_day(source, service, zones, options.date, options.attempts, options.strict)
+    run_day(*_inputs(options), zones, options.date, options.attempts, options.strict)
+    reconcile(zones).show()
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Repeat the failed calls of a day, and load what later days have shut out of it."""
+    zones = _zones(options)
+    repair_day(*_inputs(options), zones, options.date)
     reconcile(zones).show()
 
 
@@ -117,11 +141,21 @@ def _satellite(options: argparse.Namespace) -> None:
     zones = _zones(options)
     if options.catalogue:
         land_catalogue(zones.spark.read.parquet(options.catalogue), zones, options.time)
-    if options.imagery:
-        imagery = HttpImagery(**_settings(options.imagery))
-        fields = zones.exploration["farm_fields"].read()
-        download_scenes(fields, imagery, zones, options.files, options.time.date())
-    print(f"{run_satellite(zones, options.files, options.time, options.branch)} scenes measured")
+    measured = run_satellite(zones, options.files, options.time, options.branch, options.decoder)
+    print(f"{measured} scenes measured")
+
+
+def _imagery(options: argparse.Namespace) -> None:
+    """Fetch the last week's image of every field, and carry its statistics to staging."""
+    zones = _zones(options)
+    if options.recorded:
+        imagery = RecordedImagery(Folder(zones.spark, options.recorded)["imagery_responses"])
+    else:
+        client = _paced(HttpImagery.client, options)
+        imagery = HttpImagery(**_settings(options.service), client=client)
+    fields = zones.exploration["farm_fields"].read()
+    staged = run_imagery(fields, imagery, zones, options.files, options.time, options.decoder)
+    print(f"{staged} scenes staged")
 
 
 def _warehouse(options: argparse.Namespace) -> int:
@@ -141,8 +175,17 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _tidy(options: argparse.Namespace) -> None:
     """Compact the given tables, then list the folders that are no longer read. Deletes nothing."""
-    tables = _zones(options).stored_tables()
-    for name in options.compact:
+    _tidy_tables(_zones(options).stored_tables(), options.compact)
+
+
+def _tidy_stream(options: argparse.Namespace) -> None:
+    """Compact all tables of a stopped stream, then list the folders that are no longer read."""
+    tables = STREAM_JOBS[options.name](_spark(), options.folder).stored_tables()
+    _tidy_tables(tables, list(tables))
+
+
+def _tidy_tables(tables: dict[str, StoredTable], compact: Sequence[str]) -> None:
+    for name in compact:
         tables[name].compact()
     for table in tables.values():
         for folder in table.unused_folders():
@@ -175,6 +218,21 @@ def _zones(options: argparse.Namespace) -> Zones:
     return zones
 
 
+def _inputs(options: argparse.Namespace) -> tuple[Source, Service]:
+    if options.source_folder:
+        source = Folder(_spark(), options.source_folder)
+    else:
+        source = _database(options.source_database)
+    if options.recorded:
+        return source, RecordedService(Folder(_spark(), options.recorded)["api_responses"])
+    client = _paced(HttpService.client, options)
+    return source, HttpService(**_settings(options.services), client=client)
+
+
+def _paced(client: HttpClient, options: argparse.Namespace) -> HttpClient:
+    return replace(client, concurrency=options.concurrency, backoff=options.backoff)
+
+
 def _database(file: Path) -> Database:
     properties = _settings(file)
     return Database(_spark(), properties.pop("url"), properties.pop("schema"), properties)

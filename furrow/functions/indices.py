@@ -1,5 +1,6 @@
 """Vegetation indices of a pixel, in single precision with IEEE division."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def wdrvi(red: Column, infrared: Column) -> Column:
 INDICES = {"ndvi": ndvi, "savi": savi, "wdrvi": wdrvi}
 
 
+def band_index(name: str, red: np.ndarray, infrared: np.ndarray) -> np.ndarray:
+    """One of the `INDICES` for whole float32 bands inside a task, widened to double afterwards."""
+    with np.errstate(all="ignore"):
+        if name == "wdrvi":
+            infrared = INFRARED_WEIGHT * infrared
+        above, below = infrared - red, infrared + red
+        if name == "savi":
+            above, below = above * (1 + SOIL_BRIGHTNESS), below + SOIL_BRIGHTNESS
+        return (above / below).astype(np.float64)
+
+
 def is_finite(value: Column) -> Column:
     """Whether a number is neither NaN nor infinite. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")

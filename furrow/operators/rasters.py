@@ -1,24 +1,29 @@
 """From image files to pixel rows and per-image statistics.
 
-Python only unpacks the bands. Indices and aggregates are computed in the JVM in the same stage, so
-pixels are reduced before anything is shuffled.
+An image is summarised where it is decoded. Only the queries that are about single pixels turn them
+into rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from furrow.functions.indices import INDICES
-from furrow.schemas import ddl
+from furrow.functions.indices import INDICES, band_index
+from furrow.schemas import Schema, ddl
 from furrow.sources.tiff import read_bands
 
 # Turns a file's bytes into a float32 array of shape (2, height, width), or None if it cannot.
 Decoder = Callable[[bytes], np.ndarray | None]
 
+# Turns the red and the near-infrared band of an image into a few numbers.
+Summary = Callable[[np.ndarray, np.ndarray], Sequence]
+
 BLOCK_PIXELS = 1 << 16
 
 _BLOCKS = {
@@ -28,7 +33,6 @@ _BLOCKS = {
     "red": "array<float>",
     "infrared": "array<float>",
 }
-_STATISTICS = {"min": F.min, "max": F.max, "mean": F.avg, "stdev": F.stddev_pop}
 
 
 def band_blocks(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
@@ -40,11 +44,10 @@ def band_blocks(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
     return files.mapInArrow(partial(_decode, decoder), ddl(kept | _BLOCKS))
 
 
-def pixels(blocks: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+def pixels(blocks: DataFrame) -> DataFrame:
     """One row per pixel, with its position, its bands ``b4`` and ``b8``, and the three indices."""
     kept = [name for name in blocks.columns if name not in ("first_pixel", "red", "infrared")]
-    explode = F.posexplode_outer if keep_unreadable else F.posexplode
-    pairs = explode(F.arrays_zip("red", "infrared")).alias("offset", "pixel")
+    pairs = F.posexplode(F.arrays_zip("red", "infrared")).alias("offset", "pixel")
     position = F.col("first_pixel") + F.col("offset")
     red, infrared = F.col("pixel.red"), F.col("pixel.infrared")
     return blocks.select(*kept, "first_pixel", pairs).select(
@@ -57,22 +60,42 @@ def pixels(blocks: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     )
 
 
-def image_statistics() -> list[Column]:
-    """Aggregates over an image's `pixels`: four statistics per index, and two counts.
+def summarise_images(
+    files: DataFrame, summary: Summary, columns: Schema, decoder: Decoder = read_bands
+) -> DataFrame:
+    """Replace each file's ``content`` by ``is_image`` and, if it is one, its summary."""
+    kept = {name: kind for name, kind in files.dtypes if name != "content"}
+    added = {"is_image": "boolean"} | columns
+    fields = to_arrow_schema(StructType.fromDDL(ddl(added)))
+
+    def describe(content: pa.BinaryScalar) -> dict:
+        bands = decoder(content.as_py()) if content.is_valid else None
+        return dict(zip(added, [False] if bands is None else [True, *summary(*bands)]))
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            described = pa.RecordBatch.from_pylist(list(map(describe, batch["content"])), fields)
+            arrays = batch.drop_columns("content").columns + described.columns
+            yield pa.record_batch(arrays, [*kept, *added])
+
+    return files.mapInArrow(describe_all, ddl(kept | added))
+
+
+def image_statistics(red: np.ndarray, infrared: np.ndarray) -> list:
+    """Least, greatest, mean and deviation of each index, then the samples with and without data.
 
     NaN is skipped and infinities are not. An index with no value has NaN statistics. The counts
     cover both bands, so they add up to twice the number of pixels.
     """
     statistics = []
-    for index in INDICES:
-        value = F.when(~F.isnan(index), F.col(index).cast("double"))
-        statistics += [
-            F.coalesce(aggregate(value), F.lit(float("nan"))).alias(f"indices_{index}_{name}")
-            for name, aggregate in _STATISTICS.items()
-        ]
-    no_data = F.count_if(F.isnan("b4")) + F.count_if(F.isnan("b8"))
-    samples = 2 * F.count("b4") - no_data
-    return [*statistics, samples.alias("sample_count"), no_data.alias("no_data_count")]
+    for name in INDICES:
+        values = band_index(name, red, infrared)
+        values = values[~np.isnan(values)]
+        with np.errstate(all="ignore"):
+            measures = (values.min, values.max, values.mean, values.std)
+            statistics += [measure() if len(values) else np.nan for measure in measures]
+    no_data = np.count_nonzero(np.isnan(red)) + np.count_nonzero(np.isnan(infrared))
+    return [*statistics, 2 * red.size - no_data, no_data]
 
 
 def _decode(decoder: Decoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ Each file is reduced to a short description where it is read, however many scene
 those descriptions are joined with the catalogue; image bytes are not shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from furrow.functions.documents import parse_document, read_path
 from furrow.functions.times import parse_wall_clock
 from furrow.operators.joins import lookup
-from furrow.operators.rasters import Decoder, band_blocks, image_statistics, pixels
+from furrow.operators.rasters import Decoder, Summary, image_statistics, summarise_images
 from furrow.operators.rows import computed_once
-from furrow.schemas import IMAGE_STATISTICS
+from furrow.schemas import IMAGE_STATISTICS, Schema
+from furrow.sources.files import FileTable
 from furrow.sources.tiff import read_bands
 
 # Where a sidecar records the interval that its image was requested for.
 TIME_RANGE = ".request.payload.input.data[0].dataFilter.timeRange"
 
-# Two eight-byte hashes for each of this many scenes make a broadcast of 32 MB.
-MAX_BROADCAST_SCENES = 2_000_000
-
 INTERVAL = ["interval_from", "interval_to"]
 
 
@@ -45,26 +43,39 @@ def dated_scenes(catalogue: DataFrame, files: DataFrame) -> DataFrame:
     return catalogue.join(intervals, "response_meta_path")
 
 
+def describe_files(
+    files: DataFrame,
+    summary: Summary,
+    columns: Schema,
+    keys: Sequence[str] = ("path",),
+    decoder: Decoder = read_bands,
+) -> DataFrame:
+    """Per file: its ``keys``, a sidecar's interval, ``is_image`` and an image's summary."""
+    not_a_sidecar = F.when(F.col("interval_to").isNull(), F.col("content")).alias("content")
+    dated = with_interval(files).select(*keys, *INTERVAL, not_a_sidecar)
+    return summarise_images(dated, summary, columns, decoder)
+
+
 def inspect_files(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
-    """Per ``path``: its interval if the file is a sidecar, and whether it is a readable image."""
-    first_blocks = _blocks(files, ["path"], decoder).where(F.col("first_pixel") == 0)
-    return first_blocks.select("path", *INTERVAL, "is_image")
+    """`describe_files` without any summary."""
+    return describe_files(files, lambda red, infrared: (), {}, decoder=decoder)
 
 
 def measure_files(
     files: DataFrame, keys: Sequence[str] = ("path",), decoder: Decoder = read_bands
 ) -> DataFrame:
-    """As `inspect_files`, with each image's index statistics. ``keys`` tell the files apart."""
-    values = pixels(_blocks(files, keys, decoder), keep_unreadable=True)
-    return values.groupBy(*keys, *INTERVAL, "is_image").agg(*image_statistics())
+    """`describe_files` with each image's index statistics."""
+    return describe_files(files, image_statistics, IMAGE_STATISTICS, keys, decoder)
 
 
-def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
-    """Give each scene its ``status``, its sidecar's interval and any statistics of its image.
+def match_files(
+    catalogue: DataFrame, described: DataFrame, summary: Iterable[str] = tuple(IMAGE_STATISTICS)
+) -> DataFrame:
+    """Give each scene its ``status``, its sidecar's interval and any ``summary`` of its image.
 
     The status is ``ok``, or names what is missing or, failing that, what is unreadable. Paths must
-    match exactly. ``described`` comes from `inspect_files` or `measure_files`. Both paths of a
-    scene are looked up in one join, so that the files are read once.
+    match exactly. ``described`` comes from `describe_files`. Both paths of a scene are looked up in
+    one join, so that the files are read once.
     """
     paths = F.posexplode(F.array("image_path", "response_meta_path")).alias("role", "path")
     found = lookup(catalogue.select("*", paths), described, ["path"])
@@ -72,7 +83,7 @@ def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
     def taken(role: int, value: Column) -> Column:
         return F.max(F.when(F.col("role") == role, value))
 
-    statistics = [name for name in IMAGE_STATISTICS if name in described.columns]
+    statistics = [name for name in summary if name in described.columns]
     scenes = found.groupBy(*catalogue.columns).agg(
         taken(0, F.col("is_image")).alias("is_image"),
         taken(1, F.col("is_image").isNotNull()).alias("has_sidecar"),
@@ -91,27 +102,18 @@ def match_files(catalogue: DataFrame, described: DataFrame) -> DataFrame:
     return scenes.select(*catalogue.columns, status.alias("status"), *INTERVAL, *statistics)
 
 
-def files_needed_by(
-    catalogue: DataFrame, files: DataFrame, max_scenes: int = MAX_BROADCAST_SCENES
-) -> DataFrame:
-    """Leave out files that no scene names, so that an increment does not decode the history.
+def paths_of(catalogue: DataFrame) -> DataFrame:
+    """Each ``path`` that some scene names as its image or sidecar."""
+    paths = catalogue.select(F.explode(F.array("image_path", "response_meta_path")).alias("path"))
+    return paths.dropna().distinct()
 
-    The test is a broadcast of the paths' hashes. A catalogue too large for that is a rebuild,
-    which needs most files anyway, and gets all of them rather than a shuffle of their bytes.
-    """
-    if catalogue.count() > max_scenes:
-        return files
-    hashes = F.explode(F.array(F.xxhash64("image_path"), F.xxhash64("response_meta_path")))
-    needed = F.broadcast(catalogue.select(hashes.alias("path_hash")))
-    return files.join(needed, F.xxhash64("path") == F.col("path_hash"), "left_semi")
+
+def files_at(paths: DataFrame, files: DataFrame) -> DataFrame:
+    """Just the files at some paths, however many. They are chosen before any content is read."""
+    table = FileTable(files)
+    return table.read(table.listing().join(paths, "path", "left_semi"))
 
 
 def is_ok() -> Column:
     """Whether `match_files` found both of a scene's files readable."""
     return F.col("status") == "ok"
-
-
-def _blocks(files: DataFrame, keys: Sequence[str], decoder: Decoder) -> DataFrame:
-    not_a_sidecar = F.when(F.col("interval_to").isNull(), F.col("content")).alias("content")
-    blocks = band_blocks(with_interval(files).select(*keys, *INTERVAL, not_a_sidecar), decoder)
-    return blocks.withColumn("is_image", F.col("height").isNotNull())

@@ -11,8 +11,8 @@ from furrow.operators.joins import absent_from, with_keys
 from furrow.operators.loads import insert_if_absent
 from furrow.operators.rasters import Decoder
 from furrow.operators.rows import arrival_batches, created_after, latest_per_key
-from furrow.operators.scenes import files_needed_by, is_ok, match_files, measure_files
-from furrow.session import cached, materialize, scratch_folder
+from furrow.operators.scenes import files_at, is_ok, match_files, measure_files, paths_of
+from furrow.session import cached, scratch_tables
 from furrow.sources.files import FileSource, FileTable, FileTree
 from furrow.sources.folder import Folder
 from furrow.sources.tiff import read_bands
@@ -60,25 +60,24 @@ def promote_files(files: FileSource, zones: Zones) -> int:
     """
     store = zones.raw["scene_files"]
     origin = F.struct(F.col("path").alias("source_path"), "modified_on")
-    offered = files.listing().groupBy(raw_zone_path(F.col("path")).alias("path"))
-    offered = offered.agg(F.min(origin).alias("offer"))
-    held = _current(store.read().drop("content"))
+    offers = files.listing().groupBy(raw_zone_path(F.col("path")).alias("path"))
     is_changed = F.col("offer.modified_on") != F.col("modified_on")
     wins = (
         F.col("version").isNull()
         | (F.col("offer.source_path") < F.col("source_path"))
         | ((F.col("offer.source_path") == F.col("source_path")) & is_changed)
     )
-    chosen = offered.join(held, "path", "left").where(wins)
-    wanted = chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on")
     placement = {
         "source_path": F.col("path"),
         "path": raw_zone_path(F.col("path")),
         "version": F.lit((store.latest("version") or 0) + 1),
     }
-    with scratch_folder(zones.spark, "file-promotion") as folder:
-        copies = files.read(materialize(wanted, f"{folder}/wanted"))
-        return store.append(copies.withColumns(placement))
+    with scratch_tables(zones.spark, "file-promotion") as keep:
+        offered = keep(offers.agg(F.min(origin).alias("offer")))
+        held = _current(store.read().drop("content").join(offered, "path", "left_semi"))
+        chosen = offered.join(held, "path", "left").where(wins)
+        wanted = keep(chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on"))
+        return store.append(files.read(wanted).withColumns(placement))
 
 
 def promoted_files(zones: Zones) -> DataFrame:
@@ -87,16 +86,25 @@ def promoted_files(zones: Zones) -> DataFrame:
     return with_keys(versions, _current(versions.select("path", "version")))
 
 
-def measure_promoted_files(zones: Zones, decoder: Decoder = read_bands) -> DataFrame:
-    """Measure the files promoted since the last time, and return the measurements of all.
+def measure_promoted_scenes(zones: Zones, run_time: datetime, decoder: Decoder = read_bands) -> int:
+    """Store statistics for the promoted scenes that have none, and return how many.
 
-    Every stored file is thus decoded once, however long its scene has to wait for the rest.
+    Only the files promoted since the last time are decoded, however long a scene has to wait for
+    the rest. Scenes whose files are missing or bad are listed in ``waiting_scenes``.
     """
     measured = zones.raw["measured_files"]
     is_new = F.col("version") > (measured.latest("version") or 0)
     new_files = zones.raw["scene_files"].read().where(is_new)
     measured.append(measure_files(new_files, ["path", "version"], decoder))
-    return _current(measured.read())
+
+    catalogue = zones.exploration["satellite_metadata"].read()
+    indices = zones.exploration["vegetation_indices"].read()
+    with scratch_tables(zones.spark, "open-scenes") as keep:
+        unmeasured = keep(absent_from(catalogue, indices, ["sat_metadata_id"]))
+        described = _current(measured.read().join(paths_of(unmeasured), "path", "left_semi"))
+        scenes = keep(match_files(unmeasured, described))
+        zones.audit["waiting_scenes"].replace(scenes.where(~is_ok()))
+        return _store_indices(scenes, zones, run_time)
 
 
 def load_vegetation_indices(
@@ -113,7 +121,7 @@ def load_vegetation_indices(
     """
     mark = zones.exploration["vegetation_indices"].latest("created_on")
     new = catalogue if mark is None else created_after(catalogue, mark)
-    measured = measure_files(files_needed_by(new, files), decoder=decoder)
+    measured = measure_files(files_at(paths_of(new), files), decoder=decoder)
     with cached(match_files(new, measured)) as scenes:
         insert_if_absent(scenes.where(~is_ok()), zones.audit["skipped_scenes"], ["sat_metadata_id"])
         return _store_indices(scenes, zones, run_time)
@@ -134,14 +142,7 @@ def run_satellite(
     """
     promote_files(FileTree(zones.spark, files_root, branch), zones)
     promote_catalogue(zones)
-    unmeasured = absent_from(
-        zones.exploration["satellite_metadata"].read(),
-        zones.exploration["vegetation_indices"].read(),
-        ["sat_metadata_id"],
-    )
-    with cached(match_files(unmeasured, measure_promoted_files(zones, decoder))) as scenes:
-        zones.audit["waiting_scenes"].replace(scenes.where(~is_ok()))
-        return _store_indices(scenes, zones, run_time)
+    return measure_promoted_scenes(zones, run_time, decoder)
 
 
 def scene_catalogue_promotion(

@@ -1,5 +1,6 @@
-"""Fetch an image of every field and land it with a sidecar and a catalogue row."""
+"""Fetch an image of every field, land it with a sidecar and a catalogue row, and carry it on."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,18 +9,25 @@ from pyspark.sql import functions as F
 from furrow.functions.geometry import bounding_box, parse_rings
 from furrow.functions.times import instant
 from furrow.operators.joins import absent_from
-from furrow.operators.loads import insert_if_absent
-from furrow.operators.rasters import band_blocks
-from furrow.plans.ingest import landing_id
-from furrow.session import materialize, scratch_folder, work_folder
+from furrow.operators.loads import append_newer
+from furrow.operators.rasters import Decoder, summarise_images
+from furrow.operators.rows import union_all
+from furrow.plans.ingest import keep_failures, landing_id
+from furrow.plans.satellite import measure_promoted_scenes, promote_catalogue, promote_files
+from furrow.session import materialize, scratch_folder, transit_folder, work_folder
+from furrow.sources import hadoop
 from furrow.sources.files import FileTree
 from furrow.sources.folder import Folder
-from furrow.sources.imagery import ArchivedImagery, Imagery
+from furrow.sources.imagery import Imagery, RecordedImagery
+from furrow.sources.tiff import read_bands
 from furrow.zones import Zones
 
 FEED_NAME = "scenes"
 INTERVAL_DAYS = 7
 
+# The runs whose intervals the recorded replies cover.
+RECORDED_RUNS = (datetime(2025, 7, 4, 2), datetime(2025, 7, 10, 4, 30))
+
 
 def plan_scene_requests(fields: DataFrame, run_date: date, days: int = INTERVAL_DAYS) -> DataFrame:
     """One request per field for the ``days`` before ``run_date``, with the paths it will land at.
@@ -42,8 +50,8 @@ def plan_scene_requests(fields: DataFrame, run_date: date, days: int = INTERVAL_
         "field_id",
         F.concat(folder, F.lit("/bands.tiff")).alias("image_path"),
         F.concat(folder, F.lit("/meta.json")).alias("response_meta_path"),
-        instant(start).alias("interval_from"),
-        instant(end).alias("interval_to"),
+        F.lit(start.date()).alias("date_from"),
+        F.lit(end.date()).alias("date_to"),
         F.when(F.col("box").isNotNull(), F.to_json(request)).alias("request"),
     )
 
@@ -55,67 +63,117 @@ def download_scenes(
     files_root: str,
     run_date: date,
     days: int = INTERVAL_DAYS,
+    attempts: int = 2,
+    decoder: Decoder = read_bands,
+    journal: str | None = None,
 ) -> int:
     """Land a scene per field below ``files_root``, ready for `run_satellite`; return how many.
 
-    Files are written before their catalogue rows, and only readable images are landed. Failures
-    go to ``failed_calls``. Repeating a date asks only for the fields that have no scene for it.
+    Files are written before their catalogue rows, and only images that ``decoder`` can read are
+    landed. Requests that fail in all ``attempts`` go to ``failed_calls``. Repeating a date asks
+    only for the fields that have no scene for it, nor a reply in the folder ``journal``.
     """
     landing = zones.landing["satellite_metadata"]
     known = landing.read().unionByName(zones.raw["satellite_metadata"].read())
-    requests = absent_from(plan_scene_requests(fields, run_date, days), known, ["sat_metadata_id"])
-    has_boundary = F.col("request").isNotNull()
-    called = imagery.render(requests.where(has_boundary))
-    called = called.unionByName(requests.where(~has_boundary), allowMissingColumns=True)
+    known = known.where(F.col("created_on") == instant(run_date))
+    planned = absent_from(plan_scene_requests(fields, run_date, days), known, ["sat_metadata_id"])
+    has_failed = F.col("reason").isNotNull()
+
     with scratch_folder(zones.spark, "scene-calls") as folder:
-        replies = materialize(called, f"{folder}/replies")
-        failures = materialize(_failures(replies, run_date), f"{folder}/failures")
-        insert_if_absent(failures, zones.audit["failed_calls"], ["feed", "source_id", "run_date"])
-        scenes = replies.join(failures, F.col("field_id") == F.col("source_id"), "left_anti")
-        FileTree(zones.spark, files_root).write(_files(scenes))
-        return landing.append(scenes.withColumn("created_on", instant(run_date)))
+        planned = materialize(planned, f"{folder}/requests")
+        requests, settled = planned.dropna(subset="request"), []
+        for attempt in range(1, attempts + 1):
+            replies = imagery.render(requests, attempt, f"{journal or folder}/{attempt}")
+            outcomes = materialize(_judge(replies, attempt, decoder), f"{folder}/attempt-{attempt}")
+            settled.append(outcomes.where(~has_failed) if attempt < attempts else outcomes)
+            requests = outcomes.where(has_failed).select(*planned.columns)
+
+        called, uncalled = union_all(settled), planned.where(F.col("request").isNull())
+        uncalled = uncalled.withColumns({"reason": F.lit("bad_boundary"), "attempt": F.lit(0)})
+        everything = called.unionByName(uncalled, allowMissingColumns=True)
+        identity = {"feed": F.lit(FEED_NAME), "source_id": F.col("field_id")}
+        keep_failures(everything.withColumns(identity), zones, run_date)
+        FileTree(zones.spark, files_root).write(_files(called.where(~has_failed)))
+        return landing.append(called.where(~has_failed).withColumn("created_on", instant(run_date)))
+
+
+def run_imagery(
+    fields: DataFrame,
+    imagery: Imagery,
+    zones: Zones,
+    landing_folder: str,
+    run_time: datetime,
+    decoder: Decoder = read_bands,
+) -> int:
+    """Download, promote, measure and stage a scene per field, and return how many were staged.
+
+    Files land in a new folder below ``landing_folder``, which is removed once raw holds them, so a
+    run never lists or reads the scenes of other dates. After a stop, call this again: it also
+    promotes what the stopped run had landed, but leaves that run's folder for you to remove.
+    """
+    spark, run_date = zones.spark, run_time.date()
+    with transit_folder(spark, f"{landing_folder}/{run_date}") as root:
+        journal = zones.journal(run_date, FEED_NAME)
+        download_scenes(fields, imagery, zones, root, run_date, decoder=decoder, journal=journal)
+        for landed in hadoop.glob(spark, landing_folder, f"{run_date}-*"):
+            promote_files(FileTree(spark, landed), zones)
+        promote_catalogue(zones)
+    measure_promoted_scenes(zones, run_time, decoder)
+    table = "vegetation_indices"
+    return append_newer(zones.exploration[table], zones.staging[table]).rows
 
 
 def scene_download(
-    spark: SparkSession, data_dir: str, run_date: date = date(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RECORDED_RUNS[0].date(),
+    decoder: Decoder = read_bands,
 ) -> DataFrame:
-    """Rehearse a download against the scene archive, and tell for every field how it ended."""
-    tables, zones = Folder(spark, data_dir), Zones.fresh(spark)
-    imagery = ArchivedImagery(tables["satellite_metadata"], tables["scene_files"])
-    download_scenes(tables["farm_fields"], imagery, zones, work_folder(spark, "scenes"), run_date)
+    """Land the recorded imagery of one interval, and tell for every field how its request ended."""
+    tables, zones, root = Folder(spark, data_dir), Zones.fresh(spark), work_folder(spark, "scenes")
+    imagery = RecordedImagery(tables["imagery_responses"])
+    download_scenes(tables["farm_fields"], imagery, zones, root, run_date, decoder=decoder)
     landed = zones.landing["satellite_metadata"].read().withColumn("outcome", F.lit("landed"))
     failed = zones.audit["failed_calls"].read()
     failed = failed.select(F.col("source_id").alias("field_id"), F.col("reason").alias("outcome"))
     return failed.unionByName(landed, allowMissingColumns=True)
 
 
+def imagery_to_staging(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = RECORDED_RUNS,
+    decoder: Decoder = read_bands,
+) -> DataFrame:
+    """Carry the recorded imagery through new zones run by run, and return the staged statistics."""
+    tables, zones, root = Folder(spark, data_dir), Zones.fresh(spark), work_folder(spark, "scenes")
+    imagery = RecordedImagery(tables["imagery_responses"])
+    for run_time in run_times:
+        run_imagery(tables["farm_fields"], imagery, zones, root, run_time, decoder)
+    return zones.staging["vegetation_indices"].read().drop("sat_metadata_id")
+
+
 def _object(**members: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in members.items()))
 
 
-def _failures(replies: DataFrame, run_date: date) -> DataFrame:
-    checked = band_blocks(replies.select("field_id", "request", "status", "content"))
+def _judge(replies: DataFrame, attempt: int, decoder: Decoder) -> DataFrame:
+    """Add the ``reason`` why a reply cannot be landed, or null. Its bytes are now ``image``."""
+    copied = replies.withColumn("image", F.col("content"))
     reason = (
-        F.when(F.col("request").isNull(), "bad_boundary")
-        .when(F.col("status").isNull(), "no_reply")
+        F.when(F.col("status").isNull(), "no_reply")
         .when(F.col("status") >= 400, "http_error")
-        .otherwise("bad_image")
-    )
-    is_failure = F.col("height").isNull() | (F.col("status") >= 400)
-    return checked.where(is_failure).select(
-        F.lit(FEED_NAME).alias("feed"),
-        F.col("field_id").alias("source_id"),
-        F.lit(run_date).alias("run_date"),
-        reason.alias("reason"),
-        "status",
+        .when(~F.col("is_image"), "bad_image")
     )
+    checked = summarise_images(copied, lambda red, infrared: (), {}, decoder)
+    return checked.withColumns({"reason": reason, "attempt": F.lit(attempt)})
 
 
 def _files(scenes: DataFrame) -> DataFrame:
     """Each scene's image, and a sidecar that records the request it answers."""
     sidecar = F.concat(F.lit('{"request":{"payload":'), "request", F.lit("}}")).cast("binary")
     both = F.array(
-        _object(path=F.col("image_path"), content=F.col("content")),
+        _object(path=F.col("image_path"), content=F.col("image")),
         _object(path=F.col("response_meta_path"), content=sidecar),
     )
     return scenes.select(F.inline(both))

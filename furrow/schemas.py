@@ -123,6 +123,15 @@ RECORDED_REPLIES = {
     "body": "string",
 }
 
+RECORDED_IMAGERY = {
+    "response_id": "bigint",
+    "field_id": "bigint",
+    "date_from": "date",
+    "date_to": "date",
+    "status": "int",
+    "body": "binary",
+}
+
 SCENE_CATALOGUE = {
     "sat_metadata_id": "bigint",
     "field_id": "bigint",
@@ -144,6 +153,7 @@ SOURCE_TABLES = {
     "meteo_data": WEATHER_PAYLOADS,
     "agro_meteo_data": SOIL_CLIMATE_PAYLOADS,
     "api_responses": RECORDED_REPLIES,
+    "imagery_responses": RECORDED_IMAGERY,
     "satellite_metadata": SCENE_CATALOGUE,
     "scene_files": SCENE_FILES,
 }

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.times import instant
 from furrow.operators.joins import with_keys
 from furrow.schemas import ddl
 from furrow.session import literal_rows
@@ -53,8 +54,14 @@ class FileTable:
         return self.files.select("path", "modified_on")
 
     def read(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` to some rows of the listing."""
-        return with_keys(self.files, wanted.select("path"))
+        """Add ``content`` to some rows of the listing.
+
+        The span of their landing times is pushed into the scan, so an increment skips the history.
+        """
+        landed = F.col("modified_on")
+        first, last = wanted.agg(F.min(landed), F.max(landed)).first()
+        in_span = landed.between(instant(first), instant(last)) if first else F.lit(False)
+        return with_keys(self.files.where(in_span | landed.isNull()), wanted.select("path"))
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,23 @@
-"""The imagery service: live over HTTP, or answered from an archive of earlier scenes."""
+"""The imagery service: live over HTTP, or replayed from a recording."""
 
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_bulky
-from furrow.operators.rows import latest_per_key
-from furrow.operators.scenes import dated_scenes
+from furrow.operators.joins import with_keys
 from furrow.sources.http import HttpClient
 
 
 class Imagery(Protocol):
     """Renders the red and near-infrared bands of a field."""
 
-    def render(self, requests: DataFrame) -> DataFrame:
-        """Add ``status`` and the image's bytes as ``content`` to every request."""
+    def render(self, requests: DataFrame, attempt: int, journal: str) -> DataFrame:
+        """Add ``status`` and the reply's bytes as ``content``; both are null without a reply.
+
+        Replies that cannot be had again for free are kept in the folder ``journal``.
+        """
 
 
 @dataclass(frozen=True)
@@ -27,33 +28,26 @@ class HttpImagery:
     token: str = field(repr=False)
     client: HttpClient = HttpClient(timeout=120.0)
 
-    def render(self, requests: DataFrame) -> DataFrame:
-        """Call the service once per request."""
+    def render(self, requests: DataFrame, attempt: int, journal: str) -> DataFrame:
+        """Call the service once per request that the journal has no reply to."""
+        self.client.wait_before(attempt)
         headers = {"Authorization": f"Bearer {self.token}", "Content-Type": "application/json"}
-        replies = self.client.call(requests, F.lit(self.url), F.col("request"), headers)
+        replies = self.client.call(requests, F.lit(self.url), F.col("request"), headers, journal)
         return replies.withColumnRenamed("reply", "content")
 
 
 @dataclass(frozen=True)
-class ArchivedImagery:
-    """Serves images from an existing catalogue and its files, for rehearsals without a network."""
-
-    catalogue: DataFrame
-    files: DataFrame
-
-    def render(self, requests: DataFrame) -> DataFrame:
-        """Answer with the field's last image that ends within the interval, or with status 404."""
-        archived = dated_scenes(self.catalogue, self.files).select(
-            "field_id",
-            "sat_metadata_id",
-            F.col("interval_to").alias("taken_by"),
-            F.col("image_path").alias("path"),
-        )
-        asked = ["field_id", "interval_from", "interval_to"]
-        fitting = archived.join(requests.select(*asked), "field_id").where(
-            F.col("taken_by").between(F.col("interval_from"), F.col("interval_to"))
-        )
-        chosen = latest_per_key(fitting, asked, ["taken_by", "sat_metadata_id"])
-        images = join_bulky(chosen, self.files, ["path"]).select(*asked, "content")
-        status = F.when(F.col("content").isNull(), 404).otherwise(200)
-        return requests.join(images.hint("merge"), asked, "left").withColumn("status", status)
+class RecordedImagery:
+    """Replays a table of replies, in which those to one request stand in ``response_id`` order."""
+
+    replies: DataFrame
+
+    def render(self, requests: DataFrame, attempt: int, journal: str) -> DataFrame:
+        """Give every request the reply that its field got for exactly that interval and attempt."""
+        asked = ["field_id", "date_from", "date_to"]
+        turn = F.row_number().over(Window.partitionBy(*asked).orderBy("response_id"))
+        turns = self.replies.select("response_id", *asked, turn.alias("turn"))
+        chosen = turns.where(F.col("turn") == attempt).join(requests, asked, "left_semi")
+        replies = with_keys(self.replies, chosen.select("response_id"))
+        replies = replies.select(*asked, "status", F.col("body").alias("content"))
+        return requests.join(replies.hint("merge"), asked, "left")

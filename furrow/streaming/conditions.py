@@ -35,9 +35,8 @@ class DailyWeather(StreamJob):
 
     def readings(self) -> StoredTable:
         """Every reading that has arrived, with what ranks it among those of its hour."""
-        origin = {"meteo_landing_id": "bigint", "hour_index": "int", "weather_date": "date"}
-        by_month = Periods("weather_date", "month")
-        return self._table("readings", WEATHER.hourly_schema | origin, by_month)
+        schema = WEATHER.ranked_schema | {"weather_date": "date"}
+        return self._table("readings", schema, Periods("weather_date", "day"))
 
     def days(self) -> StoredTable:
         """The figures per location and day."""
@@ -57,7 +56,7 @@ class DailyWeather(StreamJob):
 
         def store(batch: DataFrame, label: str) -> None:
             with cached(batch):
-                readings.append(batch, label)
+                readings.append(batch.hint("rebalance", "weather_date"), label)
                 nearby = readings.read(readings.periods_of(batch))
                 touched = lookup(nearby, batch.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
                 upsert(summarise_days(newest_readings(touched)), self.days(), DAY_KEY)

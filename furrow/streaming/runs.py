@@ -5,12 +5,13 @@ State that would grow with the history is kept in the result tables, partitioned
 of in the state store.
 """
 
+import inspect
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, Self
+from typing import ClassVar, Self, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -83,6 +84,15 @@ class StreamJob(ABC):
     def start(self, *inputs: DataFrame) -> StreamingQuery:
         """Start the job on streams from any source that have the tables' schemas."""
 
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """The tables that the job's public methods offer, by the name of their folder."""
+        tables = [
+            method()
+            for name, method in inspect.getmembers(self, inspect.ismethod)
+            if not name.startswith("_") and get_type_hints(method).get("return") is StoredTable
+        ]
+        return {table.path.removeprefix(f"{self.folder}/"): table for table in tables}
+
     def _table(self, name: str, schema: Schema, periods: Periods | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, periods)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.operators.scenes import files_needed_by, is_ok, match_files, measure_files
+from furrow.operators.joins import absent_from, with_keys
+from furrow.operators.scenes import is_ok, match_files, measure_files, paths_of
 from furrow.schemas import FILE_MEASUREMENTS, SCENE_CATALOGUE, SCENE_STATISTICS
-from furrow.session import cached
+from furrow.session import cached, scratch_tables
 from furrow.sources.folder import Folder
 from furrow.sources.stored import StoredTable
 from furrow.streaming.runs import StreamJob
@@ -34,6 +35,10 @@ class SceneMeasurement(StreamJob):
         """The scenes that still lack a file."""
         return self._table("waiting_scenes", AUDIT["waiting_scenes"])
 
+    def waiting_files(self) -> StoredTable:
+        """The measurements of the files that the waiting scenes already have."""
+        return self._table("waiting_files", FILE_MEASUREMENTS)
+
     def skipped(self) -> StoredTable:
         """The scenes whose files have arrived but cannot be read."""
         return self._table("skipped_scenes", AUDIT["skipped_scenes"])
@@ -45,20 +50,30 @@ class SceneMeasurement(StreamJob):
             # Catalogue rows have no content and pass through, so that a batch is read only once.
             with cached(measure_files(batch, ["path", *SCENE_CATALOGUE])) as arrivals:
                 is_file = F.col("sat_metadata_id").isNull()
-                self.measured_files().append(arrivals.where(is_file), label)
-                self._complete(arrivals.where(~is_file).select(*SCENE_CATALOGUE), label)
+                measured = arrivals.where(is_file).select(*FILE_MEASUREMENTS)
+                self.measured_files().append(measured, label)
+                self._complete(arrivals.where(~is_file).select(*SCENE_CATALOGUE), measured, label)
 
         return self._start(catalogue.unionByName(files, allowMissingColumns=True), store)
 
-    def _complete(self, catalogued: DataFrame, label: str) -> None:
-        """Close the new and waiting scenes that have both files. The waiting list changes last."""
+    def _complete(self, catalogued: DataFrame, measured: DataFrame, label: str) -> None:
+        """Close the new and waiting scenes that have both files. The waiting lists change last.
+
+        The history is searched only if a new scene comes without its files.
+        """
         open_scenes = self.waiting().read().drop("status").unionByName(catalogued)
-        measured = files_needed_by(open_scenes, self.measured_files().read())
-        with cached(match_files(open_scenes, measured)) as scenes:
+        at_hand = self.waiting_files().read().unionByName(measured)
+        with scratch_tables(self.spark, "open-scenes") as keep:
+            unseen = keep(absent_from(paths_of(catalogued), at_hand, ["path"]))
+            if not unseen.isEmpty():
+                at_hand = at_hand.unionByName(keep(with_keys(self.measured_files().read(), unseen)))
+            scenes = keep(match_files(open_scenes, at_hand))
             is_waiting = F.col("status").startswith("missing")
             self.indices().append(scenes.where(is_ok()), label)
             self.skipped().append(scenes.where(~is_ok() & ~is_waiting), label)
             self.waiting().replace(scenes.where(is_waiting), label=label)
+            halves = at_hand.join(paths_of(scenes.where(is_waiting)), "path", "left_semi")
+            self.waiting_files().replace(halves, label=label)
 
 
 def stream_vegetation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

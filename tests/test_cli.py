@@ -23,14 +23,16 @@ def test_a_query_is_written_to_a_folder(spark, data_root, tmp_path):
     assert spark.read.parquet(output).where("is_valid").count() > 0
 
 
-def test_a_stream_resumes_with_the_files_that_are_new(spark, tmp_path):
+def test_a_stream_resumes_with_the_files_that_are_new_and_can_be_tidied(spark, tmp_path, capsys):
     folder = str(tmp_path / "job")
     for number in (1, 2):
         payloads = frame(spark, "meteo_data", [(number, 1, temperatures("2025-03-01", number))])
         payloads.write.mode("append").parquet(str(tmp_path / "meteo_data.parquet"))
         main(["stream", "hourly_weather", "--data", str(tmp_path), "--folder", folder])
+    main(["tidy-stream", "hourly_weather", "--folder", folder])
+    assert capsys.readouterr().out.count("/00000001.append.") == 2
     hours = HourlyFlattening(spark, folder).hours().read()
-    assert rows_of(hours, "air_temperature") == [(1,), (2,)]
+    assert rows_of(hours, "air_temperature") == [(1,), (2,)] and len(hours.inputFiles()) == 1
 
 
 def test_tidying_names_replaced_folders_and_leaves_them(spark, zones, tmp_path, capsys):

@@ -10,7 +10,7 @@ import pytest
 
 from furrow.analytics.pixels import find_weak_patches, low_vigour_patches, pixel_indices
 from furrow.operators.rasters import BLOCK_PIXELS, band_blocks, pixels
-from furrow.operators.scenes import files_needed_by, match_files, measure_files
+from furrow.operators.scenes import files_at, match_files, measure_files, paths_of
 from furrow.plans.satellite import (
     load_vegetation_indices,
     promote_catalogue,
@@ -18,20 +18,28 @@ from furrow.plans.satellite import (
     promoted_files,
     run_satellite,
 )
-from furrow.plans.scene_download import download_scenes, scene_download
+from furrow.plans.scene_download import (
+    download_scenes,
+    imagery_to_staging,
+    run_imagery,
+    scene_download,
+)
 from furrow.schemas import IMAGE_STATISTICS
 from furrow.sources.files import FileTable, FileTree
 from furrow.sources.folder import Folder
 from furrow.sources.http import HttpClient
-from furrow.sources.imagery import HttpImagery
+from furrow.sources.imagery import HttpImagery, RecordedImagery
 from furrow.sources.tiff import read_bands
 from tests.building import at, frame, image, ndvi_image, sidecar, tiff, write_tables
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.stopping import Stop, stopping_at
 
 CUBE = np.arange(3 * 5 * 4).reshape(3, 5, 4)
 GREEN, BARE = image((0.25, 0.75)), image((0.5, 0.5))
 
+FIELDS = [{"field_id": n, "field_polygon_wkt": "POLYGON((0 0,1 0,1 1,0 0))"} for n in range(1, 6)]
+WEEKS = [("2025-06-27", "2025-07-03"), ("2025-07-03", "2025-07-09")]
+
 
 @pytest.mark.parametrize(
     "kind, order, planar, strip_rows",
@@ -117,11 +125,13 @@ def test_the_status_of_a_scene(spark):
     assert rows_of(scenes, "sat_metadata_id", "status") == list(enumerate(expected.values()))
 
 
-def test_files_are_narrowed_down_only_for_a_small_catalogue(spark):
-    files = frame(spark, "scene_files", [("/a", b""), ("/b", b""), ("/c", b"")])
-    catalogue = frame(spark, "satellite_metadata", [(1, 1, "/a", "/b"), (2, 1, "/a", None)])
-    assert files_needed_by(catalogue, files).count() == 2
-    assert files_needed_by(catalogue, files, max_scenes=1).count() == 3
+def test_only_the_named_files_are_read_and_their_times_reach_the_scan(spark, tmp_path):
+    times = ["2025-01-01", "2025-03-01", "2025-03-02", "2025-03-03", None]
+    data = write_tables(tmp_path, scene_files=[(f"/{n}", b"", t) for n, t in enumerate(times)])
+    catalogue = frame(spark, "satellite_metadata", [(1, 1, "/1", "/3"), (2, 1, "/4", None)])
+    needed = files_at(paths_of(catalogue), Folder(spark, data).spread("scene_files"))
+    assert rows_of(needed, "path") == [("/1",), ("/3",), ("/4",)]
+    assert "GreaterThanOrEqual(modified_on,2025-03-01" in plan_of(needed)
 
 
 def test_a_landed_file_overwrites_a_stored_copy(spark, zones):
@@ -209,23 +219,51 @@ def test_downloaded_scenes_go_through_the_satellite_job(spark, zones, tmp_path):
     ]
 
 
-def test_a_rehearsed_download_takes_the_last_archived_image_of_the_interval(spark, tmp_path):
-    ends = {"/early": "2025-06-25", "/late": "2025-06-30", "/old": "2025-06-23"}
-    files = [(path, sidecar(end=f"{day}T23:59:59Z")) for path, day in ends.items()]
-    scenes = [(1, "/cut", "/early"), (1, "/image", "/late"), (2, "/image", "/old")]
-    scenes += [(3, "/cut", "/late"), (None, "/image", "/late")]
-    triangle = "POLYGON((0 0,1 0,1 1,0 0))"
-    data = write_tables(
-        tmp_path,
-        farm_fields=[{"field_id": n, "field_polygon_wkt": triangle} for n in (1, 2, 3)] + [(4,)],
-        satellite_metadata=[(n, *scene) for n, scene in enumerate(scenes)],
-        scene_files=[*files, ("/image", GREEN), ("/cut", GREEN[:20])],
-    )
-    outcomes = dict(rows_of(scene_download(spark, data), "field_id", "outcome"))
-    assert outcomes == {1: "landed", 2: "http_error", 3: "bad_image", 4: "bad_boundary"}
+def test_a_recorded_download_takes_the_replies_for_its_interval_in_turn(spark, tmp_path):
+    replies = [(1, 200, GREEN), (1, 503, None), (2, 429, None), (2, 200, GREEN)]
+    replies += [(3, None, None), (3, 404, GREEN), (3, 200, GREEN)] + [(4, 200, GREEN[:20])] * 2
+    rows = [(n, field, *WEEKS[0], *reply) for n, (field, *reply) in enumerate(replies)]
+    rows.append((99, 5, "2025-06-27", "2025-06-30", 200, GREEN))
+    data = write_tables(tmp_path, farm_fields=[*FIELDS, (6,)], imagery_responses=rows[::-1])
+    outcomes = [row[1] for row in rows_of(scene_download(spark, data), "field_id", "outcome")]
+    assert outcomes == ["landed", "landed", "http_error", "bad_image", "no_reply", "bad_boundary"]
+
+
+def test_the_imagery_job_uses_the_decoder_resumes_and_clears_its_landing(spark, zones, tmp_path):
+    def two_bytes(content: bytes):
+        is_image = len(content) == 2
+        return np.array(list(content), np.float32).reshape(2, 1, 1) if is_image else None
+
+    rows = [(1, 1, *WEEKS[0], 200, b"\x01\x03"), (2, 1, *WEEKS[1], 200, b"\x01\x01")]
+    imagery, landing = RecordedImagery(frame(spark, "imagery_responses", rows)), tmp_path / "files"
+
+    def run(time: str) -> int:
+        fields = frame(spark, "farm_fields", FIELDS[:2])
+        return run_imagery(fields, imagery, zones, str(landing), at(time), two_bytes)
+
+    assert [run("2025-07-04 02:00") for _ in range(2)] == [1, 0]
+    assert list(landing.iterdir()) == []
+    with stopping_at("raw/scene_files"), pytest.raises(Stop):
+        run("2025-07-10 04:30")
+    assert len(list(landing.rglob("*.tiff"))) == 1 and run("2025-07-10 04:30") == 1
+
+    staged = zones.staging["vegetation_indices"].read()
+    assert rows_of(staged, "interval_from", "interval_to", "indices_ndvi_mean", "created_on") == [
+        (at("2025-06-27"), at("2025-07-03 23:59:59"), 0.5, at("2025-07-04 02:00")),
+        (at("2025-07-03"), at("2025-07-09 23:59:59"), 0.0, at("2025-07-10 04:30")),
+    ]
+    assert zones.landing["satellite_metadata"].read().isEmpty()
+
+
+def test_most_sample_fields_reach_staging_in_both_runs(spark, data_root):
+    data = str(data_root / "sf0.01")
+    keys = ["vegetation_index_id", "field_id", "created_on"]
+    staged = rows_of(imagery_to_staging(spark, data), *keys)
+    assert len({row[0] for row in staged}) == len({row[1:] for row in staged}) == len(staged)
+    assert len(staged) > 0.8 * 2 * Folder(spark, data)["farm_fields"].count()
 
 
-def test_a_rehearsed_download_accounts_for_every_field(spark, data_root):
+def test_a_recorded_download_accounts_for_every_field(spark, data_root):
     data = str(data_root / "sf0.01")
     outcomes = scene_download(spark, data)
     assert rows_of(outcomes, "field_id") == rows_of(Folder(spark, data)["farm_fields"], "field_id")

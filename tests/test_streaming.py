@@ -95,6 +95,7 @@ def test_a_revision_takes_back_a_daily_extreme_and_a_late_original_does_not(spar
         (1, date(2025, 3, 31), 2, 3, 5, None),
         (1, date(2025, 4, 1), 1, 1, 1, None),
     ]
+    assert job.readings().stored_periods() == ["2025-03-31", "2025-04-01"]
 
 
 def test_a_late_payload_about_earlier_hours_displaces_nothing(spark, inbox, folder):
