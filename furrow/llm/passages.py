@@ -27,7 +27,7 @@ _KIND_OF_BYTE = np.array(
 )
 _REPEATED_RUNS = (1, 3)
 
-FEATURES = _KINDS + WORD_LENGTHS + WORD_BUCKETS + len(_REPEATED_RUNS) + 1
+FEATURES = _KINDS + WORD_LENGTHS + WORD_BUCKETS + len(_REPEATED_RUNS) + 2
 
 
 def describe_passages(texts: Arrow) -> tuple[np.ndarray, np.ndarray]:
@@ -35,8 +35,8 @@ def describe_passages(texts: Arrow) -> tuple[np.ndarray, np.ndarray]:
 
     A text is cut evenly into passages of at most `PASSAGE_WORDS` words, and one without words is
     one empty passage. The features are the square roots of shares: of each kind of byte, each word
-    length, each bucket of hashed words, and of words and word triples that the passage repeats. The
-    last one tells how full the passage is.
+    length and each bucket of hashed words; of words and word triples that the passage repeats; and
+    of words that equal the one before. The last one tells how full the passage is.
     """
     words = Words(texts)
     counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
@@ -53,6 +53,7 @@ def describe_passages(texts: Arrow) -> tuple[np.ndarray, np.ndarray]:
         _shares(np.minimum(words.ends - words.starts, WORD_LENGTHS) - 1, WORD_LENGTHS, n_words),
         _shares((prints % WORD_BUCKETS).view(np.int64), WORD_BUCKETS, n_words),
         *(_repeated(prints, length, n_words) for length in _REPEATED_RUNS),
+        _doubled(prints, n_words),
         n_words / PASSAGE_WORDS,
     ]
     return np.sqrt(np.column_stack(shares)).astype(np.float32), counts
@@ -72,3 +73,9 @@ def _repeated(prints: np.ndarray, length: int, n_words: np.ndarray) -> np.ndarra
     keys = np.sort(owners(sizes) << 32 | (runs >> 32).view(np.int64))
     repeats = keys[1:][keys[1:] == keys[:-1]] >> 32
     return np.bincount(repeats, minlength=len(sizes)) / np.maximum(sizes, 1)
+
+
+def _doubled(prints: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    passages = owners(n_words)
+    is_doubled = (prints[1:] == prints[:-1]) & (passages[1:] == passages[:-1])
+    return np.bincount(passages[1:][is_doubled], minlength=len(n_words)) / np.maximum(n_words, 1)

@@ -30,7 +30,7 @@ def train_quality(
     """Learn ``labels.quality`` (0 or 1) from the whole ``text`` of a sample of the documents.
 
     The sample is the labelled documents in the order of a hash of ``doc_id``, for as long as they
-    stay within ``max_documents`` and ``max_passages``. Only its features are collected, 360 bytes a
+    stay within ``max_documents`` and ``max_passages``. Only its features are collected, 364 bytes a
     passage.
 
     Null ids, labels other than 0 and 1, and labels without a document are ignored. An id with
