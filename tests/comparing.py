@@ -2,22 +2,21 @@
 
 import io
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from furrow.schemas import SOURCE_TABLES
-
 RELATIVE_ERROR, ABSOLUTE_ERROR = 1e-9, 1e-12
 
 
 def run_sql(statement: str, folder) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
