@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from furrow.llm.vectors import BATCH_QUERIES, Arrays, Hits, ShardedIndex, best, ranked
 
+LEAVES = 160
+
 
 def build_forest(
     vectors: DataFrame, trees: int = 48, leaf_rows: int = 32, shard_rows: int = 8192, seed: int = 0
@@ -34,7 +36,7 @@ def nearest_neighbours(
     forest: ShardedIndex,
     queries: DataFrame,
     k: int = 10,
-    leaves: int = 256,
+    leaves: int = LEAVES,
     batch_queries: int = BATCH_QUERIES,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -51,6 +53,19 @@ def nearest_neighbours(
     return ranked(hits, F.asc("score"), k)
 
 
+def measure_recall(
+    forest: ShardedIndex, queries: DataFrame, k: int = 10, leaves: int = LEAVES
+) -> float:
+    """The share of the queries' true ``k`` nearest, by brute force, that the trees find.
+
+    Use it with a few queries to choose ``leaves`` for your data.
+    """
+    exact = ranked(forest.search(_usable(queries), partial(_scan, k), "double"), F.asc("score"), k)
+    found = nearest_neighbours(forest, queries, k, leaves).withColumn("is_found", F.lit(1))
+    judged = exact.join(found, ["query_id", "vec_id"], "left").fillna({"is_found": 0})
+    return judged.agg(F.coalesce(F.avg("is_found"), F.lit(1.0))).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>"))
     return rows.where(F.exists("embedding", lambda x: x != 0))
@@ -97,12 +112,20 @@ def _search(
         reached = _nearest_leaves(splits, [row.tolist() for row in heights], max(leaves, k))
         is_candidate = np.zeros(len(ids), bool)
         is_candidate[forest["leaves"][reached]] = True
-        candidates = np.flatnonzero(is_candidate & (ids != query_id))
+        yield _rerank(forest, np.flatnonzero(is_candidate & (ids != query_id)), query, k)
+
+
+def _scan(k: int, forest: Arrays, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[Hits]:
+    for query_id, query in zip(query_ids, queries):
+        yield _rerank(forest, np.flatnonzero(forest["ids"] != query_id), query, k)
+
 
-        gaps = forest["vectors"][candidates] - query
-        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        nearest = best(ids[candidates], distances, k)
-        yield ids[candidates[nearest]], distances[nearest]
+def _rerank(forest: Arrays, candidates: np.ndarray, query: np.ndarray, k: int) -> Hits:
+    ids, gaps = forest["ids"][candidates], forest["vectors"][candidates]
+    gaps -= query
+    distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+    nearest = best(ids, distances, k)
+    return ids[nearest], distances[nearest]
 
 
 def _nearest_leaves(splits: list[list[float]], heights: list[list[float]], count: int) -> list[int]:

@@ -27,10 +27,11 @@ def test_recall_on_a_full_shard_of_random_directions(spark):
     matrix = np.random.default_rng(1).standard_normal((8192, 64))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     rows = vectors(spark, FLOATS, enumerate(matrix))
-    found = forest.nearest_neighbours(forest.build_forest(rows), rows.where("vec_id < 60"))
+    index, queries = forest.build_forest(rows), rows.where("vec_id < 60")
+    found = forest.nearest_neighbours(index, queries)
     nearest = np.argsort(-matrix[:60] @ matrix.T)[:, 1:11].tolist()
     expected = [(query, None, key) for query, keys in enumerate(nearest) for key in keys]
-    assert recall(rows_of(found), expected) >= 0.9
+    assert 0.9 <= recall(rows_of(found), expected) == forest.measure_recall(index, queries)
 
 
 def test_a_few_leaves_find_the_neighbours_in_clustered_data(spark):
