@@ -20,7 +20,7 @@ def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and tell which page revisits which."""
     captures = warc.page_captures(Corpus(spark, data_dir).spread("pages"))
     archives = warc.write_archives(captures, work_folder(spark, "archives"))
-    return warc.resolve_revisits(warc.read_archives(archives))
+    return warc.resolve_revisits(warc.read_archives(archives)).drop("record_id", "url")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
