@@ -24,6 +24,9 @@ USUAL_SPREAD = 0.06
 # Degrees of freedom of the Student distribution, whose long tails forgive a hazy scene.
 TAIL = 3
 
+# A year has too few weeks to keep a cluster busy, so the fields of each are scored in parts.
+WEEK_PARTS = 128
+
 
 def weekly_curves(
     series: DataFrame, season_crops: DataFrame, season: int, min_scenes: int = 8
@@ -56,6 +59,8 @@ def predict_from_other_fields(curves: DataFrame) -> DataFrame:
     calendar = calendar.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(366 // 7))))
     model = calendar.join(sums, ["crop_id", "week"], "left")
     model = model.withColumnRenamed("crop_id", "candidate")
+    model = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(WEEK_PARTS - 1))))
+    weeks = weeks.withColumn("part", F.pmod(F.hash("field_id"), F.lit(WEEK_PARTS)))
 
     own = (F.col("candidate") == F.col("crop_id")).cast("int")
     likelihood = _log_likelihood(
@@ -66,7 +71,7 @@ def predict_from_other_fields(curves: DataFrame) -> DataFrame:
     )
     field = ["field_id", "scene_count", "crop_id"]
     scores = (
-        weeks.join(model, "week")
+        weeks.join(model, ["week", "part"])
         .groupBy(*field, "candidate", (F.col("fields") - own).alias("others"))
         .agg(F.sum((likelihood * FIXED_POINT).cast("bigint")).alias("score"))
     )

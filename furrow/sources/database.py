@@ -115,8 +115,9 @@ class DatabaseTable:
     def read(self, after: datetime | None = None) -> DataFrame:
         """All rows, or those created strictly after a time.
 
-        Tables other than the code lists are split by their first id. The ranges are cut over just
-        the wanted rows, since new rows would otherwise all fall to the last connection.
+        Tables other than the code lists are split by their first id, and hourly ones by payload, as
+        one location can hold much of them. The ranges are cut over just the wanted rows, since new
+        rows would otherwise all fall to the last connection.
         """
         reader = self.database.spark.read.format("jdbc")
         reader = reader.options(**self.database.options, dbtable=self._relation)
@@ -124,7 +125,7 @@ class DatabaseTable:
             columns = dict.fromkeys(self.schema, F.lit(None)) | {"list_name": F.lit(self.name)}
             columns |= {ours: F.col(theirs) for ours, theirs in self._columns.items()}
             return conform(reader.load().withColumns(columns), self.schema)
-        key = key_of(self.schema)
+        key = "meteo_landing_id" if "meteo_landing_id" in self.schema else key_of(self.schema)
         low, high = self._extremes(key, after)
         if low is not None:
             reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
