@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
 from furrow.functions.text import mapped
+from furrow.operators.joins import absent_from, with_keys
 from furrow.operators.loads import insert_if_absent
 from furrow.operators.rows import created_before, row_counts, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, key_of
@@ -84,8 +85,12 @@ def sync_master_data(sources: Tables, zones: Zones, strict: bool = False) -> dic
         insert_if_absent(overlong, zones.audit["rejected_rows"], ["table_name", "row_id"])
 
     def insert(table: str) -> int:
-        target = zones.exploration[table]
-        return insert_if_absent(_accepted(sources, table), target, [key_of(target.schema)])
+        rows, target = _accepted(sources, table), zones.exploration[table]
+        key = [key_of(target.schema)]
+        if table != "field_tasks":
+            return insert_if_absent(rows, target, key)
+        # Few of the many tasks are new, so only their ids are shuffled to find out which.
+        return target.append(with_keys(rows, absent_from(rows.select(key), target.read(), key)))
 
     inserted = {}
     for wave in WAVES:

@@ -100,11 +100,12 @@ def staging_increment(
     zones, history = Zones.fresh(spark), history_increments(Folder(spark, data_dir))
 
     def rebuild(name: str) -> list[tuple]:
-        rows = history[name] if name == "field_tasks" else materialize(history[name])
+        # Marks reach the scan of tasks and payloads. Images are decoded once for all three runs.
+        rows = materialize(history[name]) if name == "vegetation_indices" else history[name]
         target, report = zones.staging[name], []
         for number, visible in enumerate([created_before(rows, first_run), rows, rows], 1):
             increment = append_newer(visible, target)
-            mark, size = target.read().agg(F.max("created_on"), F.count("*")).first()
+            mark, size = target.latest("created_on"), target.read().count()
             report.append((name, number, *increment, mark or EPOCH, size))
         return report
 

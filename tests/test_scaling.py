@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.analytics.vegetation import field_ndvi_series
 from furrow.analytics.weather import daily_weather
 from furrow.catalog import QUERIES
 from furrow.feeds import WEATHER
@@ -81,8 +80,9 @@ def test_both_halves_of_a_blocked_series_share_one_parse(spark, data, name):
     assert final_plan(QUERIES[name](spark, data)).count("Scan parquet") == 1
 
 
-def test_files_are_read_once_for_images_and_sidecars(spark, data):
-    plan = plan_of(field_ndvi_series(spark, data))
+@pytest.mark.parametrize("name", ["field_ndvi_series", "scene_vigour_classes"])
+def test_files_are_read_once_for_images_and_sidecars(spark, data, name):
+    plan = plan_of(QUERIES[name](spark, data))
     assert plan.count("content:binary") == 1 and plan.count("parseJson") == 1
 
 

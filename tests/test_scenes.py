@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from furrow.analytics.pixels import find_weak_patches, low_vigour_patches, pixel_indices
+from furrow.analytics.vegetation import season_scenes
 from furrow.operators.rasters import BLOCK_PIXELS, band_blocks, pixels
 from furrow.operators.scenes import files_at, match_files, measure_files, paths_of
 from furrow.plans.satellite import (
@@ -134,6 +135,19 @@ def test_only_the_named_files_are_read_and_their_times_reach_the_scan(spark, tmp
     assert "GreaterThanOrEqual(modified_on,2025-03-01" in plan_of(needed)
 
 
+def test_a_season_decodes_only_its_own_images(spark, tmp_path):
+    def only_green(content: bytes):
+        assert content == GREEN
+        return read_bands(content)
+
+    files = [("/new", GREEN), ("/old", BARE), ("/stray", BARE), ("/2025", sidecar())]
+    files.append(("/2024", sidecar(end="2024-12-31T23:59:59Z")))
+    scenes = [(1, 1, "/new", "/2025"), (2, 1, "/old", "/2024")]
+    tables = Folder(spark, write_tables(tmp_path, scene_files=files, satellite_metadata=scenes))
+    found = season_scenes(tables, 2025, only_green)
+    assert rows_of(found, "sat_metadata_id", "indices_ndvi_mean") == [(1, 0.5)]
+
+
 def test_a_landed_file_overwrites_a_stored_copy(spark, zones):
     stale, landed = ("/raw_zone/a", b"stale", "2025-06-01"), ("/landing/a", b"landed", "2025-03-01")
     relanded = ("/landing/a", b"again", "2025-03-02")
