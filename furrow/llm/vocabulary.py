@@ -1,17 +1,20 @@
 """A byte-level BPE vocabulary from a ``tokenizer.json`` file, applied to batches of texts.
 
-The file's normaliser and pre-tokeniser are run by the ``tokenizers`` library, whose Unicode tables
-define them. That library is given no vocabulary: all merging is done by the backtracking encoder.
+Text in Latin script is normalised and split into words here. For other characters the outcome
+depends on the version of the Unicode tables, so those two steps are left to the ``tokenizers``
+library. It is given no vocabulary: all merging is done by the backtracking encoder.
 """
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 from furrow.llm.arrays import as_binaries, as_lists, flat_bytes, offsets_of
@@ -22,7 +25,13 @@ from furrow.llm.words import is_space
 CACHE_ENTRIES = 1 << 17
 
 # Added to the code point of a word's last symbol where the vocabulary marks word ends.
-_WORD_END = 0x400
+_WORD_END = 0x100
+
+# The words of a byte-level vocabulary whose file names no pattern of its own.
+_DEFAULT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The first bytes of all characters from U+0300, the first combining mark, on.
+_BEYOND_LATIN = rb"[\xcc-\xff]"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -35,13 +44,13 @@ def byte_alphabet() -> dict[str, int]:
 def load_vocabulary(path: str) -> dict:
     """The arguments of a `Codec`. A file that it could not follow exactly raises `ValueError`."""
     file = json.loads(Path(path).read_text(encoding="utf-8"))
-    _check_supported(file)
+    lowers, word_pattern = _preparation(file)
     ids, suffix = file["model"]["vocab"], file["model"].get("end_of_word_suffix")
     alphabet = byte_alphabet()
 
-    symbols = {ids[symbol]: symbol for symbol in alphabet}
+    symbols = {ids[symbol]: chr(byte) for symbol, byte in alphabet.items()}
     if suffix:
-        symbols |= {ids[symbol + suffix]: chr(ord(symbol) + _WORD_END) for symbol in alphabet}
+        symbols |= {ids[symbol + suffix]: chr(alphabet[symbol] + _WORD_END) for symbol in alphabet}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
 
@@ -54,6 +63,8 @@ def load_vocabulary(path: str) -> dict:
     no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
     return {
         "tables": merge_tables(symbols, merges),
+        "lowers": lowers,
+        "word_pattern": word_pattern,
         "preparation": json.dumps(file | no_model),
         "marks_word_ends": bool(suffix),
         "added": added,
@@ -62,23 +73,30 @@ def load_vocabulary(path: str) -> dict:
     }
 
 
-def _check_supported(file: dict) -> None:
-    model, splitter = file["model"], file["pre_tokenizer"] or {}
+def _preparation(file: dict) -> tuple[bool, str]:
+    """Whether a supported file lower-cases its text, and the pattern of its words."""
+    model, splitter, normalizer = file["model"], file["pre_tokenizer"] or {}, file["normalizer"]
     *splits, last = splitter.get("pretokenizers", [splitter])
+    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    known_steps = [{"type": "NFC"}, {"type": "Lowercase"}]
+    if splits:
+        known_steps.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     is_supported = (
         model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and last.get("type") == "ByteLevel"
+        and all(step in known_steps for step in steps)
+        and last.get("type") == (file["decoder"] or last).get("type") == "ByteLevel"
         and not last["add_prefix_space"]
-        and (splits or last["use_regex"])
-        and all(split.get("behavior") == "Removed" for split in splits)
-        and (file["decoder"] or last)["type"] == "ByteLevel"
+        and len(splits) + last["use_regex"] == 1
+        and all(split.get("behavior") == "Removed" and split["invert"] for split in splits)
         and not any(token[flag] for token in file["added_tokens"] for flag in flags)
-        and not any(re.search(r"\s", token["content"]) for token in file["added_tokens"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in file["added_tokens"])
     )
     if not is_supported:
         raise ValueError("Only plain byte-level BPE whose words end at white space is supported.")
+    word_pattern = splits[0]["pattern"]["Regex"] if splits else _DEFAULT_WORDS
+    return {"type": "Lowercase"} in steps, word_pattern
 
 
 class Codec:
@@ -91,6 +109,8 @@ class Codec:
     def __init__(
         self,
         tables: dict,
+        lowers: bool,
+        word_pattern: str,
         preparation: str,
         marks_word_ends: bool,
         added: dict[str, int],
@@ -100,11 +120,11 @@ class Codec:
         self.backtracker = Backtracker(**tables)
         self.added, self.spellings, self.separator = added, spellings, separator
         self.word_end = _WORD_END if marks_word_ends else 0
-        steps = Tokenizer.from_str(preparation)
-        self.normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self.split_words = steps.pre_tokenizer.pre_tokenize_str
-        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
-        self.split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        self.lowers, self.find_words = lowers, regex.compile(word_pattern).findall
+        self.library = Tokenizer.from_str(preparation)
+        any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
+        self.split_added = re.compile(f"({any_added})").split
+        self.is_unusual = re.compile(_BEYOND_LATIN + b"|" + any_added.encode()).search
         self.chunk_tokens = lru_cache(CACHE_ENTRIES)(self._chunk_tokens)
         self.word_tokens = lru_cache(CACHE_ENTRIES)(self._word_tokens)
 
@@ -129,30 +149,42 @@ class Codec:
 
     def _chunk_tokens(self, chunk: bytes) -> bytes:
         """Tokens are cached as raw 32-bit integers, which take a fraction of a list's memory."""
+        text = chunk.decode()
+        if not self.is_unusual(chunk):
+            words = self.find_words(text.lower() if self.lowers else text)
+            return b"".join(map(self.word_tokens, words))
         tokens = []
-        for place, text in enumerate(self.split_added(chunk.decode())):
+        for place, part in enumerate(self.split_added(text)):
             if place % 2:
-                tokens.append(np.int32(self.added[text]).tobytes())
+                tokens.append(array("i", [self.added[part]]).tobytes())
             else:
-                words = self.split_words(self.normalize(text))
-                tokens += [self.word_tokens(word) for word, _ in words]
+                tokens += map(self.word_tokens, self._unusual_words(part))
         return b"".join(tokens)
 
+    def _unusual_words(self, text: str) -> list[str]:
+        if normalizer := self.library.normalizer:
+            text = normalizer.normalize_str(text)
+        return [text[slice(*span)] for _, span in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def _word_tokens(self, word: str) -> bytes:
-        tokens = self.backtracker.encode(word[:-1] + chr(ord(word[-1]) + self.word_end))
-        return np.array(tokens, np.int32).tobytes()
+        data = word.encode()
+        symbols = data[:-1].decode("latin-1") + chr(data[-1] + self.word_end)
+        return array("i", self.backtracker.encode(symbols)).tobytes()
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut texts where a run of white space begins, which no word or normalisation crosses.
+    """Cut texts where no word and no normalisation reaches across.
 
-    There is no cut after a character that may be white space beyond ASCII. All of those begin with
-    the byte C2 if they have two bytes, and with E1 to E3 if they have three.
+    That is between a small letter and a full stop or comma, and where a run of white space begins.
+    A run may have begun with white space beyond ASCII: all such characters start with the byte C2
+    if they have two bytes, and with E1 to E3 if they have three.
     """
     may_be_space = is_space(data)
     is_cut = np.append(may_be_space, True)
     may_be_space[1:] |= data[:-1] == 0xC2
     may_be_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_cut[1:] &= ~may_be_space
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] |= is_stop[1:] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -19,7 +19,7 @@ from tests.comparing import rows_of
 from tests.llm import plain
 
 AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL"]
-AWKWARD += ["ΟΔΟΣ", "İ", "ẞ"]
+AWKWARD += ["ΟΔΟΣ", "İ", "ẞ", ".", ",", "..."]
 AWKWARD += ["é", "́", "한", "🌱", "½", "12", "the", "ing", "aaaa", "!!", "\0", "\x1c", "«"]
 AWKWARD += [" ", "  ", "\n", "\r\n", "\t", "\x0b", "\x85", "\xa0", " ", " ", "　"]
 TEXT = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=25).map("".join)
@@ -45,6 +45,12 @@ def test_awkward_texts_match_the_library(both, texts):
     assert codec.decode(ids).to_pylist() == library.decode_batch(expected, False)
 
 
+def test_every_character_around_the_latin_range_matches_the_library(both):
+    codec, library = both
+    texts = [f"a{c}b {c}{c}1{c}!{c} {c}" for c in map(chr, range(0x400))]
+    assert codec.encode(pa.array(texts)).to_pylist() == [e.ids for e in library.encode_batch(texts)]
+
+
 def test_broken_id_lists_decode_as_in_the_library(both, dice):
     codec, library = both
     lists = [[dice.choice([dice.randrange(300), 99_999]) for _ in range(9)] for _ in range(200)]
