@@ -33,6 +33,7 @@ def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     )
     ordered = materialize(ordered)
     parts = ordered.groupBy("part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    # This window sees one row per partition, however many sources there are.
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     placed = ordered.join(parts.select("part", (before - F.col("first")).alias("shift")), "part")
     turn = ((F.col("serial") + F.col("shift")) % len(weights)).cast("int")

@@ -58,8 +58,8 @@ class Sharding:
 
     @classmethod
     def of(cls, size: int, shard_bytes: int = SHARD_BYTES) -> "Sharding":
-        """Enough shards for ``size`` bytes."""
-        return cls(math.ceil(math.log2(max(size / shard_bytes, 1))), shard_bytes)
+        """Enough shards for ``size`` bytes. With at least two, any size takes the same steps."""
+        return cls(math.ceil(math.log2(max(size / shard_bytes, 2))), shard_bytes)
 
     def coarse(self, prints: np.ndarray) -> np.ndarray:
         """Shorten fingerprints so far that at most one in a hundred meets another by chance.

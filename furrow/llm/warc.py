@@ -1,7 +1,9 @@
 """Web archives in which each payload is stored once, and its other captures are revisit records.
 
 Only headers are shuffled by payload digest, and they are reduced to one original per digest before
-the join, so a payload that a third of the pages share burdens no single task.
+the join, so a payload that a third of the pages share burdens no single task. The payloads stay
+where they are read if the list of revisits is small enough to broadcast, and else meet it by
+capture.
 """
 
 import gzip
