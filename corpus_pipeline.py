@@ -58,10 +58,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens`` per row; null is empty."""
-    encoded = word_tokenizer(spark).encode(docs)
+    """Encode each row, and decode it again for a digest by which the stored ids can be checked.
+
+    The columns are ``doc_id``, ``lang``, ``source``, ``ids``, ``n_tokens`` and ``decoded_sha256``.
+    A null text is encoded as an empty one.
+    """
+    coded = word_tokenizer(spark).round_trip(docs)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "ids", n_tokens)
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return coded.select("doc_id", "lang", "source", "ids", n_tokens, digest)
 
 
 STAGES = [
