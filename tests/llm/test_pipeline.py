@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, alone and together."""
 
 import os
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,16 @@ def test_a_stage_keeps_odd_rows_and_their_columns(spark, unlabelled, name, stage
     assert in_order(set(rows_of(result))) == in_order(set(rows))
 
 
+def test_the_last_stage_encodes_odd_rows(spark, unlabelled):
+    rows = [document(None, None), document(2, ""), *[document(3, "The end")] * 2]
+    docs = plain.table(spark, DOCS, [*rows, document(4, "the " * 100_000)])
+    result = corpus_pipeline.encode_tokens(spark, docs, unlabelled)
+    decoded = [[], [], *[["the</w>", "end</w>"]] * 2, ["the</w>"] * 100_000]
+    assert rows_of(result, "n_tokens", "decoded_sha256") == [
+        (len(tokens), sha256(" ".join(tokens).encode()).hexdigest()) for tokens in decoded
+    ]
+
+
 def test_cut_documents_get_their_new_length(spark, unlabelled):
     passage = plain.prose(50)
     docs = plain.table(spark, DOCS, [document(1, passage), document(2, f"{passage} é")])
