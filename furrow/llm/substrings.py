@@ -115,6 +115,7 @@ class _Windows:
     """A shard's candidates, tallied as the documents that hold each and the lowest of their ids."""
 
     def __init__(self, level: _Level, shard: pa.Table):
+        shard = shard.sort_by("doc_id")
         self.level, self.texts = level, shard.select(["doc_id", "version"])
         if "text" in shard.column_names:
             words = Words(shard["text"])
@@ -130,7 +131,7 @@ class _Windows:
 
         is_sieve = level.length < level.min_words
         self.groups = Groups(level.sharding.coarse(self.prints) if is_sieve else self.prints)
-        lowest, highest = (self.groups.fold(how, self.ids) for how in (np.minimum, np.maximum))
+        lowest, highest = (self.ids[end] for end in self.groups.ends())
         holders = 1 + (lowest != highest)
         self.keys = self.groups.keys
         self.values = np.stack([holders, lowest] if level.decides else [holders])

@@ -39,6 +39,13 @@ def test_packing_round_trips():
         assert np.array_equal(unpack(pack(matrix)), matrix)
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_groups_tell_apart_values_that_differ_only_in_low_bits(values):
+    groups, keys = Groups(np.array(values, np.uint64)), sorted(set(values))
+    assert groups.keys.tolist() == keys and groups.spread(groups.keys).tolist() == values
+    assert groups.ends()[0].tolist() == list(map(values.index, keys))
+
+
 def test_column_functions_split_at_ascii_white_space_only(spark):
     texts = [None, "", " \t", "a b \n c\x1cd\x0b", "one\ntwo"]
     docs = plain.table(spark, plain.TEXTS, enumerate(texts))
