@@ -129,15 +129,16 @@ def _read_hours(payloads: DataFrame, feed: Feed) -> tuple[DataFrame, Faults]:
     read, faults = _read_array(payloads, feed, ".hours", element, HOURLY_MEASURE_TYPE)
 
     paths = {column: f"{key}.{feed.value_key}" for key, column in feed.columns.items()}
-    texts = {column: F.col(f"texts.{path}") for column, path in paths.items()}
+    texts, hours = F.concat(*(f"texts.{path}" for path in paths.values())), F.array_size("texts")
+    read = read.withColumn("numbers", _decimals(texts, HOURLY_MEASURE_TYPE))
     measures = {
-        column: F.coalesce(f"regular.{path}", _decimals(texts[column], HOURLY_MEASURE_TYPE))
-        for column, path in paths.items()
+        column: F.coalesce(f"regular.{path}", F.slice("numbers", place * hours + 1, hours))
+        for place, (column, path) in enumerate(paths.items())
     }
     times = F.coalesce("regular.time", "texts.time")
     read = read.withColumns(measures | {"meteo_time": F.transform(times, parse_wall_clock)})
 
-    faults |= _number_faults(F.concat(*texts.values()), F.concat(*measures))
+    faults |= _number_faults(texts, F.col("numbers"))
     faults["bad_time"] = _filled(F.col("meteo_time")) < _filled(times)
     return read.withColumn("typed", F.arrays_zip("meteo_time", *measures)), faults
 

@@ -27,9 +27,10 @@ def escape(location: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``; none if the folder does not exist."""
     filesystem, path = resolve(spark, f"{escape(folder)}/{pattern}")
-    if not (found := filesystem.globStatus(path)):
-        return []
-    # One joined text costs a single call into the JVM, however many paths there are.
+    found = filesystem.globStatus(path) or []
+    if len(found) < 4:
+        return [status.getPath().toString() for status in found]
+    # Each path would cost several calls into the JVM, so more than a few come as one text.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
