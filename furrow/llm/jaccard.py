@@ -9,6 +9,10 @@
 
 Exact copies cost linear work. A family of m different near copies has m² / 2 pairs whose links must
 be counted; they are spread over many tiles as matrix products and never become rows.
+
+Where only the groups are wanted, a large family is first linked within its blocks, which is linear
+work. A component that outgrows a block in this way is a crowd. Its members are connected already,
+so they are compared with everything else that they meet but no more with each other.
 """
 
 import math
@@ -23,6 +27,7 @@ from furrow.llm.shingles import ordered_sets
 from furrow.llm.tallies import SHARD_BYTES
 from furrow.operators.components import connected_components
 from furrow.operators.joins import lookup
+from furrow.operators.rows import union_all
 from furrow.session import materialize, scratch_tables
 
 # A set weighs its n-grams plus a fixed amount, so a block's weight bounds both its bytes and sets.
@@ -33,6 +38,7 @@ def jaccard_join(
     docs: DataFrame,
     n: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     fragments: int = 4,
     block_weight: int = BLOCK_WEIGHT,
     shard_bytes: int = SHARD_BYTES,
@@ -46,7 +52,8 @@ def jaccard_join(
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead
-        to, or its own) and ``n_links`` (how many other documents it is linked with directly).
+        to, or its own) and, with ``count_links``, ``n_links`` (how many other documents it is
+        linked with directly). The components are exact either way.
     """
     if n < 1 or fragments < 1 or not 0 < threshold <= 1:
         raise ValueError("n and fragments must be positive, and the threshold within (0, 1].")
@@ -56,10 +63,19 @@ def jaccard_join(
         members = keep(ordered_sets(docs, n, least, shard_bytes).withColumn("set", _set_key()))
         sets = keep(_distinct_sets(members))
         candidates = keep(_with_meeting_prefixes(sets, least))
-        visits = _visits(keep(_in_blocks(candidates, block_weight)))
-        segments = _segments(sets.join(visits, "doc_id"), _pivots(sets, fragments))
-        links = keep(link_tiles(segments, least))
-        return materialize(_per_document(members, sets, links))
+        pivots = _pivots(sets, fragments)
+
+        def link(visits: DataFrame) -> DataFrame:
+            return keep(link_tiles(_segments(sets.join(visits, "doc_id"), pivots), least))
+
+        if count_links:
+            links, candidates = [], candidates.withColumn("crowd", F.lit(None).cast("bigint"))
+        else:
+            links = [link(_visits_within_families(candidates, block_weight))]
+            candidates = keep(_with_crowd(candidates, links[0], block_weight))
+        links.append(link(_visits(keep(_in_blocks(candidates, block_weight)))))
+        documents = _per_document(members, sets, union_all(links))
+        return materialize(documents if count_links else documents.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -68,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     Of rows that share a kept id, that with the least text stays. Rows without an id or without
     words are like no other and all stay. The columns are those of ``docs``.
     """
-    linked = jaccard_join(docs, n, threshold)
+    linked = jaccard_join(docs, n, threshold, count_links=False)
     copies = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = docs.select("doc_id", wrapped()).join(copies, "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
@@ -96,9 +112,10 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def _with_meeting_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets whose prefix meets another, in the n-grams ``probes``; ``family`` is the lowest met.
+    """The sets whose prefix meets another, in the n-grams ``probes``.
 
     Linked sets share at least ``threshold`` of either, so they meet before the last that many.
+    ``family`` is the lowest id that a set meets, its own included, and ``highest`` the highest.
     """
     needed = F.expr(f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
     prefix = F.slice("grams", 1, (F.size("grams") - needed + 1).cast("int"))
@@ -106,28 +123,70 @@ def _with_meeting_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("doc_id", weight, prefix.alias("prefix")).select(
         "doc_id", "weight", F.explode("prefix").alias("gram")
     )
-    holders = postings.groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("lowest"))
-    shared = lookup(postings, holders.where(F.col("n") > 1), ["gram"], "inner")
+    holders = postings.groupBy("gram").agg(
+        F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")
+    )
+    shared = lookup(postings, holders.where("lowest < highest"), ["gram"], "inner")
     return shared.groupBy("doc_id", "weight").agg(
-        F.min("lowest").alias("family"), F.collect_list("gram").alias("probes")
+        F.min("lowest").alias("family"),
+        F.max("highest").alias("highest"),
+        F.collect_list("gram").alias("probes"),
     )
 
 
+def _visits_within_families(candidates: DataFrame, block_weight: int) -> DataFrame:
+    """Deal the families that outgrow a block into blocks, each of which is a tile with itself.
+
+    They are formed and dealt in two ways, so that the blocks of one connect those of the other.
+    """
+    keys = ["way", "family"]
+    ways = F.posexplode(F.array("family", "highest")).alias(*keys)
+    dealt = candidates.select("doc_id", "weight", ways)
+    large = _parts(dealt, keys, block_weight).where("parts > 1")
+    block = F.xxhash64(*keys, F.pmod(F.xxhash64("way", "doc_id"), F.col("parts")))
+    tile = [block.alias(name) for name in ("block", "left", "right")]
+    return lookup(dealt, large, keys, "inner").select("doc_id", *tile)
+
+
+def _with_crowd(candidates: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """Add ``crowd``: a set's component under ``links`` if that outgrows a block, else null."""
+    linked = candidates.select("doc_id", "weight").join(_components(links), "doc_id")
+    large = _parts(linked, ["component"], block_weight).where("parts > 1")
+    crowded = lookup(linked, large, ["component"], "left_semi")
+    return candidates.join(crowded.selectExpr("doc_id", "component AS crowd"), "doc_id", "left")
+
+
+def _parts(sets: DataFrame, keys: list[str], block_weight: int) -> DataFrame:
+    """Per key, the number of blocks that its sets fill, as ``parts``."""
+    return sets.groupBy(keys).agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
+
+
 def _in_blocks(candidates: DataFrame, block_weight: int) -> DataFrame:
-    """Add ``block``. Small families share a block, and large ones are split over several."""
+    """Add ``block``. Small families share a block, and large ones are split over several.
+
+    A crowd counts as a family of its own, so that the sets around it gather in few blocks.
+    """
     blocks = max(math.ceil(total(candidates, F.col("weight")) / block_weight), 1)
-    parts = candidates.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
+    family = F.struct(F.isnull("crowd").alias("loose"), F.coalesce("crowd", "family").alias("id"))
+    sets = candidates.withColumn("family", family)
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     block = F.pmod(F.pmod(F.xxhash64("family"), F.lit(blocks)) + part, F.lit(blocks))
-    return lookup(candidates, parts, ["family"]).select("doc_id", "probes", block.alias("block"))
+    sized = lookup(sets, _parts(sets, ["family"], block_weight), ["family"])
+    return sized.select("doc_id", "probes", "crowd", block.alias("block"))
 
 
 def _visits(placed: DataFrame) -> DataFrame:
-    """The tiles that each set takes part in: one for every block that its prefix meets."""
-    postings = placed.select("doc_id", "block", F.explode("probes").alias("gram"))
-    holders = postings.select("gram", F.col("block").alias("other")).distinct()
+    """The tiles of each set: one per block in which its prefix meets a set outside its crowd."""
+    postings = placed.select("doc_id", "block", "crowd", F.explode("probes").alias("gram"))
+    holders = postings.selectExpr("gram", "block AS other", "crowd AS other_crowd").distinct()
+    loose, crowded = postings.where("crowd IS NULL"), postings.where("crowd IS NOT NULL")
+    around = lookup(holders, crowded.select("gram", "crowd").distinct(), ["gram"], "inner")
+    outsiders = around.where("crowd IS DISTINCT FROM other_crowd")
+    met = lookup(loose, holders, ["gram"], "inner").unionByName(
+        lookup(crowded, outsiders, ["gram", "crowd"], "inner")
+    )
     tile = [F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")]
-    return lookup(postings, holders, ["gram"], "inner").select("doc_id", "block", *tile).distinct()
+    return met.select("doc_id", "block", *tile).distinct()
 
 
 def _pivots(sets: DataFrame, fragments: int) -> list[int]:
@@ -151,10 +210,14 @@ def _segments(visits: DataFrame, pivots: list[int]) -> DataFrame:
     return cut.select("*", F.posexplode("grams").alias("fragment", "segment")).drop("set", "grams")
 
 
-def _per_document(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("doc_id AS a", "lowest AS b"))
+    return components.withColumnRenamed("node", "doc_id")
+
+
+def _per_document(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    linked = counts.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+    linked = counts.join(_components(links), "doc_id")
     per_set = sets.join(linked, "doc_id", "left").select(
         "set",
         F.coalesce("component", "doc_id").alias("component_id"),

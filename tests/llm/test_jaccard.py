@@ -1,12 +1,16 @@
 """The n-gram Jaccard join."""
 
+import pytest
+
 from furrow.llm.jaccard import drop_near_duplicates, jaccard_join
+from furrow.llm.overlaps import link_tiles
 from furrow.llm.queries import near_duplicate_groups
 from tests.comparing import rows_of
 from tests.llm import plain
 
 
-def test_families_over_many_shards_tiles_and_fragments_match_brute_force(spark, dice):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_families_over_many_shards_tiles_and_fragments_match_brute_force(spark, dice, count_links):
     def edited(text: str) -> str:
         return " ".join(dice.choice("xyz") if dice.random() < 0.07 else w for w in text.split())
 
@@ -14,8 +18,39 @@ def test_families_over_many_shards_tiles_and_fragments_match_brute_force(spark,
     texts = [edited(dice.choice([bases[0], dice.choice(bases)])) for _ in range(240)]
     docs = list(zip(dice.sample(range(-500, 500), len(texts)), texts))
     table = plain.table(spark, plain.TEXTS, docs)
-    found = jaccard_join(table, 2, 0.7, fragments=5, block_weight=4000, shard_bytes=8000)
-    assert rows_of(found) == plain.jaccard_groups(docs, 2, "0.7")
+    sizes = {"fragments": 5, "block_weight": 4000, "shard_bytes": 8000}
+    found = jaccard_join(table, 2, 0.7, count_links, **sizes)
+    expected = plain.jaccard_groups(docs, 2, "0.7")
+    assert rows_of(found) == [row if count_links else row[:3] for row in expected]
+
+
+def test_grouping_a_large_family_puts_each_set_in_just_two_tiles(spark, monkeypatch):
+    visits = []
+
+    def counted(segments, threshold):
+        visits.append(segments.where("fragment = 0").count())
+        return link_tiles(segments, threshold)
+
+    monkeypatch.setattr("furrow.llm.jaccard.link_tiles", counted)
+    docs = plain.table(spark, plain.TEXTS, [(n, f"{plain.prose(60)} own{n}") for n in range(600)])
+    found = jaccard_join(docs, count_links=False, block_weight=4000)
+    assert rows_of(found) == [(n, 57, 0) for n in range(600)]
+    assert sum(visits) == 2 * 600
+
+
+def test_single_links_between_crowds_and_to_outsiders_are_found(spark):
+    common = plain.prose(70)
+    left, right = (f"{common} {plain.prose(10, tag)}" for tag in "lr")
+    docs = {n: f"{left if n % 2 else right} own{n}" for n in range(400)}
+    # Of all pairs across the two crowds only 100 and 301 link, and 400 links with 7 alone.
+    docs |= {n: f"{docs[n]} {plain.prose(18, 'bridge')}" for n in (100, 301)}
+    docs[7] += f" {plain.prose(15, 'tail')}"
+    docs[400] = f"{docs[7]} {plain.prose(20, 'more')}"
+    docs[401] = f"{common} {plain.prose(15, 'apart')}"
+    expected = [row[:3] for row in plain.jaccard_groups(docs.items(), 1, "0.8")]
+    assert {row[2] for row in expected} == {0, 401}
+    table = plain.table(spark, plain.TEXTS, docs.items())
+    assert rows_of(jaccard_join(table, 1, 0.8, count_links=False, block_weight=4000)) == expected
 
 
 def test_odd_rows(spark):
