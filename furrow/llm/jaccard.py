@@ -86,9 +86,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     """
     linked = jaccard_join(docs, n, threshold, count_links=False)
     copies = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", wrapped()).join(copies, "doc_id", "left_anti")
+    rows = docs.select("doc_id", wrapped())
+    kept = rows.dropna(subset="doc_id").join(copies, "doc_id", "left_anti")
+    # A plain filter on the place lets every task drop its own repeats before the shuffle.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return unwrap(kept.withColumn("place", place).where("place = 1 OR doc_id IS NULL"))
+    once = kept.withColumn("place", place).where("place = 1").drop("place")
+    return unwrap(once.unionByName(rows.where("doc_id IS NULL")))
 
 
 def _set_key() -> Column:

@@ -5,7 +5,7 @@ import pytest
 from furrow.llm.jaccard import drop_near_duplicates, jaccard_join
 from furrow.llm.overlaps import link_tiles
 from furrow.llm.queries import near_duplicate_groups
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm import plain
 
 
@@ -85,6 +85,7 @@ def test_one_document_of_each_group_stays(spark):
     rows += [(None, "a b", "x"), (None, "a b", "x")]
     kept = drop_near_duplicates(plain.table(spark, f"{plain.TEXTS}, place string", rows))
     assert rows_of(kept) == [*rows[5:], *rows[2:5]]
+    assert "row_number(), 1, Partial" in plan_of(kept)
 
 
 def test_no_documents(spark):
