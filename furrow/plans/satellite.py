@@ -74,7 +74,10 @@ def promote_files(files: FileSource, zones: Zones) -> int:
     }
     with scratch_tables(zones.spark, "file-promotion") as keep:
         offered = keep(offers.agg(F.min(origin).alias("offer")))
-        held = _current(store.read().drop("content").join(offered, "path", "left_semi"))
+        # The span is pushed into the scan, so a batch skips what the other batches have stored.
+        in_span = F.col("path").between(*offered.agg(F.min("path"), F.max("path")).first())
+        stored = store.read().drop("content").where(in_span)
+        held = _current(stored.join(offered, "path", "left_semi"))
         chosen = offered.join(held, "path", "left").where(wins)
         wanted = keep(chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on"))
         return store.append(files.read(wanted).withColumns(placement))

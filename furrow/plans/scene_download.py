@@ -1,7 +1,9 @@
 """Fetch an image of every field, land it with a sidecar and a catalogue row, and carry it on."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from furrow.operators.rasters import Decoder, summarise_images
 from furrow.operators.rows import union_all
 from furrow.plans.ingest import keep_failures, landing_id
 from furrow.plans.satellite import measure_promoted_scenes, promote_catalogue, promote_files
-from furrow.session import materialize, scratch_folder, transit_folder, work_folder
+from furrow.session import materialize, scratch_folder, work_folder
 from furrow.sources import hadoop
-from furrow.sources.files import FileTree
+from furrow.sources.files import FileTree, ShardedTree, transit_folder
 from furrow.sources.folder import Folder
 from furrow.sources.imagery import Imagery, RecordedImagery
 from furrow.sources.tiff import read_bands
@@ -25,6 +27,9 @@ from furrow.zones import Zones
 FEED_NAME = "scenes"
 INTERVAL_DAYS = 7
 
+# About how many scenes have their files in landing at a time, where they only pass through it.
+BATCH_SCENES = 100_000
+
 # The runs whose intervals the recorded replies cover.
 RECORDED_RUNS = (datetime(2025, 7, 4, 2), datetime(2025, 7, 10, 4, 30))
 
@@ -45,7 +50,8 @@ def plan_scene_requests(fields: DataFrame, run_date: date, days: int = INTERVAL_
         output=_object(bands=F.lit(["B04", "B08"]), format=F.lit("image/tiff")),
     )
     folder = F.concat(F.lit(f"/landing/{run_date}/"), F.col("field_id").cast("string"))
-    return fields.withColumn("box", bounding_box(parse_rings(F.col("field_polygon_wkt")))).select(
+    outlined = fields.withColumn("rings", parse_rings(F.col("field_polygon_wkt")))
+    return outlined.withColumn("box", bounding_box(F.col("rings"))).select(
         landing_id(F.col("field_id"), run_date).alias("sat_metadata_id"),
         "field_id",
         F.concat(folder, F.lit("/bands.tiff")).alias("image_path"),
@@ -66,12 +72,17 @@ def download_scenes(
     attempts: int = 2,
     decoder: Decoder = read_bands,
     journal: str | None = None,
+    take_over: Callable[[FileTree], object] | None = None,
+    batch_scenes: int = BATCH_SCENES,
 ) -> int:
     """Land a scene per field below ``files_root``, ready for `run_satellite`; return how many.
 
     Files are written before their catalogue rows, and only images that ``decoder`` can read are
     landed. Requests that fail in all ``attempts`` go to ``failed_calls``. Repeating a date asks
     only for the fields that have no scene for it, nor a reply in the folder ``journal``.
+
+    With ``take_over``, files only pass through: they land in batches of about ``batch_scenes``,
+    each in a new folder that is removed as soon as that function has stored its files elsewhere.
     """
     landing = zones.landing["satellite_metadata"]
     known = landing.read().unionByName(zones.raw["satellite_metadata"].read())
@@ -79,6 +90,10 @@ def download_scenes(
     planned = absent_from(plan_scene_requests(fields, run_date, days), known, ["sat_metadata_id"])
     has_failed = F.col("reason").isNotNull()
 
+    def land(scenes: DataFrame, tree: FileTree) -> int:
+        tree.write(_files(scenes))
+        return landing.append(scenes.withColumn("created_on", instant(run_date)))
+
     with scratch_folder(zones.spark, "scene-calls") as folder:
         planned = materialize(planned, f"{folder}/requests")
         requests, settled = planned.dropna(subset="request"), []
@@ -93,8 +108,16 @@ def download_scenes(
         everything = called.unionByName(uncalled, allowMissingColumns=True)
         identity = {"feed": F.lit(FEED_NAME), "source_id": F.col("field_id")}
         keep_failures(everything.withColumns(identity), zones, run_date)
-        FileTree(zones.spark, files_root).write(_files(called.where(~has_failed)))
-        return landing.append(called.where(~has_failed).withColumn("created_on", instant(run_date)))
+        if not take_over:
+            return land(called.where(~has_failed), FileTree(zones.spark, files_root))
+
+        landed = 0
+        for batch in _batches(called.where(~has_failed), batch_scenes, f"{folder}/batches"):
+            with transit_folder(zones.spark, f"{files_root}/{run_date}") as root:
+                tree = ShardedTree(zones.spark, root)
+                landed += land(batch, tree)
+                take_over(tree)
+        return landed
 
 
 def run_imagery(
@@ -104,20 +127,33 @@ def run_imagery(
     landing_folder: str,
     run_time: datetime,
     decoder: Decoder = read_bands,
+    batch_scenes: int = BATCH_SCENES,
 ) -> int:
     """Download, promote, measure and stage a scene per field, and return how many were staged.
 
-    Files land in a new folder below ``landing_folder``, which is removed once raw holds them, so a
-    run never lists or reads the scenes of other dates. After a stop, call this again: it also
-    promotes what the stopped run had landed, but leaves that run's folder for you to remove.
+    Each batch of files lands in a new folder below ``landing_folder``, which is removed once raw
+    holds them, so a run never lists or reads the scenes of other dates. After a stop, call this
+    again: it also promotes what the stopped run had landed, but leaves that folder for you to
+    remove.
     """
     spark, run_date = zones.spark, run_time.date()
-    with transit_folder(spark, f"{landing_folder}/{run_date}") as root:
-        journal = zones.journal(run_date, FEED_NAME)
-        download_scenes(fields, imagery, zones, root, run_date, decoder=decoder, journal=journal)
-        for landed in hadoop.glob(spark, landing_folder, f"{run_date}-*"):
-            promote_files(FileTree(spark, landed), zones)
-        promote_catalogue(zones)
+    promote = partial(promote_files, zones=zones)
+    for left in hadoop.glob(spark, landing_folder, f"{run_date}-*"):
+        # A run that stopped under an earlier release has left its files at their plain paths.
+        layout = FileTree if hadoop.glob(spark, left, "landing") else ShardedTree
+        promote(layout(spark, left))
+    download_scenes(
+        fields,
+        imagery,
+        zones,
+        landing_folder,
+        run_date,
+        decoder=decoder,
+        journal=zones.journal(run_date, FEED_NAME),
+        take_over=promote,
+        batch_scenes=batch_scenes,
+    )
+    promote_catalogue(zones)
     measure_promoted_scenes(zones, run_time, decoder)
     table = "vegetation_indices"
     return append_newer(zones.exploration[table], zones.staging[table]).rows
@@ -169,6 +205,20 @@ def _judge(replies: DataFrame, attempt: int, decoder: Decoder) -> DataFrame:
     return checked.withColumns({"reason": reason, "attempt": F.lit(attempt)})
 
 
+def _batches(scenes: DataFrame, size: int, folder: str) -> Iterator[DataFrame]:
+    """Split scenes into spans of about ``size`` paths, stored in ``folder`` in a part per core."""
+    spark, batches = scenes.sparkSession, math.ceil(scenes.count() / size)
+    if batches <= 1:
+        yield scenes
+        return
+    cores = spark.sparkContext.defaultParallelism
+    parts = scenes.repartitionByRange(batches * cores, "image_path")
+    numbered = parts.withColumn("batch", F.floor(F.spark_partition_id() / cores))
+    numbered.write.partitionBy("batch").parquet(folder)
+    for batch in hadoop.glob(spark, folder, "batch=*"):
+        yield spark.read.schema(scenes.schema).parquet(hadoop.escape(batch))
+
+
 def _files(scenes: DataFrame) -> DataFrame:
     """Each scene's image, and a sidecar that records the request it answers."""
     sidecar = F.concat(F.lit('{"request":{"payload":'), "request", F.lit("}}")).cast("binary")

@@ -71,16 +71,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(hadoop.escape(folder))
 
 
-@contextmanager
-def transit_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """Make a new folder whose path begins with ``prefix``, and remove it if the block succeeds."""
-    folder = f"{prefix}-{uuid.uuid4().hex}"
-    filesystem, path = hadoop.resolve(spark, folder)
-    filesystem.mkdirs(path)
-    yield folder
-    filesystem.delete(path, True)
-
-
 @contextmanager
 def scratch_tables(
     spark: SparkSession, purpose: str, latest_only: bool = False

@@ -6,15 +6,17 @@ inside tasks.
 """
 
 import math
+import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.times import instant
@@ -30,6 +32,9 @@ BATCH_ENTRIES = 10_000
 # are dealt out anew, so that one crowded branch is not walked by a single task.
 FOLDERS_PER_TASK = (32, 1024, math.inf)
 
+# How many folders share the files of a `ShardedTree`.
+SHARDS = 1024
+
 _ENTRIES = {"path": "string", "is_folder": "boolean", "modified_on": "timestamp_ntz"}
 
 
@@ -81,11 +86,7 @@ class FileTree:
 
     def listing(self) -> DataFrame:
         """``path`` and ``modified_on`` (UTC) of every file, however it is named."""
-        entries = literal_rows(self.spark, [(self.branch.rstrip("/"), True, None)], _ENTRIES)
-        for step, budget in enumerate(FOLDERS_PER_TASK):
-            walk = partial(_open_folders, self._uri(), budget)
-            entries = (self._deal(entries) if step else entries).mapInArrow(walk, ddl(_ENTRIES))
-        return entries.where(~F.col("is_folder")).drop("is_folder")
+        return self._walk(FOLDERS_PER_TASK).where(~F.col("is_folder")).drop("is_folder")
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to some rows of the listing. Each task reads the files of its rows."""
@@ -98,6 +99,14 @@ class FileTree:
         counts = files.select("path", "content").mapInArrow(store, "files bigint")
         return counts.agg(F.sum("files")).first()[0] or 0
 
+    def _walk(self, budgets: Sequence[float]) -> DataFrame:
+        """The files, and the folders still unopened, after a pass with each of the ``budgets``."""
+        entries = literal_rows(self.spark, [(self.branch.rstrip("/"), True, None)], _ENTRIES)
+        for step, budget in enumerate(budgets):
+            walk = partial(_open_folders, self._uri(), budget)
+            entries = (self._deal(entries) if step else entries).mapInArrow(walk, ddl(_ENTRIES))
+        return entries
+
     def _uri(self) -> str:
         return hadoop.qualified(self.spark, self.root)
 
@@ -105,6 +114,53 @@ class FileTree:
         return rows.repartition(self.tasks or self.spark.sparkContext.defaultParallelism, "path")
 
 
+class ShardedTree(FileTree):
+    """Files in evenly filled folders, which tasks can fill, list and remove side by side.
+
+    The file ``/a/b.tiff`` lies at ``/<shard>/%2Fa%2Fb.tiff``. So paths with a folder for every few
+    files cost no folders, and no single folder has an entry for each of them.
+    """
+
+    def listing(self) -> DataFrame:
+        """``path`` and ``modified_on`` (UTC) of every file."""
+        return super().listing().withColumn("path", _path_at(F.col("path")))
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """Add ``content`` to some rows of the listing. Each task reads the files of its rows."""
+        files = super().read(wanted.withColumn("path", _place_of(F.col("path"))))
+        return files.withColumn("path", _path_at(F.col("path")))
+
+    def write(self, files: DataFrame) -> int:
+        """Store each row's ``content`` under its ``path`` and return how many were written."""
+        return super().write(files.withColumn("path", _place_of(F.col("path"))))
+
+
+@contextmanager
+def transit_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path begins with ``prefix``, and remove it if the block succeeds.
+
+    The folders in it are dealt out to tasks, since one call would remove their files one by one.
+    """
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, path = hadoop.resolve(spark, folder)
+    filesystem.mkdirs(path)
+    yield folder
+    tree, root = FileTree(spark, folder), hadoop.qualified(spark, folder)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = connect(root)
+        for batch in batches:
+            for branch in batch["path"].to_pylist():
+                # A task that is run again finds some of its folders gone.
+                with suppress(FileNotFoundError):
+                    store.delete_dir(base + branch)
+            yield batch
+
+    branches = tree._deal(tree._walk([1]).where("is_folder"))
+    branches.mapInArrow(remove, ddl(_ENTRIES)).write.format("noop").mode("append").save()
+    filesystem.delete(path, True)
+
+
 def connect(root: str) -> tuple[fs.FileSystem, str]:
     """Inside a task: the file system that holds a fully qualified location, and its path there."""
     if root.startswith("file:"):
@@ -114,6 +170,15 @@ def connect(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/")
 
 
+def _place_of(path: Column) -> Column:
+    shard = F.pmod(F.xxhash64(path), F.lit(SHARDS)).cast("string")
+    return F.concat(F.lit("/"), shard, F.lit("/"), F.url_encode(path))
+
+
+def _path_at(place: Column) -> Column:
+    return F.url_decode(F.substring_index(place, "/", -1))
+
+
 def _open_folders(
     root: str, budget: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -156,10 +221,13 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
     for batch in batches:
+        made = set()
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             if not path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path!r} does not name a place below the root")
-            filesystem.create_dir(base + path.rpartition("/")[0])
+            if (folder := path.rpartition("/")[0]) not in made:
+                filesystem.create_dir(base + folder)
+                made.add(folder)
             with filesystem.open_output_stream(base + path, compression=None) as file:
                 file.write(content.as_py())
         yield pa.record_batch({"files": [len(batch)]})

@@ -4,6 +4,7 @@ import itertools
 import json
 from datetime import date
 from math import inf, nan
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -26,7 +27,8 @@ from furrow.plans.scene_download import (
     scene_download,
 )
 from furrow.schemas import IMAGE_STATISTICS
-from furrow.sources.files import FileTable, FileTree
+from furrow.sources import hadoop
+from furrow.sources.files import SHARDS, FileTable, FileTree, ShardedTree
 from furrow.sources.folder import Folder
 from furrow.sources.http import HttpClient
 from furrow.sources.imagery import HttpImagery, RecordedImagery
@@ -269,6 +271,63 @@ def test_the_imagery_job_uses_the_decoder_resumes_and_clears_its_landing(spark,
     assert zones.landing["satellite_metadata"].read().isEmpty()
 
 
+def test_the_imagery_job_removes_its_landed_files_in_tasks(spark, zones, tmp_path, monkeypatch):
+    landing, resolve, left_to_one_call = tmp_path / "files", hadoop.resolve, []
+
+    def watched(spark, location):
+        filesystem, path = resolve(spark, location)
+
+        def delete(*arguments):
+            if location.startswith(str(landing)):
+                left_to_one_call.append(list(landing.glob("*/*")))
+            return filesystem.delete(*arguments)
+
+        return Mock(wraps=filesystem, delete=delete), path
+
+    monkeypatch.setattr(hadoop, "resolve", watched)
+    replies = frame(spark, "imagery_responses", [(n, n, *WEEKS[0], 200, GREEN) for n in (1, 2)])
+    fields, imagery = frame(spark, "farm_fields", FIELDS[:2]), RecordedImagery(replies)
+    assert run_imagery(fields, imagery, zones, str(landing), at("2025-07-04 02:00")) == 2
+    assert left_to_one_call == [[]] and list(landing.iterdir()) == []
+    names = [f"2025-07-04/{n}/{name}" for n in (1, 2) for name in ("bands.tiff", "meta.json")]
+    assert rows_of(zones.raw["scene_files"].read(), "path", "source_path") == [
+        (f"/raw_zone/{name}", f"/landing/{name}") for name in names
+    ]
+
+
+def test_the_imagery_job_lands_one_batch_at_a_time_and_loses_none(spark, zones, tmp_path):
+    ids, landing = range(1, 41), tmp_path / "files"
+    fields = frame(spark, "farm_fields", [FIELDS[0] | {"field_id": n} for n in ids])
+    replies = frame(spark, "imagery_responses", [(n, n, *WEEKS[0], 200, GREEN) for n in ids])
+    job = fields, RecordedImagery(replies), zones, str(landing), at("2025-07-04 02:00")
+    with stopping_at("raw/scene_files"), pytest.raises(Stop):
+        run_imagery(*job, batch_scenes=15)
+    left = sorted(landing.rglob("*.tiff"))
+    assert 0 < len(left) < 20
+    assert run_imagery(*job, batch_scenes=15) == len(ids)
+    assert rows_of(zones.staging["vegetation_indices"].read(), "field_id") == [(n,) for n in ids]
+    assert zones.raw["scene_files"].read().count() == 2 * len(ids)
+    assert sorted(landing.rglob("*.tiff")) == left
+
+
+def test_the_imagery_job_promotes_files_that_were_left_at_their_plain_paths(spark, zones, tmp_path):
+    imagery = RecordedImagery(frame(spark, "imagery_responses", [(1, 1, *WEEKS[0], 200, GREEN)]))
+    fields, landing = frame(spark, "farm_fields", FIELDS[:1]), str(tmp_path / "files")
+    download_scenes(fields, imagery, zones, f"{landing}/2025-07-04-stopped", date(2025, 7, 4))
+    assert run_imagery(fields, imagery, zones, landing, at("2025-07-04 02:00")) == 1
+
+
+def test_a_sharded_tree_keeps_paths_without_a_folder_for_each(spark, tmp_path):
+    files = [(f"/landing/{n}/bands.tiff", b"%d" % n) for n in range(2 * SHARDS)]
+    files += [("/ručni unos/_a+b%2F", b""), ("/.hidden", b"x")]
+    root = tmp_path / "files"
+    tree = ShardedTree(spark, str(root))
+    assert tree.write(frame(spark, "scene_files", files)) == len(files)
+    assert rows_of(tree.read(tree.listing()), "path", "content") == sorted(files)
+    sizes = [len(list(entry.iterdir())) for entry in root.rglob("*") if entry.is_dir()]
+    assert len(sizes) <= SHARDS and max(sizes) < 20
+
+
 def test_most_sample_fields_reach_staging_in_both_runs(spark, data_root):
     data = str(data_root / "sf0.01")
     keys = ["vegetation_index_id", "field_id", "created_on"]
