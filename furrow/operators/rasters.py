@@ -26,6 +26,9 @@ Summary = Callable[[np.ndarray, np.ndarray], Sequence]
 
 BLOCK_PIXELS = 1 << 16
 
+# About how much a worker that makes blocks holds at a time, both of files and of decoded pixels.
+BATCH_BYTES = 2 << 20
+
 _BLOCKS = {
     "height": "int",
     "width": "int",
@@ -38,8 +41,10 @@ _BLOCKS = {
 def band_blocks(files: DataFrame, decoder: Decoder = read_bands) -> DataFrame:
     """Replace each file's ``content`` by rows that hold a bounded run of its pixels.
 
-    A file that is no readable image keeps one row, with a null ``height`` and no pixels.
+    A file that is no readable image keeps one row, with a null ``height`` and no pixels. From here
+    on, the session sends its Python workers batches of about ``BATCH_BYTES`` at most.
     """
+    files.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     kept = {name: kind for name, kind in files.dtypes if name != "content"}
     return files.mapInArrow(partial(_decode, decoder), ddl(kept | _BLOCKS))
 
@@ -99,27 +104,40 @@ def image_statistics(red: np.ndarray, infrared: np.ndarray) -> list:
 
 
 def _decode(decoder: Decoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    no_pixels = np.empty((2, 0), np.float32)
-    for batch in filter(len, batches):
-        blocks = []
+    """Hand blocks on as soon as they fill a batch, however many pixels the files hold."""
+    for batch in batches:
+        blocks, size = [], 0
         for row, content in enumerate(batch["content"]):
-            bands = decoder(content.as_py()) if content.is_valid else None
-            if bands is None:
-                blocks.append((row, None, None, 0, no_pixels))
-                continue
-            _, height, width = bands.shape
-            flat = bands.reshape(2, -1)
-            blocks += [
-                (row, height, width, start, flat[:, start : start + BLOCK_PIXELS])
-                for start in range(0, height * width, BLOCK_PIXELS)
-            ]
-        rows, heights, widths, starts, values = zip(*blocks)
-        offsets = np.cumsum([0, *(block.shape[1] for block in values)], dtype=np.int32)
-        kept = batch.drop_columns("content").take(pa.array(rows))
-        added = [
-            pa.array(heights, pa.int32()),
-            pa.array(widths, pa.int32()),
-            pa.array(starts, pa.int64()),
-            *(pa.ListArray.from_arrays(offsets, band) for band in np.concatenate(values, axis=1)),
-        ]
-        yield pa.record_batch([*kept.columns, *added], [*kept.schema.names, *_BLOCKS])
+            for *place, values in _cut(decoder(content.as_py()) if content.is_valid else None):
+                blocks.append((row, *place, values))
+                size += values.nbytes
+                if size >= BATCH_BYTES:
+                    yield _block_rows(batch, blocks)
+                    blocks, size = [], 0
+        if blocks:
+            yield _block_rows(batch, blocks)
+
+
+def _cut(bands: np.ndarray | None) -> list[tuple]:
+    """Height, width, first pixel and values of each block of an image."""
+    if bands is None:
+        return [(None, None, 0, np.empty((2, 0), np.float32))]
+    _, height, width = bands.shape
+    flat = bands.reshape(2, -1)
+    return [
+        (height, width, start, flat[:, start : start + BLOCK_PIXELS])
+        for start in range(0, height * width, BLOCK_PIXELS)
+    ]
+
+
+def _block_rows(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
+    rows, heights, widths, starts, values = zip(*blocks)
+    offsets = np.cumsum([0, *(block.shape[1] for block in values)], dtype=np.int32)
+    kept = files.drop_columns("content").take(pa.array(rows))
+    added = [
+        pa.array(heights, pa.int32()),
+        pa.array(widths, pa.int32()),
+        pa.array(starts, pa.int64()),
+        *(pa.ListArray.from_arrays(offsets, band) for band in np.concatenate(values, axis=1)),
+    ]
+    return pa.record_batch([*kept.columns, *added], [*kept.schema.names, *_BLOCKS])

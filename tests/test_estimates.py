@@ -1,5 +1,6 @@
 """The estimates stay within their stated error of the exact figures."""
 
+import weakref
 from collections import defaultdict
 
 import numpy as np
@@ -81,6 +82,28 @@ def test_an_image_counts_as_often_as_it_is_catalogued(spark):
     assert_quantiles(np.round(values, 5), np.round(estimates, 5), [0.1, 0.5, 0.9])
 
 
+def test_only_a_few_decoded_images_are_held_at_a_time(spark):
+    images, side, decoded = 40, 256, []
+
+    def unpack(content: bytes):
+        if content != b"packed":
+            return None
+        assert sum(image() is not None for image in decoded) < 10, "decoded images pile up"
+        bands = np.ones((2, side, side), np.float32)
+        decoded.append(weakref.ref(bands))
+        return bands
+
+    # The format is made up for the test: a few bytes that stand for a large image.
+    files = [(f"/{n}", b"packed") for n in range(images)]
+    found = estimate_ndvi_spread(
+        frame(spark, "satellite_metadata", [(n, 1, f"/{n}", "/meta") for n in range(images)]),
+        frame(spark, "scene_files", [*files, ("/meta", sidecar())]).coalesce(1),
+        frame(spark, "farm_fields", [(1, 1)]),
+        unpack,
+    )
+    assert rows_of(found, "pixel_count", "ndvi_p50") == [(images * side * side, 0)]
+
+
 def test_small_field_counts_are_exact_and_stored_sketches_combine(spark, data_root, tmp_path):
     data, folder = data_root / "sf0.1", str(tmp_path / "sketches")
     counts = """count(*), count(DISTINCT field_id) FROM field_tasks
