@@ -2,7 +2,8 @@
 
 One catch-all field may hold a large share of the tasks. Tasks are therefore aggregated before any
 step that works per field, and look-ups are left to Spark, which broadcasts a master table only
-while it is small and otherwise splits the hot key.
+while it is small and otherwise splits the hot key. Master tables that are joined to each other are
+stored first: Spark would guess their size as a product, and shuffle all tasks to meet them.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,12 +26,12 @@ from furrow.sources.folder import Folder, Tables
 def name_tasks(tables: Tables) -> DataFrame:
     """Every task with the names behind its ids. An unknown id gives null and keeps the task."""
     lists = tables["code_lists"]
-    operations = operations_with_group(tables)
+    operations = materialize(operations_with_group(tables))
     fields = tables["farm_fields"].join(tables["meteo_locations"], "meteo_location_id", "left")
     dimensions = {
         "field_id": fields.drop("agro_organization_id"),
         OPERATION: operations.withColumnRenamed("agrotechnical_operation_name", "operation_name"),
-        "agent_id": agents_with_type(tables),
+        "agent_id": materialize(agents_with_type(tables)),
         "agro_organization_id": code_list(lists, "agro_organizations", "organization_name"),
         "crop_id": code_list(lists, "crops"),
         "variety_id": code_list(lists, "varieties").drop("crop_id"),
@@ -108,7 +109,7 @@ def derive_season_crops(tables: Tables) -> DataFrame:
 
     No table records what a field carried, so it is inferred. A tie goes to the lowest ``crop_id``.
     """
-    operations = operations_with_group(tables).select(
+    operations = materialize(operations_with_group(tables)).select(
         OPERATION,
         is_named(F.col("group_name"), "Sowing").alias("is_sowing"),
         is_named(F.col("group_name"), "Harvest").alias("is_harvest"),

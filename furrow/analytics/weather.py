@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL_CLIMATE, WEATHER, Feed
 from furrow.functions.times import day_number, hour_number, hour_start
-from furrow.operators.payloads import READING_KEY, flatten_hours, newest_readings, parse_payloads
+from furrow.operators.payloads import (
+    READING_DATE,
+    READING_KEY,
+    flatten_hours,
+    newest_readings,
+    parse_payloads,
+)
 from furrow.operators.series import merge_intervals, with_moving, with_previous, with_range
 from furrow.sources.folder import Folder
 
@@ -29,7 +35,7 @@ def latest_hours(tables: Folder, feed: Feed) -> DataFrame:
 
 def summarise_days(hours: DataFrame) -> DataFrame:
     """Temperature range, means and rain per location and day. Incomplete days are kept."""
-    return hours.groupBy(LOCATION, _date_of_reading()).agg(
+    return hours.groupBy(LOCATION, _date_of_reading(hours)).agg(
         F.count("*").alias("hour_count"),
         F.min("air_temperature").alias("temperature_min"),
         F.max("air_temperature").alias("temperature_max"),
@@ -42,7 +48,7 @@ def summarise_days(hours: DataFrame) -> DataFrame:
 
 def summarise_soil_days(hours: DataFrame) -> DataFrame:
     """Soil temperature range and the mean of each soil climate measure per location and day."""
-    return hours.groupBy(LOCATION, _date_of_reading()).agg(
+    return hours.groupBy(LOCATION, _date_of_reading(hours)).agg(
         F.count("*").alias("hour_count"),
         F.min("soil_temperature").alias("soil_temperature_min"),
         F.max("soil_temperature").alias("soil_temperature_max"),
@@ -184,5 +190,7 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(weather_hourly_latest(spark, data_dir))
 
 
-def _date_of_reading() -> Column:
-    return F.col("meteo_time").cast("date").alias("weather_date")
+def _date_of_reading(hours: DataFrame) -> Column:
+    """Hours that were shuffled by their date stay in place only if grouped by that very column."""
+    time = READING_DATE if READING_DATE in hours.columns else "meteo_time"
+    return F.col(time).cast("date").alias("weather_date")

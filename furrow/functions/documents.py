@@ -100,7 +100,8 @@ def is_number(text: Column) -> Column:
 def exact_decimal(text: Column, kind: str) -> Column:
     """A number rounded half away from zero to a decimal type; null if it is none or does not fit.
 
-    It is first cut down to the digits that can matter, so any text costs no more than reading it.
+    Unless it is short and plain, it is first cut down to the digits that can matter, so any text
+    costs no more than reading it.
     """
     parts = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3, 4))
     sign, whole, decimals, exponent = parts
@@ -108,4 +109,8 @@ def exact_decimal(text: Column, kind: str) -> Column:
     power = F.zeroifnull(exponent.try_cast("double")) + F.length(digits) - F.length(decimals)
     power = F.greatest(F.least(power, F.lit(_DECIMAL_REACH)), F.lit(-_DECIMAL_REACH)).cast("int")
     bounded = F.format_string("%s0.%se%d", sign, F.substring(digits, 1, _DECIMAL_REACH), power)
-    return F.when(is_number(text), F.when(digits == "", "0").otherwise(bounded)).try_cast(kind)
+    return (
+        F.when(text.rlike(rf"\A{_PLAIN_NUMBER}\z"), text)
+        .when(is_number(text), F.when(digits == "", "0").otherwise(bounded))
+        .try_cast(kind)
+    )

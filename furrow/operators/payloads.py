@@ -7,7 +7,7 @@ are read straight into it. The others are read with every number as the text tha
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.feeds import SOIL, Feed
@@ -44,6 +44,7 @@ _UNSCALED_TYPE = "decimal(28,20)"
 # What identifies an hourly reading, and what makes one of several readings the newest.
 READING_KEY = ["meteo_location_id", "meteo_time"]
 READING_ORDER = ["created_on", "meteo_landing_id", "hour_index"]
+READING_DATE = "reading_date"
 
 
 def parse_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -87,9 +88,20 @@ def flatten_hours(parsed: DataFrame) -> DataFrame:
     return hours.select(*origin, "hour_index", "hour.*")
 
 
-def newest_readings(hours: DataFrame) -> DataFrame:
-    """Reduce flattened hours to the newest whole reading per location and time."""
-    return latest_per_key(hours.where(F.col("meteo_time").isNotNull()), READING_KEY, READING_ORDER)
+def newest_readings(hours: DataFrame, by_day: bool = False) -> DataFrame:
+    """Reduce flattened hours to the newest whole reading per location and time.
+
+    With ``by_day``, all fetches of a location's day go to one task and get a ``reading_date``, so
+    that a summary per day needs no second shuffle.
+    """
+    timed = hours.where(F.col("meteo_time").isNotNull())
+    if not by_day:
+        return latest_per_key(timed, READING_KEY, READING_ORDER)
+    day = ["meteo_location_id", READING_DATE]
+    dated = timed.withColumn(READING_DATE, F.col("meteo_time").cast("date")).repartition(*day)
+    others = [name for name in hours.columns if name not in (*READING_KEY, *READING_ORDER)]
+    by_age = Window.partitionBy(*day, "meteo_time").orderBy(*map(F.desc, READING_ORDER + others))
+    return dated.withColumn("age", F.row_number().over(by_age)).where(F.col("age") == 1).drop("age")
 
 
 def soil_profiles(parsed: DataFrame) -> DataFrame:

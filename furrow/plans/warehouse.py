@@ -93,7 +93,7 @@ def build_warehouse(zones: Zones, folder: str, season: int) -> dict[str, DataFra
     staged = {name: table.read() for name, table in zones.staging.items()}
     staged["code_lists"] = union_all(staged[name] for name in LISTS)
     owners = code_list(staged["code_lists"], "agro_organizations")
-    hours = {feed: newest_readings(staged[feed.typed_table]) for feed in HOURLY_FEEDS}
+    hours = {feed: newest_readings(staged[feed.typed_table], by_day=True) for feed in HOURLY_FEEDS}
     definitions = {
         "dim_agent": agents_with_type(staged),
         "dim_operation": operations_with_group(staged),

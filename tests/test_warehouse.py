@@ -18,6 +18,8 @@ from furrow.plans.warehouse import (
     warehouse_model_build,
 )
 from furrow.sources.folder import Folder
+from furrow.sources.stored import StoredTable
+from furrow.zones import Zones
 from tests.building import (
     at,
     frame,
@@ -29,7 +31,7 @@ from tests.building import (
     temperatures,
     write_tables,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -89,6 +91,29 @@ def test_the_daily_facts_equal_the_daily_reports(spark, zones, data_root, tmp_pa
         assert rows_of(models[f"fact_{report.__name__}"]) == rows_of(report(spark, data))
 
 
+def test_hours_are_shuffled_once_and_tasks_for_no_small_table(spark, small_farm, tmp_path):
+    session, plans, replace = spark.newSession(), {}, StoredTable.replace
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    zones, tables = Zones.under(session, str(tmp_path / "zones")), Folder(session, small_farm)
+    refresh_staging(zones, history_snapshots(tables, at("2025-07-01")))
+    increment_staging(zones, history_increments(tables))
+    for name in ("agent_types", "agrotechnical_operation_groups"):
+        zones.staging[name].append(frame(session, "code_lists", [(5, name, "Sowing")]))
+    operations = frame(session, "agrotechnical_operations", [(1, "drilling", 5)])
+    zones.staging["agrotechnical_operations"].append(operations)
+
+    def noting_plan(table, rows):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        return replace(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "replace", noting_plan)
+        build_warehouse(zones, str(tmp_path / "models"), 2025)
+    assert plans["fact_daily_weather"].count("hashpartitioning(") == 1
+    for key in ("agrotechnical_operation_id", "agent_id"):
+        assert f"hashpartitioning({key}" not in plans["fact_task"] + plans["fact_season_crop"]
+
+
 def test_a_rebuild_warns_of_exactly_the_records_that_do_not_add_up(spark, small_farm):
     results = warehouse_model_build(spark, small_farm).where("outcome <> 'passed'")
     assert rows_of(results) == [
