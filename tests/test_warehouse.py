@@ -92,7 +92,7 @@ def test_the_daily_facts_equal_the_daily_reports(spark, zones, data_root, tmp_pa
 
 
 def test_hours_are_shuffled_once_and_tasks_for_no_small_table(spark, small_farm, tmp_path):
-    session, plans, replace = spark.newSession(), {}, StoredTable.replace
+    session, written, replace = spark.newSession(), {}, StoredTable.replace
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
     zones, tables = Zones.under(session, str(tmp_path / "zones")), Folder(session, small_farm)
     refresh_staging(zones, history_snapshots(tables, at("2025-07-01")))
@@ -102,13 +102,14 @@ def test_hours_are_shuffled_once_and_tasks_for_no_small_table(spark, small_farm,
     operations = frame(session, "agrotechnical_operations", [(1, "drilling", 5)])
     zones.staging["agrotechnical_operations"].append(operations)
 
-    def noting_plan(table, rows):
-        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+    def noting_rows(table, rows):
+        written[table.path.rpartition("/")[2]] = rows
         return replace(table, rows)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "replace", noting_plan)
+        patch.setattr(StoredTable, "replace", noting_rows)
         build_warehouse(zones, str(tmp_path / "models"), 2025)
+    plans = {name: plan_of(rows) for name, rows in written.items()}
     assert plans["fact_daily_weather"].count("hashpartitioning(") == 1
     for key in ("agrotechnical_operation_id", "agent_id"):
         assert f"hashpartitioning({key}" not in plans["fact_task"] + plans["fact_season_crop"]
