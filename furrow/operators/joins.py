master_data_sync: compare ids once and keep whole rows out of the shuffle

Symptom: Syncing fields and tasks got dearer per row as the tables grew, and the first load broadcast every task id.
Evidence: Ten times the rows took shuffle from 5.1 to 64.0 MB and the broadcast from 5 to 80 MB. The id comparison ran again for each size check, and fields were shuffled with their boundaries.
Fix: An empty copy is loaded directly. A filled one is compared by id once, the new ids are stored, and tasks from before the first month with a new id are filtered out ahead of the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 453 s, shuffle 2.33 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2867 -> 1210 s, shuffle 14.73 -> 1.46 GB, spill 3.31 -> 0.81 GB, read 13.44 -> 9.13 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1275 -> 872 MB; with hot keys, at 1 GB of input CPU 720 -> 397 s, shuffle 2.33 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 1.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -21,9 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(rekeyed, list(keys), how)
 
 
-def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``target`` lacks. Repeats all pass, and a null key never matches."""
-    return lookup(rows, target.select(*keys).distinct(), keys, "left_anti")
+def absent_from(
+    rows: DataFrame, target: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The rows whose key ``target`` lacks. Repeats all pass, and a null key never matches.
+
+    Set ``unique`` for the target's primary key: it cannot be hot, so the shuffle that thins out
+    repeated keys is saved. The result is the same either way.
+    """
+    held = target.select(*keys)
+    return lookup(rows, held if unique else held.distinct(), keys, "left_anti")
 
 
 def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -53,7 +60,7 @@ def with_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYT
     keys = wanted.columns
     if is_small(wanted, max_bytes):
         return rows.join(F.broadcast(wanted), keys, "left_semi")
-    unwanted = absent_from(rows.select(*keys).distinct(), wanted, keys)
+    unwanted = materialize(absent_from(rows.select(*keys).distinct(), wanted, keys))
     if is_small(unwanted, max_bytes):
         return rows.join(F.broadcast(unwanted), keys, "left_anti")
     return lookup(rows, wanted, keys, "left_semi")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from furrow.errors import BadDataError
 from furrow.functions.text import mapped
+from furrow.functions.times import instant
 from furrow.operators.joins import absent_from, with_keys
 from furrow.operators.loads import insert_if_absent
 from furrow.operators.rows import created_before, row_counts, union_all
 from furrow.schemas import LISTS, SOURCE_TABLES, key_of
-from furrow.session import concurrently, literal_rows
+from furrow.session import concurrently, literal_rows, scratch_tables
 from furrow.sources.folder import Folder, Source, Tables
+from furrow.sources.stored import StoredTable
 from furrow.zones import EXPLORATION, Zones
 
 # The name column of the larger master tables, and how many characters it may hold.
@@ -31,6 +33,9 @@ NAME_LIMITS = {
 
 MASTER_SOURCES = ["code_lists", *NAME_LIMITS, "field_tasks"]
 
+# Boundaries are long and tasks are many, so these are compared with their copy by id alone.
+BULKY = ("farm_fields", "field_tasks")
+
 # A table refers only to tables of earlier waves, so those of one wave can load together.
 WAVES = [
     [*(name for name in LISTS if name != "varieties"), "meteo_locations"],
@@ -86,11 +91,9 @@ def sync_master_data(sources: Tables, zones: Zones, strict: bool = False) -> dic
 
     def insert(table: str) -> int:
         rows, target = _accepted(sources, table), zones.exploration[table]
-        key = [key_of(target.schema)]
-        if table != "field_tasks":
-            return insert_if_absent(rows, target, key)
-        # Few of the many tasks are new, so only their ids are shuffled to find out which.
-        return target.append(with_keys(rows, absent_from(rows.select(key), target.read(), key)))
+        if table in BULKY and target.stored_periods():
+            return _catch_up(rows, target)
+        return insert_if_absent(rows, target, [key_of(target.schema)])
 
     inserted = {}
     for wave in WAVES:
@@ -150,13 +153,30 @@ def _count_changes(named: DataFrame, zones: Zones) -> tuple[dict[str, int], set[
     return rejected, {table for table, _, new in counts if new}
 
 
+def _catch_up(rows: DataFrame, target: StoredTable) -> int:
+    """Append the rows whose id is new or null to a filled copy, and return how many.
+
+    The ids are compared once. Dated rows are then kept only from the first month with a new id on,
+    so the history before it is not shuffled even if the new ids are too many to broadcast.
+    """
+    key = key_of(target.schema)
+    created = F.col("created_on") if "created_on" in target.schema else F.lit(None)
+    ids = rows.select(key, F.trunc(created.cast("date"), "month").alias("month"))
+    with scratch_tables(target.spark, "new-ids") as keep:
+        new = keep(absent_from(ids, target.read(), [key], unique=True))
+        first, has_null_id = new.agg(F.min("month"), F.bool_or(F.isnull(key))).first()
+        is_recent = created.isNull() | (created >= instant(first) if first else F.lit(False))
+        added = with_keys(rows.where(is_recent & F.col(key).isNotNull()), new.select(key))
+        return target.append(added.unionByName(rows.where(F.isnull(key))) if has_null_id else added)
+
+
 def _accepted(sources: Tables, table: str) -> DataFrame:
-    """The source rows of one target table, without those whose name is too long."""
+    """The source rows of one target table, without overlong names and tasks that have no id."""
     if table in LISTS:
         rows = sources["code_lists"].where(F.col("list_name") == table)
         name, limit = "entry_name", LISTS[table].name_length
     elif table in NAME_LIMITS:
         rows, (name, limit) = sources[table], NAME_LIMITS[table]
     else:
-        return sources[table]
+        return sources[table].where(F.col("field_task_id").isNotNull())
     return rows.where(F.col(name).isNull() | (F.length(name) <= limit))

@@ -24,9 +24,10 @@ from furrow.plans.weather_history import (
 )
 from furrow.sources.folder import Folder
 from furrow.sources.services import RecordedService
+from furrow.sources.stored import StoredTable
 from furrow.zones import Zones
 from tests.building import at, frame, hour, hourly_payload, soil_payload, temperatures, write_tables
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.stopping import Stop, stopping_at
 
 
@@ -52,6 +53,58 @@ def test_master_data_is_insert_only_and_rejects_overlong_names(spark, zones, tmp
     ]
 
 
+@pytest.fixture
+def sync(spark, zones, tmp_path_factory):
+    """Syncs some master tables, with the others empty, and tells how many rows each one gained."""
+
+    def run(**records) -> dict[str, int]:
+        source = write_tables(tmp_path_factory.mktemp("source"), **records)
+        report = sync_master_data(Folder(spark, source), zones)
+        return {name: report[name].inserted for name in records}
+
+    return run
+
+
+def tasks_entered(*entries: tuple) -> list[dict]:
+    """Tasks from pairs of id and entry time."""
+    return [{"field_task_id": number, "created_on": time} for number, time in entries]
+
+
+def test_a_sync_shuffles_no_whole_rows_and_skips_the_older_tasks(sync, monkeypatch):
+    append, written, plans = StoredTable.append, {}, []
+
+    def noting_rows(table, rows):
+        written[table.path.rpartition("/")[2]] = rows
+        return append(table, rows)
+
+    monkeypatch.setattr(StoredTable, "append", noting_rows)
+    fields, tasks = [(1,), (2,)], tasks_entered((1, "2024-05-09"), (2, "2025-03-09"))
+    for known in (1, 2):
+        added = sync(farm_fields=fields[:known], field_tasks=tasks[:known])
+        assert added == {"farm_fields": 1, "field_tasks": 1}
+        plans.append({name: plan_of(written[name]) for name in added})
+    assert plans[0]["field_tasks"].count("ReadSchema") == 1
+    assert not any("hashpartitioning" in plan for plan in plans[1].values())
+    assert "GreaterThanOrEqual(created_on,2025-03-01" in plans[1]["field_tasks"]
+
+
+def test_a_sync_takes_backdated_undated_and_repeated_rows_but_no_task_without_an_id(sync, zones):
+    fields, tasks = [(1,), (1,), (None,)], tasks_entered((5, "2025-01-01"), (None, "2025-01-01"))
+    sync(farm_fields=fields, field_tasks=tasks * 2)
+    later = [
+        ([(2,), (2,)], [(5, "2025-06-01"), (1, "1999-12-31 23:59"), *[(6, "2025-06-01")] * 2]),
+        ([], [(7, None), (None, None)]),
+        ([], []),
+    ]
+    added = []
+    for new_fields, new_tasks in later:
+        fields, tasks = fields + new_fields, tasks + tasks_entered(*new_tasks)
+        added.append(tuple(sync(farm_fields=fields, field_tasks=tasks).values()))
+    assert added == [(3, 3), (1, 1), (1, 0)]
+    copied = rows_of(zones.exploration["field_tasks"].read(), "field_task_id")
+    assert copied == [(1,), (5,), (5,), (6,), (6,), (7,)]
+
+
 def test_landing_keeps_the_last_soil_payload_and_raw_the_first(spark, zones):
     for day, payloads in enumerate([["older", "first"], [None]], 1):
         rows = [(1, text, at(f"2025-03-0{day} 0{n}:00")) for n, text in enumerate(payloads)]
