@@ -1,6 +1,6 @@
 """The ways in which rows enter a table. Each is safe to repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, time
 from typing import NamedTuple
 
@@ -27,29 +27,41 @@ def insert_if_absent(rows: DataFrame, target: Table, keys: Sequence[str]) -> int
 
 
 def merge(
-    rows: DataFrame, target: StoredTable, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    rows: DataFrame,
+    target: StoredTable,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    periods: Collection[str] | None = None,
 ) -> None:
     """Store ``combine(stored, rows)`` in the place of the stored rows.
 
     Of a table that is partitioned by time, only the periods that ``rows`` touch are read and
-    rewritten, so a row must stay in the period that it was first stored in.
+    rewritten, so a row must stay in the period that it was first stored in. A caller that knows
+    all those ``periods`` can name them, which saves caching the rows and a pass over them.
     """
-    if not target.periods:
-        target.replace(combine(target.read(), rows))
+    if not target.periods or periods is not None:
+        target.replace(combine(target.read(periods), rows), periods)
         return
     with cached(rows):
         periods = target.periods_of(rows)
         target.replace(combine(target.read(periods), rows), periods)
 
 
-def upsert(rows: DataFrame, target: StoredTable, keys: Sequence[str]) -> None:
-    """Let each row replace the stored row with its key, or add it. Null keys match each other."""
+def upsert(
+    rows: DataFrame,
+    target: StoredTable,
+    keys: Sequence[str],
+    periods: Collection[str] | None = None,
+) -> None:
+    """Let each row replace the stored row with its key, or add it. Null keys match each other.
+
+    ``periods`` is as in `merge`.
+    """
 
     def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
         old, new = stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
         return latest_per_key(old.unionByName(new.select(*old.columns)), keys, ["is_new"])
 
-    merge(rows, target, overlay)
+    merge(rows, target, overlay, periods)
 
 
 def full_refresh(rows: DataFrame, target: Table) -> int:

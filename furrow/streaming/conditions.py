@@ -56,15 +56,28 @@ class DailyWeather(StreamJob):
 
         def store(batch: DataFrame, label: str) -> None:
             with cached(batch):
+                dates = readings.periods_of(batch)
+                # Opened before the append, so that the batch is not read back from the table.
+                earlier = readings.read(dates)
                 readings.append(batch.hint("rebalance", "weather_date"), label)
-                nearby = readings.read(readings.periods_of(batch))
-                touched = lookup(nearby, batch.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
-                upsert(summarise_days(newest_readings(touched)), self.days(), DAY_KEY)
+                months = {f"{date[:-2]}01" for date in dates}
+                upsert(self._touched_days(batch, earlier), self.days(), DAY_KEY, months)
 
         hours = flatten_hours(parse_payloads(payloads, WEATHER))
         dated = hours.withColumn("weather_date", F.col("meteo_time").cast("date"))
         return self._start(dated.where(F.col("weather_date").isNotNull()), store)
 
+    @staticmethod
+    def _touched_days(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The figures of each location and day in a batch, from its readings and earlier ones.
+
+        The days are distinct, so an inner join repeats no reading, and unlike a semi join it is not
+        run for each half of the union. Hashing the days saves sorting the many more readings.
+        """
+        days = batch.select(*DAY_KEY).distinct().hint("shuffle_hash")
+        touched = lookup(earlier.unionByName(batch), days, DAY_KEY, "inner")
+        return summarise_days(newest_readings(touched.drop("weather_date")))
+
 
 class LatestSoilClimate(StreamJob):
     """The current soil moisture and temperature. The state is one reading per location."""

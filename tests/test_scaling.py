@@ -11,10 +11,12 @@ from furrow.catalog import QUERIES
 from furrow.feeds import WEATHER
 from furrow.operators.joins import absent_from, lookup
 from furrow.operators.loads import newer_than
+from furrow.operators.payloads import READING_ORDER
 from furrow.plans.extracts import source_task_extract
 from furrow.plans.landing import unpromoted
 from furrow.quality.records import find_double_entries
 from furrow.session import configure
+from furrow.streaming.conditions import DailyWeather
 from tests.building import at, frame
 from tests.comparing import plan_of
 
@@ -62,6 +64,17 @@ def test_a_huge_group_of_double_entries_is_split(skewed):
     assert "skew=true" in final_plan(find_double_entries(tasks))
 
 
+def test_a_hot_day_of_streamed_readings_is_split_in_a_single_join(skewed):
+    readings = skewed.selectExpr(
+        "key AS meteo_location_id",
+        "timestamp_ntz'2025-03-01 12:00:00' AS meteo_time",
+        "date'2025-03-01' AS weather_date",
+        *(f"id % 100000 AS {name}" for name in (*READING_ORDER, *WEATHER.measures)),
+    )
+    plan = final_plan(DailyWeather._touched_days(readings, readings))
+    assert plan.count("Join") == 1 and "skew=true" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     ["soil_profile", "soil_water_balance", "weather_spikes", "field_area_check", "scene_intervals"],

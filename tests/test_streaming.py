@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow.schemas import SOURCE_TABLES
+from furrow.sources.stored import StoredTable
 from furrow.streaming.conditions import DailyWeather, FrostEvents, LatestSoilClimate
 from furrow.streaming.payloads import FeedPairing, HourlyFlattening, RawPromotion
 from furrow.streaming.runs import read_stream
@@ -98,6 +99,41 @@ def test_a_revision_takes_back_a_daily_extreme_and_a_late_original_does_not(spar
     assert job.readings().stored_periods() == ["2025-03-31", "2025-04-01"]
 
 
+def test_daily_figures_read_back_only_the_earlier_readings(spark, inbox, folder, monkeypatch):
+    job, read, read_back = DailyWeather(spark, folder), StoredTable.read, []
+
+    def counting_readings(table, periods=None):
+        rows = read(table, periods)
+        if table == job.readings():
+            read_back.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", counting_readings)
+    for number, values in enumerate([(1, 2), (3, 4, 5)]):
+        inbox.deliver("meteo_data", (number, 1, temperatures("2025-03-01", *values), "2025-03-02"))
+        inbox.run(job, "meteo_data")
+    assert read_back == [0, 2]
+    assert rows_of(job.days().read()) == [(1, date(2025, 3, 1), 3, 3, 5, None)]
+
+
+def test_daily_figures_ignore_copies_bad_payloads_and_a_missing_location(spark, inbox, folder):
+    job, text = DailyWeather(spark, folder), temperatures("2024-12-31 23:00", 1, 2)
+    batches = [
+        [(1, 1, text, "2025-01-02")] * 2 + [(2, None, text, "2025-01-02")],
+        [(3, 1, "{", "2025-01-03"), (4, 1, None, "2025-01-03")],
+        [(1, 1, text, "2025-01-02"), (5, 2, temperatures("2025-01-20", 7), None)],
+    ]
+    for rows in batches:
+        inbox.deliver("meteo_data", *rows)
+        inbox.run(job, "meteo_data")
+    assert rows_of(job.days().read()) == [
+        (1, date(2024, 12, 31), 1, 1, 1, None),
+        (1, date(2025, 1, 1), 1, 2, 2, None),
+        (2, date(2025, 1, 20), 1, 7, 7, None),
+    ]
+    assert job.readings().read().count() == 9
+
+
 def test_a_late_payload_about_earlier_hours_displaces_nothing(spark, inbox, folder):
     def payload(number: int, location: int, time: str) -> tuple:
         text = hourly_payload(hour(time, soilMoisture=number))
