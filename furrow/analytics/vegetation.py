@@ -29,7 +29,7 @@ def season_scenes(tables: Folder, season: int, decoder: Decoder = read_bands) ->
     dated = dated_scenes(tables["satellite_metadata"], tables["scene_files"])
     scenes = dated.where(F.year("interval_to") == season).withColumnRenamed("image_path", "path")
     scenes = materialize(scenes)
-    images = with_keys(tables.spread("scene_files"), scenes.select("path"))
+    images = with_keys(tables.spread("scene_files"), scenes.select("path"), stored=True)
     measured = summarise_images(images, image_statistics, IMAGE_STATISTICS, decoder)
     return scenes.join(measured.where("is_image"), "path")
 

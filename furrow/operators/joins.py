@@ -51,12 +51,18 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str]) -> DataFr
     return bulky.join(F.broadcast(rows) if is_small(rows) else rows.hint("merge"), list(keys))
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def with_keys(
+    rows: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES, stored: bool = False
+) -> DataFrame:
     """The wide ``rows`` whose non-null key is among ``wanted``, which has only the key columns.
 
     A daily increment wants few keys and a rebuild wants nearly all, so either the wanted or the
     unwanted keys can be broadcast. The rows are shuffled only if neither is small.
+
+    The keys are measured and then joined, so they are first written to the work folder. Set
+    ``stored`` if they already come straight from a table.
     """
+    wanted = wanted if stored else materialize(wanted)
     keys = wanted.columns
     if is_small(wanted, max_bytes):
         return rows.join(F.broadcast(wanted), keys, "left_semi")

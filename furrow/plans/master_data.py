@@ -166,7 +166,8 @@ def _catch_up(rows: DataFrame, target: StoredTable) -> int:
         new = keep(absent_from(ids, target.read(), [key], unique=True))
         first, has_null_id = new.agg(F.min("month"), F.bool_or(F.isnull(key))).first()
         is_recent = created.isNull() | (created >= instant(first) if first else F.lit(False))
-        added = with_keys(rows.where(is_recent & F.col(key).isNotNull()), new.select(key))
+        recent = rows.where(is_recent & F.col(key).isNotNull())
+        added = with_keys(recent, new.select(key), stored=True)
         return target.append(added.unionByName(rows.where(F.isnull(key))) if has_null_id else added)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import raw_zone_path
@@ -12,7 +12,7 @@ from furrow.operators.loads import insert_if_absent
 from furrow.operators.rasters import Decoder
 from furrow.operators.rows import arrival_batches, created_after, latest_per_key
 from furrow.operators.scenes import files_at, is_ok, match_files, measure_files, paths_of
-from furrow.session import cached, scratch_tables
+from furrow.session import Materializer, cached, scratch_tables
 from furrow.sources.files import FileSource, FileTable, FileTree
 from furrow.sources.folder import Folder
 from furrow.sources.tiff import read_bands
@@ -73,13 +73,11 @@ def promote_files(files: FileSource, zones: Zones) -> int:
         "version": F.lit((store.latest("version") or 0) + 1),
     }
     with scratch_tables(zones.spark, "file-promotion") as keep:
-        offered = keep(offers.agg(F.min(origin).alias("offer")))
-        # The span is pushed into the scan, so a batch skips what the other batches have stored.
-        in_span = F.col("path").between(*offered.agg(F.min("path"), F.max("path")).first())
+        offered, in_span = _keep_with_span(offers.agg(F.min(origin).alias("offer")), keep, "path")
         stored = store.read().drop("content").where(in_span)
         held = _current(stored.join(offered, "path", "left_semi"))
         chosen = offered.join(held, "path", "left").where(wins)
-        wanted = keep(chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on"))
+        wanted = chosen.select(F.col("offer.source_path").alias("path"), "offer.modified_on")
         return store.append(files.read(wanted).withColumns(placement))
 
 
@@ -103,8 +101,10 @@ def measure_promoted_scenes(zones: Zones, run_time: datetime, decoder: Decoder =
     catalogue = zones.exploration["satellite_metadata"].read()
     indices = zones.exploration["vegetation_indices"].read()
     with scratch_tables(zones.spark, "open-scenes") as keep:
-        unmeasured = keep(absent_from(catalogue, indices, ["sat_metadata_id"]))
-        described = _current(measured.read().join(paths_of(unmeasured), "path", "left_semi"))
+        unmeasured = absent_from(catalogue, indices, ["sat_metadata_id"])
+        unmeasured, in_span = _keep_with_span(unmeasured, keep, "image_path", "response_meta_path")
+        nearby = measured.read().where(in_span)
+        described = _current(nearby.join(paths_of(unmeasured), "path", "left_semi"))
         scenes = keep(match_files(unmeasured, described))
         zones.audit["waiting_scenes"].replace(scenes.where(~is_ok()))
         return _store_indices(scenes, zones, run_time)
@@ -190,6 +190,17 @@ def _current(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["path"], ["version"])
 
 
+def _keep_with_span(rows: DataFrame, keep: Materializer, *columns: str) -> tuple[DataFrame, Column]:
+    """Store rows, and give a filter for any ``path`` within the span of their path ``columns``.
+
+    The span is noted during the write. Pushed into a scan, it skips other batches and dates.
+    """
+    span, paths = Observation(), F.array(*columns)
+    first, last = F.min(F.array_min(paths)), F.max(F.array_max(paths))
+    kept = keep(rows.observe(span, first.alias("first"), last.alias("last")))
+    return kept, F.col("path").between(span.get["first"], span.get["last"])
+
+
 def _store_indices(scenes: DataFrame, zones: Zones, run_time: datetime) -> int:
     """Append a run's scenes in one write. A scene has one index row, which takes its id."""
     stamps = {"vegetation_index_id": F.col("sat_metadata_id"), "created_on": instant(run_time)}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.geometry import bounding_box, parse_rings
@@ -96,23 +96,27 @@ def download_scenes(
 
     with scratch_folder(zones.spark, "scene-calls") as folder:
         planned = materialize(planned, f"{folder}/requests")
-        requests, settled = planned.dropna(subset="request"), []
+        requests, served, scene_count = planned.dropna(subset="request"), [], 0
         for attempt in range(1, attempts + 1):
             replies = imagery.render(requests, attempt, f"{journal or folder}/{attempt}")
-            outcomes = materialize(_judge(replies, attempt, decoder), f"{folder}/attempt-{attempt}")
-            settled.append(outcomes.where(~has_failed) if attempt < attempts else outcomes)
+            judged, tally = _judge(replies, attempt, decoder), Observation()
+            counted = judged.observe(tally, F.count_if(~has_failed).alias("scenes"))
+            outcomes = materialize(counted, f"{folder}/attempt-{attempt}")
+            served.append(outcomes.where(~has_failed))
+            scene_count += tally.get["scenes"]
             requests = outcomes.where(has_failed).select(*planned.columns)
 
-        called, uncalled = union_all(settled), planned.where(F.col("request").isNull())
+        scenes, uncalled = union_all(served), planned.where(F.col("request").isNull())
         uncalled = uncalled.withColumns({"reason": F.lit("bad_boundary"), "attempt": F.lit(0)})
-        everything = called.unionByName(uncalled, allowMissingColumns=True)
+        # Earlier failures were tried again, so only those of the last attempt stand.
+        final = outcomes.unionByName(uncalled, allowMissingColumns=True)
         identity = {"feed": F.lit(FEED_NAME), "source_id": F.col("field_id")}
-        keep_failures(everything.withColumns(identity), zones, run_date)
+        keep_failures(final.withColumns(identity), zones, run_date)
         if not take_over:
-            return land(called.where(~has_failed), FileTree(zones.spark, files_root))
+            return land(scenes, FileTree(zones.spark, files_root))
 
         landed = 0
-        for batch in _batches(called.where(~has_failed), batch_scenes, f"{folder}/batches"):
+        for batch in _batches(scenes, math.ceil(scene_count / batch_scenes), f"{folder}/batches"):
             with transit_folder(zones.spark, f"{files_root}/{run_date}") as root:
                 tree = ShardedTree(zones.spark, root)
                 landed += land(batch, tree)
@@ -205,9 +209,9 @@ def _judge(replies: DataFrame, attempt: int, decoder: Decoder) -> DataFrame:
     return checked.withColumns({"reason": reason, "attempt": F.lit(attempt)})
 
 
-def _batches(scenes: DataFrame, size: int, folder: str) -> Iterator[DataFrame]:
-    """Split scenes into spans of about ``size`` paths, stored in ``folder`` in a part per core."""
-    spark, batches = scenes.sparkSession, math.ceil(scenes.count() / size)
+def _batches(scenes: DataFrame, batches: int, folder: str) -> Iterator[DataFrame]:
+    """Split scenes into so many even spans of paths, stored in ``folder`` in a part per core."""
+    spark = scenes.sparkSession
     if batches <= 1:
         yield scenes
         return

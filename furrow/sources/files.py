@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from furrow.functions.times import instant
 from furrow.operators.joins import with_keys
 from furrow.schemas import ddl
-from furrow.session import literal_rows
+from furrow.session import literal_rows, materialize
 from furrow.sources import hadoop
 
 BATCH_BYTES = 32 << 20
@@ -63,10 +63,11 @@ class FileTable:
 
         The span of their landing times is pushed into the scan, so an increment skips the history.
         """
-        landed = F.col("modified_on")
+        wanted, landed = materialize(wanted), F.col("modified_on")
         first, last = wanted.agg(F.min(landed), F.max(landed)).first()
         in_span = landed.between(instant(first), instant(last)) if first else F.lit(False)
-        return with_keys(self.files.where(in_span | landed.isNull()), wanted.select("path"))
+        candidates = self.files.where(in_span | landed.isNull())
+        return with_keys(candidates, wanted.select("path"), stored=True)
 
 
 @dataclass(frozen=True)

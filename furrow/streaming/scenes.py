@@ -66,7 +66,8 @@ class SceneMeasurement(StreamJob):
         with scratch_tables(self.spark, "open-scenes") as keep:
             unseen = keep(absent_from(paths_of(catalogued), at_hand, ["path"]))
             if not unseen.isEmpty():
-                at_hand = at_hand.unionByName(keep(with_keys(self.measured_files().read(), unseen)))
+                found = with_keys(self.measured_files().read(), unseen, stored=True)
+                at_hand = at_hand.unionByName(keep(found))
             scenes = keep(match_files(open_scenes, at_hand))
             is_waiting = F.col("status").startswith("missing")
             self.indices().append(scenes.where(is_ok()), label)

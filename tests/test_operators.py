@@ -142,6 +142,19 @@ def test_rows_are_selected_by_whichever_keys_are_few(spark, wanted, join):
     assert rows_of(found) == [(n,) for n in range(wanted)] and join in plan_of(found)
 
 
+@pytest.mark.parametrize("wanted", [2, 98, 50])
+def test_wanted_keys_are_computed_once_whichever_join_is_chosen(spark, wanted):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    keys = spark.range(wanted).mapInArrow(counting, "id bigint")
+    assert with_keys(spark.range(100), keys, max_bytes=100).count() == computed.value == wanted
+
+
 def distances_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All distances between two arrays of longitude and latitude."""
     (lon_a, lat_a), (lon_b, lat_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]

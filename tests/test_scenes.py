@@ -4,11 +4,12 @@ import itertools
 import json
 from datetime import date
 from math import inf, nan
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 
+from furrow import session
 from furrow.analytics.pixels import find_weak_patches, low_vigour_patches, pixel_indices
 from furrow.analytics.vegetation import season_scenes
 from furrow.operators.rasters import BLOCK_PIXELS, band_blocks, pixels
@@ -210,6 +211,31 @@ def test_the_satellite_job_survives_stops_and_replays_late_files(spark, zones, t
     assert waiting.read().isEmpty()
 
 
+def test_scenes_are_matched_only_within_the_span_of_their_paths(spark, zones, tmp_path):
+    tree = FileTree(spark, str(tmp_path / "files"))
+    tree.write(frame(spark, "scene_files", [("/a", BARE), ("/b", sidecar()), ("/c", GREEN)]))
+    catalogue = frame(spark, "satellite_metadata", [(1, 1, "/c", "/b")])
+    zones.landing["satellite_metadata"].append(catalogue)
+    with patch.object(session, "materialize", wraps=session.materialize) as stored:
+        assert run_satellite(zones, tree.root, at("2025-03-10")) == 1
+    matching = plan_of(stored.call_args.args[0])
+    assert "GreaterThanOrEqual(path,/b), LessThanOrEqual(path,/c)" in matching
+    assert stored.call_count == 3
+
+
+def test_scenes_with_null_or_shared_paths_keep_their_status(spark, zones, tmp_path):
+    tree = FileTree(spark, str(tmp_path / "files"))
+    tree.write(frame(spark, "scene_files", [("/a", sidecar()), ("/žito", GREEN)]))
+    runs = [[], [(1, 1)], [(2, 1, "/žito"), (3, None, None, "/a")], [(4, 2, "/žito", "/a")] * 2]
+    measured = []
+    for catalogue in runs:
+        zones.landing["satellite_metadata"].append(frame(spark, "satellite_metadata", catalogue))
+        measured.append(run_satellite(zones, tree.root, at("2025-03-10")))
+    assert measured == [0, 0, 0, 1]
+    waiting = rows_of(zones.audit["waiting_scenes"].read(), "sat_metadata_id", "status")
+    assert waiting == [(1, "missing_both"), (2, "missing_sidecar"), (3, "missing_image")]
+
+
 def test_downloaded_scenes_go_through_the_satellite_job(spark, zones, tmp_path):
     replies = {1: (200, GREEN), 2: (429, b"slow down"), 3: (200, b"<html>")}
 
